@@ -76,12 +76,12 @@ def watermark_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     rows = typed_rows(feed.rows())
     marks = pin(file_watermarks(feed.listing(), rows).select("file_path", "watermark")).frame
-    judged = (
+    classified = (
         having(rows, "departure_date")
         .join(marks, "file_path")
         .withColumn("skipped", is_true(F.col("departure_date") <= F.col("watermark")))
     )
-    skipped = judged.where("skipped").groupBy("file_path").agg(
+    skipped = classified.where("skipped").groupBy("file_path").agg(
         F.count("*").alias("skipped_rows"),
         F.max(F.datediff("watermark", "departure_date") + 1).alias("lookback_days"),
     )
@@ -90,7 +90,7 @@ def watermark_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
     skipping_file = F.when(F.col("skipped"), F.col("file_path")).alias("file_path")
     loaded = F.bool_or(F.col("file_path").isNull()).over(Window.partitionBy(*EVENT_KEY))
     lost = (
-        having(judged, *EVENT_KEY)
+        having(classified, *EVENT_KEY)
         .select(*EVENT_KEY, skipping_file)
         .distinct()
         .withColumn("loaded", loaded)

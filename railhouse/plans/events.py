@@ -75,8 +75,9 @@ def latest_events(bronze: DataFrame, *summaries: Column) -> DataFrame:
     return latest_per_key(keyed_rows(bronze), EVENT_KEY, "row_id", *summaries)
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_events(Feed(spark, data_dir).rows())
+def read_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The events of the feed that is recorded in ``folder``."""
+    return latest_events(Feed(spark, folder).rows())
 
 
 def passenger_calls(events: DataFrame) -> DataFrame:

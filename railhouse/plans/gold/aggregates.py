@@ -11,9 +11,17 @@ from railhouse.functions.delays import (
     observed_seconds,
 )
 from railhouse.functions.times import is_weekend, month_start
-from railhouse.plans.events import RUN_KEY, STATION, having, read_events, station_names, typed_rows
+from railhouse.plans.events import (
+    RUN_KEY,
+    STATION,
+    having,
+    latest_events,
+    read_events,
+    station_names,
+    typed_rows,
+)
 from railhouse.sources.feed import Feed
-from railhouse.sources.scratch import pin
+from railhouse.sources.scratch import Scratch, pin
 from railhouse.sources.warehouse import Warehouse
 
 DAILY_GRAIN = ["departure_date", STATION, "operator_short_code", "train_category", "event_type"]
@@ -116,3 +124,12 @@ def gold_station_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(spark, data_dir)
     rollup = station_year_rollup(feed.rows(), feed.stations())
     return Warehouse.temporary(spark).publish("gold_station_year", rollup)
+
+
+def rebuild_gold(bronze: DataFrame, register: DataFrame, warehouse: Warehouse) -> None:
+    """Replace all three gold tables, reducing the rows to events only once."""
+    with Scratch(warehouse.spark, "events") as scratch:
+        events = scratch.pin(latest_events(bronze)).frame
+        warehouse.publish("gold_daily", daily_aggregate(events))
+        warehouse.publish("gold_cube", report_cube(events))
+    warehouse.publish("gold_station_year", station_year_rollup(bronze, register))

@@ -20,7 +20,7 @@ class Gated:
     admitted: DataFrame
 
 
-def judge_files(listing: DataFrame, rows: DataFrame) -> DataFrame:
+def check_files(listing: DataFrame, rows: DataFrame) -> DataFrame:
     """Per listed file: its status, its missing and extra columns, and its row count."""
     expected = F.lit(LANDING.names)
     declared = F.array_compact(F.coalesce("column_names", F.array()))
@@ -45,7 +45,7 @@ def judge_files(listing: DataFrame, rows: DataFrame) -> DataFrame:
 
 def gate_files(listing: DataFrame, rows: DataFrame, warehouse: Warehouse) -> Gated:
     """Check the files, and record the refused ones in the table ``refused_files``."""
-    findings = pin(judge_files(listing, rows)).frame
+    findings = pin(check_files(listing, rows)).frame
     passed = F.col("status") == "ok"
     warehouse.publish("refused_files", findings.where(~passed))
     return Gated(findings, rows.join(findings.where(passed), "file_path", "left_semi"))

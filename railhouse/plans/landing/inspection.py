@@ -33,7 +33,7 @@ def validate_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     zero, broken = F.lit(0).cast("long"), F.col("status").isin("blank", "malformed")
     row_total = F.aggregate(F.array_compact("lengths"), zero, lambda total, rows: total + rows)
-    judged = pin(
+    classified = pin(
         with_documents(responses)
         .withColumn("lengths", lengths)
         .withColumn("status", status)
@@ -47,16 +47,16 @@ def validate_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
             F.when(broken, F.col("body")).alias("body"),
         )
     ).frame
-    quarantined = judged.where(broken).select("response_id", "request_date", "status", "body")
+    quarantined = classified.where(broken).select("response_id", "request_date", "status", "body")
     warehouse.publish("response_quarantine", quarantined)
 
     repeated = (
-        judged.where(F.col("digest").isNotNull())
+        classified.where(F.col("digest").isNotNull())
         .groupBy("digest")
         .agg(F.min("response_id").alias("first_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return judged.join(pin(repeated).frame, "digest", "left").select(
+    return classified.join(pin(repeated).frame, "digest", "left").select(
         "response_id",
         "request_date",
         "status",

@@ -96,14 +96,18 @@ def land_week(responses: DataFrame, target: str, as_of: date) -> Landed:
 
 
 def land_archive(spark: SparkSession, source: str, target: str) -> Landed:
-    """Land a folder of JSON files as one compact data set per year, in ``target/archive``."""
+    """Land a folder of JSON files as one compact data set per year, in ``target/archive``.
+
+    The years in ``source`` replace their earlier data sets, and other years stay.
+    """
     zone = Warehouse(spark, target)
     by_year = Partitioning("archive_year", INT, regroup=True)
+    archive = zone.table("archive", struct(struct(archive_year=INT), LANDING), by_year)
     with parsed_once(read_response_files(spark, source)) as parsed:
         dated = parsed.withColumn("archive_year", F.year("request_date"))
-        flat = landing_rows(dated, "archive_year", keep_empty=True)
-        rows = zone.publish("archive", flat, by_year)
+        archive.replace_partitions(landing_rows(dated, "archive_year", keep_empty=True))
         rejected = _report_rejected(zone, "archive", parsed)
+    rows = archive.read()
     for year in yearly_extent(rows).collect():
         logger.info("landed year %s: %s rows, from %s to %s", *year)
     return Landed(rows, rejected)

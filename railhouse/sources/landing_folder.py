@@ -1,17 +1,18 @@
 """The folder into which flat timetable rows are delivered as Parquet.
 
-Every entry of the folder, a single file or a data set of several parts, is one delivery. A folder
-that was restored from recorded rows has lost the original names and upload times, and keeps them
-in a manifest instead.
+A delivery is a single Parquet file, or a data set as Spark writes it: a folder of ``part-`` files.
+A landing folder that was restored from recorded rows has lost the original names and upload
+times, and keeps them in a manifest instead.
 
 Only names, schemas and counts of files are handled in Python; the rows stay in Spark.
 """
 
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,14 @@ from railhouse.sources.local_rows import empty_frame, local_frame
 
 MANIFEST = "manifest"
 
+_PART_SUFFIX = r"/part-[^/]*$"
 _LISTING = struct(file_path=STRING, modified_at=TIMESTAMP, entry=STRING)
 _PARTS = struct(part=STRING, file_path=STRING, first_row_id=LONG)
 
 
 @dataclass
 class Delivery:
-    """One entry of the folder: its schema and the row count of each of its physical files."""
+    """A delivery's name, its place in the folder, its schema and the rows of each of its files."""
 
     file_path: str
     entry: str
@@ -49,7 +51,7 @@ class LandingFolder:
         self.root = root.rstrip("/")
 
     def listing(self) -> DataFrame:
-        """``file_path``, ``modified_at`` and folder ``entry`` of every delivery."""
+        """Every delivery's ``file_path``, ``modified_at`` and ``entry``, its place in here."""
         manifest = f"{self.root}/{MANIFEST}"
         if files.exists(self.spark, manifest):
             return self.spark.read.schema(_LISTING).parquet(files.literal(manifest))
@@ -57,9 +59,10 @@ class LandingFolder:
         found = reader.load(
             files.literal(self.root), recursiveFileLookup=True, pathGlobFilter="*.parquet"
         )
-        steps = F.split(F.regexp_replace("path", r"\A[^/]*(//[^/]*)?", ""), "/")
+        without_host = F.regexp_replace("path", r"\A[^/]*(//[^/]*)?", "")
+        relative = F.substr(without_host, F.lit(len(self._prefix()) + 1))
         return (
-            found.groupBy(steps[self._depth()].alias("entry"))
+            found.groupBy(F.regexp_replace(relative, _PART_SUFFIX, "").alias("entry"))
             .agg(F.max("modificationTime").alias("modified_at"))
             .withColumn("file_path", F.col("entry"))
             .select(*_LISTING.names)
@@ -69,19 +72,15 @@ class LandingFolder:
         """Read the footers, and no data, of some rows of the listing; in order of arrival."""
         rows = listed.select(F.unix_micros("modified_at"), "file_path", "entry").collect()
         deliveries = [Delivery(file_path, entry) for _, file_path, entry in sorted(rows)]
-        entries = set(files.children(self.spark, self.root))
-        present = {item.entry: item for item in deliveries if item.entry in entries}
-
-        def read_schema(delivery: Delivery) -> None:
-            delivery.schema = self.spark.read.parquet(self._location(delivery)).schema
-
-        run_together(*(partial(read_schema, item) for item in present.values()))
-        scans = [scan.select("_metadata.file_path") for scan in self._scans(present.values())]
-        if scans:
-            depth = self._depth()
-            counts = reduce(DataFrame.union, scans).groupBy("file_path").count()
+        run_together(*(partial(self._read_schema, delivery) for delivery in deliveries))
+        present = {delivery.entry: delivery for delivery in deliveries if delivery.schema.fields}
+        if present:
+            prefix = self._prefix()
+            parts = (scan.select("_metadata.file_path") for scan in self._scans(present.values()))
+            counts = reduce(DataFrame.union, parts).groupBy("file_path").count()
             for part, count in sorted(counts.collect()):
-                present[unquote(urlparse(part).path).split("/")[depth]].parts[part] = count
+                relative = unquote(urlsplit(part).path).removeprefix(prefix)
+                present[re.sub(_PART_SUFFIX, "", relative)].parts[part] = count
         return deliveries
 
     def read(
@@ -136,13 +135,17 @@ class LandingFolder:
         manifest = listing.withColumn("entry", entry).select(*_LISTING.names)
         manifest.write.mode("append").parquet(f"{self.root}/{MANIFEST}")
 
-    def _depth(self) -> int:
-        return files.absolute(self.spark, self.root).rstrip("/").count("/") + 1
+    def _prefix(self) -> str:
+        return files.absolute(self.spark, self.root).rstrip("/") + "/"
+
+    def _read_schema(self, delivery: Delivery) -> None:
+        if files.exists(self.spark, f"{self.root}/{delivery.entry}"):
+            delivery.schema = self.spark.read.parquet(self._location(delivery)).schema
 
     def _location(self, delivery: Delivery) -> str:
         return files.literal(f"{self.root}/{delivery.entry}")
 
-    def _scans(self, deliveries) -> list[DataFrame]:
+    def _scans(self, deliveries: Iterable[Delivery]) -> list[DataFrame]:
         """One scan per distinct schema, however many files share it."""
         locations = defaultdict(list)
         for delivery in deliveries:

@@ -1,6 +1,7 @@
 """Small feeds for tests. All trains, stations and corrupted texts here are made up."""
 
 import json
+import os
 import random
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -77,6 +78,24 @@ def register(spark: SparkSession, **names: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schemas.STATION_LOOKUP))
 
 
+def write_responses(folder: Path, *days: str) -> str:
+    """Write one JSON response per day, each with one train that departs and arrives."""
+    folder.mkdir(exist_ok=True)
+    for day in days:
+        departure = row_on(day, 0)
+        arrival = row_on(day, 0, type="ARRIVAL", stationShortCode="BBB", differenceInMinutes=9)
+        document = departure | {"timeTableRows": [departure, arrival]}
+        (folder / f"{day}_trains.json").write_text(json.dumps([document]))
+    return str(folder)
+
+
+def deliver(folder: Path, name: str, uploaded: int, *rows: dict, schema=schemas.LANDING) -> None:
+    """Put a landing file, which has no lineage, into a folder at the epoch second ``uploaded``."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(list(rows), schema), folder / name)
+    os.utime(folder / name, (uploaded, uploaded))
+
+
 FILES = ["in/a.parquet", "in/A.parquet", "in/b [2] (1).parquet", "../c%20+ä*", "", "d=1", "stray"]
 CODES = ["OND", "ond", "OND ", "ÄB", "ÄB", "", "Ａ", "\U0001f682", "A>B", "Q", "R"]
 DAYS = [
