@@ -2,19 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], version: str, *summaries: Column
-) -> DataFrame:
-    """The row with the greatest ``version`` of each key, whole, plus aggregates over all its rows.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The row with the greatest ``version`` of each key, whole. Rows that tie must be copies.
 
-    Rows of one key and version must be copies. This is an aggregate rather than a window, so a
-    key with very many rows is reduced before the shuffle; and it has one ``max_by`` per column,
-    so Spark neither reads nor shuffles the columns that the caller goes on to ignore.
+    Spark plans this as a group limit on both sides of the shuffle. Every task first cuts its own
+    rows to one per key, so a key with very many rows never piles up anywhere. Name the most varied
+    key first: the sort is quickest when that column settles most comparisons.
     """
-    values = [name for name in rows.columns if name not in (*keys, version)]
-    newest = (F.max_by(name, version).alias(name) for name in values)
-    return rows.groupBy(*keys).agg(F.max(version).alias(version), *newest, *summaries)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

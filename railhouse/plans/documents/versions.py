@@ -73,8 +73,15 @@ def latest_document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         "needs_refetch": is_true("runningCurrently") | (_length(F.col("seen")) == 0),
     }
     states = _dated_versions(documents, *(value.alias(name) for name, value in state.items()))
-    newest = latest_per_key(states.distinct(), RUN_KEY, "version", F.count("*").alias("versions"))
-    return newest.select(*RUN_KEY, "version", "versions", *state)
+    return (
+        states.distinct()
+        .groupBy(*RUN_KEY)
+        .agg(
+            F.max("version").alias("version"),
+            F.count("*").alias("versions"),
+            *(F.max_by(name, "version").alias(name) for name in state),
+        )
+    )
 
 
 def delay_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

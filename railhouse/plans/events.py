@@ -20,6 +20,7 @@ from railhouse.sources.warehouse import EVENT_IDENTITY
 
 STATION = "station_short_code"
 EVENT_KEY = EVENT_IDENTITY.names
+EVENT_KEY_BY_TIME = ["scheduled_time", "train_number", STATION, "event_type"]
 RUN_KEY = ["train_number", "departure_date"]
 TRAVEL_ORDER = ["scheduled_time", "event_type", STATION]
 
@@ -42,7 +43,7 @@ COLUMN_NAMES = {
     "cancelled": "cancelled",
 }
 
-_PARSERS = {"departureDate": parse_date, "scheduledTime": parse_time, "actualTime": parse_time}
+_PARSERS = {"departure_date": parse_date, "scheduled_time": parse_time, "actual_time": parse_time}
 
 
 def is_arrival() -> Column:
@@ -58,21 +59,28 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def typed_rows(bronze: DataFrame) -> DataFrame:
-    """Rename the landing columns and parse dates and times; other columns pass through."""
+def typed_rows(bronze: DataFrame, *required: str) -> DataFrame:
+    """Rename the landing columns and parse dates and times; other columns pass through.
+
+    Only rows with a value in each of the ``required`` columns, by their new names, are kept.
+    """
     others = [name for name in bronze.columns if name not in LANDING.names]
-    typed = (_PARSERS.get(raw, F.col)(raw).alias(name) for raw, name in COLUMN_NAMES.items())
-    return bronze.select(*others, *typed)
+    typed = (_PARSERS.get(name, F.col)(raw).alias(name) for raw, name in COLUMN_NAMES.items())
+    rows = bronze.select(*others, *typed)
+    # A filter pushed below the projection would parse the text again. A generator holds it back.
+    for name in filter(_PARSERS.get, required):
+        rows = rows.withColumn(name, F.explode(F.array(name)))
+    return having(rows, *required) if required else rows
 
 
 def keyed_rows(bronze: DataFrame) -> DataFrame:
     """The typed rows that say which event they describe."""
-    return having(typed_rows(bronze), STATION, "event_type", "scheduled_time")
+    return typed_rows(bronze, STATION, "event_type", "scheduled_time")
 
 
-def latest_events(bronze: DataFrame, *summaries: Column) -> DataFrame:
-    """One row per event, with any further ``summaries`` of its deliveries."""
-    return latest_per_key(keyed_rows(bronze), EVENT_KEY, "row_id", *summaries)
+def latest_events(bronze: DataFrame) -> DataFrame:
+    """One row per event: its newest delivery."""
+    return latest_per_key(keyed_rows(bronze), EVENT_KEY_BY_TIME, "row_id")
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:

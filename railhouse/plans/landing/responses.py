@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from railhouse.functions.json_bodies import parse_objects
 from railhouse.functions.times import parse_date
-from railhouse.schemas import INT, LANDING, TIMETABLE_ROW, TRAIN_DOCUMENT
+from railhouse.schemas import INT, LANDING, TIMETABLE_ROW, TRAIN_DOCUMENT, struct
 from railhouse.settings import AS_OF
 from railhouse.sources.feed import Feed
 from railhouse.sources.response_files import read_response_files, write_response_files

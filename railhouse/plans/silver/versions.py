@@ -15,14 +15,26 @@ _SLICE_BITS = 20
 _TRACKED = {"actual_time": "actual_time", DELAY: "delay", "cancelled": "cancelled"}
 
 
-def dedup_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest delivery of each event, whole, with the number of its deliveries."""
-    summaries = F.count("*").alias("deliveries"), F.min("row_id").alias("first_row_id")
-    return latest_events(Feed(spark, data_dir).rows(), *summaries).select(
-        *EVENT_KEY, "row_id", "departure_date", *_TRACKED, "deliveries", "first_row_id"
+def newest_deliveries(bronze: DataFrame) -> DataFrame:
+    """Per event: the values of its newest row, nulls included, and how often it was delivered."""
+    newest = (F.max_by(name, "row_id").alias(name) for name in ("departure_date", *_TRACKED))
+    return (
+        keyed_rows(bronze)
+        .groupBy(*EVENT_KEY)
+        .agg(
+            F.max("row_id").alias("row_id"),
+            *newest,
+            F.count("*").alias("deliveries"),
+            F.min("row_id").alias("first_row_id"),
+        )
     )
 
 
+def dedup_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's copies and corrections reduced to the newest version of each event."""
+    return newest_deliveries(Feed(spark, data_dir).rows())
+
+
 def corrections(bronze: DataFrame) -> DataFrame:
     """The deliveries that differ from the one before them, with the old and the new values."""
     rows = keyed_rows(bronze).select(*EVENT_KEY, "row_id", *_TRACKED)
