@@ -33,9 +33,10 @@ def parse_objects(body: Column, kind: T.DataType) -> Column:
         return objects
     # Only a body in which a text field's name (perhaps spelled with escapes) precedes something
     # other than a string or null is parsed a second time, to see whether it really is mistyped.
-    suspect = rf'"(?:{"|".join(text_fields)})"\s*+:\s*+[^"n]|\\u00[4-7]'
+    named = body.rlike(rf'"(?=\w++"\s*+:\s*+[^"n])(?:{"|".join(text_fields)})"')
+    escaped = body.contains("\\u00") & body.rlike(r"\\u00[4-7]")
     mistyped = F.exists(_parse_whole(body, _untyped_text(kind)), lambda x: _holds_non_text(x, kind))
-    return F.when(body.rlike(suspect) & mistyped, None).otherwise(objects)
+    return F.when((named | escaped) & mistyped, None).otherwise(objects)
 
 
 def _parse_whole(body: Column, kind: T.DataType) -> Column:

@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from railhouse.functions.times import wall_clock
 
 
-def event_key_text() -> Column:
-    """Train, station, event type and scheduled UTC time of a typed row, with nulls left out."""
-    scheduled = wall_clock("scheduled_time").cast("string")
-    return F.concat_ws("||", "train_number", "station_short_code", "event_type", scheduled)
+def event_key_text(null_token: str | None = None) -> Column:
+    """Train, station, event type and scheduled UTC time of a typed row.
+
+    Nulls are left out, as in the keys that are stored already, so rows that lack different parts
+    can share a key. A ``null_token`` is written in their place instead.
+    """
+    parts = [*map(F.col, ("train_number", "station_short_code", "event_type"))]
+    texts = (part.cast("string") for part in (*parts, wall_clock("scheduled_time")))
+    return F.concat_ws("||", *(F.coalesce(text, F.lit(null_token)) for text in texts))
 
 
 def hashed_key(text: Column | str) -> Column:

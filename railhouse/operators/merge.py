@@ -45,17 +45,16 @@ def upsert(
     merge_into(table, batch.select(*table.schema.names), newest, pinned)
 
 
-def insert_missing(
-    table: Table, rows: DataFrame, keys: Sequence[str], turn: str | None = None
-) -> None:
-    """Append the rows whose key the table lacks; repeats among them are all kept.
+def missing_rows(
+    table: Table, rows: DataFrame, keys: Sequence[str], scratch: Scratch, turn: str | None = None
+) -> DataFrame:
+    """The rows whose key the table lacks, repeats included; valid for as long as ``scratch`` is.
 
     ``rows`` may hold several loads, numbered from 0 up in the column ``turn``. A key then goes to
     the first load that has it, as if they had run one by one. ``rows`` is read more than once.
     """
     if turn is None and not table.exists():
-        table.append(rows)
-        return
+        return rows
     rows = rows.withColumn("_turn", F.col(turn) if turn else F.lit(0))
     stored = table.read(table.partitions_of(rows) if table.exists() else [])
     claims = rows.select(*keys, "_turn").union(stored.select(*keys, F.lit(-1)))
@@ -65,10 +64,9 @@ def insert_missing(
         .where(F.col("_first") < F.col("_last"))
     )
     # Only the overlap is joined back. It is mostly small enough to spare the rows a shuffle.
-    with Scratch(table.spark, "insert") as scratch:
-        taken = scratch.pin(contested).frame.alias("taken")
-        too_late = same_key("new", "taken", keys) & (F.col("_turn") > F.col("_first"))
-        table.append(rows.alias("new").join(taken, too_late, "left_anti"))
+    taken = scratch.pin(contested).frame.alias("taken")
+    too_late = same_key("new", "taken", keys) & (F.col("_turn") > F.col("_first"))
+    return rows.alias("new").join(taken, too_late, "left_anti").drop("_turn")
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:

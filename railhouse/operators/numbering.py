@@ -1,4 +1,4 @@
-"""Numbering rows in a global order without bringing them to one task."""
+"""Numbering rows in a global order, over as many tasks as their number calls for."""
 
 from collections.abc import Sequence
 
@@ -7,20 +7,35 @@ from pyspark.sql import functions as F
 
 from railhouse.sources.scratch import Scratch
 
+ROWS_PER_TASK = 100_000
+
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, scratch: Scratch, first: int = 1
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    scratch: Scratch,
+    first: int = 1,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add the column ``name``, counting from ``first`` without gaps along a unique ``order``.
 
     Nulls come first. The rows are sorted into ranges, each task counts its own, and every range
     is shifted by the size of those before it. Range bounds come from a sample, so the sorted
     rows are pinned: the result is valid for as long as ``scratch`` is.
+
+    ``at_most`` is a bound on the number of rows that the caller has measured. If it is small, one
+    range holds them all, which needs neither a sample nor a shift.
     """
+    place = F.monotonically_increasing_id()
+    if at_most is not None and at_most <= ROWS_PER_TASK:
+        in_order = rows.coalesce(1).sortWithinPartitions(*order)
+        return in_order.withColumn(name, (place + first).cast("int"))
+
     ranged = scratch.pin(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .withColumns({"_range": F.spark_partition_id(), "_place": place})
     ).frame
     ranges = ranged.groupBy("_range").agg(F.min("_place"), F.count("*")).collect()
     shifts = [0] * (max((row[0] for row in ranges), default=0) + 1)

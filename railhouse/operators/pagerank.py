@@ -1,10 +1,9 @@
 """Weighted PageRank for a fixed number of iterations.
 
 In every iteration all nodes get the same refill: the random jump plus their share of what dead
-ends held. Computing it as one goes would take a global sum, and so a Spark action, per iteration.
-But the iteration is linear: the final score is the sum, over all earlier refills, of where that
-refill has flowed since. So one chain of joins follows a unit refill for every number of steps, and
-the sizes of the refills are solved afterwards from the fact that scores add up to 1.
+ends held. Summing that up as one goes would take a Spark action per iteration. Instead the refill
+is the value of one more node, the null one. It hands that value to every node, and learns its next
+value from whatever flows into dead ends. An iteration is then one join and one aggregate.
 """
 
 from pyspark.sql import DataFrame
@@ -12,49 +11,51 @@ from pyspark.sql import functions as F
 
 from railhouse.sources.scratch import Scratch, pin
 
-_STEPS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 5
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """``node`` and ``score`` for both ends of ``edges`` (node, successor, weight).
 
-    Scores start equal. ``edges`` is read more than once.
+    Scores start equal and add up to 1. No end may be null. ``edges`` is read more than once.
     """
+    ends = edges.select("node", "weight").union(edges.select("successor", F.lit(0)))
     with Scratch(edges.sparkSession, "pagerank") as scratch:
-        moves = scratch.pin(_moves(edges, damping, scratch)).frame
-        flows = moves.where("stays").select("node", F.lit(1.0).alias("after_0"))
-        for step in range(1, iterations + 1):
-            kept = (F.expr(f"sum(IF(stays, after_{k}, 0)) AS after_{k}") for k in range(step))
-            moved = F.sum(F.col(f"after_{step - 1}") * F.col("share")).alias(f"after_{step}")
-            arrived = flows.join(moves, "node").groupBy(F.col("successor").alias("node"))
-            flows = arrived.agg(*kept, moved)
-            if step % _STEPS_PER_PLAN == 0 and step < iterations:
-                flows = scratch.pin(flows).frame
-        names = [f"after_{step}" for step in range(iterations + 1)]
-        final = pin(flows, **{name: F.sum(name) for name in names})
-
-    if not final.rows:
-        return final.frame.select("node", F.lit(0.0).alias("score"))
-    refills = _refills([final.figures[name] for name in names])
-    score = sum(F.col(name) * refill for name, refill in zip(names, reversed(refills)))
-    return final.frame.select("node", score.alias("score"))
-
-
-def _moves(edges: DataFrame, damping: float, scratch: Scratch) -> DataFrame:
-    """The damped share that each edge carries, and a loop per node that carries its history."""
-    totals = scratch.pin(edges.groupBy("node").agg(F.sum("weight").alias("total"))).frame
-    share = damping * F.col("weight") / F.col("total")
-    onward = edges.join(totals, "node").select(
-        "node", "successor", share.alias("share"), F.lit(False).alias("stays")
+        nodes = scratch.pin(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+        even = 1 / max(nodes.rows, 1)
+        moves = scratch.pin(_moves(edges, nodes.frame, damping, even)).frame
+
+        jump = (1 - damping) * even
+        first_refill = jump + damping * even * even * F.count_if(F.col("outgoing") == 0)
+        scores = nodes.frame.select("node", F.lit(even).alias("score")).union(
+            nodes.frame.agg(first_refill).select(F.lit(None), "*")
+        )
+        received = F.sum(F.col("score") * F.col("share"))
+        next_score = received + F.when(F.col("successor").isNull(), jump).otherwise(0.0)
+        for iteration in range(1, iterations + 1):
+            scores = (
+                scores.join(moves, F.col("node").eqNullSafe(F.col("giver")))
+                .groupBy("successor")
+                .agg(next_score)
+                .toDF("node", "score")
+            )
+            if iteration % _ITERATIONS_PER_PLAN == 0 and iteration < iterations:
+                scores = scratch.pin(scores).frame
+        return pin(scores).frame.where(F.col("node").isNotNull())
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float, even: float) -> DataFrame:
+    """The ``share`` of its value that each ``giver`` hands to each ``successor``."""
+    along_edges = edges.join(nodes, "node").select(
+        "node", "successor", damping * F.col("weight") / F.col("outgoing")
     )
-    nodes = edges.select(F.explode(F.array("node", "successor")).alias("node")).distinct()
-    return onward.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
-
-
-def _refills(surviving: list[float]) -> list[float]:
-    """Each iteration's refill per node, given what is left of a unit refill after 0, 1, … steps."""
-    refills: list[float] = []
-    for _ in surviving:
-        still_flowing = sum(size * left for size, left in zip(reversed(refills), surviving[1:]))
-        refills.append((1 - still_flowing) / surviving[0])
-    return refills
+    refills = nodes.select(F.lit(None), "node", F.lit(1.0))
+    moves = along_edges.union(refills).toDF("giver", "successor", "share")
+
+    stranded = F.sum(F.when(F.col("outgoing") == 0, F.col("share")).otherwise(0.0))
+    to_refill = (
+        moves.join(nodes.withColumnRenamed("node", "successor"), "successor")
+        .groupBy("giver")
+        .agg((damping * even * stranded).alias("share"))
+    )
+    return moves.unionByName(to_refill, allowMissingColumns=True)

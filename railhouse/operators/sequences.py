@@ -2,12 +2,13 @@
 
 A plain window sends a whole group to one task. These operators cut each group into slices along
 its order, work on the slices in parallel, and pass only a row or two per slice between them. The
-result is exactly that of the plain window. ``slice_of`` must never fall as ``order`` rises.
+result is exactly that of the plain window. ``slice_of`` is never null, and never falls as
+``order`` rises.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -18,24 +19,28 @@ def successive_pairs(
 
     ``order`` must be unique within a group. Select the needed columns first: all are carried.
     """
-    this = F.struct(*(name for name in rows.columns if name not in keys))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    marked = rows.withColumns({"_slice": slice_of, "_this": this}).withColumns(
+    carried = [name for name in rows.columns if name not in keys]
+
+    def row_before(window: WindowSpec) -> Column:
+        return F.struct(*(F.lag(name).over(window).alias(name) for name in carried))
+
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
+    marked = rows.withColumn("_slice", slice_of).withColumns(
         {
-            "previous": F.lag("_this").over(in_slice),
+            "previous": row_before(in_slice),
+            "_opens": F.lag("_slice").over(in_slice).isNull(),
             "_closes": F.lead("_slice").over(in_slice).isNull(),
         }
     )
-    opens = F.col("previous").isNull()
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    follows = F.lag("_slice").over(in_group).isNotNull()
     across_slices = (
-        marked.where(opens | F.col("_closes"))
-        .withColumn("_opens", opens)
-        .withColumn("previous", F.lag("_this").over(Window.partitionBy(*keys).orderBy(*order)))
-        .where("_opens")
+        marked.where("_opens OR _closes")
+        .withColumns({"previous": row_before(in_group), "_follows": follows})
+        .where("_opens AND _follows")
     )
     columns = [*rows.columns, "previous"]
-    paired = marked.select(*columns).union(across_slices.select(*columns))
-    return paired.where(F.col("previous").isNotNull())
+    return marked.where("NOT _opens").select(*columns).union(across_slices.select(*columns))
 
 
 def running_totals(

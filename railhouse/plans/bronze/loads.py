@@ -4,6 +4,7 @@ Rows are stored before they are logged, each file in a partition of its own. A l
 between is simply run again: the file is still pending and replaces its own rows.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +12,22 @@ from pyspark.sql import functions as F
 
 from railhouse.errors import EmptyDelivery
 from railhouse.functions.times import parse_date
-from railhouse.operators.concurrency import run_together
 from railhouse.operators.conform import conform, require_exactly
 from railhouse.schemas import INT, LANDING, LINEAGE, STRING, struct
 from railhouse.sources.feed import Feed
-from railhouse.sources.landing_folder import Delivery, LandingFolder
+from railhouse.sources.landing_folder import Delivery, LandingFolder, RecordedLanding
 from railhouse.sources.local_rows import local_frame
 from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import Table
 from railhouse.sources.warehouse import Warehouse, file_keys
 
+logger = logging.getLogger(__name__)
+
 _OUTCOME = struct(file_path=STRING, load_order=INT, status=STRING)
 
 
 def payload_columns(columns: Sequence[str]) -> list[str]:
+    """The names that are not lineage."""
     return [name for name in columns if name not in LINEAGE.names]
 
 
@@ -96,29 +99,29 @@ def load_pending_files(
     return report.fillna(0, ["new_rows"])
 
 
-def _resume(feed: Feed, folder: str) -> tuple[LandingFolder, Warehouse]:
-    """The landing folder and a warehouse with the bronze log, both as the feed recorded them."""
-    landing, warehouse = LandingFolder(feed.spark, folder), Warehouse.temporary(feed.spark)
-    log = warehouse.bronze_log
-    run_together(
-        lambda: landing.restore(feed.rows(), feed.listing()),
-        lambda: log.append(conform(feed.bronze_log(), log.schema)),
-    )
-    return landing, warehouse
+def _with_recorded_log(feed: Feed) -> Warehouse:
+    warehouse = Warehouse.temporary(feed.spark)
+    warehouse.bronze_log.append(conform(feed.bronze_log(), warehouse.bronze_log.schema))
+    return warehouse
 
 
 def bronze_load_newest_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest of the feed's files; no rows if it was the last one loaded or is empty."""
+    feed = Feed(spark, data_dir)
+    warehouse = _with_recorded_log(feed)
     with Scratch(spark, "landing") as scratch:
-        landing, warehouse = _resume(Feed(spark, data_dir), scratch.folder)
+        landing = RecordedLanding(feed, scratch.folder)
         try:
             return load_newest_file(landing, warehouse.bronze, warehouse.bronze_log)
-        except EmptyDelivery:
+        except EmptyDelivery as refusal:
+            logger.warning("nothing loaded: %s", refusal)
             return warehouse.bronze.read()
 
 
 def bronze_load_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all of the feed's files that its log lacks, and report on each."""
+    feed = Feed(spark, data_dir)
+    warehouse = _with_recorded_log(feed)
     with Scratch(spark, "landing") as scratch:
-        landing, warehouse = _resume(Feed(spark, data_dir), scratch.folder)
+        landing = RecordedLanding(feed, scratch.folder)
         return load_pending_files(landing, warehouse.bronze, warehouse.bronze_log)

@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railhouse.operators.concurrency import run_together
 from railhouse.plans.bronze.loads import load_pending_files
 from railhouse.plans.chain.progress import (
     count_by_file,
@@ -24,7 +23,7 @@ from railhouse.plans.star import parameters
 from railhouse.plans.star.loads import load_star, prepared_warehouse
 from railhouse.settings import AS_OF, INITIAL_WATERMARK
 from railhouse.sources.feed import Feed
-from railhouse.sources.landing_folder import LandingFolder
+from railhouse.sources.landing_folder import LandingFolder, RecordedLanding
 from railhouse.sources.scratch import Scratch
 from railhouse.sources.warehouse import Warehouse, file_keys
 
@@ -48,7 +47,7 @@ def _advance_silver(arrivals: DataFrame, warehouse: Warehouse, scratch: Scratch)
     if not paths:
         return
     start = warehouse.silver_log.greatest("latest_data_date") or INITIAL_WATERMARK
-    rows = typed_rows(warehouse.bronze.read(file_keys(paths)))
+    rows = typed_rows(warehouse.bronze.read(file_keys(paths)), "departure_date")
     waiting = stamped_files(warehouse, paths).join(arrivals, "file_path", "left")
     marks = scratch.pin(file_watermarks(waiting, rows, start)).frame
     new = rows.join(marks, "file_path").where(F.col("departure_date") > F.col("watermark"))
@@ -101,10 +100,7 @@ def layer_counts(listing: DataFrame, warehouse: Warehouse) -> DataFrame:
 def file_arrival_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Let all of the feed's files arrive at an empty warehouse, and count what each one left."""
     feed = Feed(spark, data_dir)
+    warehouse = prepared_warehouse(feed, as_of)
     with Scratch(spark, "landing") as scratch:
-        landing, warehouse = run_together(
-            lambda: LandingFolder(spark, scratch.folder).restore(feed.rows(), feed.listing()),
-            lambda: prepared_warehouse(feed, as_of),
-        )
-        run_arrivals(landing, feed.stations(), warehouse)
+        run_arrivals(RecordedLanding(feed, scratch.folder), feed.stations(), warehouse)
     return layer_counts(feed.listing(), warehouse)

@@ -18,8 +18,8 @@ from railhouse.functions.times import parse_date
 from railhouse.schemas import INT, LANDING, TIMETABLE_ROW, TRAIN_DOCUMENT, struct
 from railhouse.settings import AS_OF
 from railhouse.sources.feed import Feed
-from railhouse.sources.response_files import read_response_files, write_response_files
-from railhouse.sources.scratch import Scratch, new_folder
+from railhouse.sources.response_files import read_response_files, write_response_bundles
+from railhouse.sources.scratch import Scratch, kept_scratch
 from railhouse.sources.table import Partitioning
 from railhouse.sources.warehouse import Warehouse
 
@@ -132,12 +132,13 @@ def _report_rejected(zone: Warehouse, name: str, parsed: DataFrame) -> DataFrame
 
 def land_weekly_trains(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Land the previous week's responses and return the stored rows with the data set's name."""
-    landed = land_week(Feed(spark, data_dir).responses(), new_folder(spark, "landing"), as_of)
+    target = kept_scratch(spark, "landing").folder
+    landed = land_week(Feed(spark, data_dir).responses(), target, as_of)
     return landed.rows.select(F.lit(weekly_name(as_of)).alias("file_name"), "*")
 
 
 def land_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the recorded responses into JSON files, land those, and return the stored rows."""
+    """Save the recorded responses as a JSON archive, land that, and return the stored rows."""
     with Scratch(spark, "archive") as archive:
-        write_response_files(Feed(spark, data_dir).responses(), archive.folder)
-        return land_archive(spark, archive.folder, new_folder(spark, "landing")).rows
+        write_response_bundles(Feed(spark, data_dir).responses(), archive.folder)
+        return land_archive(spark, archive.folder, kept_scratch(spark, "landing").folder).rows

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railhouse.sources.feed import Feed
-from railhouse.sources.scratch import new_folder
+from railhouse.sources.scratch import kept_scratch
 from railhouse.sources.station_csv import read_station_csv, write_station_csv
 
 
 def export_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the register's names and codes as CSV, and return them as read back."""
-    register = Feed(spark, data_dir).table("stations")
-    return read_station_csv(spark, write_station_csv(register, new_folder(spark, "lookup")))
+    register, folder = Feed(spark, data_dir).table("stations"), kept_scratch(spark, "lookup").folder
+    return read_station_csv(spark, write_station_csv(register, folder))

@@ -17,13 +17,15 @@ from railhouse.operators.numbering import number_rows
 from railhouse.plans.events import STATION, station_names, typed_rows
 from railhouse.plans.landing.stations import export_station_names
 from railhouse.sources.feed import Feed
-from railhouse.sources.scratch import Scratch
+from railhouse.sources.scratch import Pinned, Scratch
 from railhouse.sources.table import Table
 from railhouse.sources.warehouse import OPERATOR_ROW, STATION_ROW, TRAIN_ROW, Warehouse
 
 
 @dataclass(frozen=True)
 class Dimension:
+    """A dimension by its singular name, and the columns that make up its natural key."""
+
     name: str
     keys: tuple[str, ...]
 
@@ -51,9 +53,9 @@ def rebuild(
     load_no: int = 1,
 ) -> None:
     """Replace the dimension with the members in ``rows``; ``register`` names the stations."""
-    members = rows.select(*dimension.keys).distinct()
     with Scratch(warehouse.spark, "dimension") as scratch:
-        numbered = number_rows(members, dimension.keys, dimension.id_column, scratch)
+        members = scratch.pin(rows.select(*dimension.keys).distinct())
+        numbered = _numbered(dimension, members, scratch, first_id=1)
         dimension.table(warehouse).overwrite(_described(dimension, numbered, register, load_no))
 
 
@@ -66,14 +68,19 @@ def extend(
 ) -> None:
     """Add the members in ``rows`` that the dimension lacks, numbered on from its greatest id."""
     table = dimension.table(warehouse)
-    members = unseen_rows(rows.select(*dimension.keys), table.read())
-    first_id = (table.greatest(dimension.id_column) or 0) + 1
     with Scratch(warehouse.spark, "dimension") as scratch:
-        numbered = number_rows(members, dimension.keys, dimension.id_column, scratch, first_id)
-        if not numbered.isEmpty():
+        members = scratch.pin(unseen_rows(rows.select(*dimension.keys), table.read()))
+        if members.rows:
+            first_id = (table.greatest(dimension.id_column) or 0) + 1
+            numbered = _numbered(dimension, members, scratch, first_id)
             table.append(_described(dimension, numbered, register, load_no))
 
 
+def _numbered(dimension: Dimension, members: Pinned, scratch: Scratch, first_id: int) -> DataFrame:
+    keys, name = dimension.keys, dimension.id_column
+    return number_rows(members.frame, keys, name, scratch, first_id, at_most=members.rows)
+
+
 def _described(
     dimension: Dimension, members: DataFrame, register: DataFrame | None, load_no: int
 ) -> DataFrame:

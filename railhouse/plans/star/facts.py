@@ -23,18 +23,24 @@ def strict_match_failures(first_day: date, last_day: date) -> dict[str, Column]:
     return failures | {"date": ~is_true(F.col("departure_date").between(first_day, last_day))}
 
 
-def fact_rows(silver: DataFrame, warehouse: Warehouse, strict: bool) -> DataFrame:
-    """Key silver rows to the stored dimensions. Rows whose day the calendar lacks are dropped.
+def in_calendar(silver: DataFrame, warehouse: Warehouse, strict: bool) -> DataFrame:
+    """The silver rows whose service day the stored calendar has, with its ``date_id``.
 
-    A ``strict`` load also drops rows with a null in any natural key; otherwise these go to the
-    member that has the same nulls. ``date_id`` is the service day, which differs from
-    ``scheduled_date`` for runs that cross midnight.
+    A ``strict`` load also drops the rows with a null in any natural key. Otherwise these go on to
+    the member that has the same nulls.
     """
     calendar = warehouse.dim_date.read().select("date", "date_id")
     if strict:
         silver, calendar = having(silver, *MEMBER_COLUMNS), having(calendar, "date")
-    rows = silver.join(calendar, F.col("departure_date").eqNullSafe(F.col("date")))
+    return silver.join(calendar, F.col("departure_date").eqNullSafe(F.col("date"))).drop("date")
+
+
+def fact_rows(dated: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Key rows that are ``in_calendar`` to the other stored dimensions.
+
+    ``scheduled_date`` is a UTC day, so around midnight it is not the service day of ``date_id``.
+    """
+    rows = dated.withColumn("scheduled_date", utc_date("scheduled_time"))
     for dimension in DIMENSIONS:
         rows = with_id(rows, dimension, warehouse)
-    dated = rows.withColumn("scheduled_date", utc_date("scheduled_time"))
-    return dated.select(*warehouse.fact_trains.schema.names)
+    return rows

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.operators.concurrency import run_together
-from railhouse.operators.merge import insert_missing
+from railhouse.operators.merge import missing_rows
 from railhouse.plans.events import STATION, latest_events, typed_rows
 from railhouse.plans.silver.refine import refine
 from railhouse.plans.star import parameters
 from railhouse.plans.star.calendar import calendar_days, unknown_day
 from railhouse.plans.star.dimensions import DIMENSIONS, refresh_dimensions
-from railhouse.plans.star.facts import fact_rows
+from railhouse.plans.star.facts import fact_rows, in_calendar
 from railhouse.settings import AS_OF, CALENDAR_START
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import Scratch
@@ -33,12 +33,15 @@ def load_star(
     if not anew and parameters.is_raised(warehouse.parameters, parameters.STAR_FIRST_RUN):
         fact.clear()
         anew = True
-    several = "load_no" in silver.columns
-    if not several:
-        silver = silver.withColumn("load_no", F.lit(load_no))
-    refresh_dimensions(silver, register, warehouse, load_no, anew)
-    rows = fact_rows(silver, warehouse, strict=True)
-    insert_missing(fact, rows, ["event_nk"], turn="load_no" if several else None)
+    turn = "load_no" if "load_no" in silver.columns else None
+    loads = silver if turn else silver.withColumn("load_no", F.lit(load_no))
+    eligible = in_calendar(loads, warehouse, strict=True)
+    with Scratch(warehouse.spark, "star") as scratch:
+        new, _ = run_together(
+            lambda: missing_rows(fact, eligible, ["event_nk"], scratch, turn),
+            lambda: refresh_dimensions(silver, register, warehouse, load_no, anew),
+        )
+        fact.append(fact_rows(new, warehouse))
     if anew:
         parameters.clear(warehouse.parameters, parameters.STAR_FIRST_RUN)
 
@@ -61,7 +64,8 @@ def build_complete_star(bronze: DataFrame, register: DataFrame, warehouse: Wareh
             lambda: warehouse.dim_date.overwrite(calendar),
         )
         silver = refine(events.frame).withColumn("load_no", F.lit(1))
-        warehouse.fact_trains.overwrite(fact_rows(silver, warehouse, strict=False))
+        dated = in_calendar(silver, warehouse, strict=False)
+        warehouse.fact_trains.overwrite(fact_rows(dated, warehouse))
 
 
 def prepared_warehouse(feed: Feed, as_of: date) -> Warehouse:

@@ -9,6 +9,8 @@ from railhouse.sources import files
 
 
 class Feed:
+    """What the source delivered, with the listing, logs and flags of the time of recording."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -24,16 +26,11 @@ class Feed:
 
     def logged_rows(self) -> DataFrame:
         """The rows of the files that earlier loads have logged."""
-        return self.rows().join(self._logged_files(), "file_path", "left_semi")
+        return self.rows().join(self.bronze_log(), "file_path", "left_semi")
 
     def pending_rows(self) -> DataFrame:
         """The rows of the files that no load has logged."""
-        return self.rows().join(self._logged_files(), "file_path", "left_anti")
-
-    def rows_marked_logged(self) -> DataFrame:
-        """All rows, with the flag ``logged``."""
-        logged = self._logged_files().withColumn("logged", F.lit(True))
-        return self.rows().join(logged, "file_path", "left").fillna({"logged": False})
+        return self.rows().join(self.bronze_log(), "file_path", "left_anti")
 
     def documents(self) -> DataFrame:
         return self.table("train_documents", schemas.TRAIN_DOCUMENT)
@@ -55,6 +52,3 @@ class Feed:
 
     def parameters(self) -> DataFrame:
         return self.table("run_parameters", schemas.RUN_PARAMETERS)
-
-    def _logged_files(self) -> DataFrame:
-        return self.bronze_log().select("file_path").distinct()

@@ -30,6 +30,14 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder the new, unused path ``target`` on the same file system."""
+    (system, old), (_, new) = locate(spark, path), locate(spark, target)
+    system.mkdirs(new.getParent())
+    if not system.rename(old, new):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
     system, location = locate(spark, path)

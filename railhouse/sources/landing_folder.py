@@ -1,9 +1,6 @@
 """The folder into which flat timetable rows are delivered as Parquet.
 
 A delivery is a single Parquet file, or a data set as Spark writes it: a folder of ``part-`` files.
-A landing folder that was restored from recorded rows has lost the original names and upload
-times, and keeps them in a manifest instead.
-
 Only names, schemas and counts of files are handled in Python; the rows stay in Spark.
 """
 
@@ -20,14 +17,12 @@ from pyspark.sql.types import StructType
 
 from railhouse.operators.concurrency import run_together
 from railhouse.operators.conform import conformed_columns
-from railhouse.schemas import BRONZE, LANDING, LONG, STRING, TIMESTAMP, struct
+from railhouse.schemas import BRONZE, LANDING, LONG, STRING, struct
 from railhouse.sources import files
+from railhouse.sources.feed import Feed
 from railhouse.sources.local_rows import empty_frame, local_frame
 
-MANIFEST = "manifest"
-
 _PART_SUFFIX = r"/part-[^/]*$"
-_LISTING = struct(file_path=STRING, modified_at=TIMESTAMP, entry=STRING)
 _PARTS = struct(part=STRING, file_path=STRING, first_row_id=LONG)
 
 
@@ -46,15 +41,14 @@ class Delivery:
 
 
 class LandingFolder:
+    """Lists the deliveries under ``root``, looks at the chosen ones, and reads them."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def listing(self) -> DataFrame:
         """Every delivery's ``file_path``, ``modified_at`` and ``entry``, its place in here."""
-        manifest = f"{self.root}/{MANIFEST}"
-        if files.exists(self.spark, manifest):
-            return self.spark.read.schema(_LISTING).parquet(files.literal(manifest))
         reader = self.spark.read.format("binaryFile")
         found = reader.load(
             files.literal(self.root), recursiveFileLookup=True, pathGlobFilter="*.parquet"
@@ -64,23 +58,14 @@ class LandingFolder:
         return (
             found.groupBy(F.regexp_replace(relative, _PART_SUFFIX, "").alias("entry"))
             .agg(F.max("modificationTime").alias("modified_at"))
-            .withColumn("file_path", F.col("entry"))
-            .select(*_LISTING.names)
+            .select(F.col("entry").alias("file_path"), "modified_at", "entry")
         )
 
     def inspect(self, listed: DataFrame) -> list[Delivery]:
         """Read the footers, and no data, of some rows of the listing; in order of arrival."""
         rows = listed.select(F.unix_micros("modified_at"), "file_path", "entry").collect()
         deliveries = [Delivery(file_path, entry) for _, file_path, entry in sorted(rows)]
-        run_together(*(partial(self._read_schema, delivery) for delivery in deliveries))
-        present = {delivery.entry: delivery for delivery in deliveries if delivery.schema.fields}
-        if present:
-            prefix = self._prefix()
-            parts = (scan.select("_metadata.file_path") for scan in self._scans(present.values()))
-            counts = reduce(DataFrame.union, parts).groupBy("file_path").count()
-            for part, count in sorted(counts.collect()):
-                relative = unquote(urlsplit(part).path).removeprefix(prefix)
-                present[re.sub(_PART_SUFFIX, "", relative)].parts[part] = count
+        self._read_footers(deliveries)
         return deliveries
 
     def read(
@@ -119,21 +104,17 @@ class LandingFolder:
         """Every delivery as one table, however their schemas have drifted; see ``read``."""
         return self.read(self.inspect(self.listing()), strict=strict)
 
-    def restore(self, rows: DataFrame, listing: DataFrame) -> "LandingFolder":
-        """Fill this new folder from recorded rows and their listing, to load them again."""
-        self.restore_rows(rows)
-        self.restore_listing(listing)
-        return self
-
-    def restore_rows(self, rows: DataFrame) -> None:
-        """Write one delivery per ``file_path`` of ``rows``, with their other columns."""
-        named = rows.withColumn("delivery", F.md5("file_path")).drop("file_path")
-        named.write.mode("append").partitionBy("delivery").parquet(self.root)
-
-    def restore_listing(self, listing: DataFrame) -> None:
-        entry = F.concat(F.lit("delivery="), F.md5("file_path"))
-        manifest = listing.withColumn("entry", entry).select(*_LISTING.names)
-        manifest.write.mode("append").parquet(f"{self.root}/{MANIFEST}")
+    def _read_footers(self, deliveries: Sequence[Delivery]) -> None:
+        run_together(*(partial(self._read_schema, delivery) for delivery in deliveries))
+        present = {delivery.entry: delivery for delivery in deliveries if delivery.schema.fields}
+        if not present:
+            return
+        prefix = self._prefix()
+        parts = (scan.select("_metadata.file_path") for scan in self._scans(present.values()))
+        counts = reduce(DataFrame.union, parts).groupBy("file_path").count()
+        for part, count in sorted(counts.collect()):
+            relative = unquote(urlsplit(part).path).removeprefix(prefix)
+            present[re.sub(_PART_SUFFIX, "", relative)].parts[part] = count
 
     def _prefix(self) -> str:
         return files.absolute(self.spark, self.root).rstrip("/") + "/"
@@ -151,3 +132,28 @@ class LandingFolder:
         for delivery in deliveries:
             locations[delivery.schema].append(self._location(delivery))
         return [self.spark.read.schema(kind).parquet(*paths) for kind, paths in locations.items()]
+
+
+class RecordedLanding(LandingFolder):
+    """A recorded feed's landing folder, brought back in the new folder ``root``.
+
+    Names and upload times come from the recorded listing. A delivery is written out only when a
+    job first looks at it, so a load of one file does not copy the others.
+    """
+
+    def __init__(self, feed: Feed, root: str):
+        super().__init__(feed.spark, root)
+        self.feed = feed
+        self._restored: set[str] = set()
+
+    def listing(self) -> DataFrame:
+        entry = F.concat(F.lit("delivery="), F.md5("file_path"))
+        return self.feed.listing().select("file_path", "modified_at", entry.alias("entry"))
+
+    def _read_footers(self, deliveries: Sequence[Delivery]) -> None:
+        if paths := {delivery.file_path for delivery in deliveries} - self._restored:
+            rows = self.feed.rows().where(F.col("file_path").isin(paths))
+            named = rows.withColumn("delivery", F.md5("file_path")).drop("file_path")
+            named.write.mode("append").partitionBy("delivery").parquet(self.root)
+            self._restored |= paths
+        super()._read_footers(deliveries)

@@ -1,31 +1,45 @@
-"""An archive of saved responses: a folder tree with one JSON file per response."""
+"""An archive of saved responses: a folder tree of JSON files.
+
+A ``.json`` file is the body of one response. Millions of small files are slow to list and to open,
+so responses may also come in bundles: JSON Lines files in the subfolder ``_bundles``, with the
+day asked for and the body of one response per line.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.functions.times import parse_date
+from railhouse.schemas import DATE, LONG, STRING, struct
 from railhouse.sources import files
 
+BUNDLES = "_bundles"
+
+_BUNDLE_LINE = struct(response_id=LONG, request_date=DATE, body=STRING)
 _LAST_DATE_IN_PATH = r".*(\d{4}-\d\d-\d\d)"
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file: ``response_path``, ``request_date`` and the whole text as ``body``.
+    """One row per response: ``response_path``, ``request_date`` and the whole text as ``body``.
 
-    The day asked for is the last date in the file's path, as in ``2025/2025-01-31_trains.json``.
-    Files of zero bytes give no row.
+    A file of its own names the day asked for in its path, as ``2025/2025-01-31_trains.json``
+    does; one of zero bytes gives no row. A bundled response's path ends in ``#`` and its id.
     """
-    texts = spark.read.text(files.literal(folder), wholetext=True, recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
-    return texts.select(
+    texts = spark.read.text(
+        files.literal(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json*"
+    )
+    responses = texts.select(
         path.alias("response_path"),
         parse_date(F.regexp_extract(path, _LAST_DATE_IN_PATH, 1)).alias("request_date"),
         F.col("value").alias("body"),
     )
+    if not files.exists(spark, f"{folder}/{BUNDLES}"):
+        return responses
+    lines = spark.read.schema(_BUNDLE_LINE).json(files.literal(f"{folder}/{BUNDLES}"))
+    place = F.concat_ws("#", path, "response_id")
+    return responses.union(lines.select(place, "request_date", "body"))
 
 
-def write_response_files(responses: DataFrame, folder: str) -> None:
-    """Save every response as a file of its own in a new folder, with one subfolder per day."""
-    bodies = responses.select("request_date", F.coalesce("body", F.lit("")))
-    writer = bodies.hint("rebalance", "request_date").write.partitionBy("request_date")
-    writer.option("maxRecordsPerFile", 1).text(folder)
+def write_response_bundles(responses: DataFrame, folder: str) -> None:
+    """Add responses to the archive in ``folder``, as one bundle per task."""
+    responses.select(*_BUNDLE_LINE.names).write.mode("append").json(f"{folder}/{BUNDLES}")

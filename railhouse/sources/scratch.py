@@ -30,9 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
-    """A path that nothing else uses, by default in the shared folder."""
-    return f"{(parent or shared_folder(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def _new_folder(parent: str, purpose: str) -> str:
+    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)
@@ -49,7 +48,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
         self._spark = spark
-        self._folder = new_folder(spark, purpose, parent)
+        self._folder = _new_folder(parent or shared_folder(spark), purpose)
 
     @property
     def folder(self) -> str:
@@ -57,7 +56,7 @@ class Scratch:
 
     def pin(self, frame: DataFrame, **figures: Column) -> Pinned:
         """Compute ``frame`` once. ``figures`` are aggregates to take in the same pass."""
-        path = new_folder(self._spark, "pinned", self._folder)
+        path = _new_folder(self._folder, "pinned")
         seen = Observation()
         named = (figure.alias(name) for name, figure in figures.items())
         frame.observe(seen, F.count("*").alias("rows"), *named).write.parquet(path)
@@ -66,6 +65,7 @@ class Scratch:
         return Pinned(stored, taken.pop("rows"), taken)
 
     def discard(self) -> None:
+        """Remove the folder. Its name was made up here, so it holds nothing of anyone else."""
         system, location = files.locate(self._spark, self._folder)
         system.delete(location, True)
 
@@ -76,6 +76,22 @@ class Scratch:
         self.discard()
 
 
+_kept: list[Scratch] = []
+
+
+def kept_scratch(spark: SparkSession, purpose: str) -> Scratch:
+    """Scratch space that a returned result still reads. It stays until ``discard_kept``."""
+    scratch = Scratch(spark, purpose)
+    _kept.append(scratch)
+    return scratch
+
+
 def pin(frame: DataFrame, **figures: Column) -> Pinned:
-    """Pin a frame that a returned result still reads. Like a checkpoint, it is not removed."""
-    return Scratch(frame.sparkSession, "kept").pin(frame, **figures)
+    """Pin a frame in kept scratch space."""
+    return kept_scratch(frame.sparkSession, "kept").pin(frame, **figures)
+
+
+def discard_kept() -> None:
+    """Remove the scratch space that this process has kept, once no result is needed any more."""
+    while _kept:
+        _kept.pop().discard()

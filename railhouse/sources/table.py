@@ -5,6 +5,7 @@ A table has one writer at a time.
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,13 @@ class Table:
     def path(self) -> str:
         return f"{self.root}/{self.name}"
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The declared columns, and the partition column if that is derived."""
+        if not self.partitioning:
+            return self.schema
+        return struct(self.schema, **{self.partitioning.name: self.partitioning.kind})
+
     def exists(self) -> bool:
         return files.exists(self.spark, self.path) or self._unpublished() is not None
 
@@ -66,16 +74,21 @@ class Table:
         rows = self._current().where(F.col(self.partitioning.name).between(first, last))
         return rows.select(*self.schema.names)
 
-    def greatest(self, column: str):
+    def greatest(self, column: str) -> Any:
         """The greatest stored value of a column, or ``None``."""
-        return self.read().agg(F.max(column)).first()[0] if self.exists() else None
+        if not self.exists():
+            return None
+        top = self.read().select(column).orderBy(F.desc(column)).first()
+        return top[column] if top else None
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` belong to. An unpartitioned table has one, ``None``."""
-        value = self.partitioning.value() if self.partitioning else F.lit(None)
-        return [row[0] for row in rows.select(value).distinct().collect()]
+        if not self.partitioning:
+            return [] if rows.isEmpty() else [None]
+        return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows. Like every write, this takes the declared columns and ignores any others."""
         self._finish_rewrite()
         self._save(self._laid_out(rows), self.path, "append")
 
@@ -142,12 +155,9 @@ class Table:
         return column.isNull() | listed if None in partitions else column.isNotNull() & listed
 
     def _scan(self, path: str) -> DataFrame:
-        schema = self.schema
-        if self.partitioning:
-            schema = struct(schema, **{self.partitioning.name: self.partitioning.kind})
         if not files.exists(self.spark, path):
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(files.literal(path))
+            return empty_frame(self.spark, self.stored_schema)
+        return self.spark.read.schema(self.stored_schema).parquet(files.literal(path))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names).to(self.schema)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from railhouse import schemas
 from railhouse.functions.times import utc_date, week_start
 from railhouse.schemas import BOOLEAN, DATE, INT, LINEAGE, LONG, STRING, TIMESTAMP, struct
-from railhouse.sources.scratch import new_folder
+from railhouse.sources.scratch import kept_scratch
 from railhouse.sources.table import Partitioning, Table
 
 SILVER_ROW = struct(
@@ -153,7 +153,7 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared checkpoint folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        return cls(spark, kept_scratch(spark, "warehouse").folder)
 
     def table(
         self, name: str, schema: StructType, partitioning: Partitioning | None = None
@@ -168,8 +168,6 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
-    def register_views(self) -> None:
-        """Make the layers' tables, as they are now, available to ``spark.sql`` by name."""
-        for table in vars(self).values():
-            if isinstance(table, Table):
-                table.read().createOrReplaceTempView(table.name)
+    def layers(self) -> list[Table]:
+        """The tables of the bronze, silver and star layers, with their logs and flags."""
+        return [table for table in vars(self).values() if isinstance(table, Table)]

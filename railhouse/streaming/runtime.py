@@ -19,8 +19,8 @@ Job = Callable[[DataFrame, Warehouse], DataStreamWriter]
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder."""
-    reader = spark.readStream.schema(schema)
+    """The rows of the Parquet files that arrive in a folder or its subfolders."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(files.literal(folder))
@@ -64,10 +64,13 @@ def replay(rows: DataFrame, order: str, job: Job) -> Warehouse:
     """
     spark = rows.sparkSession
     warehouse = Warehouse.temporary(spark)
-    middle = rows.agg(F.percentile_approx(order, 0.5, 100)).first()[0]
-    early = F.col(order) <= F.lit(middle)
-    with Scratch(spark, "inbox") as inbox:
-        for instalment in (rows.where(early), rows.where(~early)):
-            instalment.write.mode("append").parquet(inbox.folder)
-            catch_up(job(file_stream(spark, inbox.folder, rows.schema), warehouse))
+    middle = rows.agg(F.avg(order)).scalar()
+    halves = rows.withColumn("half", F.when(F.col(order) <= middle, 1).otherwise(2))
+    with Scratch(spark, "replay") as scratch:
+        waiting, inbox = f"{scratch.folder}/waiting", f"{scratch.folder}/inbox"
+        halves.write.partitionBy("half").parquet(waiting)
+        for half in ("half=1", "half=2"):
+            if files.exists(spark, f"{waiting}/{half}"):
+                files.move(spark, f"{waiting}/{half}", f"{inbox}/{half}")
+                catch_up(job(file_stream(spark, inbox, rows.schema), warehouse))
     return warehouse

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from railhouse.operators.merge import append_unseen, insert_missing, update_where, upsert
+from railhouse.operators.merge import append_unseen, missing_rows, update_where, upsert
 from railhouse.schemas import LONG, STRING, struct
 from railhouse.sources.local_rows import local_frame
 from railhouse.sources.scratch import Scratch, shared_folder
@@ -25,6 +25,11 @@ def items(spark, *rows):
     return local_frame(spark, rows, ITEM)
 
 
+def insert_missing(table, rows, keys, turn=None):
+    with Scratch(table.spark, "test") as scratch:
+        table.append(missing_rows(table, rows, keys, scratch, turn))
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path / "odd [name] *")).table("items", ITEM, BY_TENS)
