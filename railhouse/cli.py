@@ -24,6 +24,7 @@ from railhouse.queries import find_queries
 from railhouse.session import build_session
 from railhouse.settings import CALENDAR_START, LOCAL_ZONE
 from railhouse.sources import files
+from railhouse.sources.catalog import register_views
 from railhouse.sources.landing_folder import LandingFolder
 from railhouse.sources.response_files import read_response_files
 from railhouse.sources.station_csv import read_station_csv, write_station_csv
@@ -151,7 +152,7 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a SQL statement over the warehouse."""
-    Warehouse(spark, args.warehouse).register_views()
+    register_views(Warehouse(spark, args.warehouse))
     _deliver(spark.sql(args.statement), args)
 
 

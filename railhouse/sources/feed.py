@@ -32,6 +32,11 @@ class Feed:
         """The rows of the files that no load has logged."""
         return self.rows().join(self.bronze_log(), "file_path", "left_anti")
 
+    def rows_marked_logged(self) -> DataFrame:
+        """All rows, with ``logged`` true for those of the files that earlier loads have logged."""
+        logged = self.bronze_log().select("file_path", F.lit(True).alias("logged")).distinct()
+        return self.rows().join(logged, "file_path", "left").fillna(False, ["logged"])
+
     def documents(self) -> DataFrame:
         return self.table("train_documents", schemas.TRAIN_DOCUMENT)
 
