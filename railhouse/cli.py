@@ -3,37 +3,20 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
-from zoneinfo import ZoneInfo
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
+from railhouse import commands
+from railhouse.analyses import ANALYSES
 from railhouse.errors import ValidationError
-from railhouse.plans.bronze.loads import load_newest_file, load_pending_files
-from railhouse.plans.chain.arrivals import run_arrivals
-from railhouse.plans.chain.setup import initialize
-from railhouse.plans.gold.aggregates import rebuild_gold
-from railhouse.plans.gold.report_page import page_figures
-from railhouse.plans.landing.compaction import compact_by_year
-from railhouse.plans.landing.responses import land_archive, land_week
-from railhouse.plans.silver.loads import backfill, load_new_days, load_with_lookback
-from railhouse.plans.star.calendar import maintain_calendar
-from railhouse.plans.star.loads import build_complete_star, load_star
-from railhouse.queries import find_queries
+from railhouse.queries import describe_queries, find_queries
 from railhouse.session import build_session
-from railhouse.settings import CALENDAR_START, LOCAL_ZONE
-from railhouse.sources import files
-from railhouse.sources.catalog import register_views
-from railhouse.sources.landing_folder import LandingFolder
-from railhouse.sources.response_files import read_response_files
-from railhouse.sources.station_csv import read_station_csv, write_station_csv
-from railhouse.sources.warehouse import Warehouse
+from railhouse.settings import CALENDAR_START
+from railhouse.sources.scratch import discard_kept
 
 logger = logging.getLogger(__name__)
 
-Arguments = argparse.Namespace
-
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 _OPTIONS = {
@@ -42,6 +25,7 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder of the landing files"},
     "--warehouse": {"required": True, "help": "root folder of the warehouse's tables"},
     "--stations": {"required": True, "help": "CSV lookup of station names"},
+    "--database": {"required": True, "help": "name of the database in the catalog"},
     "--data": {"required": True, "help": "folder of a recorded feed"},
     "--as-of": {**_DAY, "help": "the day to take for today"},
     "--start": {**_DAY, "default": CALENDAR_START, "help": "first day of a new calendar"},
@@ -50,152 +34,66 @@ _OPTIONS = {
     "--backfill": {"action": "store_true", "help": "rebuild from all of bronze"},
     "--newest-only": {"action": "store_true", "help": "consider only the newest file"},
     "--accept-drift": {"action": "store_true", "help": "conform files with other columns"},
+    "--quarantine": {"action": "store_true", "help": "set rows with invalid values aside"},
     "--complete": {"action": "store_true", "help": "rebuild from bronze, each event exactly once"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes', say"},
+    "--files-per-batch": {"type": int, "metavar": "N", "help": "work off a backlog in such steps"},
     "--where": {"default": "true", "help": "SQL condition on the star's columns"},
     "--output": {"help": "new folder for the result as Parquet; without it, its start is shown"},
-    "name": {"help": "name of the query"},
+    "aspect": {"choices": ["coverage", "fields", "validity"], "help": "what to look at"},
+    "job": {"choices": commands.STREAMS, "help": "what the stream keeps current"},
+    "analysis": {"choices": ANALYSES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": find_queries(), "metavar": "NAME", "help": "one of the queries below"},
     "statement": {"help": "Spark SQL over the warehouse's tables"},
 }
 
-
-def _today(args: Arguments) -> date:
-    return args.as_of or datetime.now(ZoneInfo(LOCAL_ZONE)).date()
-
-
-def _deliver(result: DataFrame, args: Arguments) -> None:
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(50, truncate=False)
-
-
-def _init(spark: SparkSession, args: Arguments) -> None:
-    """Prepare a new warehouse: its flags and its first watermark."""
-    initialize(Warehouse(spark, args.warehouse))
-
-
-def _land_week(spark: SparkSession, args: Arguments) -> None:
-    """Land the previous week's JSON responses as one data set."""
-    land_week(read_response_files(spark, args.source), args.landing, _today(args))
-
-
-def _land_archive(spark: SparkSession, args: Arguments) -> None:
-    """Land a folder of JSON responses as one data set per year."""
-    land_archive(spark, args.source, args.landing)
-
-
-def _export_stations(spark: SparkSession, args: Arguments) -> None:
-    """Turn the saved JSON station register into the CSV lookup."""
-    write_station_csv(spark.read.json(files.literal(args.source), multiLine=True), args.target)
-
-
-def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge a folder of small landing files into large ones per year."""
-    compact_by_year(spark.read.parquet(files.literal(args.source)), Warehouse(spark, args.target))
-
-
-def _bronze(spark: SparkSession, args: Arguments) -> None:
-    """Load the landing files that bronze lacks."""
-    warehouse, landing = Warehouse(spark, args.warehouse), LandingFolder(spark, args.landing)
-    tables = warehouse.bronze, warehouse.bronze_log
-    if args.newest_only:
-        logger.info("loaded %s rows", load_newest_file(landing, *tables).count())
-    else:
-        load_pending_files(landing, *tables, args.accept_drift).show(truncate=False)
-
-
-def _silver(spark: SparkSession, args: Arguments) -> None:
-    """Move the bronze rows past the watermark to silver."""
-    warehouse = Warehouse(spark, args.warehouse)
-    tables = warehouse.bronze.read(), warehouse.silver, warehouse.silver_log
-    if args.backfill:
-        backfill(*tables)
-    elif args.lookback is not None:
-        logger.info("loaded %s rows", load_with_lookback(*tables, args.lookback).count())
-    else:
-        logger.info("loaded %s rows", load_new_days(*tables).count())
-
-
-def _calendar(spark: SparkSession, args: Arguments) -> None:
-    """Build the calendar, or extend it to today."""
-    maintain_calendar(Warehouse(spark, args.warehouse), _today(args), args.start)
-
-
-def _star(spark: SparkSession, args: Arguments) -> None:
-    """Refresh the dimensions and add silver's new events to the fact."""
-    warehouse, register = Warehouse(spark, args.warehouse), read_station_csv(spark, args.stations)
-    if args.complete:
-        build_complete_star(warehouse.bronze.read(), register, warehouse)
-        return
-    silver = warehouse.silver.read()
-    if args.since:
-        silver = silver.where(F.col("departure_date") >= args.since)
-    load_star(silver, register, warehouse, (warehouse.fact_trains.greatest("load_no") or 0) + 1)
-
-
-def _arrivals(spark: SparkSession, args: Arguments) -> None:
-    """Take all waiting landing files through bronze and silver to the star."""
-    landing, register = LandingFolder(spark, args.landing), read_station_csv(spark, args.stations)
-    run_arrivals(landing, register, Warehouse(spark, args.warehouse)).show(truncate=False)
-
-
-def _gold(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the gold aggregates from bronze."""
-    warehouse = Warehouse(spark, args.warehouse)
-    rebuild_gold(warehouse.bronze.read(), read_station_csv(spark, args.stations), warehouse)
-
-
-def _report(spark: SparkSession, args: Arguments) -> None:
-    """Compute the report page's figures from the star."""
-    _deliver(page_figures(Warehouse(spark, args.warehouse), args.where), args)
-
-
-def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run a SQL statement over the warehouse."""
-    register_views(Warehouse(spark, args.warehouse))
-    _deliver(spark.sql(args.statement), args)
-
-
-def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run one of the named queries on a recorded feed."""
-    _deliver(find_queries()[args.name](spark, args.data), args)
-
-
 _COMMANDS = {
-    "init": (_init, "--warehouse"),
-    "land-week": (_land_week, "--source", "--landing", "--as-of"),
-    "land-archive": (_land_archive, "--source", "--landing"),
-    "export-stations": (_export_stations, "--source", "--target"),
-    "compact": (_compact, "--source", "--target"),
-    "bronze": (_bronze, "--landing", "--warehouse", "--newest-only", "--accept-drift"),
-    "silver": (_silver, "--warehouse", "--lookback", "--backfill"),
-    "calendar": (_calendar, "--warehouse", "--as-of", "--start"),
-    "star": (_star, "--warehouse", "--stations", "--since", "--complete"),
-    "arrivals": (_arrivals, "--landing", "--warehouse", "--stations"),
-    "gold": (_gold, "--warehouse", "--stations"),
-    "report": (_report, "--warehouse", "--where", "--output"),
-    "sql": (_sql, "statement", "--warehouse", "--output"),
-    "query": (_query, "name", "--data", "--output"),
+    "init": (commands.init, "--warehouse"),
+    "responses": (commands.inspect_responses, "aspect", "--source", "--warehouse", "--output"),
+    "land-week": (commands.week, "--source", "--landing", "--as-of"),
+    "land-archive": (commands.archive, "--source", "--landing"),
+    "export-stations": (commands.export_stations, "--source", "--target"),
+    "compact": (commands.compact, "--source", "--target"),
+    "bronze": (commands.bronze, "--landing", "--warehouse", "--newest-only", "--accept-drift"),
+    "silver": (commands.silver, "--warehouse", "--lookback", "--backfill"),
+    "calendar": (commands.calendar, "--warehouse", "--as-of", "--start"),
+    "star": (commands.star, "--warehouse", "--stations", "--since", "--complete"),
+    "check-star": (commands.check_star, "--warehouse"),
+    "arrivals": (commands.arrivals, "--landing", "--warehouse", "--stations"),
+    "weekly": (commands.weekly, "--landing", "--warehouse", "--quarantine"),
+    "stream": (commands.stream, "job", "--source", "--warehouse", "--every", "--files-per-batch"),
+    "gold": (commands.gold, "--warehouse", "--stations"),
+    "report": (commands.report, "--warehouse", "--where", "--output"),
+    "analyze": (commands.analyze, "analysis", "--warehouse", "--stations", "--output"),
+    "sql": (commands.sql, "statement", "--warehouse", "--output"),
+    "catalog": (commands.catalog, "--warehouse", "--database"),
+    "query": (commands.query, "name", "--data", "--output"),
 }
 
 
-def parse(argv: Sequence[str] | None = None) -> Arguments:
+def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    """The parsed command line, with the function to call in ``action``."""
     parser = argparse.ArgumentParser(prog="railhouse", description=__doc__)
     parser.add_argument("--cores", type=int, help="run on this machine, with so many threads")
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, (job, *options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (action, *options) in _COMMANDS.items():
+        command = subcommands.add_parser(
+            name,
+            help=action.__doc__,
+            description=action.__doc__,
+            epilog=describe_queries() if action is commands.query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.set_defaults(action=action)
         for option in options:
-            choices = {"choices": find_queries(), "metavar": "NAME"} if option == "name" else {}
-            command.add_argument(option, **_OPTIONS[option], **choices)
+            command.add_argument(option, **_OPTIONS[option])
     return parser.parse_args(argv)
 
 
-def run(spark: SparkSession, args: Arguments) -> int:
+def run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a parsed command. The exit status is 1 if the data failed a check."""
     try:
-        args.job(spark, args)
+        args.action(spark, args)
     except ValidationError as error:
         logger.error("%s stopped: %s", args.command, error)
         return 1
@@ -203,8 +101,12 @@ def run(spark: SparkSession, args: Arguments) -> int:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command in a session of its own, and remove the scratch space that it took."""
     args = parse(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("railhouse").setLevel(logging.INFO)
     with build_session(args.cores) as spark:
-        return run(spark, args)
+        try:
+            return run(spark, args)
+        finally:
+            discard_kept()

@@ -20,3 +20,7 @@ class EmptyDelivery(ValidationError):
 
 class RowCountMismatch(ValidationError):
     """A job that must keep every row stored more or fewer than it read."""
+
+
+class BrokenStar(ValidationError):
+    """Ids in the stored fact and its dimensions do not match one to one."""

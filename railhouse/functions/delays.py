@@ -25,6 +25,7 @@ def fill_minutes(mean_seconds: Column) -> Column:
 
 
 def is_late(delay: str = DELAY) -> Column:
+    """Whether a delay exceeds what counts as on time; null if it is unknown."""
     return F.col(delay) > LATE_MINUTES
 
 

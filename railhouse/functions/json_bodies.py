@@ -5,9 +5,6 @@ after the first value, returns what it could read of a faulty array, and turns a
 where a string was declared. The expressions here close these three gaps.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +19,7 @@ _OPTIONS = {
 
 
 def is_blank(body: Column) -> Column:
+    """True for null and for nothing but white space."""
     return body.isNull() | body.rlike(r"(?U)\A\s*+\z")
 
 
@@ -35,7 +33,7 @@ def parse_objects(body: Column, kind: T.DataType) -> Column:
     # other than a string or null is parsed a second time, to see whether it really is mistyped.
     named = body.rlike(rf'"(?=\w++"\s*+:\s*+[^"n])(?:{"|".join(text_fields)})"')
     escaped = body.contains("\\u00") & body.rlike(r"\\u00[4-7]")
-    mistyped = F.exists(_parse_whole(body, _untyped_text(kind)), lambda x: _holds_non_text(x, kind))
+    mistyped = _as_json(objects) != _as_json(_parse_whole(body, _untyped_text(kind)))
     return F.when((named | escaped) & mistyped, None).otherwise(objects)
 
 
@@ -86,9 +84,5 @@ def _untyped_text(kind: T.DataType) -> T.DataType:
     return T.VariantType() if kind == STRING else kind
 
 
-def _holds_non_text(value: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.ArrayType):
-        return F.exists(value, lambda item: _holds_non_text(item, kind.elementType))
-    if isinstance(kind, T.StructType):
-        return reduce(or_, (_holds_non_text(value[field.name], field.dataType) for field in kind))
-    return ~F.schema_of_variant(value).isin("STRING", "VOID") if kind == STRING else F.lit(False)
+def _as_json(objects: Column) -> Column:
+    return F.to_json(objects, {"ignoreNullFields": "false"})

@@ -39,18 +39,22 @@ def time_slot(time: Column | str, seconds: int) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The UTC day in which an instant lies."""
     return F.date_from_unix_date(time_slot(time, DAY).cast("int"))
 
 
 def utc_hour(time: Column | str) -> Column:
+    """The UTC hour of an instant, from 0 to 23."""
     return F.pmod(time_slot(time, HOUR), F.lit(24)).cast("int")
 
 
 def utc_midnight(day: Column | str) -> Column:
+    """The instant at which a UTC day begins."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY)
 
 
 def plus_seconds(time: Column | str, seconds: int) -> Column:
+    """The instant so many seconds later, whatever the clocks do in between."""
     return F.timestamp_micros(F.unix_micros(time) + seconds * 1_000_000)
 
 
@@ -62,6 +66,7 @@ def wall_clock(time: Column | str, zone: str = "UTC") -> Column:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of the month of ``day``."""
     return F.trunc(day, "month")
 
 
@@ -71,4 +76,5 @@ def week_start(day: Column | str) -> Column:
 
 
 def is_weekend(day: Column | str) -> Column:
+    """True on Saturdays and Sundays."""
     return F.weekday(day) >= 5

@@ -38,4 +38,5 @@ def conformed_columns(
 
 
 def conform(frame: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:
+    """``frame`` with exactly the columns of ``schema``; see ``conformed_columns``."""
     return frame.select(*conformed_columns(frame.columns, schema, strict))

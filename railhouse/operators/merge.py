@@ -4,7 +4,7 @@ Each operation reads and writes only the partitions that its rows touch, so the
 must follow from its key. Each is safe to repeat, also after a stop in the middle.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,30 +19,38 @@ def merge_into(
     table: Table,
     batch: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
-    pinned: bool = False,
+    touched: Collection | None = None,
 ) -> None:
     """Replace the partitions that ``batch`` touches with ``combine(their rows, batch)``.
 
-    ``batch`` is computed only once, unless the caller says that it is ``pinned`` already.
+    ``batch`` is computed once. It is pinned to find its partitions, unless the caller knows the
+    ``touched`` ones already.
     """
     if not table.exists():
         table.append(combine(table.read(), batch))
         return
     with Scratch(table.spark, "merge") as scratch:
-        batch = batch if pinned else scratch.pin(batch).frame
-        if touched := table.partitions_of(batch):
+        if touched is None:
+            # The array keeps the null partition in the set.
+            pinned = scratch.pin(batch, touched=F.collect_set(F.array(table.partition_of_row())))
+            batch, touched = pinned.frame, [value for (value,) in pinned.figures["touched"]]
+        if touched:
             table.rewrite(combine(table.read(touched), batch))
 
 
 def upsert(
-    table: Table, batch: DataFrame, keys: Sequence[str], version: str, pinned: bool = False
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    version: str,
+    touched: Collection | None = None,
 ) -> None:
     """Leave the table with the greatest ``version`` of each key, stored or in the batch."""
 
     def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return latest_per_key(stored.unionByName(incoming), keys, version)
 
-    merge_into(table, batch.select(*table.schema.names), newest, pinned)
+    merge_into(table, batch.select(*table.schema.names), newest, touched)
 
 
 def missing_rows(
@@ -56,10 +64,11 @@ def missing_rows(
     if turn is None and not table.exists():
         return rows
     rows = rows.withColumn("_turn", F.col(turn) if turn else F.lit(0))
-    stored = table.read(table.partitions_of(rows) if table.exists() else [])
-    claims = rows.select(*keys, "_turn").union(stored.select(*keys, F.lit(-1)))
+    stored = _stored_beside(table, rows).select(*keys, F.lit(-1))
     contested = (
-        claims.groupBy(*keys)
+        rows.select(*keys, "_turn")
+        .union(stored)
+        .groupBy(*keys)
         .agg(F.min("_turn").alias("_first"), F.max("_turn").alias("_last"))
         .where(F.col("_first") < F.col("_last"))
     )
@@ -77,29 +86,28 @@ def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return merged.where(~F.col("_seen")).drop("_seen")
 
 
-def append_unseen(table: Table, rows: DataFrame) -> None:
-    """Append, once, each row that the table does not hold yet."""
-    with Scratch(table.spark, "append") as scratch:
-        touched = []
-        if table.exists():
-            rows = scratch.pin(rows).frame
-            touched = table.partitions_of(rows)
-        table.append(unseen_rows(rows, table.read(touched)))
+def append_unseen(table: Table, rows: DataFrame, **stamps: Column) -> None:
+    """Append, once, each row that the table does not hold yet. ``rows`` is read twice.
+
+    ``stamps`` fill further columns of the table, which are not compared.
+    """
+    table.append(unseen_rows(rows, _stored_beside(table, rows)).withColumns(stamps))
 
 
 def update_where(
-    table: Table,
-    condition: Column,
-    values: dict[str, Column],
-    candidates: DataFrame | None = None,
+    table: Table, condition: Column, values: dict[str, Column], within: Collection | None = None
 ) -> None:
-    """Give the rows that meet ``condition`` new values.
+    """Give the rows that meet ``condition`` new values, all computed from the old row.
 
-    ``candidates`` is a part of the table known to hold all such rows, to narrow the search.
+    ``within`` names partitions that are known to hold all such rows, to narrow the search.
     """
-    searched = table.read() if candidates is None else candidates
-    if touched := table.partitions_of(searched.where(condition)):
+    if touched := table.partitions_of(table.read(within).where(condition)):
         changes = {
             name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()
         }
         table.rewrite(table.read(touched).withColumns(changes))
+
+
+def _stored_beside(table: Table, rows: DataFrame) -> DataFrame:
+    """What the table holds in the partitions that ``rows`` belong to."""
+    return table.read(table.partitions_of(rows) if table.exists() else [])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railhouse.sources.scratch import Scratch
@@ -27,11 +27,12 @@ def number_rows(
     ``at_most`` is a bound on the number of rows that the caller has measured. If it is small, one
     range holds them all, which needs neither a sample nor a shift.
     """
-    place = F.monotonically_increasing_id()
     if at_most is not None and at_most <= ROWS_PER_TASK:
-        in_order = rows.coalesce(1).sortWithinPartitions(*order)
-        return in_order.withColumn(name, (place + first).cast("int"))
+        only_range = Window.partitionBy("_range").orderBy(*order)
+        ranged = rows.coalesce(1).withColumn("_range", F.spark_partition_id())
+        return ranged.withColumn(name, F.row_number().over(only_range) + (first - 1)).drop("_range")
 
+    place = F.monotonically_increasing_id()
     ranged = scratch.pin(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from railhouse.sources.scratch import Scratch, pin
 
-_ITERATIONS_PER_PLAN = 5
+# Up to this many moves, an iteration is less work than a shuffle.
+MOVES_PER_TASK = 100_000
 
+_ITERATIONS_PER_PLAN = 10
 
-def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+
+def pagerank(
+    edges: DataFrame, iterations: int, damping: float = 0.85, moves_per_task: int = MOVES_PER_TASK
+) -> DataFrame:
     """``node`` and ``score`` for both ends of ``edges`` (node, successor, weight).
 
     Scores start equal and add up to 1. No end may be null. ``edges`` is read more than once.
@@ -23,13 +28,16 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     with Scratch(edges.sparkSession, "pagerank") as scratch:
         nodes = scratch.pin(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
         even = 1 / max(nodes.rows, 1)
-        moves = scratch.pin(_moves(edges, nodes.frame, damping, even)).frame
+        graph = scratch.pin(_moves(edges, nodes.frame, damping, even))
 
         jump = (1 - damping) * even
         first_refill = jump + damping * even * even * F.count_if(F.col("outgoing") == 0)
         scores = nodes.frame.select("node", F.lit(even).alias("score")).union(
             nodes.frame.agg(first_refill).select(F.lit(None), "*")
         )
+        moves = graph.frame
+        if graph.rows <= moves_per_task:
+            moves, scores = F.broadcast(moves), scores.coalesce(1)
         received = F.sum(F.col("score") * F.col("share"))
         next_score = received + F.when(F.col("successor").isNull(), jump).otherwise(0.0)
         for iteration in range(1, iterations + 1):

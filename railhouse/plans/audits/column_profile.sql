@@ -7,7 +7,8 @@ WITH columns AS (
         ON COLUMNS(*) INTO NAME column_name VALUE value)
     GROUP BY ALL
 )
-SELECT column_name, ((SELECT count(*) FROM train_events) - coalesce(sum(n), 0))::BIGINT AS null_count,
+SELECT column_name,
+    ((SELECT count(*) FROM train_events) - coalesce(sum(n), 0))::BIGINT AS null_count,
     count(value) AS distinct_count, first(value ORDER BY number, value) AS min_value,
     last(value ORDER BY number, value) AS max_value,
     first(value ORDER BY n DESC, number, value) AS top_value, coalesce(max(n), 0) AS top_count

@@ -4,19 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions.flags import first_name_where, is_true
+from railhouse.operators.merge import unseen_rows
 from railhouse.plans.events import EVENT_KEY, having, typed_rows
 from railhouse.plans.silver.watermarks import file_watermarks
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import pin
 
 
-def bronze_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare listing, log and rows per file, to find skipped, doubled and miscounted files."""
-    feed = Feed(spark, data_dir)
-    return reconcile(feed.listing(), feed.bronze_log(), feed.rows())
-
-
 def reconcile(listing: DataFrame, log: DataFrame, bronze: DataFrame) -> DataFrame:
+    """One row per file that any of the three knows, with the first thing that is wrong with it."""
     listed = listing.select("file_path", F.lit(True).alias("listed"))
     logged = log.groupBy("file_path").agg(
         F.count("*").alias("log_entries"),
@@ -40,12 +36,18 @@ def reconcile(listing: DataFrame, log: DataFrame, bronze: DataFrame) -> DataFram
     )
 
 
-def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare listing, log and rows per file, to find skipped, doubled and miscounted files."""
+    feed = Feed(spark, data_dir)
+    return reconcile(feed.listing(), feed.bronze_log(), feed.rows())
+
+
+def operator_gaps(bronze: DataFrame) -> DataFrame:
     """Stretches of days on which an operator has no rows, and how many of them nobody has.
 
     Days missing from the whole feed point to a failed fetch rather than to a pause in traffic.
     """
-    rows = having(typed_rows(Feed(spark, data_dir).rows()), "operator_short_code")
+    rows = having(typed_rows(bronze), "operator_short_code")
     served = pin(rows.select("operator_short_code", "departure_date").distinct()).frame
     served = having(served, "departure_date")
     # One row per calendar day, so this order is as short as the calendar.
@@ -71,36 +73,39 @@ def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def watermark_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file, what a strict date watermark skips, what is lost for good, and how far back."""
-    feed = Feed(spark, data_dir)
-    rows = typed_rows(feed.rows())
-    marks = pin(file_watermarks(feed.listing(), rows).select("file_path", "watermark")).frame
-    classified = (
-        having(rows, "departure_date")
-        .join(marks, "file_path")
-        .withColumn("skipped", is_true(F.col("departure_date") <= F.col("watermark")))
-    )
-    skipped = classified.where("skipped").groupBy("file_path").agg(
-        F.count("*").alias("skipped_rows"),
-        F.max(F.datediff("watermark", "departure_date") + 1).alias("lookback_days"),
-    )
+def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that are missing for each operator, to tell what must be fetched again."""
+    return operator_gaps(Feed(spark, data_dir).rows())
 
-    # An event shrinks to one row per file that skipped it, plus one if any file loaded it.
-    skipping_file = F.when(F.col("skipped"), F.col("file_path")).alias("file_path")
-    loaded = F.bool_or(F.col("file_path").isNull()).over(Window.partitionBy(*EVENT_KEY))
-    lost = (
-        having(classified, *EVENT_KEY)
-        .select(*EVENT_KEY, skipping_file)
-        .distinct()
-        .withColumn("loaded", loaded)
-        .where(~F.col("loaded"))
+
+def watermark_losses(listing: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per file, what a strict date watermark skips, what is lost for good, and how far back."""
+    rows = typed_rows(bronze, "departure_date")
+    marks = pin(file_watermarks(listing, rows).select("file_path", "watermark")).frame
+    listed = rows.join(marks, "file_path")
+    too_late = is_true(F.col("departure_date") <= F.col("watermark"))
+    skipped = pin(
+        listed.where(too_late)
+        .groupBy("file_path", *EVENT_KEY)
+        .agg(
+            F.count("*").alias("rows"),
+            F.max(F.datediff("watermark", "departure_date") + 1).alias("days"),
+        )
+    ).frame
+    lost = unseen_rows(skipped.select(*EVENT_KEY), listed.where(~too_late))
+    losses = (
+        skipped.join(lost.withColumn("lost", F.lit(True)), EVENT_KEY, "left")
         .groupBy("file_path")
-        .agg(F.count("*").alias("lost_events"))
-    )
-    return (
-        marks.join(skipped, "file_path", "left")
-        .join(lost, "file_path", "left")
-        .select("file_path", "watermark", "skipped_rows", "lost_events", "lookback_days")
-        .fillna(0)
+        .agg(
+            F.sum("rows").alias("skipped_rows"),
+            F.count("lost").alias("lost_events"),
+            F.max("days").alias("lookback_days"),
+        )
     )
+    return marks.join(losses, "file_path", "left").fillna(0)
+
+
+def watermark_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rows arrive and which events a strict watermark never loads, to pick a look-back."""
+    feed = Feed(spark, data_dir)
+    return watermark_losses(feed.listing(), feed.rows())

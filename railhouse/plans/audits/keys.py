@@ -3,56 +3,61 @@
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.functions.flags import first_name_where
 from railhouse.functions.keys import event_key_text, hashed_key
 from railhouse.operators.concurrency import run_together
 from railhouse.operators.numbering import number_rows
-from railhouse.plans.events import typed_rows
+from railhouse.operators.repeats import possible_repeats
+from railhouse.plans.events import RAW_EVENT_KEY, typed_rows
 from railhouse.plans.star.dimensions import DIMENSIONS, MEMBER_COLUMNS, Dimension
 from railhouse.plans.star.facts import strict_match_failures
 from railhouse.schemas import LANDING
 from railhouse.settings import AS_OF, CALENDAR_START
 from railhouse.sources.feed import Feed
-from railhouse.sources.scratch import Scratch
+from railhouse.sources.scratch import kept_scratch
 
 # Rows that share a key but differ in one of these are different events.
-_IDENTIFYING = ["departureDate", "trainNumber", "stationShortCode", "type", "scheduledTime"]
+_IDENTIFYING = ["departureDate", *RAW_EVENT_KEY]
+_DESCRIBING = [name for name in LANDING.names if name not in _IDENTIFYING]
 
 
-def event_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_keys(bronze: DataFrame) -> DataFrame:
     """Event keys held by several rows, told apart into copies, revisions and real collisions."""
-    bronze = Feed(spark, data_dir).rows()
+    raw = {"identity": F.struct(*_IDENTIFYING), "content": F.struct(*_DESCRIBING)}
     # Rows meet by the key's short text. Only the keys that are reported get hashed.
-    key = event_key_text().alias("key")
-    variants = bronze.groupBy(*LANDING.names).agg(F.count("*").alias("copies"))
-    shared = (
-        typed_rows(variants.withColumn("identity", F.struct(*_IDENTIFYING)))
-        .groupBy(key)
+    keyed = typed_rows(bronze.withColumns(raw)).withColumn("key", event_key_text())
+    kind = first_name_where(
+        {"collision": F.col("identities") > 1, "revision": F.col("variants") > 1}, otherwise="copy"
+    )
+    return (
+        possible_repeats(keyed, "key")
+        .groupBy("key")
         .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("variants"),
-            (F.min("identity") < F.max("identity")).alias("collides"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("file_path").alias("files"),
+            F.count_distinct("identity", "content").alias("variants"),
+            F.count_distinct("identity").alias("identities"),
         )
         .where(F.col("row_count") > 1)
-    )
-    spread = typed_rows(bronze).groupBy(key).agg(F.count_distinct("file_path").alias("files"))
-    kind = first_name_where(
-        {"collision": F.col("collides"), "revision": F.col("variants") > 1}, otherwise="copy"
-    )
-    return shared.join(spread, "key").select(
-        hashed_key("key").alias("event_nk"), "row_count", "files", "variants", kind.alias("kind")
+        .withColumns({"event_nk": hashed_key("key"), "kind": kind})
+        .select("event_nk", "row_count", "files", "variants", "kind")
     )
 
 
-def fact_unmatched_rows(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The rows that the strict star load drops, with the first dimension that loses each."""
-    failures = strict_match_failures(CALENDAR_START, as_of)
+def event_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the event key can be trusted: which keys repeat, and which of those collide."""
+    return shared_keys(Feed(spark, data_dir).rows())
+
+
+def unmatched_rows(bronze: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The rows that match no member of some dimension, given the calendar's extent."""
+    failures = strict_match_failures(first_day, last_day)
     count = sum(fails.cast("int") for fails in failures.values())
     return (
-        typed_rows(Feed(spark, data_dir).rows())
+        typed_rows(bronze)
         .where(count > 0)
         .select(
             "row_id",
@@ -64,21 +69,23 @@ def fact_unmatched_rows(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     )
 
 
-def dim_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which ids a rebuild over all rows would move, and how many loaded rows hold each.
+def fact_unmatched_rows(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The rows that the strict star load drops, with the first dimension that loses each."""
+    return unmatched_rows(Feed(spark, data_dir).rows(), CALENDAR_START, as_of)
 
-    This is the harm that stable ids prevent: stored facts would point to other members.
-    """
-    scratch = Scratch(spark, "drift")
-    rows = typed_rows(Feed(spark, data_dir).rows_marked_logged())
-    usage = rows.groupBy(*MEMBER_COLUMNS).agg(F.count_if("logged").alias("stored_rows"))
-    usage = scratch.pin(usage).frame
+
+def id_drift(bronze: DataFrame, stored: Column) -> DataFrame:
+    """Each member's id in a rebuild over the ``stored`` rows, and in one over all rows."""
+    scratch = kept_scratch(bronze.sparkSession, "drift")
+    combinations = typed_rows(bronze).groupBy(*MEMBER_COLUMNS)
+    usage = scratch.pin(combinations.agg(F.count_if(stored).alias("stored_rows")))
 
     def drift(dimension: Dimension) -> DataFrame:
-        members = usage.groupBy(*dimension.keys).agg(F.sum("stored_rows").alias("stored_rows"))
-        rebuilt = number_rows(members, dimension.keys, "new_id", scratch)
-        stored = rebuilt.where(F.col("stored_rows") > 0)
-        return number_rows(stored, dimension.keys, "old_id", scratch).select(
+        keys = dimension.keys
+        members = usage.frame.groupBy(*keys).agg(F.sum("stored_rows").alias("stored_rows"))
+        rebuilt = number_rows(members, keys, "new_id", scratch, at_most=usage.rows)
+        known = rebuilt.where(F.col("stored_rows") > 0)
+        return number_rows(known, keys, "old_id", scratch, at_most=usage.rows).select(
             F.lit(dimension.name).alias("dimension"),
             "old_id",
             "new_id",
@@ -87,3 +94,11 @@ def dim_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return reduce(DataFrame.union, run_together(*(partial(drift, item) for item in DIMENSIONS)))
+
+
+def dim_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ids a rebuild over all rows would move, and how many loaded rows hold each.
+
+    This is the harm that stable ids prevent: stored facts would point to other members.
+    """
+    return id_drift(Feed(spark, data_dir).rows_marked_logged(), stored=F.col("logged"))

@@ -27,13 +27,8 @@ def plausibility_rules() -> dict[str, Column]:
     }
 
 
-def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each file's rows that fails each plausibility rule, from one scan."""
-    feed = Feed(spark, data_dir)
-    return score_files(feed.rows(), feed.stations())
-
-
 def score_files(bronze: DataFrame, register: DataFrame) -> DataFrame:
+    """The share of each file's rows that fails each plausibility rule, from one scan."""
     rules = plausibility_rules()
     codes = register.select(F.col("stationShortCode").alias(STATION)).distinct()
     return (
@@ -50,9 +45,10 @@ def score_files(bronze: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, exact distinct values, range and most frequent value of each landing column."""
-    return profile_columns(Feed(spark, data_dir).rows().select(*LANDING.names))
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing file against the plausibility rules, to see which deliveries to trust."""
+    feed = Feed(spark, data_dir)
+    return score_files(feed.rows(), feed.stations())
 
 
 def profile_columns(frame: DataFrame) -> DataFrame:
@@ -87,12 +83,17 @@ def profile_columns(frame: DataFrame) -> DataFrame:
     )
 
 
-def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, exact distinct values, range and most frequent value of each landing column."""
+    return profile_columns(Feed(spark, data_dir).rows().select(*LANDING.names))
+
+
+def delay_origins(bronze: DataFrame) -> DataFrame:
     """Per file, how many delays are reported, computed or filled in, and how the mean moves."""
     computed = F.when(F.col(DELAY).isNull(), observed_minutes())
     known = F.coalesce(DELAY, "computed")
     per_file = (
-        typed_rows(Feed(spark, data_dir).rows())
+        typed_rows(bronze)
         .withColumn("computed", computed)
         .groupBy("file_path")
         .agg(
@@ -109,3 +110,8 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     filled_sum = F.col("filled_rows").cast("double") * F.col("fill_value")
     mean_after = (F.col("known_sum") + filled_sum) / F.col("all_rows")
     return per_file.withColumn("mean_after", mean_after).drop("known_sum", "all_rows")
+
+
+def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each batch's average delay is measured, and how much is filled in."""
+    return delay_origins(Feed(spark, data_dir).rows())

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railhouse.plans.silver.loads import log_entries
+from railhouse.plans.silver.loads import file_log_entries
 from railhouse.schemas import STRING, struct
 from railhouse.sources.local_rows import local_frame
 from railhouse.sources.table import Table
@@ -20,13 +20,14 @@ def unfinished(offered: DataFrame, log: Table) -> list[str]:
 
 
 def stamped_files(warehouse: Warehouse, paths: Sequence[str]) -> DataFrame:
+    """One row per file, with the present time as ``processed_at``."""
     named = local_frame(warehouse.spark, [(path,) for path in paths], struct(file_path=STRING))
     return named.coalesce(1).withColumn("processed_at", F.current_timestamp())
 
 
 def log_silver_files(warehouse: Warehouse, paths: Sequence[str]) -> None:
     """Log what silver holds of each of these files, which may be nothing."""
-    stored = log_entries(warehouse.silver.read(file_keys(paths)), per_file=True)
+    stored = file_log_entries(warehouse.silver.read(file_keys(paths)))
     entries = stamped_files(warehouse, paths).join(stored.drop("processed_at"), "file_path", "left")
     warehouse.silver_log.append(entries.fillna(0, ["row_count"]))
 

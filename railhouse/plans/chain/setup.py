@@ -1,8 +1,6 @@
 """Preparing a warehouse for its first run."""
 
-from pyspark.sql import functions as F
-
-from railhouse.operators.conform import conform
+from railhouse.plans.silver.loads import log_batch
 from railhouse.plans.star.parameters import CALENDAR_FIRST_RUN, STAR_FIRST_RUN
 from railhouse.settings import INITIAL_WATERMARK
 from railhouse.sources.local_rows import local_frame
@@ -11,14 +9,9 @@ from railhouse.sources.warehouse import Warehouse
 
 def initialize(warehouse: Warehouse) -> None:
     """Raise the first-run flags and log the initial watermark. Existing tables are left alone."""
-    spark, flags, log = warehouse.spark, warehouse.parameters, warehouse.silver_log
+    flags, log = warehouse.parameters, warehouse.silver_log
     if not flags.exists():
         raised = [(STAR_FIRST_RUN, 1), (CALENDAR_FIRST_RUN, 1)]
-        flags.append(local_frame(spark, raised, flags.schema).coalesce(1))
+        flags.append(local_frame(warehouse.spark, raised, flags.schema).coalesce(1))
     if not log.exists():
-        entry = spark.range(1, numPartitions=1).select(
-            F.current_timestamp().alias("processed_at"),
-            F.lit(INITIAL_WATERMARK).alias("latest_data_date"),
-            F.lit(0).alias("row_count"),
-        )
-        log.append(conform(entry, log.schema))
+        log_batch(log, INITIAL_WATERMARK, row_count=0)

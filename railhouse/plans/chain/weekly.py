@@ -18,8 +18,9 @@ from railhouse.plans.chain.progress import (
     stamped_files,
     unfinished,
 )
+from railhouse.plans.events import typed_rows
 from railhouse.plans.silver.loads import checked, file_batches
-from railhouse.plans.silver.watermarks import rows_after
+from railhouse.plans.silver.quarantine import load_with_quarantine, quarantine_table
 from railhouse.plans.star.corrections import merge_corrections
 from railhouse.sources.feed import Feed
 from railhouse.sources.warehouse import Warehouse, file_keys
@@ -55,10 +56,22 @@ def run_weekly(
         rows = delivered.where(F.col("file_path").isin(paths))
         store_files(rows, paths, warehouse.bronze, warehouse.bronze_log)
         on_step("bronze logged")
+    advance_from_bronze(warehouse, on_step)
 
+
+def advance_from_bronze(
+    warehouse: Warehouse, on_step: Callable[[str], None] = logger.info, quarantine: bool = False
+) -> None:
+    """Take the files that bronze has logged on to silver and the events.
+
+    Silver takes every row with a valid service day or, with ``quarantine``, only the flawless ones.
+    """
     if paths := unfinished(warehouse.bronze_log.read(), warehouse.silver_log):
-        dated = rows_after(warehouse.bronze.read(file_keys(paths)), None)
-        warehouse.silver.replace_partitions(file_batches(dated))
+        rows = warehouse.bronze.read(file_keys(paths))
+        if quarantine:
+            load_with_quarantine(rows, warehouse.silver, quarantine_table(warehouse))
+        else:
+            warehouse.silver.replace_partitions(file_batches(typed_rows(rows, "departure_date")))
         on_step("silver written")
         log_silver_files(warehouse, paths)
         on_step("silver logged")

@@ -4,14 +4,21 @@ Each query reduces a document to the few values that it needs while the document
 row, so that whole timetables are never shuffled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions.flags import is_true
 from railhouse.functions.times import MINUTE, month_start, parse_date, parse_time
 from railhouse.operators.latest import latest_per_key
+from railhouse.operators.sequences import successive_pairs
 from railhouse.plans.events import RUN_KEY, having
 from railhouse.sources.feed import Feed
+from railhouse.sources.scratch import pin
+
+# A run's versions are distinct numbers, so a slice of them never holds more than 2**12 documents.
+_SLICE_BITS = 12
 
 
 def _versions(documents: DataFrame, *details: Column | str) -> DataFrame:
@@ -31,14 +38,14 @@ def _length(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
-def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def timetable_rows(documents: DataFrame) -> DataFrame:
     """One row per timetable row with its position, track, ready notice and number of causes.
 
     A document without timetable rows leaves one row, so that the run is not forgotten.
     """
     stop = F.col("stop")
     flat = _versions(
-        Feed(spark, data_dir).documents(),
+        documents,
         F.col("cancelled").alias("train_cancelled"),
         "timeTableRows",
     ).select("*", F.posexplode_outer("timeTableRows").alias("index", "stop"))
@@ -58,10 +65,15 @@ def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested documents as flat rows, with the order and details that landing discards."""
+    return timetable_rows(Feed(spark, data_dir).documents())
+
+
+def run_states(documents: DataFrame) -> DataFrame:
     """The state of each run in its newest document, and whether it must be fetched again."""
     seen = F.transform("timeTableRows.actualTime", lambda text: parse_time(text).isNotNull())
-    documents = Feed(spark, data_dir).documents().withColumn("seen", seen)
+    documents = documents.withColumn("seen", seen)
     still_open = F.zip_with(
         "seen", "timeTableRows.cancelled", lambda passed, cancelled: ~passed & ~is_true(cancelled)
     )
@@ -84,13 +96,18 @@ def latest_document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delay_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's newest document, and which runs were fetched too early."""
+    return run_states(Feed(spark, data_dir).documents())
+
+
+def monthly_causes(documents: DataFrame) -> DataFrame:
     """Delay causes per month, ranked by mentions, with the minutes gained where they are given.
 
     The delay gained since the previous timetable row is split equally among a row's causes.
     """
     compact = _dated_versions(
-        Feed(spark, data_dir).documents(),
+        documents,
         F.col("timeTableRows.differenceInMinutes").alias("delays"),
         F.transform("timeTableRows.causes", lambda causes: causes["categoryCode"]).alias("causes"),
     )
@@ -113,9 +130,13 @@ def delay_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("rank", F.rank().over(by_mentions))
 
 
-def live_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the railway itself gives as the reasons for its delays, month by month."""
+    return monthly_causes(Feed(spark, data_dir).documents())
+
+
+def estimate_errors(documents: DataFrame) -> DataFrame:
     """How far live estimates were from the actual times in the run's newest document."""
-    documents = Feed(spark, data_dir).documents()
     observed = _dated_versions(documents, _stops_with("actualTime"))
     newest = latest_per_key(observed, RUN_KEY, "version").withColumnRenamed("version", "final")
     outcomes = _timed_stops(newest, "actualTime", "actual")
@@ -140,6 +161,55 @@ def live_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether live estimates are close enough to stand in for missing actual times."""
+    return estimate_errors(Feed(spark, data_dir).documents())
+
+
+def version_changes(documents: DataFrame) -> DataFrame:
+    """Per version of a run but its first: how many timetable rows differ from the version before.
+
+    A row is known by its station, type and scheduled time. It counts as added or dropped, and as
+    cancelled or observed if this version is the one in which it became so.
+    """
+
+    def rows_where(keep: Callable[[Column], Column]) -> Column:
+        def identity(stop: Column) -> Column:
+            return F.to_json(F.array(stop["stationShortCode"], stop["type"], stop["scheduledTime"]))
+
+        return F.coalesce(F.transform(F.filter("stops", keep), identity), F.array())
+
+    def gained(name: str) -> Column:
+        return F.array_size(F.array_except(name, f"previous.{name}"))
+
+    stops = _dated_versions(documents, _stops_with("scheduledTime", "actualTime", "cancelled"))
+    # Most runs are fetched once. They are set aside before any timetable is looked at.
+    runs = stops.groupBy(*RUN_KEY).agg((F.min("version") < F.max("version")).alias("revised"))
+    revised = stops.join(pin(runs.where("revised")).frame, RUN_KEY, "left_semi")
+    states = latest_per_key(revised, [*RUN_KEY, "version"], "version").select(
+        *RUN_KEY,
+        "version",
+        rows_where(lambda _: F.lit(True)).alias("listed"),
+        rows_where(lambda stop: stop["cancelled"]).alias("cancelled"),
+        rows_where(lambda stop: parse_time(stop["actualTime"]).isNotNull()).alias("observed"),
+    )
+    steps = successive_pairs(states, RUN_KEY, ["version"], F.shiftright("version", _SLICE_BITS))
+    return steps.select(
+        *RUN_KEY,
+        "version",
+        F.col("previous.version").alias("previous_version"),
+        gained("listed").alias("rows_added"),
+        F.array_size(F.array_except("previous.listed", "listed")).alias("rows_dropped"),
+        gained("cancelled").alias("rows_cancelled"),
+        gained("observed").alias("rows_observed"),
+    )
+
+
+def timetable_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each refetch of a run brought, to judge how often fetching again is worth it."""
+    return version_changes(Feed(spark, data_dir).documents())
+
+
 def _stops_with(*fields: str) -> Column:
     """The timetable rows cut down to station, type and ``fields``; the scan reads no others."""
     names = ["stationShortCode", "type", *fields]

@@ -14,13 +14,14 @@ from railhouse.functions.flags import is_missing, is_true
 from railhouse.functions.times import HOUR, parse_date, parse_time, time_slot
 from railhouse.operators.latest import latest_per_key
 from railhouse.operators.sequences import successive_pairs
-from railhouse.schemas import LANDING
 from railhouse.sources.feed import Feed
 from railhouse.sources.warehouse import EVENT_IDENTITY
 
 STATION = "station_short_code"
+OPERATOR = "operator_short_code"
 EVENT_KEY = EVENT_IDENTITY.names
 EVENT_KEY_BY_TIME = ["scheduled_time", "train_number", STATION, "event_type"]
+RAW_EVENT_KEY = ["trainNumber", "stationShortCode", "type", "scheduledTime"]
 RUN_KEY = ["train_number", "departure_date"]
 TRAVEL_ORDER = ["scheduled_time", "event_type", STATION]
 
@@ -47,10 +48,12 @@ _PARSERS = {"departure_date": parse_date, "scheduled_time": parse_time, "actual_
 
 
 def is_arrival() -> Column:
+    """Whether a typed row is an arrival; the type must be spelled exactly."""
     return F.col("event_type") == "ARRIVAL"
 
 
 def is_departure() -> Column:
+    """Whether a typed row is a departure; the type must be spelled exactly."""
     return F.col("event_type") == "DEPARTURE"
 
 
@@ -64,9 +67,9 @@ def typed_rows(bronze: DataFrame, *required: str) -> DataFrame:
 
     Only rows with a value in each of the ``required`` columns, by their new names, are kept.
     """
-    others = [name for name in bronze.columns if name not in LANDING.names]
-    typed = (_PARSERS.get(name, F.col)(raw).alias(name) for raw, name in COLUMN_NAMES.items())
-    rows = bronze.select(*others, *typed)
+    rows = bronze.withColumnsRenamed(COLUMN_NAMES)
+    texts = [name for name in rows.columns if name in _PARSERS]
+    rows = rows.withColumns({name: _PARSERS[name](name) for name in texts})
     # A filter pushed below the projection would parse the text again. A generator holds it back.
     for name in filter(_PARSERS.get, required):
         rows = rows.withColumn(name, F.explode(F.array(name)))

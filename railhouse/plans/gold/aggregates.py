@@ -50,8 +50,9 @@ def daily_aggregate(events: DataFrame) -> DataFrame:
 
 def gold_daily_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily aggregate of all events and return it as stored."""
-    daily = daily_aggregate(read_events(spark, data_dir))
-    return Warehouse.temporary(spark).publish("gold_daily", daily)
+    table = Warehouse.temporary(spark).gold_daily
+    table.overwrite(daily_aggregate(read_events(spark, data_dir)))
+    return table.read()
 
 
 def report_cube(events: DataFrame) -> DataFrame:
@@ -83,8 +84,9 @@ def report_cube(events: DataFrame) -> DataFrame:
 
 def gold_report_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report's filter cube, with exact run counts, and return it as stored."""
-    cube = report_cube(read_events(spark, data_dir))
-    return Warehouse.temporary(spark).publish("gold_cube", cube)
+    table = Warehouse.temporary(spark).gold_cube
+    table.overwrite(report_cube(read_events(spark, data_dir)))
+    return table.read()
 
 
 def station_year_rollup(bronze: DataFrame, register: DataFrame) -> DataFrame:
@@ -121,15 +123,15 @@ def station_year_rollup(bronze: DataFrame, register: DataFrame) -> DataFrame:
 
 def gold_station_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the station and year rollup of all rows and return it as stored."""
-    feed = Feed(spark, data_dir)
-    rollup = station_year_rollup(feed.rows(), feed.stations())
-    return Warehouse.temporary(spark).publish("gold_station_year", rollup)
+    feed, table = Feed(spark, data_dir), Warehouse.temporary(spark).gold_station_year
+    table.overwrite(station_year_rollup(feed.rows(), feed.stations()))
+    return table.read()
 
 
 def rebuild_gold(bronze: DataFrame, register: DataFrame, warehouse: Warehouse) -> None:
     """Replace all three gold tables, reducing the rows to events only once."""
     with Scratch(warehouse.spark, "events") as scratch:
         events = scratch.pin(latest_events(bronze)).frame
-        warehouse.publish("gold_daily", daily_aggregate(events))
-        warehouse.publish("gold_cube", report_cube(events))
-    warehouse.publish("gold_station_year", station_year_rollup(bronze, register))
+        warehouse.gold_daily.overwrite(daily_aggregate(events))
+        warehouse.gold_cube.overwrite(report_cube(events))
+    warehouse.gold_station_year.overwrite(station_year_rollup(bronze, register))

@@ -41,22 +41,32 @@ def page_figures(warehouse: Warehouse, selection: Column | str = "true") -> Data
     ``selection`` is the page's filter, on any column of the star. Delay figures cover the events
     that were not cancelled; hours are UTC.
     """
-    rows = star_view(warehouse).where(selection).withColumns(
-        {
-            "hour": F.lpad(F.col("actual_hour").cast("string"), 2, "0"),
-            "delay": F.when(~is_true("cancelled"), F.col(DELAY)),
-        }
+    hour = F.lpad(F.col("actual_hour").cast("string"), 2, "0")
+    # The cells do not grow in number with the traffic, and only they are repeated for each panel.
+    cells = (
+        star_view(warehouse)
+        .where(selection)
+        .withColumns({"hour": hour, "delay": F.when(~is_true("cancelled"), F.col(DELAY))})
+        .groupBy(*PANELS.values())
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if("cancelled").alias("cancelled"),
+            F.count("delay").alias("measured"),
+            F.count_if(is_late("delay")).alias("late"),
+            F.sum("delay").alias("delay_sum"),
+            F.max("delay").alias("delay_max"),
+        )
     )
     panel = first_name_where({name: F.grouping(by) == 0 for name, by in PANELS.items()}, "total")
     measures = {
-        "events": F.count("*"),
-        "cancelled_events": F.count_if("cancelled"),
-        "late_events": F.count_if(is_late("delay")),
-        "punctuality": F.try_divide(F.count_if(~is_late("delay")), F.count("delay")),
-        "mean_delay": F.avg("delay"),
-        "max_delay": F.max("delay"),
+        "events": F.sum("events"),
+        "cancelled_events": F.sum("cancelled"),
+        "late_events": F.sum("late"),
+        "punctuality": F.try_divide(F.sum("measured") - F.sum("late"), F.sum("measured")),
+        "mean_delay": F.try_divide(F.sum("delay_sum"), F.sum("measured")),
+        "max_delay": F.max("delay_max"),
     }
-    figures = rows.groupingSets([[], *([by] for by in PANELS.values())], *PANELS.values()).agg(
+    figures = cells.groupingSets([[], *([by] for by in PANELS.values())], *PANELS.values()).agg(
         panel.alias("panel"), *(measure.alias(name) for name, measure in measures.items())
     )
     names = warehouse.dim_stations.read().select(STATION, "stationName")

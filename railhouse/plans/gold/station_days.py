@@ -1,4 +1,7 @@
-"""A station-by-day aggregate that is kept current batch by batch."""
+"""A station-by-day aggregate that is kept current batch by batch.
+
+Each stored row also says which load last altered it (``load_no``) and how (``state``).
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,66 +10,68 @@ from railhouse.functions.delays import DELAY
 from railhouse.functions.flags import first_name_where
 from railhouse.functions.times import utc_date
 from railhouse.operators.merge import merge_into
-from railhouse.plans.events import STATION, keyed_rows
-from railhouse.plans.star.corrections import merge_corrections
-from railhouse.schemas import DATE, INT, LONG, STRING, struct
+from railhouse.plans.events import STATION, keyed_rows, latest_events
 from railhouse.sources.feed import Feed
+from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import Table
-from railhouse.sources.warehouse import BY_SCHEDULED_WEEK, Warehouse, by_week_of_day
-
-GROUP = struct(station_short_code=STRING, scheduled_date=DATE)
-MEASURES = struct(events=LONG, measured_events=LONG, delay_sum=LONG, delay_max=LONG)
-
-
-def station_days_table(warehouse: Warehouse) -> Table:
-    """Each row also says which load last altered it (``load_no``) and how (``state``)."""
-    schema = struct(GROUP, MEASURES, load_no=INT, state=STRING)
-    return warehouse.table("gold_station_days", schema, by_week_of_day("scheduled_date"))
+from railhouse.sources.warehouse import STATION_DAY, STATION_DAY_MEASURES, Warehouse
 
 
-def refresh_station_days(batch: DataFrame, warehouse: Warehouse, load_no: int) -> None:
-    """Merge a batch of bronze rows into the events, and recompute the days that it touches.
-
-    A correction can lower a maximum, so days are recomputed from the stored events rather than
-    adjusted by differences. That also makes the refresh safe to repeat.
-    """
-    rows, fact, table = keyed_rows(batch), warehouse.fact_events, station_days_table(warehouse)
-    merge_corrections(rows, fact, load_no)
-
-    day = utc_date("scheduled_time")
-    if table.exists():
-        touched = dict(rows.select(day, BY_SCHEDULED_WEEK.value()).distinct().collect())
-        events = fact.read(set(touched.values())).where(day.isin(list(touched)))
-    else:
-        events = fact.read()
-    fresh = events.groupBy(STATION, day.alias("scheduled_date")).agg(
+def station_days(events: DataFrame) -> DataFrame:
+    """Counts and delays per station and UTC day of the scheduled time."""
+    return events.groupBy(STATION, utc_date("scheduled_time").alias("scheduled_date")).agg(
         F.count("*").alias("events"),
         F.count(DELAY).alias("measured_events"),
         F.coalesce(F.sum(DELAY), F.lit(0)).alias("delay_sum"),
         F.max(DELAY).alias("delay_max"),
     )
 
+
+def refresh_station_days(batch: DataFrame, bronze: DataFrame, table: Table, load_no: int) -> None:
+    """Recompute the days that ``batch`` touches, or all of them if nothing is stored yet.
+
+    ``bronze`` holds every row so far, the batch's included. A correction can lower a maximum, so
+    days are recomputed from it rather than adjusted by differences. That also makes the refresh
+    safe to repeat.
+    """
+    keys, names = STATION_DAY.names, STATION_DAY_MEASURES.names
+
     def combine(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-        measures = F.struct(*MEASURES.names)
-        old = stored.select(*GROUP.names, measures.alias("old"), "load_no", "state")
-        new = recomputed.select(*GROUP.names, measures.alias("new"))
+        old = stored.select(*keys, F.struct(*names).alias("old"), "load_no", "state")
+        new = recomputed.select(*keys, F.struct(*names).alias("new"))
         change = first_name_where(
             {"new": F.col("old").isNull(), "changed": F.col("old") != F.col("new")}
         )
-        return old.join(new, GROUP.names, "full").select(
-            *GROUP.names,
-            *(F.coalesce("new", "old")[name].alias(name) for name in MEASURES.names),
+        return old.join(new, keys, "full").select(
+            *keys,
+            *(F.coalesce("new", "old")[name].alias(name) for name in names),
             F.when(change.isNull(), F.col("load_no")).otherwise(load_no).alias("load_no"),
             F.coalesce(change, "state").alias("state"),
         )
 
-    merge_into(table, fresh, combine)
+    with Scratch(table.spark, "days") as scratch:
+        rows = _on_days_of(batch, bronze, scratch) if table.exists() else bronze
+        merge_into(table, station_days(latest_events(rows)), combine)
+
+
+def _on_days_of(batch: DataFrame, bronze: DataFrame, scratch: Scratch) -> DataFrame:
+    """The bronze rows that are scheduled on a UTC day on which the batch has an event."""
+    day = utc_date("scheduled_time").cast("string").alias("day")
+    days = scratch.pin(
+        keyed_rows(batch).select(day).distinct(),
+        earliest=F.min("day"),
+        latest=F.concat(F.max("day"), F.lit("T24")),
+    )
+    # Valid times sort as text, so the scan skips the files and row groups outside this span.
+    span = F.lit(days.figures["earliest"]), F.lit(days.figures["latest"])
+    near = bronze.where(F.col("scheduledTime").between(*span))
+    return near.join(days.frame, F.left("scheduledTime", F.lit(10)) == F.col("day"), "left_semi")
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the aggregate from the logged files, refresh it with the rest, and show what moved."""
-    feed, warehouse = Feed(spark, data_dir), Warehouse.temporary(spark)
-    refresh_station_days(feed.logged_rows(), warehouse, load_no=1)
-    refresh_station_days(feed.pending_rows(), warehouse, load_no=2)
+    feed, table = Feed(spark, data_dir), Warehouse.temporary(spark).gold_station_days
+    refresh_station_days(feed.logged_rows(), feed.logged_rows(), table, load_no=1)
+    refresh_station_days(feed.pending_rows(), feed.rows(), table, load_no=2)
     state = F.when(F.col("load_no") == 2, F.col("state")).otherwise("same")
-    return station_days_table(warehouse).read().withColumn("state", state).drop("load_no")
+    return table.read().withColumn("state", state).drop("load_no")

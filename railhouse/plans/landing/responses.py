@@ -57,6 +57,7 @@ def parsed_once(responses: DataFrame) -> Iterator[DataFrame]:
 
 
 def rejected_responses(parsed: DataFrame) -> DataFrame:
+    """The parsed responses whose body was not accepted, with that body."""
     return parsed.where(F.col("documents").isNull()).drop("documents")
 
 

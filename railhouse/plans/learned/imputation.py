@@ -66,7 +66,7 @@ def fit_imputer(featured: DataFrame) -> LinearRegressionModel | None:
     if known.isEmpty():
         return None
     miss = clipped(F.col(DELAY) - F.col("anchor"), LARGEST_STEP_MINUTES)
-    examples = known.select(array_to_vector(F.col("features")).alias("features"), miss.alias("label"))
+    examples = known.withColumns({"features": array_to_vector(F.col("features")), "label": miss})
     return LinearRegression(solver="normal", regParam=1e-3).fit(examples)
 
 

@@ -15,6 +15,7 @@ _SCORE = struct(model=STRING, metric=STRING, value=DOUBLE)
 
 
 def model_scores(warehouse: Warehouse) -> Table:
+    """Every score reported so far, to follow a model's quality from run to run."""
     return warehouse.table("model_scores", struct(_SCORE, scored_at=TIMESTAMP))
 
 

@@ -13,12 +13,12 @@ from railhouse.sources.scratch import pin
 KNOCK_ON_SECONDS = 300
 
 
-def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_incidents(events: DataFrame) -> DataFrame:
     """Late arrivals grouped into incidents, each with the arrival at which it began.
 
     Late arrivals belong together if they are of one run, or close in time at one station.
     """
-    late = having(read_events(spark, data_dir), "actual_time", "departure_date")
+    late = having(events, "actual_time", "departure_date")
     arrivals = pin(
         late.where(is_arrival() & is_late()).select(
             F.concat_ws("/", *RUN_KEY).alias("node"), STATION, "actual_time", "row_id", DELAY
@@ -42,6 +42,11 @@ def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each spreading delay began, and how many trains and stations it reached."""
+    return delay_incidents(read_events(spark, data_dir))
+
+
 def _run_links(arrivals: DataFrame) -> DataFrame:
     """Runs are the nodes. Linking only neighbours in time connects as much as all close pairs."""
     neighbours = successive_pairs(

@@ -13,7 +13,7 @@ from railhouse.plans.events import (
     read_events,
 )
 from railhouse.plans.network.topology import busiest_station
-from railhouse.plans.reports.passengers import CHANGE_SECONDS
+from railhouse.settings import CHANGE_SECONDS
 from railhouse.sources.scratch import Scratch, pin
 
 FIRST_DEPARTURE = 4 * HOUR
@@ -21,16 +21,21 @@ FIRST_DEPARTURE = 4 * HOUR
 _PLACE = ["departure_date", STATION]
 
 
-def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per service day, how early one can be anywhere after leaving the busiest station."""
-    calls = passenger_calls(read_events(spark, data_dir))
-    with Scratch(spark, "timetable") as scratch:
+def reach_from_hub(events: DataFrame) -> DataFrame:
+    """``reach_from`` the station with the most passenger calls, which is named in ``source``."""
+    calls = passenger_calls(events)
+    with Scratch(events.sparkSession, "timetable") as scratch:
         calls = scratch.pin(calls.select(*RUN_KEY, STATION, "event_type", "scheduled_time")).frame
         source = busiest_station(calls)
         reached = reach_from(calls, source)
     return reached.select(*_PLACE, F.lit(source).cast("string").alias("source"), "arrival_time")
 
 
+def earliest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early a passenger from the busiest station can be anywhere else, with changes."""
+    return reach_from_hub(read_events(spark, data_dir))
+
+
 def reach_from(calls: DataFrame, source: str | None) -> DataFrame:
     """The earliest ``arrival_time`` per service day and station, for all days at once.
 

@@ -8,7 +8,7 @@ from railhouse.operators.components import connected_components
 from railhouse.operators.concurrency import run_together
 from railhouse.operators.pagerank import pagerank
 from railhouse.operators.shortest_paths import shortest_paths
-from railhouse.plans.events import STATION, keyed_rows, legs, read_events
+from railhouse.plans.events import STATION, keyed_rows, latest_events, legs, read_events
 from railhouse.schemas import STRING, struct
 from railhouse.sources.feed import Feed
 from railhouse.sources.local_rows import local_frame
@@ -34,17 +34,17 @@ def busiest_station(events: DataFrame) -> str | None:
     return top[STATION] if top else None
 
 
-def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def connected_parts(bronze: DataFrame) -> DataFrame:
     """Every station with the connected part of the network that it lies in, and its neighbours.
 
     A part is named after its least station code.
     """
-    sections = track_sections(read_events(spark, data_dir))
+    sections = track_sections(latest_events(bronze))
     links = sections.select(
         F.least("node", "successor").alias("a"), F.greatest("node", "successor").alias("b")
     ).distinct()
     ends = links.select(F.explode(F.array("a", "b")).alias("node"))
-    stations = keyed_rows(Feed(spark, data_dir).rows()).select(F.col(STATION).alias("node"))
+    stations = keyed_rows(bronze).select(F.col(STATION).alias("node"))
     labelled = pin(
         stations.distinct()
         .join(connected_components(links), "node", "left")
@@ -62,11 +62,16 @@ def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select(STATION, "component", "component_size", "neighbours")
 
 
-def network_shortest_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate parts of the rail network, as the trains' own movements show them."""
+    return connected_parts(Feed(spark, data_dir).rows())
+
+
+def running_times_from_hub(events: DataFrame) -> DataFrame:
     """The least planned running time from the busiest station to all that it can reach."""
-    events = read_events(spark, data_dir)
     sections, source = run_together(lambda: track_sections(events), lambda: busiest_station(events))
-    starts = local_frame(spark, [] if source is None else [(source,)], struct(node=STRING))
+    nodes = [] if source is None else [(source,)]
+    starts = local_frame(events.sparkSession, nodes, struct(node=STRING))
     return shortest_paths(sections.drop("weight"), starts).select(
         F.col("node").alias(STATION),
         F.lit(source).cast("string").alias("source"),
@@ -75,9 +80,14 @@ def network_shortest_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def station_importance(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
+def network_shortest_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far, in running time, every station lies from the busiest one."""
+    return running_times_from_hub(read_events(spark, data_dir))
+
+
+def rank_stations(events: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of the stations, with every section weighted by the legs run over it."""
-    sections = track_sections(read_events(spark, data_dir))
+    sections = track_sections(events)
     outgoing = sections.groupBy("node").agg(F.sum("weight").alias("outgoing_legs"))
     return (
         pagerank(sections, iterations)
@@ -85,3 +95,8 @@ def station_importance(spark: SparkSession, data_dir: str, iterations: int = 20)
         .fillna(0, ["outgoing_legs"])
         .withColumnRenamed("node", STATION)
     )
+
+
+def station_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations scored by how much of the network's traffic flows towards them."""
+    return rank_stations(read_events(spark, data_dir))

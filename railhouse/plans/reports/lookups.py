@@ -11,11 +11,9 @@ from railhouse.plans.events import EVENT_KEY, having, latest_events
 from railhouse.sources.feed import Feed
 
 
-def station_day_lookup(
-    spark: SparkSession, data_dir: str, station: str = "OND", day: date = date(2025, 3, 14)
-) -> DataFrame:
-    """One station's arrivals and departures on one service day."""
-    at_station = Feed(spark, data_dir).rows().where(F.col("stationShortCode") == station)
+def events_at(bronze: DataFrame, station: str, day: date) -> DataFrame:
+    """The events of exactly this station code on one service day, cancelled ones included."""
+    at_station = bronze.where(F.col("stationShortCode") == station)
     # A correction may move an event to another service day, so the day cannot be filtered before
     # the newest rows are chosen. Its span of scheduled times can, as those identify the event.
     times = _scheduled_times(at_station.where(F.col("departureDate") == day.isoformat()))
@@ -35,9 +33,16 @@ def station_day_lookup(
     )
 
 
-def newest_events(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The events scheduled last, to see after a load that fresh data has arrived."""
-    rows = having(Feed(spark, data_dir).rows(), "stationShortCode", "type")
+def station_day_lookup(
+    spark: SparkSession, data_dir: str, station: str = "OND", day: date = date(2025, 3, 14)
+) -> DataFrame:
+    """One station's arrivals and departures on one day, to drill down from an aggregate."""
+    return events_at(Feed(spark, data_dir).rows(), station, day)
+
+
+def last_scheduled(bronze: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` events that are scheduled last, ranked from 1."""
+    rows = having(bronze, "stationShortCode", "type")
     # The last n events lie within the last n distinct times.
     last_times = _scheduled_times(rows).orderBy(F.desc("scheduledTime")).limit(count)
     order = [F.desc("scheduled_time"), F.desc("row_id")]
@@ -50,6 +55,11 @@ def newest_events(spark: SparkSession, data_dir: str, count: int = 10) -> DataFr
     )
 
 
+def newest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten newest events, to see after a load that fresh data has arrived."""
+    return last_scheduled(Feed(spark, data_dir).rows())
+
+
 def _scheduled_times(rows: DataFrame) -> DataFrame:
     return rows.select("scheduledTime").where(parse_time("scheduledTime").isNotNull()).distinct()
 

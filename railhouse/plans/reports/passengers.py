@@ -1,22 +1,12 @@
-"""What the traffic means to passengers: waits, changes and direct rides."""
+"""What the traffic means to passengers: waits for a train, and changes between trains."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railhouse.functions.delays import DELAY
 from railhouse.functions.flags import first_name_where, is_true
-from railhouse.functions.times import HOUR, MINUTE, month_start, time_slot, utc_date
-from railhouse.operators.sequences import running_totals
-from railhouse.plans.events import (
-    RUN_KEY,
-    STATION,
-    having,
-    is_arrival,
-    is_departure,
-    passenger_calls,
-    read_events,
-)
-from railhouse.sources.scratch import pin
+from railhouse.functions.times import HOUR, MINUTE, month_start, utc_date
+from railhouse.plans.events import STATION, having, is_arrival, is_departure, read_events
+from railhouse.settings import CHANGE_SECONDS
 
 BUNCHED_SECONDS = 120
 
@@ -24,18 +14,15 @@ BUNCHED_SECONDS = 120
 SHORTEST_CONNECTION = 5 * MINUTE
 LONGEST_CONNECTION = 30 * MINUTE
 
-# The time that a passenger needs to change trains.
-CHANGE_SECONDS = 180
-
 OUTCOMES = ["cancelled", "unknown", "missed", "made"]
 
 
-def station_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+def departure_gaps(events: DataFrame) -> DataFrame:
     """Real gaps between passenger departures per station and UTC day, and the mean wait.
 
     Departures are counted per second first, so a day never has more than 86,400 rows to order.
     """
-    departures = having(read_events(spark, data_dir), "actual_time").where(
+    departures = having(events, "actual_time").where(
         is_departure() & F.col("commercial_stop") & ~is_true("cancelled")
     )
     seconds = departures.groupBy(
@@ -57,8 +44,13 @@ def station_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the next planned connection held or broke, per station and month."""
+def station_headways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly trains really leave each station, and how long a passenger must expect to wait."""
+    return departure_gaps(read_events(spark, data_dir))
+
+
+def connection_outcomes(events: DataFrame) -> DataFrame:
+    """Per station and month, the planned connections and how many had each of ``OUTCOMES``."""
     spare = F.col("onward.actual") - F.col("actual")
     outcome = first_name_where(
         {
@@ -69,7 +61,7 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
         otherwise="made",
     )
     return (
-        planned_connections(read_events(spark, data_dir))
+        planned_connections(events)
         .withColumn("outcome", outcome)
         .groupBy(STATION, month_start(utc_date("scheduled_time")).alias("month"))
         .agg(
@@ -79,6 +71,11 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often delays and cancellations break the next planned connection at each station."""
+    return connection_outcomes(read_events(spark, data_dir))
+
+
 def planned_connections(events: DataFrame) -> DataFrame:
     """Each passenger arrival with the first departure of another train in reach, as ``onward``.
 
@@ -118,77 +115,3 @@ def planned_connections(events: DataFrame) -> DataFrame:
         .where(~F.col("leaves") & (F.col("onward.second") <= F.col("second") + reach))
         .select(STATION, "train_number", "scheduled_time", "actual", "cancelled", "onward")
     )
-
-
-def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rides, travel time and arrival delay for each pair of stations that one train connects."""
-    calls = passenger_calls(read_events(spark, data_dir))
-    offers = direct_rides(
-        pin(calls.select(*RUN_KEY, STATION, "event_type", "scheduled_time", DELAY)).frame
-    )
-    arrival, rides = F.unix_seconds("scheduled_time"), F.col("rides")
-    daily = offers.groupBy("origin", "destination", "departure_date").agg(
-        F.sum(rides).alias("rides"),
-        F.min(arrival - F.col("last_start")).alias("fastest"),
-        F.sum(rides * arrival - F.col("start_sum")).alias("seconds"),
-        F.sum(rides * F.col(DELAY).cast("double")).alias("delay"),
-        F.sum(F.when(F.col(DELAY).isNotNull(), rides)).alias("measured"),
-    )
-    return daily.groupBy("origin", "destination").agg(
-        F.sum("rides").alias("rides"),
-        F.count("*").alias("service_days"),
-        F.min("fastest").alias("fastest_seconds"),
-        (F.sum("seconds") / F.sum("rides")).alias("mean_seconds"),
-        (F.sum("delay") / F.sum("measured")).alias("mean_arrival_delay"),
-    )
-
-
-def direct_rides(calls: DataFrame) -> DataFrame:
-    """For each arrival and each other station that its run left earlier, those rides in sum.
-
-    ``rides`` counts the departures from that origin, ``start_sum`` adds their epoch seconds and
-    ``last_start`` is the greatest. Departures are never paired with arrivals one by one: an
-    arrival meets each origin once, so a run costs its events times its stations, not its events
-    squared. The totals of the origin serve as they are if all its departures precede the arrival.
-    Otherwise, as on a ring line, a running total gives those that do.
-    """
-    keys = [*RUN_KEY, "origin"]
-    start = F.unix_seconds("scheduled_time")
-    departures = calls.where(is_departure()).select(
-        *RUN_KEY,
-        F.col(STATION).alias("origin"),
-        "scheduled_time",
-        F.lit(1).cast("long").alias("rides"),
-        start.alias("start_sum"),
-        start.alias("last_start"),
-    )
-    origins = departures.groupBy(*keys).agg(
-        F.min("scheduled_time").alias("first_left"),
-        F.max("scheduled_time").alias("last_left"),
-        F.sum("rides").alias("rides"),
-        F.sum("start_sum").alias("start_sum"),
-        F.max("last_start").alias("last_start"),
-    )
-    origins = pin(origins).frame
-    arrivals = calls.where(is_arrival()).select(
-        *RUN_KEY, F.col(STATION).alias("destination"), "scheduled_time", DELAY
-    )
-    arrived, elsewhere = F.col("scheduled_time"), F.col("origin") != F.col("destination")
-    after_all = arrivals.join(origins, RUN_KEY).where(elsewhere & (arrived > F.col("last_left")))
-
-    revisited = origins.where(F.col("rides") > 1).select(*keys, "first_left", "last_left")
-    in_between = arrivals.join(revisited, RUN_KEY).where(
-        elsewhere & (arrived > F.col("first_left")) & (arrived <= F.col("last_left"))
-    )
-    timeline = in_between.unionByName(departures.join(revisited, keys), allowMissingColumns=True)
-    after_some = running_totals(
-        timeline.withColumn("leaves", F.col("destination").isNull()),
-        keys,
-        ["scheduled_time", "leaves"],
-        time_slot("scheduled_time", HOUR),
-        sums=["rides", "start_sum"],
-        maxima=["last_start"],
-    ).where(~F.col("leaves"))
-
-    columns = [*keys, "destination", "scheduled_time", DELAY, "rides", "start_sum", "last_start"]
-    return after_all.select(*columns).union(after_some.select(*columns))

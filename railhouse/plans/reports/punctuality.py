@@ -12,12 +12,12 @@ from railhouse.settings import LOCAL_ZONE
 WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 
 
-def operator_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_punctuality(events: DataFrame) -> DataFrame:
     """Monthly share of runs that reach their last station on time, per operator and category.
 
     A run is judged by its last arrival. It is measured if that has a delay and is not cancelled.
     """
-    arrivals = having(read_events(spark, data_dir), "departure_date").where(is_arrival())
+    arrivals = having(events, "departure_date").where(is_arrival())
     measured_delay = F.when(~is_true("cancelled"), F.col(DELAY)).alias("delay")
     arrival = F.struct(
         "scheduled_time", STATION, "operator_short_code", "train_category", measured_delay
@@ -37,9 +37,14 @@ def operator_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekday_hour_profile(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+def operator_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operator's monthly punctuality at the final station, the figure that it is held to."""
+    return final_punctuality(read_events(spark, data_dir))
+
+
+def delay_heat_map(events: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """A heat map per train category: mean delay by local hour (rows) and weekday (columns)."""
-    measured = having(read_events(spark, data_dir), DELAY)
+    measured = having(events, DELAY)
     moment = wall_clock(F.coalesce("actual_time", "scheduled_time"), zone)
     means = (
         F.avg(F.when(F.col("weekday") == number, F.col(DELAY))).alias(name)
@@ -53,11 +58,16 @@ def weekday_hour_profile(spark: SparkSession, data_dir: str, zone: str = LOCAL_Z
     )
 
 
-def commuter_line_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which hours of the local week each category of trains runs late."""
+    return delay_heat_map(read_events(spark, data_dir))
+
+
+def line_weeks(events: DataFrame) -> DataFrame:
     """Runs and mean delay of each commuter line per ISO week, beside those of the week before."""
-    events = having(read_events(spark, data_dir), "departure_date")
     weeks = (
-        events.where(~is_missing("commuter_line_id"))
+        having(events, "departure_date")
+        .where(~is_missing("commuter_line_id"))
         .groupBy("commuter_line_id", week_start("departure_date").alias("monday"))
         .agg(F.count_distinct(*RUN_KEY).alias("runs"), F.avg(DELAY).alias("mean_delay"))
     )
@@ -74,12 +84,17 @@ def commuter_line_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_run_streaks(spark: SparkSession, data_dir: str, min_runs: int = 3) -> DataFrame:
-    """Unbroken sequences of late runs of one train number: a timetable that cannot be kept.
+def commuter_line_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each commuter line's week against the week before, also across the turn of the year."""
+    return line_weeks(read_events(spark, data_dir))
+
+
+def late_streaks(events: DataFrame, min_runs: int = 3) -> DataFrame:
+    """Unbroken sequences of at least ``min_runs`` late runs of one train number.
 
     A run's delay is its greatest. Days without a run, or without any delay, break nothing.
     """
-    measured = having(read_events(spark, data_dir), "departure_date", DELAY)
+    measured = having(events, "departure_date", DELAY)
     runs = measured.groupBy(*RUN_KEY).agg(F.max(DELAY).alias("delay"))
     # A train has one row per day here, and its punctual runs so far number its streaks.
     service = Window.partitionBy("train_number").orderBy("departure_date")
@@ -96,3 +111,8 @@ def late_run_streaks(spark: SparkSession, data_dir: str, min_runs: int = 3) -> D
         .where(F.col("runs") >= min_runs)
         .drop("streak")
     )
+
+
+def late_run_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Services that are late run after run, which points to a timetable that cannot be kept."""
+    return late_streaks(read_events(spark, data_dir))

@@ -3,7 +3,8 @@ WITH measured AS (
     FROM run_events WHERE event_type = 'ARRIVAL' AND difference_in_minutes IS NOT NULL
 ), days AS (
     SELECT station_short_code,
-        unnest(generate_series(min(departure_date), max(departure_date), INTERVAL 1 DAY))::DATE AS day
+        unnest(generate_series(min(departure_date), max(departure_date), INTERVAL 1 DAY))::DATE
+            AS day
     FROM measured GROUP BY station_short_code
 )
 SELECT d.station_short_code, day, count(*) FILTER (departure_date = day) AS arrivals,

@@ -6,18 +6,22 @@ from pyspark.sql import functions as F
 from railhouse.functions.delays import DELAY
 from railhouse.functions.flags import is_true
 from railhouse.functions.times import DAY, HOUR, time_slot, week_start
-from railhouse.plans.events import RUN_KEY, STATION, TRAVEL_ORDER, having, is_departure, read_events
-
-OPERATOR = "operator_short_code"
-
-
-def train_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per run: where it went, when it was due, and its delay at both ends."""
-    return summarize_runs(read_events(spark, data_dir))
+from railhouse.plans.events import (
+    OPERATOR,
+    RUN_KEY,
+    STATION,
+    TRAVEL_ORDER,
+    having,
+    is_departure,
+    read_events,
+)
 
 
 def summarize_runs(events: DataFrame) -> DataFrame:
-    """Summarize each hour of a run first, so that only pieces of its route meet in one row."""
+    """Per run: its ends, its route as station codes joined by ``>``, its delays and its counts.
+
+    Each hour of a run is summarized first, so that only pieces of its route meet in one row.
+    """
     event = F.struct(*TRAVEL_ORDER, DELAY)
     hours = (
         having(events, "departure_date")
@@ -64,14 +68,19 @@ def _without_repeats(visits: Column) -> Column:
     return F.transform(F.filter(visits, moved), lambda kept: F.struct(kept[STATION].alias(STATION)))
 
 
-def cancellation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per run: where it went, when it was due, and its delay at both ends."""
+    return summarize_runs(read_events(spark, data_dir))
+
+
+def weekly_cancellations(events: DataFrame) -> DataFrame:
     """Fully and partly cancelled runs per week and operator, and the departures lost with them.
 
     A run belongs to the operator of its first event.
     """
     lost = is_departure() & F.col("cancelled") & F.col("commercial_stop")
     runs = (
-        having(read_events(spark, data_dir), "departure_date")
+        having(events, "departure_date")
         .groupBy(*RUN_KEY)
         .agg(
             F.min_by(OPERATOR, F.struct(*TRAVEL_ORDER)).alias(OPERATOR),
@@ -88,16 +97,21 @@ def cancellation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def peak_trains_in_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its planned traffic each operator cancelled, week by week."""
+    return weekly_cancellations(read_events(spark, data_dir))
+
+
+def daily_peaks(events: DataFrame) -> DataFrame:
     """The most trains that each operator has under way at once on each UTC day, and when.
 
     Starts and ends are netted per second before the running count is taken, so a day's sweep
     never has more than 86,400 steps however many trains the operator runs.
     """
-    events = having(read_events(spark, data_dir), OPERATOR, "departure_date")
     second = F.unix_seconds("scheduled_time")
     spans = (
-        events.where(~is_true("cancelled"))
+        having(events, OPERATOR, "departure_date")
+        .where(~is_true("cancelled"))
         .groupBy(OPERATOR, *RUN_KEY)
         .agg(F.min(second).alias("start"), F.max(second).alias("end"))
         .where(F.col("start") < F.col("end"))
@@ -127,3 +141,8 @@ def peak_trains_in_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("day", F.date_from_unix_date(F.col("day").cast("int")))
     )
+
+
+def peak_trains_in_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trains each operator must have in traffic at once, day by day."""
+    return daily_peaks(read_events(spark, data_dir))

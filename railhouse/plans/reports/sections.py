@@ -21,9 +21,9 @@ def _durations() -> dict[str, Column]:
     }
 
 
-def section_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_times(events: DataFrame) -> DataFrame:
     """Planned against real running time per directed section, over the legs that were run."""
-    all_legs = legs(read_events(spark, data_dir), "actual_time", "cancelled")
+    all_legs = legs(events, "actual_time", "cancelled")
     ran = all_legs.where(~is_true("cancelled") & ~is_true("previous.cancelled"))
     loss = F.col("actual") - F.col("planned")
     return (
@@ -39,13 +39,18 @@ def section_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def section_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Between which neighbouring stations trains lose time."""
+    return running_times(read_events(spark, data_dir))
+
+
+def delay_carry_over(events: DataFrame) -> DataFrame:
     """Per directed section, the least-squares line of arrival delay on departure delay.
 
     A slope below 1 means that trains recover there. Sections whose departure delay never varies
     have no line and are left out.
     """
-    delays = legs(read_events(spark, data_dir), DELAY).select(
+    delays = legs(events, DELAY).select(
         *SECTION, F.col(f"previous.{DELAY}").alias("x"), F.col(DELAY).alias("y")
     )
     return (
@@ -63,9 +68,13 @@ def section_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def station_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def section_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a departure delay is still there at the other end of each section."""
+    return delay_carry_over(read_events(spark, data_dir))
+
+
+def dwell_times(events: DataFrame) -> DataFrame:
     """Planned against real stop duration per station and train category."""
-    events = read_events(spark, data_dir)
     timed = (
         stops(events, "actual_time", "train_stopping", "train_category")
         .where("previous.train_stopping")
@@ -85,3 +94,8 @@ def station_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
         median("actual").alias("median_actual_seconds"),
         F.sum("overruns").alias("overruns"),
     )
+
+
+def station_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which stations trains stand longer than planned."""
+    return dwell_times(read_events(spark, data_dir))

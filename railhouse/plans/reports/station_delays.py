@@ -16,9 +16,9 @@ from railhouse.sources.feed import Feed
 TRAILING_DAYS = (7, 28)
 
 
-def worst_stations_by_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def worst_stations(events: DataFrame, register: DataFrame, top: int = 10) -> DataFrame:
     """The stations with the most minutes of arrival delay in each month, and their share of it."""
-    arrivals = having(read_events(spark, data_dir), "departure_date", DELAY).where(is_arrival())
+    arrivals = having(events, "departure_date", DELAY).where(is_arrival())
     totals = arrivals.groupBy(month_start("departure_date").alias("month"), STATION).agg(
         F.count("*").alias("arrivals"), F.sum(minutes_lost()).alias("delay_minutes")
     )
@@ -30,17 +30,22 @@ def worst_stations_by_month(spark: SparkSession, data_dir: str, top: int = 10) -
     return (
         totals.withColumns(standing)
         .where(F.col("rank") <= top)
-        .join(station_names(Feed(spark, data_dir).stations()), STATION, "left")
+        .join(station_names(register), STATION, "left")
         .select(
             "month", "rank", STATION, "station_name", "arrivals", "delay_minutes", "month_share"
         )
     )
 
 
-def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_stations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's ten stations with the most arrival delay."""
+    return worst_stations(read_events(spark, data_dir), Feed(spark, data_dir).stations())
+
+
+def delay_distribution(events: DataFrame) -> DataFrame:
     """Exact median, tail and extreme delays per station and event type, never interpolated."""
     keys = [STATION, "event_type"]
-    delays = histogram(having(read_events(spark, data_dir), DELAY), keys, DELAY)
+    delays = histogram(having(events, DELAY), keys, DELAY)
     return delays.groupBy(*keys).agg(
         F.sum("frequency").alias("events"),
         F.min(DELAY).alias("min_delay"),
@@ -49,9 +54,14 @@ def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_station_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and tail delays of each station, which its mean hides."""
+    return delay_distribution(read_events(spark, data_dir))
+
+
+def trailing_punctuality(events: DataFrame) -> DataFrame:
     """Each station's on-time share of arrivals over trailing 7 and 28 days, for every day."""
-    arrivals = having(read_events(spark, data_dir), "departure_date", DELAY).where(is_arrival())
+    arrivals = having(events, "departure_date", DELAY).where(is_arrival())
     daily = arrivals.groupBy(STATION, "departure_date").agg(
         F.count("*").alias("arrivals"), F.count_if(~is_late()).alias("on_time")
     )
@@ -76,12 +86,17 @@ def rolling_station_punctuality(spark: SparkSession, data_dir: str) -> DataFrame
     return every_day.select(STATION, "day", "arrivals", *counts, *shares)
 
 
-def station_day_anomalies(spark: SparkSession, data_dir: str, threshold: float = 5) -> DataFrame:
+def rolling_station_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend lines of each station's punctuality, without holes on days without arrivals."""
+    return trailing_punctuality(read_events(spark, data_dir))
+
+
+def unusual_days(events: DataFrame, threshold: float = 5) -> DataFrame:
     """Days on which a station's total delay lies far above its median day.
 
     The score is the excess in units of the median absolute deviation, taken as at least a minute.
     """
-    measured = having(read_events(spark, data_dir), "departure_date", DELAY)
+    measured = having(events, "departure_date", DELAY)
     daily = measured.groupBy(STATION, "departure_date").agg(
         F.sum(minutes_lost()).alias("delay_minutes")
     )
@@ -93,3 +108,8 @@ def station_day_anomalies(spark: SparkSession, data_dir: str, threshold: float =
         .withColumn("score", excess / F.greatest("mad", F.lit(1.0)))
         .where(F.col("score") > threshold)
     )
+
+
+def station_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which something out of the ordinary delayed a station's trains."""
+    return unusual_days(read_events(spark, data_dir))

@@ -1,5 +1,6 @@
 SELECT station_short_code, day, count(*) AS departures, min(gap) AS min_gap, max(gap) AS max_gap,
-    count(*) FILTER (gap < 120) AS bunched, sum(gap * gap) / nullif(2 * sum(gap), 0) AS expected_wait
+    count(*) FILTER (gap < 120) AS bunched,
+    sum(gap * gap) / nullif(2 * sum(gap), 0) AS expected_wait
 FROM (
     SELECT station_short_code, actual_time::DATE AS day, actual_second - lag(actual_second) OVER (
         PARTITION BY station_short_code, day ORDER BY actual_second) AS gap

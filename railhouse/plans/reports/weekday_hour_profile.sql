@@ -5,6 +5,7 @@ SELECT train_category, hour(moment)::INT AS local_hour, count(*) AS events,
     avg(delay) FILTER (isodow(moment) = 7) AS sun
 FROM (
     SELECT train_category, difference_in_minutes AS delay,
-        timezone('Europe/Helsinki', timezone('UTC', coalesce(actual_time, scheduled_time))) AS moment
+        timezone('Europe/Helsinki',
+            timezone('UTC', coalesce(actual_time, scheduled_time))) AS moment
     FROM latest_events WHERE difference_in_minutes IS NOT NULL)
 GROUP BY ALL

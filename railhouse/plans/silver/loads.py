@@ -1,13 +1,11 @@
 """Loading silver: by watermark, with a look-back, or all over again.
 
-Every load writes a batch, which is a partition of the silver table, and logs it afterwards from
-what was really stored.
+Every load writes a batch, which is a partition of the silver table, and logs it afterwards.
 """
 
-import uuid
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.functions.flags import is_true
@@ -15,7 +13,7 @@ from railhouse.operators.concurrency import run_together
 from railhouse.operators.conform import conform, require_exactly
 from railhouse.plans.bronze.loads import payload_columns
 from railhouse.plans.events import EVENT_KEY, typed_rows
-from railhouse.plans.silver.refine import refine
+from railhouse.plans.silver.refine import batch_fill, refine, refine_by_file
 from railhouse.plans.silver.watermarks import current_watermark, rows_after
 from railhouse.schemas import BRONZE, LANDING
 from railhouse.sources.feed import Feed
@@ -32,19 +30,28 @@ def checked(bronze: DataFrame) -> DataFrame:
     return conform(bronze, BRONZE)
 
 
-def log_entries(stored: DataFrame, per_file: bool = False) -> DataFrame:
-    """The silver log's row for some stored rows, or one for each of their files."""
-    entries = stored.groupBy(*(["file_path"] if per_file else [])).agg(
+def log_batch(log: Table, last_day: date, row_count: int) -> None:
+    """Append the entry of a load that has brought silver up to ``last_day``."""
+    entry = log.spark.range(1, numPartitions=1).select(
+        F.current_timestamp().alias("processed_at"),
+        F.lit(last_day).alias("latest_data_date"),
+        F.lit(row_count).alias("row_count"),
+    )
+    log.append(conform(entry, log.schema))
+
+
+def file_log_entries(stored: DataFrame) -> DataFrame:
+    """The log's entry for each file that some stored silver rows came from."""
+    return stored.groupBy("file_path").agg(
         F.current_timestamp().alias("processed_at"),
         F.max("departure_date").alias("latest_data_date"),
         F.count("*").alias("row_count"),
     )
-    return entries if per_file else entries.withColumn("file_path", F.lit(None).cast("string"))
 
 
 def file_batches(rows: DataFrame) -> DataFrame:
     """Silver rows for typed ``rows``, with every file as a batch of its own."""
-    return refine(rows, per_file=True).withColumn("batch", file_key())
+    return refine_by_file(rows).withColumn("batch", file_key())
 
 
 def load_new_days(bronze: DataFrame, silver: Table, log: Table) -> DataFrame:
@@ -54,14 +61,16 @@ def load_new_days(bronze: DataFrame, silver: Table, log: Table) -> DataFrame:
     named after the watermark, so a load that stopped before logging is replaced, not doubled.
     """
     bronze = checked(bronze)
-    watermark = current_watermark(log.read())
-    if watermark is None or (rows := rows_after(bronze, watermark)).isEmpty():
+    watermark = log.greatest("latest_data_date")
+    if watermark is None:
         return silver.read([])
-    batch = f"after-{watermark}"
-    silver.replace_partitions(refine(rows).withColumn("batch", F.lit(batch)))
-    stored = silver.read([batch])
-    log.append(log_entries(stored))
-    return stored
+    rows, batch = rows_after(bronze, watermark), f"after-{watermark}"
+    row_count, last_day, fill = rows.agg(F.count("*"), _last_day(), batch_fill()).first()
+    if not row_count:
+        return silver.read([])
+    silver.replace_partitions(refine(rows, fill).withColumn("batch", F.lit(batch)))
+    log_batch(log, last_day, row_count)
+    return silver.read([batch])
 
 
 def load_with_lookback(
@@ -70,26 +79,33 @@ def load_with_lookback(
     """Load the rows that silver lacks, from ``days`` before the watermark on, and return them.
 
     ``is_late`` marks those that a strict watermark would have skipped. Without a watermark, all
-    days are considered.
+    days are considered. The batch is named after the length of the log, so a load that stopped
+    before logging is done again whole, and then logged.
     """
-    watermark = current_watermark(log.read())
-    since = watermark and watermark - timedelta(days=days)
-    known = silver.read().where(F.col("departure_date") > since) if since else silver.read()
+    watermark, entries = log.read().agg(F.max("latest_data_date"), F.count("*")).first()
+    since, batch = watermark and watermark - timedelta(days=days), f"lookback-{entries}"
+    known = silver.read().where(F.col("batch") != batch)
+    if since:
+        known = known.where(F.col("departure_date") > since)
     missing = rows_after(checked(bronze), since).join(known, "row_id", "left_anti")
-    mark, batch = F.lit(watermark).cast("date"), f"lookback-{uuid.uuid4().hex}"
     with Scratch(silver.spark, "lookback") as scratch:
-        new = scratch.pin(missing)
+        new = scratch.pin(missing, last_day=_last_day(), fill=batch_fill())
         if new.rows:
-            silver.append(refine(new.frame).withColumn("batch", F.lit(batch)))
-            entry = log_entries(silver.read([batch]))
-            log.append(entry.withColumn("latest_data_date", F.greatest("latest_data_date", mark)))
-    return silver.read([batch]).withColumn("is_late", is_true(F.col("departure_date") <= mark))
+            refined = refine(new.frame, new.figures["fill"])
+            silver.replace_partitions(refined.withColumn("batch", F.lit(batch)))
+            log_batch(log, max(new.figures["last_day"], watermark or date.min), new.rows)
+    is_late = is_true(F.col("departure_date") <= F.lit(watermark).cast("date"))
+    return silver.read([batch]).withColumn("is_late", is_late)
 
 
 def backfill(bronze: DataFrame, silver: Table, log: Table) -> None:
     """Replace silver and its log from all of bronze. No file's rows depend on another file."""
     silver.overwrite(file_batches(typed_rows(checked(bronze))))
-    log.overwrite(log_entries(silver.read(), per_file=True))
+    log.overwrite(file_log_entries(silver.read()))
+
+
+def _last_day() -> Column:
+    return F.max("departure_date")
 
 
 def _copy_log(feed: Feed, log: Table) -> None:

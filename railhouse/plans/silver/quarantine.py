@@ -30,6 +30,7 @@ def rejection_rules() -> dict[str, Column]:
 
 
 def quarantine_table(warehouse: Warehouse) -> Table:
+    """The rejected rows, raw, with the rules that each of them breaks."""
     schema = struct(BRONZE, reasons=T.ArrayType(STRING))
     return warehouse.table("silver_quarantine", schema, BY_FILE)
 

@@ -1,6 +1,10 @@
-"""From bronze rows to silver rows."""
+"""From typed rows to silver rows: a delay for every row, the event key, the hour, the stop flag.
 
-from pyspark.sql import DataFrame
+The delay is the reported one, else the one that the two times imply, else the *fill*: the mean of
+the batch that the row came in.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.functions.delays import DELAY, fill_minutes, observed_minutes, observed_seconds
@@ -10,24 +14,39 @@ from railhouse.functions.times import utc_hour
 from railhouse.sources.scratch import pin
 
 
-def refine(rows: DataFrame, per_file: bool = False, stop_flag: str = "train_stopping") -> DataFrame:
-    """Derive the silver columns for typed ``rows``, which are one batch or one ``per_file``.
+def batch_fill() -> Column:
+    """The aggregate that gives a batch's fill."""
+    return fill_minutes(F.avg(observed_seconds())).alias("fill")
+
+
+def refine(
+    rows: DataFrame, fill: int | None = None, stop_flag: str = "train_stopping"
+) -> DataFrame:
+    """The silver rows of one batch. Its ``fill`` takes a scan, unless the caller has measured it.
 
-    The delay is the reported one, else the one that the times imply, else the batch's mean.
     ``commercial_stop`` is ``stop_flag`` with null as false. By default it marks every stop, as the
     established reports expect; pass ``"commercial_stop"`` to keep the feed's own distinction.
     """
-    fill = fill_minutes(F.avg(observed_seconds())).alias("fill")
-    if per_file:
-        rows = rows.join(pin(rows.groupBy("file_path").agg(fill)).frame, "file_path", "left")
-    else:
-        rows = rows.withColumn("fill", rows.agg(fill).scalar())
-    delays = (F.col(DELAY), observed_minutes(), F.col("fill"))
-    derived = {
-        DELAY: F.coalesce(*(delay.try_cast("int") for delay in delays), F.lit(0)),
-        "operator_uic_code": F.col("operator_uic_code").try_cast("int"),
-        "commercial_stop": is_true(stop_flag),
-        "event_nk": hashed_key(event_key_text()),
-        "actual_hour": utc_hour(F.coalesce("actual_time", "scheduled_time")),
-    }
-    return rows.withColumns(derived).drop("fill")
+    if fill is None:
+        fill = rows.agg(batch_fill()).first().fill
+    return _with_silver_columns(rows, F.lit(fill), stop_flag)
+
+
+def refine_by_file(rows: DataFrame, stop_flag: str = "train_stopping") -> DataFrame:
+    """Like ``refine``, with every file as a batch of its own."""
+    fills = pin(rows.groupBy("file_path").agg(batch_fill())).frame
+    filled = rows.join(fills, "file_path", "left")
+    return _with_silver_columns(filled, F.col("fill"), stop_flag).drop("fill")
+
+
+def _with_silver_columns(rows: DataFrame, fill: Column, stop_flag: str) -> DataFrame:
+    delays = (F.col(DELAY), observed_minutes(), fill)
+    return rows.withColumns(
+        {
+            DELAY: F.coalesce(*(delay.try_cast("int") for delay in delays), F.lit(0)),
+            "operator_uic_code": F.col("operator_uic_code").try_cast("int"),
+            "commercial_stop": is_true(stop_flag),
+            "event_nk": hashed_key(event_key_text()),
+            "actual_hour": utc_hour(F.coalesce("actual_time", "scheduled_time")),
+        }
+    )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.functions.delays import DELAY
+from railhouse.operators.repeats import possible_repeats
 from railhouse.operators.sequences import successive_pairs
-from railhouse.plans.events import EVENT_KEY, keyed_rows, latest_events
+from railhouse.plans.events import EVENT_KEY, keyed_rows
 from railhouse.sources.feed import Feed
 
 # Row ids are unique, so a slice of one event's deliveries never holds more than 2**20 rows.
@@ -38,7 +39,8 @@ def dedup_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrections(bronze: DataFrame) -> DataFrame:
     """The deliveries that differ from the one before them, with the old and the new values."""
     rows = keyed_rows(bronze).select(*EVENT_KEY, "row_id", *_TRACKED)
-    steps = successive_pairs(rows, EVENT_KEY, ["row_id"], F.shiftright("row_id", _SLICE_BITS))
+    repeated = possible_repeats(rows, *EVENT_KEY)
+    steps = successive_pairs(repeated, EVENT_KEY, ["row_id"], F.shiftright("row_id", _SLICE_BITS))
     old = F.col("previous")
     return steps.where(F.struct(*_TRACKED) != old.dropFields("row_id")).select(
         "row_id",

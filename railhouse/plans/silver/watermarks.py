@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railhouse.plans.events import having, typed_rows
+from railhouse.plans.events import typed_rows
 
 
 def current_watermark(log: DataFrame) -> date | None:
+    """The greatest date in a silver log, which need not be in its newest entry."""
     return log.agg(F.max("latest_data_date")).first()[0]
 
 
@@ -17,7 +18,7 @@ def rows_after(bronze: DataFrame, day: date | None) -> DataFrame:
     if day is not None:
         # Valid dates sort as text, and a comparison of the raw text lets the scan skip data.
         bronze = bronze.where(F.col("departureDate") > day.isoformat())
-    return having(typed_rows(bronze), "departure_date")
+    return typed_rows(bronze, "departure_date")
 
 
 def file_watermarks(listing: DataFrame, rows: DataFrame, start: date | None = None) -> DataFrame:

@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from railhouse.functions.delays import DELAY, is_late
 from railhouse.functions.times import utc_hour, week_start
-from railhouse.plans.events import STATION, having, typed_rows
+from railhouse.plans.events import STATION, typed_rows
 from railhouse.sources.feed import Feed
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def approx_delay_quantiles(
-    spark: SparkSession, data_dir: str, rank_error: float = 0.001
-) -> DataFrame:
+def weekly_quantiles(bronze: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Median and tail delays per operator and week, off by at most ``rank_error`` of the rows."""
-    rows = having(typed_rows(Feed(spark, data_dir).rows()), DELAY, "departure_date")
+    rows = typed_rows(bronze, DELAY, "departure_date")
     estimates = F.percentile_approx(DELAY, list(QUANTILES.values()), math.ceil(1 / rank_error))
     weekly = rows.groupBy("operator_short_code", week_start("departure_date").alias("week_start"))
     return weekly.agg(
@@ -26,14 +24,19 @@ def approx_delay_quantiles(
     )
 
 
-def approx_delay_hotspots(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A cheap estimate of each operator's weekly median and tail delays."""
+    return weekly_quantiles(Feed(spark, data_dir).rows())
+
+
+def frequent_late_hours(bronze: DataFrame, share: float = 0.002) -> DataFrame:
     """The station and UTC hour pairs that hold at least ``share`` of all late reports.
 
     A frequent-items sketch with n counters is off by at most 3.5/n of the rows. It is sized for a
     quarter of ``share`` and cut at three quarters, so no pair with the full share is missed and
     none with less than half of it is reported.
     """
-    rows = having(typed_rows(Feed(spark, data_dir).rows()), STATION, "scheduled_time")
+    rows = typed_rows(bronze, STATION, "scheduled_time")
     item = F.concat(F.lpad(utc_hour("scheduled_time").cast("string"), 2, "0"), F.col(STATION))
     most, counters = math.ceil(2 / share), math.ceil(3.5 / (share / 4))
     sketch = rows.where(is_late()).agg(
@@ -50,3 +53,8 @@ def approx_delay_hotspots(spark: SparkSession, data_dir: str, share: float = 0.0
             "total_rows",
         )
     )
+
+
+def approx_delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and at what hour most late reports arise, found in bounded memory."""
+    return frequent_late_hours(Feed(spark, data_dir).rows())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.functions.times import month_start
-from railhouse.plans.events import STATION, having, typed_rows
+from railhouse.plans.events import STATION, typed_rows
 from railhouse.sources.feed import Feed
 from railhouse.sources.warehouse import Warehouse
 
@@ -13,7 +13,8 @@ LOG2_REGISTERS = 14
 
 
 def daily_train_sketches(bronze: DataFrame) -> DataFrame:
-    rows = having(typed_rows(bronze), STATION, "departure_date")
+    """One sketch of the train numbers per station and service day."""
+    rows = typed_rows(bronze, STATION, "departure_date")
     sketch = F.hll_sketch_agg("train_number", LOG2_REGISTERS)
     return rows.groupBy(STATION, "departure_date").agg(sketch.alias("sketch"))
 

@@ -14,7 +14,7 @@ from railhouse.functions.keys import same_key
 from railhouse.operators.concurrency import run_together
 from railhouse.operators.merge import unseen_rows
 from railhouse.operators.numbering import number_rows
-from railhouse.plans.events import STATION, station_names, typed_rows
+from railhouse.plans.events import OPERATOR, STATION, station_names, typed_rows
 from railhouse.plans.landing.stations import export_station_names
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import Pinned, Scratch
@@ -38,7 +38,7 @@ class Dimension:
 
 
 STATIONS = Dimension("station", (STATION,))
-OPERATORS = Dimension("operator", ("operator_short_code",))
+OPERATORS = Dimension("operator", (OPERATOR,))
 TRAINS = Dimension("train", ("train_number", "train_category", "train_type", "commuter_line_id"))
 
 DIMENSIONS = (TRAINS, OPERATORS, STATIONS)
@@ -53,9 +53,22 @@ def rebuild(
     load_no: int = 1,
 ) -> None:
     """Replace the dimension with the members in ``rows``; ``register`` names the stations."""
-    with Scratch(warehouse.spark, "dimension") as scratch:
+    with Scratch(warehouse.spark, "members") as scratch:
         members = scratch.pin(rows.select(*dimension.keys).distinct())
-        numbered = _numbered(dimension, members, scratch, first_id=1)
+        _replace(dimension, members, warehouse, register, load_no)
+
+
+def _replace(
+    dimension: Dimension,
+    seen: Pinned,
+    warehouse: Warehouse,
+    register: DataFrame | None,
+    load_no: int,
+) -> None:
+    keys, name = dimension.keys, dimension.id_column
+    members = seen.frame.select(*keys).distinct()
+    with Scratch(warehouse.spark, "dimension") as scratch:
+        numbered = number_rows(members, keys, name, scratch, at_most=seen.rows)
         dimension.table(warehouse).overwrite(_described(dimension, numbered, register, load_no))
 
 
@@ -67,20 +80,15 @@ def extend(
     load_no: int = 1,
 ) -> None:
     """Add the members in ``rows`` that the dimension lacks, numbered on from its greatest id."""
-    table = dimension.table(warehouse)
+    table, keys, name = dimension.table(warehouse), dimension.keys, dimension.id_column
     with Scratch(warehouse.spark, "dimension") as scratch:
-        members = scratch.pin(unseen_rows(rows.select(*dimension.keys), table.read()))
-        if members.rows:
-            first_id = (table.greatest(dimension.id_column) or 0) + 1
-            numbered = _numbered(dimension, members, scratch, first_id)
+        new = scratch.pin(unseen_rows(rows.select(*keys), table.read()))
+        if new.rows:
+            first_id = (table.greatest(name) or 0) + 1
+            numbered = number_rows(new.frame, keys, name, scratch, first_id, at_most=new.rows)
             table.append(_described(dimension, numbered, register, load_no))
 
 
-def _numbered(dimension: Dimension, members: Pinned, scratch: Scratch, first_id: int) -> DataFrame:
-    keys, name = dimension.keys, dimension.id_column
-    return number_rows(members.frame, keys, name, scratch, first_id, at_most=members.rows)
-
-
 def _described(
     dimension: Dimension, members: DataFrame, register: DataFrame | None, load_no: int
 ) -> DataFrame:
@@ -105,13 +113,16 @@ def refresh_dimensions(
 ) -> None:
     """Rebuild (``anew``) or extend all three dimensions, from a single scan of ``rows``."""
 
-    def refresh(dimension: Dimension, members: DataFrame) -> None:
-        (rebuild if anew else extend)(dimension, members, warehouse, register, load_no)
-        if dimension is STATIONS and not anew:
+    def refresh(dimension: Dimension, seen: Pinned) -> None:
+        if anew:
+            _replace(dimension, seen, warehouse, register, load_no)
+            return
+        extend(dimension, seen.frame, warehouse, register, load_no)
+        if dimension is STATIONS:
             rename_stations(warehouse.dim_stations, register)
 
     with Scratch(warehouse.spark, "members") as scratch:
-        combinations = scratch.pin(rows.select(*MEMBER_COLUMNS).distinct()).frame
+        combinations = scratch.pin(rows.select(*MEMBER_COLUMNS).distinct())
         run_together(*(partial(refresh, dimension, combinations) for dimension in DIMENSIONS))
 
 

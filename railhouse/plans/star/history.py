@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railhouse.functions.delays import DELAY, is_late
 from railhouse.operators.latest import latest_per_key
-from railhouse.plans.events import RUN_KEY, having, typed_rows
+from railhouse.plans.events import RUN_KEY, having, latest_events, typed_rows
 from railhouse.sources.feed import Feed
 from railhouse.sources.warehouse import Warehouse
 
@@ -16,7 +17,7 @@ def train_history(bronze: DataFrame) -> DataFrame:
 
     Each service day counts with the attributes of its newest row.
     """
-    rows = having(typed_rows(bronze), "departure_date")
+    rows = typed_rows(bronze, "departure_date")
     # Hashing away a run's many equal rows first leaves little for the choice of the newest.
     variants = rows.groupBy(*RUN_KEY, *ATTRIBUTES).agg(F.max("row_id").alias("row_id"))
     days = latest_per_key(variants, RUN_KEY, "row_id")
@@ -37,3 +38,49 @@ def dim_trains_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history table of the feed's trains and return it as stored."""
     history = train_history(Feed(spark, data_dir).rows())
     return Warehouse.temporary(spark).publish("dim_trains_history", history)
+
+
+def with_version(runs: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each of ``runs``, one row per train and day, the period of its day as ``version``.
+
+    Periods and runs share one timeline per train, so no run is compared with every period.
+    """
+    periods = history.select(
+        "train_number", F.col("valid_from").alias("departure_date"), F.struct("*").alias("period")
+    )
+    in_time = Window.partitionBy("train_number").orderBy("departure_date", F.col("period").isNull())
+    return (
+        runs.unionByName(periods, allowMissingColumns=True)
+        .withColumn("version", F.last("period", ignorenulls=True).over(in_time))
+        .where(F.col("period").isNull())
+        .drop("period")
+    )
+
+
+def delays_by_version(bronze: DataFrame) -> DataFrame:
+    """Events and delays per period of a train's history that has events.
+
+    ``delay_change`` is the period's mean delay minus that of the one before it.
+    """
+    runs = having(latest_events(bronze), "departure_date").groupBy(*RUN_KEY).agg(
+        F.count("*").alias("events"),
+        F.count_if(is_late()).alias("late_events"),
+        F.count(DELAY).alias("measured"),
+        F.sum(F.col(DELAY).cast("double")).alias("delay_sum"),
+    )
+    before = F.lag("mean_delay").over(Window.partitionBy("train_number").orderBy("version_no"))
+    return (
+        with_version(runs, train_history(bronze))
+        .groupBy("train_number", "version.version_no", "version.valid_from", "version.train_type")
+        .agg(
+            F.sum("events").alias("events"),
+            F.sum("late_events").alias("late_events"),
+            F.try_divide(F.sum("delay_sum"), F.sum("measured")).alias("mean_delay"),
+        )
+        .withColumn("delay_change", F.col("mean_delay") - before)
+    )
+
+
+def train_version_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a train ran better or worse after its type, line or operator changed."""
+    return delays_by_version(Feed(spark, data_dir).rows())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railhouse.operators.concurrency import run_together
 from railhouse.operators.merge import missing_rows
 from railhouse.plans.events import STATION, latest_events, typed_rows
-from railhouse.plans.silver.refine import refine
+from railhouse.plans.silver.refine import batch_fill, refine
 from railhouse.plans.star import parameters
 from railhouse.plans.star.calendar import calendar_days, unknown_day
 from railhouse.plans.star.dimensions import DIMENSIONS, refresh_dimensions
@@ -55,7 +55,7 @@ def build_complete_star(bronze: DataFrame, register: DataFrame, warehouse: Wareh
     spark = warehouse.spark
     with Scratch(spark, "events") as scratch:
         extent = {"first": F.min("departure_date"), "last": F.max("departure_date")}
-        events = scratch.pin(latest_events(bronze), **extent)
+        events = scratch.pin(latest_events(bronze), fill=batch_fill(), **extent)
         calendar = unknown_day(spark)
         if first := events.figures["first"]:
             calendar = calendar.union(calendar_days(spark, first, events.figures["last"]))
@@ -63,7 +63,7 @@ def build_complete_star(bronze: DataFrame, register: DataFrame, warehouse: Wareh
             lambda: refresh_dimensions(events.frame, register, warehouse, load_no=1, anew=True),
             lambda: warehouse.dim_date.overwrite(calendar),
         )
-        silver = refine(events.frame).withColumn("load_no", F.lit(1))
+        silver = refine(events.frame, events.figures["fill"]).withColumn("load_no", F.lit(1))
         dated = in_calendar(silver, warehouse, strict=False)
         warehouse.fact_trains.overwrite(fact_rows(dated, warehouse))
 
@@ -78,20 +78,30 @@ def prepared_warehouse(feed: Feed, as_of: date) -> Warehouse:
     return warehouse
 
 
+def first_star(feed: Feed, as_of: date) -> Warehouse:
+    """A new warehouse whose star holds all of the feed's rows, loaded as one batch."""
+    warehouse, silver = run_together(
+        lambda: prepared_warehouse(feed, as_of), lambda: refine(typed_rows(feed.rows()))
+    )
+    load_star(silver, feed.stations(), warehouse)
+    return warehouse
+
+
 def star_first_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Build the star from all of the feed's rows as one batch, and return the stored fact."""
-    feed = Feed(spark, data_dir)
-    warehouse = prepared_warehouse(feed, as_of)
-    load_star(refine(typed_rows(feed.rows())), feed.stations(), warehouse)
-    return warehouse.fact_trains.read().select(*FACT_ROW.names)
+    return first_star(Feed(spark, data_dir), as_of).fact_trains.read().select(*FACT_ROW.names)
 
 
 def star_weekly_merge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Load the logged files, then the rest; return the fact with the keys that its ids lead to."""
     feed = Feed(spark, data_dir)
-    warehouse = prepared_warehouse(feed, as_of)
-    for load_no, batch in enumerate((feed.logged_rows(), feed.pending_rows()), 1):
-        load_star(refine(typed_rows(batch)), feed.stations(), warehouse, load_no)
+    warehouse, *batches = run_together(
+        lambda: prepared_warehouse(feed, as_of),
+        lambda: refine(typed_rows(feed.logged_rows())),
+        lambda: refine(typed_rows(feed.pending_rows())),
+    )
+    for load_no, silver in enumerate(batches, 1):
+        load_star(silver, feed.stations(), warehouse, load_no)
     fact = warehouse.fact_trains.read()
     for dimension in DIMENSIONS:
         fact = fact.join(dimension.table(warehouse).read().drop("load_no"), dimension.id_column)

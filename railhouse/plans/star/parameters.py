@@ -10,6 +10,7 @@ CALENDAR_FIRST_RUN = "dim_date_is_first_run"
 
 
 def is_raised(parameters: Table, flag: str) -> bool:
+    """Whether any row gives the flag a value other than 0."""
     raised = (F.col("param_name") == flag) & (F.col("param_value") != 0)
     return not parameters.read().where(raised).isEmpty()
 

@@ -11,6 +11,7 @@ from railhouse import plans, streaming
 
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name, in alphabetical order."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -19,6 +20,12 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def describe_queries() -> str:
+    """Each query's name and purpose, as text for a help page."""
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in find_queries().items()}
+    return "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+
+
 def _is_query(function: Callable) -> bool:
     leading = list(inspect.signature(function).parameters)[:2]
     return leading == ["spark", "data_dir"] and not function.__name__.startswith("_")

@@ -1,4 +1,4 @@
-"""Declared schemas of the raw feed. No job infers a schema from JSON or CSV."""
+"""Declared schemas of the raw feed. Train data is never read with an inferred one."""
 
 from pyspark.sql import types as T
 
@@ -7,7 +7,6 @@ INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
 STRING = T.StringType()
-BINARY = T.BinaryType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
 

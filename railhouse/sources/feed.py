@@ -38,22 +38,29 @@ class Feed:
         return self.rows().join(logged, "file_path", "left").fillna(False, ["logged"])
 
     def documents(self) -> DataFrame:
+        """The parsed train documents, one per fetched version of a run."""
         return self.table("train_documents", schemas.TRAIN_DOCUMENT)
 
     def responses(self) -> DataFrame:
+        """The saved answers of the source, each with its JSON body as text."""
         return self.table("train_responses", schemas.RESPONSE)
 
     def stations(self) -> DataFrame:
+        """Names and codes from the station register."""
         return self.table("stations", schemas.STATION_LOOKUP)
 
     def listing(self) -> DataFrame:
+        """The landing folder's files, with their upload times and declared columns."""
         return self.table("landing_files", schemas.LANDING_LISTING)
 
     def bronze_log(self) -> DataFrame:
+        """What earlier bronze loads logged."""
         return self.table("bronze_log", schemas.BRONZE_LOG)
 
     def silver_log(self) -> DataFrame:
+        """What earlier silver loads logged."""
         return self.table("silver_log", schemas.SILVER_LOG)
 
     def parameters(self) -> DataFrame:
+        """The first-run flags."""
         return self.table("run_parameters", schemas.RUN_PARAMETERS)

@@ -12,6 +12,7 @@ def locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at exactly this path."""
     system, location = locate(spark, path)
     return system.exists(location)
 

@@ -17,6 +17,11 @@ _DIALECT = {
 }
 
 
+def read_station_json(spark: SparkSession, path: str) -> DataFrame:
+    """The saved station register, a JSON array, with whatever fields it has."""
+    return spark.read.json(files.literal(path), multiLine=True)
+
+
 def write_station_csv(register: DataFrame, folder: str) -> str:
     """Write the register's names and codes as a CSV data set in ``folder``; return its path.
 

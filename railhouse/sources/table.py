@@ -19,10 +19,13 @@ from railhouse.sources.scratch import Scratch
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
+# What Spark calls the folder of the rows whose partition value is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The column by which a table is laid out in folders.
+    """The column by which a table is laid out in folders: a date, a number or a plain name.
 
     With ``derive`` the column is computed on writing and hidden from readers. ``regroup`` is for
     rows that reach the writer in no useful order: they are shuffled into evenly sized tasks, a
@@ -37,6 +40,9 @@ class Partitioning:
     def value(self) -> Column:
         return self.derive() if self.derive else F.col(self.name)
 
+    def folder(self, value: Any) -> str:
+        return f"{self.name}={_NULL_PARTITION if value is None else value}"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -63,16 +69,14 @@ class Table:
         return files.exists(self.spark, self.path) or self._unpublished() is not None
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table that was never written is empty."""
-        rows = self._current()
-        if partitions is not None and self.partitioning:
-            rows = rows.where(self._among(partitions))
-        return rows.select(*self.schema.names)
+        """All rows, or those of some partitions. A table that was never written is empty.
 
-    def read_range(self, first, last) -> DataFrame:
-        """The rows of the partitions from ``first`` to ``last``."""
-        rows = self._current().where(F.col(self.partitioning.name).between(first, last))
-        return rows.select(*self.schema.names)
+        Other partitions are not even listed, so a read costs the same however large the table is.
+        """
+        rows = self._scan(self.path, partitions)
+        if stage := self._unpublished():
+            rows = self._overlaid(rows, self._scan(stage, partitions))
+        return self._declared(rows)
 
     def greatest(self, column: str) -> Any:
         """The greatest stored value of a column, or ``None``."""
@@ -81,11 +85,13 @@ class Table:
         top = self.read().select(column).orderBy(F.desc(column)).first()
         return top[column] if top else None
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` belong to. An unpartitioned table has one, ``None``."""
-        if not self.partitioning:
-            return [] if rows.isEmpty() else [None]
-        return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
+    def partition_of_row(self) -> Column:
+        """The partition that a row belongs to, as text. An unpartitioned table has one, null."""
+        return (self.partitioning.value() if self.partitioning else F.lit(None)).cast("string")
+
+    def partitions_of(self, rows: DataFrame) -> list[str | None]:
+        """The partitions that ``rows`` belong to."""
+        return [value for (value,) in rows.select(self.partition_of_row()).distinct().collect()]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Like every write, this takes the declared columns and ignores any others."""
@@ -139,28 +145,28 @@ class Table:
         self._save(self._scan(stage), self.path, "overwrite", "dynamic")
         files.touch(self.spark, f"{stage}/{_PUBLISHED}")
 
-    def _current(self) -> DataFrame:
-        stage = self._unpublished()
-        if stage is None:
-            return self._scan(self.path)
-        staged = self._scan(stage)
+    def _overlaid(self, stored: DataFrame, staged: DataFrame) -> DataFrame:
         if not self.partitioning:
             return staged
-        others = self._scan(self.path).where(~self._among(self.partitions_of(staged)))
-        return others.unionByName(staged)
-
-    def _among(self, partitions: Collection) -> Column:
-        column = F.col(self.partitioning.name)
-        listed = column.isin([value for value in partitions if value is not None])
-        return column.isNull() | listed if None in partitions else column.isNotNull() & listed
+        replaced = [value or _NULL_PARTITION for value in self.partitions_of(staged)]
+        # A filter on the partition column alone, so that the replaced files are never opened.
+        partition = F.coalesce(F.col(self.partitioning.name).cast("string"), F.lit(_NULL_PARTITION))
+        return stored.where(~partition.isin(replaced)).unionByName(staged)
 
-    def _scan(self, path: str) -> DataFrame:
-        if not files.exists(self.spark, path):
+    def _scan(self, root: str, partitions: Collection | None = None) -> DataFrame:
+        wanted = [root]
+        if partitions is not None and self.partitioning:
+            wanted = sorted({f"{root}/{self.partitioning.folder(value)}" for value in partitions})
+        present = [files.literal(path) for path in wanted if files.exists(self.spark, path)]
+        if not present:
             return empty_frame(self.spark, self.stored_schema)
-        return self.spark.read.schema(self.stored_schema).parquet(files.literal(path))
+        return self.spark.read.schema(self.stored_schema).option("basePath", root).parquet(*present)
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*self.schema.names).to(self.schema)
+        rows = self._declared(rows).to(self.schema)
         if not self.partitioning:
             return rows
         rows = rows.withColumn(self.partitioning.name, self.partitioning.value())

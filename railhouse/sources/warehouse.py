@@ -1,7 +1,8 @@
-"""The stored tables of the bronze, silver and star layers, and how each is laid out."""
+"""The stored tables of the bronze, silver, star and gold layers, and how each is laid out."""
 
 import hashlib
 from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from railhouse import schemas
 from railhouse.functions.times import utc_date, week_start
-from railhouse.schemas import BOOLEAN, DATE, INT, LINEAGE, LONG, STRING, TIMESTAMP, struct
+from railhouse.schemas import BOOLEAN, DATE, DOUBLE, INT, LINEAGE, LONG, STRING, TIMESTAMP, struct
 from railhouse.sources.scratch import kept_scratch
 from railhouse.sources.table import Partitioning, Table
 
@@ -85,6 +86,44 @@ EVENT_VERSION = struct(
     row_id=LONG, actual_time=TIMESTAMP, difference_in_minutes=LONG, cancelled=BOOLEAN
 )
 
+DAILY_ROW = struct(
+    departure_date=DATE,
+    station_short_code=STRING,
+    operator_short_code=STRING,
+    train_category=STRING,
+    event_type=STRING,
+    events=LONG,
+    cancelled_events=LONG,
+    measured_events=LONG,
+    late_events=LONG,
+    delay_sum=LONG,
+    delay_max=LONG,
+)
+
+CUBE_ROW = struct(
+    level=INT,
+    operator_short_code=STRING,
+    train_category=STRING,
+    month=DATE,
+    is_weekend=BOOLEAN,
+    events=LONG,
+    runs=LONG,
+    cancelled_events=LONG,
+    mean_delay=DOUBLE,
+)
+
+STATION_YEAR_ROW = struct(
+    level=INT,
+    station_short_code=STRING,
+    year=INT,
+    station_name=STRING,
+    row_count=LONG,
+    mean_delay=DOUBLE,
+)
+
+STATION_DAY = struct(station_short_code=STRING, scheduled_date=DATE)
+STATION_DAY_MEASURES = struct(events=LONG, measured_events=LONG, delay_sum=LONG, delay_max=LONG)
+
 _MEMBER_STAMP = struct(load_no=INT, updated_at=TIMESTAMP)
 
 
@@ -99,13 +138,21 @@ def file_keys(paths: Iterable[str]) -> list[str]:
 
 
 def by_week_of_time(column: str) -> Partitioning:
+    """One partition per week, from Monday to Sunday in UTC, of a timestamp column."""
     return Partitioning("week", DATE, lambda: week_start(utc_date(column)), regroup=True)
 
 
 def by_week_of_day(column: str) -> Partitioning:
+    """One partition per week, from Monday to Sunday, of a date column."""
     return Partitioning("week", DATE, lambda: week_start(column), regroup=True)
 
 
+def weeks_between(first_day: date, last_day: date) -> list[date]:
+    """The weekly partitions, by their Mondays, that hold these days."""
+    monday = first_day - timedelta(days=first_day.weekday())
+    return [monday + timedelta(days=days) for days in range(0, (last_day - monday).days + 1, 7)]
+
+
 # A load writes its own partitions, so repeating a load that was cut short doubles nothing.
 BY_FILE = Partitioning("file_key", STRING, file_key)
 BY_BATCH = Partitioning("batch", STRING)
@@ -150,6 +197,15 @@ class Warehouse:
         )
         self.fact_events_log = self.table("fact_events_log", self.star_log.schema)
 
+        self.gold_daily = self.table("gold_daily", DAILY_ROW)
+        self.gold_cube = self.table("gold_cube", CUBE_ROW)
+        self.gold_station_year = self.table("gold_station_year", STATION_YEAR_ROW)
+        self.gold_station_days = self.table(
+            "gold_station_days",
+            struct(STATION_DAY, STATION_DAY_MEASURES, load_no=INT, state=STRING),
+            by_week_of_day("scheduled_date"),
+        )
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared checkpoint folder."""
@@ -158,6 +214,7 @@ class Warehouse:
     def table(
         self, name: str, schema: StructType, partitioning: Partitioning | None = None
     ) -> Table:
+        """A further table under the same root."""
         return Table(self.spark, self.root, name, schema, partitioning)
 
     def publish(
@@ -169,5 +226,5 @@ class Warehouse:
         return table.read()
 
     def layers(self) -> list[Table]:
-        """The tables of the bronze, silver and star layers, with their logs and flags."""
+        """The tables of all four layers, with their logs and flags."""
         return [table for table in vars(self).values() if isinstance(table, Table)]

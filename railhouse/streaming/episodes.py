@@ -12,25 +12,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from railhouse.functions.delays import DELAY
 from railhouse.functions.flags import is_true
 from railhouse.functions.times import MINUTE, plus_seconds, time_slot
-from railhouse.plans.events import STATION, having, typed_rows
+from railhouse.plans.events import STATION, typed_rows
 from railhouse.schemas import LONG, STRING, TIMESTAMP, struct
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import Table
 from railhouse.sources.warehouse import Warehouse
-from railhouse.streaming.runtime import batch_sink, batch_table, put_batch, replay
+from railhouse.streaming.runtime import batch_sink, batch_table, put_batch, replay_rows
 
 HEAVY_MINUTES = 10
 GAP_SECONDS = 30 * MINUTE
 
+_INPUT = ["stationShortCode", "trainNumber", "actualTime", "differenceInMinutes"]
 _SPAN = struct(station_short_code=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP)
 
 
 def episodes(warehouse: Warehouse) -> Table:
+    """Every episode so far. Any of them may still grow, or merge with a neighbour."""
     return warehouse.table("episodes", struct(_SPAN, trains=LONG, max_delay=LONG))
 
 
 def heavy_slots(warehouse: Warehouse) -> Table:
+    """Each batch's summaries per station, half hour and train."""
     schema = struct(_SPAN, slot=LONG, train_number=LONG, max_delay=LONG)
     return batch_table(warehouse, "heavy_slots", schema)
 
@@ -94,11 +97,11 @@ def _merge_spans(stored: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def detect_episodes(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the table of episodes current from the reports of heavy delay."""
-    heavy = having(typed_rows(rows), STATION, "actual_time").where(F.col(DELAY) >= HEAVY_MINUTES)
-    reports = heavy.select(STATION, "train_number", "actual_time", DELAY)
+    heavy = rows.select(*_INPUT).where(F.col("differenceInMinutes") >= HEAVY_MINUTES)
+    reports = typed_rows(heavy, STATION, "actual_time")
     return batch_sink(reports, warehouse, "episodes", store_episodes)
 
 
 def stream_disruption_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed's rows through the episode detector, and return the stored episodes."""
-    return episodes(replay(Feed(spark, data_dir).rows(), "row_id", detect_episodes)).read()
+    return episodes(replay_rows(Feed(spark, data_dir), detect_episodes, _INPUT)).read()

@@ -1,38 +1,44 @@
 """Keeping a fact table and its station dimension current from the stream of rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from railhouse.operators.merge import upsert
-from railhouse.plans.events import EVENT_KEY, keyed_rows
+from railhouse.plans.events import EVENT_KEY_BY_TIME, RAW_EVENT_KEY, STATION, keyed_rows
 from railhouse.plans.star.dimensions import STATIONS, extend, with_id
 from railhouse.schemas import INT, struct
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import Table
 from railhouse.sources.warehouse import BY_SCHEDULED_WEEK, EVENT_IDENTITY, EVENT_VERSION, Warehouse
-from railhouse.streaming.runtime import batch_sink, replay
+from railhouse.streaming.runtime import batch_sink, replay_rows
+
+_INPUT = [*RAW_EVENT_KEY, "row_id", "actualTime", "differenceInMinutes", "cancelled"]
 
 
 def live_events(warehouse: Warehouse) -> Table:
+    """The newest version of every event, with the id of its station."""
     schema = struct(EVENT_IDENTITY, struct(station_id=INT), EVENT_VERSION)
     return warehouse.table("fact_live_events", schema, BY_SCHEDULED_WEEK)
 
 
 def store_events(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-    with Scratch(warehouse.spark, "batch") as scratch:
-        rows = scratch.pin(batch).frame
-        extend(STATIONS, rows, warehouse, load_no=batch_id + 1)
-        keyed = with_id(rows, STATIONS, warehouse)
-        upsert(live_events(warehouse), keyed, EVENT_KEY, "row_id", pinned=True)
+    """One pass finds the batch's stations and weeks, and a second one merges its rows."""
+    fact = live_events(warehouse)
+    with Scratch(warehouse.spark, "stations") as scratch:
+        places = batch.select(STATION, fact.partition_of_row().alias("week")).distinct()
+        seen = scratch.pin(places, weeks=F.collect_set("week"))
+        extend(STATIONS, seen.frame, warehouse, load_no=batch_id + 1)
+    keyed = with_id(batch, STATIONS, warehouse)
+    upsert(fact, keyed, EVENT_KEY_BY_TIME, "row_id", touched=seen.figures["weeks"])
 
 
 def upsert_events(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Add new stations to the dimension, then merge the rows; the greatest ``row_id`` wins."""
-    versions = keyed_rows(rows).select(*EVENT_KEY, *EVENT_VERSION.names)
-    return batch_sink(versions, warehouse, "live_events", store_events)
+    return batch_sink(keyed_rows(rows.select(*_INPUT)), warehouse, "live_events", store_events)
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed's rows into the fact table, applying corrections, and return the table."""
-    return live_events(replay(Feed(spark, data_dir).rows(), "row_id", upsert_events)).read()
+    return live_events(replay_rows(Feed(spark, data_dir), upsert_events, _INPUT)).read()

@@ -1,61 +1,97 @@
 """Streams that bring data in: responses to landing rows, and landing rows to bronze."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from railhouse.functions.times import parse_time, utc_date, week_start
+from railhouse.functions.times import parse_time, week_start
 from railhouse.operators.merge import append_unseen
 from railhouse.plans.landing.responses import landing_rows, parsed_once, rejected_responses
-from railhouse.schemas import BRONZE, BRONZE_LOG, DATE, LANDING, LONG, RESPONSE, struct
+from railhouse.schemas import BRONZE, BRONZE_LOG, DATE, LANDING, LONG, RESPONSE, STRING, struct
 from railhouse.sources.feed import Feed
+from railhouse.sources.local_rows import local_frame
 from railhouse.sources.table import Partitioning, Table
 from railhouse.sources.warehouse import Warehouse
-from railhouse.streaming.runtime import batch_sink, batch_table, put_batch, replay
+from railhouse.streaming.runtime import (
+    batch_sink,
+    batch_table,
+    put_batch,
+    replay_responses,
+    replay_rows,
+)
+
+_IDS_PER_BATCH = 2**40
+_STARTS = struct(part=STRING, start=LONG)
 
 
 def streamed_bronze(warehouse: Warehouse) -> Table:
+    """Every row that has arrived, unchanged."""
     return batch_table(warehouse, "streamed_bronze", BRONZE)
 
 
 def streamed_bronze_log(warehouse: Warehouse) -> Table:
+    """How many rows of each landing file each batch stored."""
     return batch_table(warehouse, "streamed_bronze_log", BRONZE_LOG)
 
 
 def store_bronze(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+    """Store the batch, then log it from what was stored."""
     bronze = streamed_bronze(warehouse)
-    put_batch(bronze, batch, batch_id)
+    put_batch(bronze, _with_lineage(batch, batch_id), batch_id)
     entries = bronze.read([batch_id]).groupBy("file_path").agg(
         F.current_timestamp().alias("processed_at"), F.count("*").alias("new_rows")
     )
     put_batch(streamed_bronze_log(warehouse), entries, batch_id)
 
 
-def ingest_bronze(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append every arriving row to bronze exactly once, and log each batch's rows per file."""
-    return batch_sink(rows, warehouse, "bronze", store_bronze)
+def _with_lineage(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Name and number the rows that bring no lineage: by batch, upload time, file and place."""
+    bare = batch.where(F.col("row_id").isNull()).groupBy("uploaded", "part").agg(F.max("place"))
+    starts, next_id = [], batch_id * _IDS_PER_BATCH + 1
+    for _, part, last_place in sorted(bare.collect()):
+        starts.append((part, next_id))
+        next_id += last_place + 1
+    if starts:
+        placed = batch.join(local_frame(batch.sparkSession, starts, _STARTS), "part", "left")
+        batch = placed.withColumn("row_id", F.coalesce("row_id", F.col("start") + F.col("place")))
+    return batch.withColumn("file_path", F.coalesce("file_path", "part"))
+
+
+def ingest_bronze(files: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Append every row of a ``file_stream`` to bronze exactly once, and log the rows per file."""
+    located = files.select(
+        *BRONZE.names,
+        F.unix_micros("_metadata.file_modification_time").alias("uploaded"),
+        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.row_index").alias("place"),
+    )
+    return batch_sink(located, warehouse, "bronze", store_bronze)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed's rows into bronze, across a stop and a restart, and return the table."""
-    warehouse = replay(Feed(spark, data_dir).rows(), "row_id", ingest_bronze)
+    warehouse = replay_rows(Feed(spark, data_dir), ingest_bronze)
     return streamed_bronze(warehouse).read().drop("batch_id")
 
 
 def landed_rows(warehouse: Warehouse) -> Table:
+    """The flat rows of the accepted responses, with the day that was asked for."""
     return batch_table(warehouse, "landed_rows", struct(LANDING, request_date=DATE))
 
 
 def quarantined_responses(warehouse: Warehouse) -> Table:
+    """The rejected responses, with their bodies."""
     return batch_table(warehouse, "quarantined_responses", RESPONSE)
 
 
 def response_log(warehouse: Warehouse) -> Table:
+    """How many responses each batch took and rejected, per day asked for."""
     schema = struct(request_date=DATE, responses=LONG, rejected=LONG)
     return batch_table(warehouse, "response_log", schema)
 
 
 def store_responses(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+    """Parse the batch once for its three outputs."""
     with parsed_once(batch) as parsed:
         counts = parsed.groupBy("request_date").agg(
             F.count("*").alias("responses"),
@@ -73,7 +109,7 @@ def land_responses(responses: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
 def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed's responses to landing, and count per day what was taken and stored."""
-    warehouse = replay(Feed(spark, data_dir).responses(), "response_id", land_responses)
+    warehouse = replay_responses(Feed(spark, data_dir), land_responses)
     taken = response_log(warehouse).read().groupBy("request_date").agg(
         F.sum("responses").alias("responses"), F.sum("rejected").alias("rejected")
     )
@@ -84,13 +120,16 @@ def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_rows(warehouse: Warehouse) -> Table:
-    def week():
-        return week_start(utc_date(parse_time("scheduledTime")))
+    """Each distinct landing row. Copies share their scheduled time, and so their partition."""
+
+    def week() -> Column:
+        return week_start(F.left("scheduledTime", F.lit(10)).cast("date"))
 
     return warehouse.table("distinct_rows", LANDING, Partitioning("week", DATE, week, regroup=True))
 
 
 def store_distinct(batch: DataFrame, _batch_id: int, warehouse: Warehouse) -> None:
+    """The table itself is the memory of what has been seen, so a replayed batch adds nothing."""
     append_unseen(distinct_rows(warehouse), batch)
 
 
@@ -102,4 +141,4 @@ def drop_copies(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed's rows, dropping exact redeliveries, and return those that were stored."""
-    return distinct_rows(replay(Feed(spark, data_dir).rows(), "row_id", drop_copies)).read()
+    return distinct_rows(replay_rows(Feed(spark, data_dir), drop_copies, LANDING.names)).read()

@@ -10,12 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from railhouse.functions.delays import DELAY, is_late
 from railhouse.operators.merge import upsert
-from railhouse.plans.events import RUN_KEY, STATION, having, typed_rows
+from railhouse.plans.events import RUN_KEY, STATION, typed_rows
 from railhouse.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, struct
 from railhouse.sources.feed import Feed
 from railhouse.sources.table import Table
 from railhouse.sources.warehouse import Warehouse, by_week_of_day, by_week_of_time
-from railhouse.streaming.runtime import batch_sink, batch_table, put_batch, replay
+from railhouse.streaming.runtime import batch_sink, batch_table, put_batch, replay_rows
+
+_WINDOW_INPUT = ["stationShortCode", "actualTime", "differenceInMinutes"]
+_STATUS_INPUT = [*_WINDOW_INPUT, "row_id", "trainNumber", "departureDate", "type"]
 
 STATION_WINDOW = struct(
     station_short_code=STRING,
@@ -39,18 +42,20 @@ RUN_STATUS = struct(
 
 
 def station_windows(warehouse: Warehouse) -> Table:
+    """The latest figures of every station and window."""
     return warehouse.table("station_windows", STATION_WINDOW, by_week_of_time("window_start"))
 
 
 def store_windows(changed: DataFrame, _batch_id: int, warehouse: Warehouse) -> None:
-    upsert(station_windows(warehouse), changed, [STATION, "window_start"], "reports")
+    """Merge the windows that a batch changed into the stored ones."""
+    upsert(station_windows(warehouse), changed, ["window_start", STATION], "reports")
 
 
 def monitor_stations(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Reported delays per station, in windows of an hour that start every half hour."""
     window = F.window("actual_time", "60 minutes", "30 minutes")
     windows = (
-        having(typed_rows(rows), STATION, "actual_time")
+        typed_rows(rows, STATION, "actual_time")
         .select(STATION, DELAY, window.alias("window"))
         .groupBy(STATION, F.col("window.start").alias("window_start"))
         .agg(
@@ -65,28 +70,32 @@ def monitor_stations(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def stream_station_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed's rows through the station monitor, and return the stored windows."""
-    return station_windows(replay(Feed(spark, data_dir).rows(), "row_id", monitor_stations)).read()
+    warehouse = replay_rows(Feed(spark, data_dir), monitor_stations, _WINDOW_INPUT)
+    return station_windows(warehouse).read()
 
 
 def status_board(warehouse: Warehouse) -> Table:
+    """The latest status of every run."""
     return warehouse.table("status_board", RUN_STATUS, by_week_of_day("departure_date"))
 
 
 def status_changes(warehouse: Warehouse) -> Table:
+    """The runs that each batch changed, for consumers that follow the board."""
     return batch_table(warehouse, "status_changes", RUN_STATUS)
 
 
 def store_statuses(changed: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+    """Publish the runs that a batch changed, then merge them into the board."""
     changes = status_changes(warehouse)
     put_batch(changes, changed, batch_id)
-    upsert(status_board(warehouse), changes.read([batch_id]), RUN_KEY, "reports", pinned=True)
+    upsert(status_board(warehouse), changes.read([batch_id]), RUN_KEY, "reports")
 
 
 def track_runs(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Each run's last known position and delay, as a board and as each batch's changes."""
     last = F.max(F.struct("actual_time", "row_id", STATION, "event_type", DELAY))
     statuses = (
-        having(typed_rows(rows), STATION, "departure_date", "actual_time")
+        typed_rows(rows, STATION, "departure_date", "actual_time")
         .groupBy(*RUN_KEY)
         .agg(
             last[STATION].alias("last_station"),
@@ -102,4 +111,4 @@ def track_runs(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def stream_train_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed's rows through the run tracker, and return the final board."""
-    return status_board(replay(Feed(spark, data_dir).rows(), "row_id", track_runs)).read()
+    return status_board(replay_rows(Feed(spark, data_dir), track_runs, _STATUS_INPUT)).read()

@@ -1,14 +1,15 @@
 """Starting streams, and replaying a recorded table through one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from railhouse.schemas import LONG, struct
+from railhouse.schemas import BRONZE, LONG, RESPONSE, struct
 from railhouse.sources import files
+from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import Partitioning, Table
 from railhouse.sources.warehouse import Warehouse
@@ -56,21 +57,30 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(rows: DataFrame, order: str, job: Job) -> Warehouse:
+def replay_rows(feed: Feed, job: Job, columns: Sequence[str] = tuple(BRONZE.names)) -> Warehouse:
+    """Stream a recorded feed's rows, or the ``columns`` of them that it reads, through ``job``."""
+    return _replay(feed.rows(), "row_id", columns, job)
+
+
+def replay_responses(feed: Feed, job: Job) -> Warehouse:
+    """Stream a recorded feed's responses through ``job``."""
+    return _replay(feed.responses(), "response_id", RESPONSE.names, job)
+
+
+def _replay(rows: DataFrame, order: str, columns: Sequence[str], job: Job) -> Warehouse:
     """Feed ``rows`` to ``job`` as arriving files, and return the new warehouse that it filled.
 
     About half of the rows, by the column ``order``, arrive first. The stream takes them and
     stops, and is started again when the others have arrived.
     """
-    spark = rows.sparkSession
+    spark, schema = rows.sparkSession, rows.select(*columns).schema
     warehouse = Warehouse.temporary(spark)
-    middle = rows.agg(F.avg(order)).scalar()
-    halves = rows.withColumn("half", F.when(F.col(order) <= middle, 1).otherwise(2))
+    half = F.when(F.col(order) <= rows.agg(F.avg(order)).scalar(), 1).otherwise(2)
     with Scratch(spark, "replay") as scratch:
         waiting, inbox = f"{scratch.folder}/waiting", f"{scratch.folder}/inbox"
-        halves.write.partitionBy("half").parquet(waiting)
-        for half in ("half=1", "half=2"):
-            if files.exists(spark, f"{waiting}/{half}"):
-                files.move(spark, f"{waiting}/{half}", f"{inbox}/{half}")
-                catch_up(job(file_stream(spark, inbox, rows.schema), warehouse))
+        rows.select(*columns, half.alias("half")).write.partitionBy("half").parquet(waiting)
+        for folder in ("half=1", "half=2"):
+            if files.exists(spark, f"{waiting}/{folder}"):
+                files.move(spark, f"{waiting}/{folder}", f"{inbox}/{folder}")
+                catch_up(job(file_stream(spark, inbox, schema), warehouse))
     return warehouse

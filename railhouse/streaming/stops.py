@@ -1,23 +1,29 @@
 """Matching arrivals with departures, whichever comes first, into completed stops."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from railhouse.functions.times import HOUR, seconds_between, time_slot
-from railhouse.operators.merge import unseen_rows
-from railhouse.plans.events import EVENT_KEY, STATION, having, is_arrival, is_departure, keyed_rows
+from railhouse.functions.times import HOUR, plus_seconds, seconds_between, time_slot
+from railhouse.operators.merge import append_unseen
+from railhouse.plans.events import (
+    EVENT_KEY,
+    RAW_EVENT_KEY,
+    STATION,
+    is_arrival,
+    is_departure,
+    typed_rows,
+)
 from railhouse.schemas import LONG, STRING, TIMESTAMP, struct
 from railhouse.sources.feed import Feed
-from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import Table
 from railhouse.sources.warehouse import BY_SCHEDULED_WEEK, EVENT_IDENTITY, Warehouse
-from railhouse.streaming.runtime import batch_sink, batch_table, put_batch, replay
+from railhouse.streaming.runtime import batch_sink, batch_table, put_batch, replay_rows
 
 LONGEST_STOP = HOUR
 
+_INPUT = [*RAW_EVENT_KEY, "actualTime", "trainStopping"]
+
 COMPLETED_STOP = struct(
     train_number=LONG,
     station_short_code=STRING,
@@ -30,6 +36,7 @@ COMPLETED_STOP = struct(
 
 
 def completed_stops(warehouse: Warehouse) -> Table:
+    """The matches, each in the batch that completed it."""
     return batch_table(warehouse, "completed_stops", COMPLETED_STOP)
 
 
@@ -40,25 +47,21 @@ def stop_halves(warehouse: Warehouse) -> Table:
 
 
 def store_stops(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-    """Publish the matches that have a half which no earlier batch had, then keep those halves."""
+    """Keep the halves that no earlier batch had, then publish the matches that they are part of."""
     halves = stop_halves(warehouse)
-    with Scratch(warehouse.spark, "stops") as scratch:
-        batch = scratch.pin(batch).frame
-        weeks = halves.partitions_of(batch)
-        stored = halves.read({week + timedelta(weeks=n) for week in weeks for n in (-1, 0, 1)})
-        earlier = stored.where(F.col("batch_id") < batch_id)
-        new = scratch.pin(unseen_rows(batch, earlier)).frame.withColumn("batch_id", F.lit(batch_id))
+    append_unseen(halves, batch, batch_id=F.lit(batch_id))
 
-        matches = _matches(earlier.unionByName(new))
-        fresh = matches.where(F.greatest("arrival_batch", "departure_batch") == batch_id)
-        put_batch(completed_stops(warehouse), fresh, batch_id)
-        halves.append(unseen_rows(new, stored.where(F.col("batch_id") == batch_id)))
+    reach = (plus_seconds("scheduled_time", side * LONGEST_STOP) for side in (-1, 1))
+    weeks = halves.partitions_of(batch.select(F.explode(F.array(*reach)).alias("scheduled_time")))
+    matches = _matches(halves.read(weeks))
+    fresh = matches.where(F.greatest("arrival_batch", "departure_batch") == batch_id)
+    put_batch(completed_stops(warehouse), fresh, batch_id)
 
 
 def _matches(halves: DataFrame) -> DataFrame:
     """Join by train, station and hour, so that an arrival meets only the departures near it."""
 
-    def side(name: str, *slots) -> list:
+    def side(name: str, *slots: Column) -> list[Column | str]:
         return [
             "train_number",
             STATION,
@@ -80,7 +83,7 @@ def _matches(halves: DataFrame) -> DataFrame:
 
 def match_stops(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Publish every stop, and every corrected version of it, once both its halves have come."""
-    stopping = having(keyed_rows(rows), "actual_time").where(
+    stopping = typed_rows(rows, *EVENT_KEY, "actual_time").where(
         (is_arrival() | is_departure()) & F.col("train_stopping")
     )
     times = ("scheduled_time", "actual_time")
@@ -91,5 +94,5 @@ def match_stops(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def stream_stop_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed's rows through the matcher, and return the completed stops."""
-    warehouse = replay(Feed(spark, data_dir).rows(), "row_id", match_stops)
+    warehouse = replay_rows(Feed(spark, data_dir), match_stops, _INPUT)
     return completed_stops(warehouse).read().drop("batch_id")

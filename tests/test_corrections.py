@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from railhouse.plans.events import typed_rows
 from railhouse.plans.gold.aggregates import rebuild_gold
-from railhouse.plans.gold.station_days import refresh_station_days, station_days_table
+from railhouse.plans.gold.station_days import refresh_station_days
 from railhouse.plans.star.corrections import (
     BY_SERVICE_WEEK,
     merge_corrections,
@@ -76,13 +76,14 @@ def test_repair_changes_only_wrong_delays_of_its_days(spark, warehouse):
 
 
 def test_refresh_lowers_a_maximum_and_leaves_other_days(spark, warehouse):
-    table = station_days_table(warehouse)
+    table = warehouse.gold_station_days
     days = ["2025-01-06", "2025-02-03", "2025-02-04"]
-    first = (row_on(day, n, differenceInMinutes=30) for n, day in enumerate(days))
-    refresh_station_days(bronze(spark, *first), warehouse, load_no=1)
+    first = bronze(spark, *(row_on(day, n, differenceInMinutes=30) for n, day in enumerate(days)))
+    correction = bronze(spark, row_on(days[1], 9))
+    refresh_station_days(first, first, table, load_no=1)
     other_week = data_files(f"{table.path}/week=2025-01-06")
     for _ in range(2):
-        refresh_station_days(bronze(spark, row_on(days[1], 9)), warehouse, load_no=2)
+        refresh_station_days(correction, first.union(correction), table, load_no=2)
         stored = tuples(table.read(), "scheduled_date", "events", "delay_max", "load_no")
         assert [group[1:] for group in stored] == [(1, 30, 1), (1, 1, 2), (1, 30, 1)]
     assert other_week and other_week < data_files(table.path)

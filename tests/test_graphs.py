@@ -52,8 +52,9 @@ def test_shortest_paths_with_free_edges_and_ties(spark, edges_per_task):
     assert tuples(found) == sorted((node, *path) for node, path in best.items())
 
 
-@pytest.mark.parametrize("iterations", [0, 1, 7])
-def test_pagerank_with_dead_ends(spark, iterations):
+@pytest.mark.parametrize("moves_per_task", [0, 10_000])
+@pytest.mark.parametrize("iterations", [0, 1, 7, 12])
+def test_pagerank_with_dead_ends(spark, iterations, moves_per_task):
     edges = [(a, b, weight + 1) for a, b, weight in random_edges(20, 30)]
     nodes = {node for a, b, _ in edges for node in (a, b)}
     totals = {node: sum(weight for a, _, weight in edges if a == node) for node in nodes}
@@ -67,4 +68,5 @@ def test_pagerank_with_dead_ends(spark, iterations):
 
     frame = local_frame(spark, edges, struct(node=LONG, successor=LONG, weight=LONG))
     assert 0 in totals.values()
-    assert dict(tuples(pagerank(frame, iterations))) == pytest.approx(scores, abs=1e-14)
+    found = pagerank(frame, iterations, moves_per_task=moves_per_task)
+    assert dict(tuples(found)) == pytest.approx(scores, abs=1e-14)
