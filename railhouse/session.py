@@ -14,10 +14,20 @@ COMMON_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load runs many similar plans, whose compiled code the default of 100 entries cannot hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+CLUSTER_SETTINGS = {
+    # The monitors never drop their state, so it must not have to fit in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SINGLE_MACHINE_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
@@ -39,4 +49,6 @@ def build_session(
             .config(map=SINGLE_MACHINE_SETTINGS)
             .config("spark.sql.shuffle.partitions", str(cores))
         )
+    else:
+        builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=settings or {}).getOrCreate()

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # An awkward zone shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # Many short jobs: compiling is most of the work, so the JVM's quick compiler is enough.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session(cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")

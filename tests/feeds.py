@@ -231,8 +231,8 @@ def _odd_timetable_row(chance: random.Random, stop: dict) -> dict | None:
 
 def _odd_responses(chance: random.Random, documents: list[dict]) -> list[tuple]:
     whole = [
-        json.dumps(documents[start : start + 5], indent=start % 2 or None, ensure_ascii=start % 3 > 0)
-        for start in range(0, len(documents), 5)
+        json.dumps(documents[at : at + 5], indent=at % 2 or None, ensure_ascii=at % 3 > 0)
+        for at in range(0, len(documents), 5)
     ]
     bodies = [*whole, *whole[:3], json.dumps(documents[0]), whole[0][:-1], whole[1][:900]]
     bodies += ODD_BODIES * 2

@@ -67,7 +67,8 @@ def test_unfit_files_do_not_hold_up_the_others(folder, warehouse, load):
     assert tuples(load(load_pending_files), "status") == [("empty",), ("mismatch",)]
     assert data_files(warehouse.root) == written
     assert tuples(warehouse.bronze_log.read(), "file_path") == [("a.parquet",), ("c.parquet",)]
-    assert tuples(load(load_pending_files, accept_drift=True), "status") == [("empty",), ("loaded",)]
+    tolerant = load(load_pending_files, accept_drift=True)
+    assert tuples(tolerant, "status") == [("empty",), ("loaded",)]
 
 
 def test_row_ids_follow_delivery_order_across_loads_and_crashes(folder, warehouse, load):

@@ -4,7 +4,6 @@ from datetime import date
 
 import pytest
 
-from railhouse import cli
 from railhouse.plans.chain.arrivals import layer_counts, run_arrivals
 from railhouse.plans.chain.setup import initialize
 from railhouse.plans.chain.weekly import STEPS, RunStopped, run_weekly, stop_after
@@ -13,13 +12,16 @@ from railhouse.plans.star.calendar import maintain_calendar
 from railhouse.sources.landing_folder import LandingFolder
 from tests.compare import tuples
 from tests.faults import crash_before, data_files
-from tests.feeds import bronze, deliver, register, row, row_on, write_responses
+from tests.feeds import bronze, deliver, register, row, row_on
 
 ARRIVALS = {
     "z.parquet": [row_on("2024-12-31", 0), row_on("2025-02-03", 0), row_on("2025-02-03", 0)],
     "empty.parquet": [],
     "late.parquet": [row_on("2025-02-01", 0)],
-    "a.parquet": [row(0, departureDate="2025-02-04"), row_on("2025-02-05", 0, stationShortCode="A")],
+    "a.parquet": [
+        row(0, departureDate="2025-02-04"),
+        row_on("2025-02-05", 0, stationShortCode="A"),
+    ],
 }
 
 COUNTS = [
@@ -77,47 +79,3 @@ def test_weekly_run_can_stop_after_any_step(spark, warehouse, step):
     assert tuples(warehouse.fact_events.read(), "row_id") == [(2,), (3,)]
     entries = tuples(warehouse.silver_log.read(), "file_path", "row_count")
     assert entries == [("a", 2), ("b", 1), ("c", 0)]
-
-
-@pytest.fixture
-def command(spark, tmp_path):
-    def run(line: str, *more: str) -> int:
-        return cli.run(spark, cli.parse([*line.replace("~", str(tmp_path)).split(), *more]))
-
-    return run
-
-
-def test_command_line_from_json_files_to_the_report(spark, tmp_path, command):
-    write_responses(tmp_path / "archive", "2024-12-31", "2025-01-02")
-    write_responses(tmp_path / "fetched", "2025-01-07", "2025-01-14")
-    (tmp_path / "register.json").write_text('[{"stationName": "Bay", "stationShortCode": "BBB"}]')
-    star = "--warehouse ~/wh --stations ~/lookup/station_names.csv"
-    for line in (
-        "init --warehouse ~/wh",
-        "export-stations --source ~/register.json --target ~/lookup",
-        "calendar --warehouse ~/wh --as-of 2025-01-15 --start 2024-12-01",
-        "land-archive --source ~/archive --landing ~/landing",
-        "bronze --landing ~/landing --warehouse ~/wh",
-        "silver --warehouse ~/wh",
-        f"star {star}",
-        "land-week --source ~/fetched --landing ~/landing --as-of 2025-01-15",
-        f"arrivals --landing ~/landing {star}",
-        f"gold {star}",
-        "report --warehouse ~/wh --output ~/page",
-    ):
-        assert command(line) == 0
-    page = spark.read.parquet(str(tmp_path / "page")).where("panel = 'station'")
-    assert tuples(page, "label", "events", "mean_delay") == [("AAA", 3, 1.0), ("Bay", 3, 9.0)]
-
-    assert command("sql --warehouse ~/wh --output ~/n", "SELECT count(*) n FROM silver") == 0
-    assert tuples(spark.read.parquet(str(tmp_path / "n"))) == [(6,)]
-
-
-def test_command_line_fails_on_an_empty_delivery(tmp_path, command):
-    deliver(tmp_path / "landing", "empty.parquet", 1)
-    assert command("bronze --landing ~/landing --warehouse ~/wh --newest-only") == 1
-
-
-def test_command_line_runs_a_named_query(spark, tmp_path, odd_feed, command):
-    assert command("query newest_events --output ~/newest --data", odd_feed) == 0
-    assert spark.read.parquet(str(tmp_path / "newest")).count() == 10

@@ -32,7 +32,8 @@ def test_merge_inserts_corrects_and_ignores_stale_versions(spark, warehouse):
         merge_corrections(batch, fact, load_no=2)
     for _ in range(2):
         merge_corrections(batch, fact, load_no=2)
-        assert tuples(fact.read(), "train_number", "difference_in_minutes", "load_no", "action") == [
+        stored = tuples(fact.read(), "train_number", "difference_in_minutes", "load_no", "action")
+        assert stored == [
             (1, None, 2, "updated"),
             (2, 2, 2, "stale"),
             (3, 3, 1, "inserted"),
@@ -50,7 +51,8 @@ def test_a_newer_delivery_replaces_its_run_and_an_older_one_nothing(spark, wareh
     later = bronze(spark, *delivery("c", 20, "AB"), *delivery("a", 1, "XYZ", train=2))
     for _ in range(2):
         replace_runs(later, fact)
-        assert tuples(fact.read(), "station_short_code", "row_id") == [("A", 20), ("B", 21), ("X", 15)]
+        stored = tuples(fact.read(), "station_short_code", "row_id")
+        assert stored == [("A", 20), ("B", 21), ("X", 15)]
 
 
 def test_repair_changes_only_wrong_delays_of_its_days(spark, warehouse):

@@ -16,7 +16,8 @@ def applied(spark, expression, texts):
 
 
 def test_only_real_days_in_the_feeds_spelling_are_dates(spark):
-    parsed = applied(spark, times.parse_date("text"), ["2024-02-29", "2025-02-29", None, *BAD_DATES])
+    texts = ["2024-02-29", "2025-02-29", None, *BAD_DATES]
+    parsed = applied(spark, times.parse_date("text"), texts)
     assert parsed == [date(2024, 2, 29)] + [None] * (len(BAD_DATES) + 2)
 
 
@@ -50,6 +51,7 @@ def test_a_body_is_taken_or_rejected_whole(spark):
         ' \n{"trainNumber": 1}\n': 1,
         '[{"unknown": {"type": 5}}, {"trainType": null}]': 2,
         '{"trainType": "say \\"type\\": 5"}': 1,
+        '{"trainType": "\\u0041\\u00e4\\n\\ud83d\\ude82\\/", "trainCategory": null}': 1,
         '[{"trainNumber": 1}, {"trainNum': None,
         '[{"trainNumber": 1}] and more': None,
         '[{"trainNumber": 1}]]}': None,

@@ -49,7 +49,7 @@ def test_imputation_beats_the_mean_without_seeing_hidden_values(spark, recorded_
         recorded_feed,
         f"SELECT avg({DELAY}) FROM latest_events WHERE cancelled IS NOT TRUE AND row_id % 10 <> 0",
     )
-    errors = {"model_mae": np.abs(truth - predicted).mean(), "mean_mae": np.abs(truth - mean).mean()}
+    errors = {"model_mae": abs(truth - predicted).mean(), "mean_mae": abs(truth - mean).mean()}
     assert scores(warehouse) == pytest.approx(errors)
     assert errors["model_mae"] < 0.3 * errors["mean_mae"]
     assert LinearRegressionModel.load(f"{models}/honest").coefficients.norm(1) > 0
@@ -162,8 +162,10 @@ def test_forecast_keeps_up_with_weekday_means_without_seeing_ahead(spark, record
         misses.append((predicted - actual, np.mean(alike) - actual))
     error, baseline = np.sqrt(np.mean(np.square(misses), axis=0))
     reported = scores(warehouse)
-    assert (reported["forecast_rmse"], reported["baseline_rmse"]) == pytest.approx((error, baseline))
+    assert reported["forecast_rmse"] == pytest.approx(error)
+    assert reported["baseline_rmse"] == pytest.approx(baseline)
     assert error <= 1.1 * baseline
 
-    blind = forecast_traffic(events.where(F.col("departure_date") <= LAST_DAY), warehouse, LAST_DAY, 14)
+    so_far = events.where(F.col("departure_date") <= LAST_DAY)
+    blind = forecast_traffic(so_far, warehouse, LAST_DAY, 14)
     assert_same_rows(blind.drop("actual_events"), forecast.drop("actual_events"))

@@ -16,6 +16,7 @@ from railhouse.operators.concurrency import run_together
 from railhouse.operators.conform import conform, require_exactly
 from railhouse.operators.latest import latest_per_key
 from railhouse.operators.numbering import number_rows
+from railhouse.operators.repeats import possible_repeats
 from railhouse.operators.sequences import running_totals, successive_pairs
 from railhouse.schemas import INT, LONG, STRING, struct
 from railhouse.sources.local_rows import local_frame
@@ -72,15 +73,22 @@ def test_order_statistics_match_the_sorted_values(spark, values):
     assert tuples(found) == [(median(values), sorted(values)[-(-len(values) * 90 // 100) - 1])]
 
 
-def test_numbering_is_dense_and_ordered_over_several_ranges(spark, with_settings):
+@pytest.mark.parametrize("at_most", [None, 2000])
+def test_numbering_is_dense_and_ordered_in_several_ranges_or_one(spark, with_settings, at_most):
     with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     codes = [None, "", *(f"{n * 7919 % 1000:03}" for n in range(1000)), "Ａ", "\U0001f682"]
     frame = local_frame(spark, [(code,) for code in codes], struct(code=STRING))
     with Scratch(spark, "test") as scratch:
-        numbered = tuples(number_rows(frame, ["code"], "id", scratch, first=11))
+        numbered = tuples(number_rows(frame, ["code"], "id", scratch, first=11, at_most=at_most))
     assert numbered == list(zip([None, *sorted(codes[1:])], range(11, 11 + len(codes))))
 
 
+def test_possible_repeats_keep_every_row_of_a_shared_key(spark):
+    rows = [(None, 1, 1), (None, 2, 1), (1, 3, 1), (2, 4, 1), (2, 4, 1)]
+    kept = possible_repeats(local_frame(spark, rows, SERIES), "key")
+    assert tuples(kept) == rows[:2] + rows[3:]
+
+
 @pytest.mark.parametrize("size", [10, 200_000])
 def test_bloom_filter_has_every_key_and_few_others(spark, size):
     bloom = build_filter(spark.range(size), ["id"], size)

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -10,10 +12,27 @@ from tests.compare import assert_same_rows, run_sql
 STATED = {name: query for name, query in find_queries().items() if spec_file(query).exists()}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started a few at a time: on small data Spark mostly waits."""
+
+    def compare(query, folder):
+        assert_same_rows(query(spark, folder), run_sql(folder, spec_sql(query)))
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["feed"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, feed): pool.submit(compare, STATED[name], request.getfixturevalue(feed))
+            for name, feed in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("feed", ["recorded_feed", "odd_feed", "empty_feed"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, any_feed, name):
-    query = STATED[name]
-    assert_same_rows(query(spark, any_feed), run_sql(any_feed, spec_sql(query)))
+def test_query_matches_its_statement(comparisons, name, feed):
+    comparisons[name, feed].result()
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -4,6 +4,7 @@ from hashlib import sha256
 import pytest
 
 from railhouse.errors import SchemaMismatch
+from railhouse.functions.keys import event_key_text
 from railhouse.plans.chain.setup import initialize
 from railhouse.plans.events import typed_rows
 from railhouse.plans.silver.loads import backfill, load_new_days, load_with_lookback
@@ -43,6 +44,13 @@ def test_event_key_skips_nulls_and_trailing_zeros(spark):
     assert refined(spark, "event_nk", *changes) == [sha256(text).hexdigest() for text in texts]
 
 
+def test_a_null_token_keeps_keys_apart_that_lack_different_parts(spark):
+    lacking = row(1, stationShortCode=None, type="X"), row(2, stationShortCode="X", type=None)
+    rows = typed_rows(bronze(spark, *lacking))
+    keys = [rows.select(event_key_text(token)).distinct().count() for token in (None, "?")]
+    assert keys == [1, 2]
+
+
 def test_hour_falls_back_to_the_schedule(spark):
     assert refined(spark, "actual_hour", ran_at("11:00:00.000"), ran_at(None)) == [11, 10]
 
@@ -60,7 +68,8 @@ def tables(warehouse):
 
 
 def logged(warehouse):
-    return tuples(warehouse.silver_log.read().where("row_count > 0"), "latest_data_date", "row_count")
+    entries = warehouse.silver_log.read().where("row_count > 0")
+    return tuples(entries, "latest_data_date", "row_count")
 
 
 def test_weekly_load_moves_the_watermark_and_then_finds_nothing(spark, warehouse, tables):
@@ -98,6 +107,14 @@ def test_lookback_takes_late_rows_once_and_never_lowers_the_watermark(spark, war
     assert logged(warehouse) == [(date(2025, 2, 10), 1), (date(2025, 2, 10), 2)]
 
 
+def test_lookback_that_stopped_before_its_log_is_logged_by_the_next(spark, warehouse, tables):
+    with crash_before("append", "silver_log"):
+        load_with_lookback(bronze(spark, row(1)), *tables)
+    load_with_lookback(bronze(spark, row(1), row(2)), *tables)
+    assert tuples(warehouse.silver.read(), "row_id") == [(1,), (2,)]
+    assert logged(warehouse) == [(date(2025, 2, 3), 2)]
+
+
 def test_backfill_replaces_table_and_log_with_a_mean_per_file(spark, warehouse, tables):
     rows = bronze(spark, row(1), row(2, **ran_at(None)), row(3, file_path="b", **ran_at(None)))
     load_new_days(rows, *tables)

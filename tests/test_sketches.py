@@ -23,7 +23,8 @@ def crowded_feed(spark, tmp_path_factory):
         "'a' AS file_path",
         "concat('2025-02-0', 1 + id % 2) AS departureDate",
         "id % 90001 AS trainNumber",
-        "IF(id % 3 = 0, 'HUB', concat('S', 120000 DIV (id + 1), '/', id % 30011)) AS stationShortCode",
+        "IF(id % 3 = 0, 'HUB', concat('S', 120000 DIV (id + 1), '/', id % 30011))"
+        " AS stationShortCode",
         "format_string('2025-02-01T%02d:00:00.000Z', int(sqrt(id % 577)) % 24) AS scheduledTime",
         "id * 7919 % 10007 AS differenceInMinutes",
     )

@@ -74,7 +74,7 @@ def test_later_loads_add_events_and_names_but_correct_nothing(spark, ready):
     for _ in range(2):
         load_star(later, register(spark, B="New"), ready, load_no=2)
         columns = "station_short_code", "stationName", "difference_in_minutes"
-        assert tuples(star_view(ready), *columns) == [("A", None, 9), ("A", None, 9), ("B", "New", 1)]
+        assert tuples(star_view(ready), *columns) == [("A", None, 9)] * 2 + [("B", "New", 1)]
 
 
 def test_raising_the_flag_again_rebuilds_the_star(spark, ready):

@@ -24,7 +24,7 @@ LATEST_EVENTS = with_vocabulary(
 JOBS = {
     "bronze": (ingest.ingest_bronze, ingest.streamed_bronze, ingest.stream_bronze_ingest),
     "copies": (ingest.drop_copies, ingest.distinct_rows, ingest.stream_dedup_events),
-    "windows": (monitors.monitor_stations, monitors.station_windows, monitors.stream_station_hourly),
+    "hourly": (monitors.monitor_stations, monitors.station_windows, monitors.stream_station_hourly),
     "board": (monitors.track_runs, monitors.status_board, monitors.stream_train_status),
     "episodes": (episodes.detect_episodes, episodes.episodes, episodes.stream_disruption_sessions),
     "stops": (stops.match_stops, stops.completed_stops, stops.stream_stop_matching),
@@ -100,7 +100,7 @@ def test_responses_are_landed_or_quarantined_once(odd_feed, inbox, warehouse, re
     assert_same_rows(stored, run_sql(odd_feed, with_vocabulary(landed)))
     rejected = "SELECT * FROM train_responses ANTI JOIN accepted_responses USING (response_id)"
     assert tuples(ingest.quarantined_responses(warehouse).read(), "response_id", "body") == sorted(
-        (response["response_id"], response["body"]) for response in expected_rows(odd_feed, rejected)
+        (item["response_id"], item["body"]) for item in expected_rows(odd_feed, rejected)
     )
 
 
@@ -128,7 +128,8 @@ def test_each_batch_publishes_only_the_runs_that_it_changed(inbox, warehouse, re
     deliver(inbox, "2.parquet", 2, row(3, trainNumber=2), schema=BRONZE)
     resume(monitors.track_runs)
     changes = monitors.status_changes(warehouse).read()
-    assert tuples(changes, "batch_id", "train_number", "reports") == [(0, 1, 1), (0, 2, 1), (1, 2, 2)]
+    published = tuples(changes, "batch_id", "train_number", "reports")
+    assert published == [(0, 1, 1), (0, 2, 1), (1, 2, 2)]
 
 
 def test_a_late_row_joins_two_episodes(inbox, warehouse, resume):

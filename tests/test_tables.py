@@ -50,7 +50,9 @@ def test_partitions_are_read_alone_the_null_one_included(table):
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(
     rows=st.lists(
-        st.tuples(st.sampled_from([None, 1, 2, 11, 21]), st.integers(0, 99), st.none() | st.just("x")),
+        st.tuples(
+            st.sampled_from([None, 1, 2, 11, 21]), st.integers(0, 99), st.none() | st.just("x")
+        ),
         min_size=9,
         unique_by=lambda row: row[1],
     )
