@@ -63,6 +63,7 @@ _COMMANDS = {
     "weekly": (commands.weekly, "--landing", "--warehouse", "--quarantine"),
     "stream": (commands.stream, "job", "--source", "--warehouse", "--every", "--files-per-batch"),
     "gold": (commands.gold, "--warehouse", "--stations"),
+    "station-days": (commands.station_days, "--warehouse"),
     "report": (commands.report, "--warehouse", "--where", "--output"),
     "analyze": (commands.analyze, "analysis", "--warehouse", "--stations", "--output"),
     "sql": (commands.sql, "statement", "--warehouse", "--output"),

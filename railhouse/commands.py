@@ -12,10 +12,12 @@ from railhouse.analyses import ANALYSES
 from railhouse.plans.audits.integrity import require_sound_star
 from railhouse.plans.bronze.loads import load_newest_file, load_pending_files
 from railhouse.plans.chain.arrivals import run_arrivals
+from railhouse.plans.chain.progress import next_load_no
 from railhouse.plans.chain.setup import initialize
 from railhouse.plans.chain.weekly import advance_from_bronze
 from railhouse.plans.gold.aggregates import rebuild_gold
 from railhouse.plans.gold.report_page import page_figures
+from railhouse.plans.gold.station_days import follow_bronze
 from railhouse.plans.landing.compaction import compact_by_year
 from railhouse.plans.landing.coverage import daily_coverage
 from railhouse.plans.landing.inspection import field_census, validate_responses
@@ -125,7 +127,7 @@ def star(spark: SparkSession, args: Namespace) -> None:
     rows = warehouse.silver.read()
     if args.since:
         rows = rows.where(F.col("departure_date") >= args.since)
-    load_star(rows, register, warehouse, (warehouse.fact_trains.greatest("load_no") or 0) + 1)
+    load_star(rows, register, warehouse, next_load_no(warehouse.fact_trains))
 
 
 def check_star(spark: SparkSession, args: Namespace) -> None:
@@ -163,6 +165,11 @@ def gold(spark: SparkSession, args: Namespace) -> None:
     rebuild_gold(warehouse.bronze.read(), read_station_csv(spark, args.stations), warehouse)
 
 
+def station_days(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the station-by-day aggregate on the days that new bronze files touch."""
+    follow_bronze(Warehouse(spark, args.warehouse))
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Compute the report page's figures from the star."""
     _deliver(page_figures(Warehouse(spark, args.warehouse), args.where), args)

@@ -14,18 +14,28 @@ _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 
 def parse_date(text: Column | str) -> Column:
     """The day that the feed's text names; null for other spellings and impossible days."""
-    return _cast_if_spelled(text, _DATE_TEXT, "date")
+    text = _column(text)
+    # A cast is much cheaper than a pattern parser but accepts many spellings, hence the check.
+    return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
 
 
 def parse_time(text: Column | str) -> Column:
     """The instant that the feed's text names; null for other spellings and impossible times."""
-    return _cast_if_spelled(text, _TIME_TEXT, "timestamp")
-
-
-def _cast_if_spelled(text: Column | str, spelling: str, kind: str) -> Column:
-    # A cast is much cheaper than a pattern parser but accepts many spellings, hence the check.
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(spelling), text.try_cast(kind))
+    text = _column(text)
+    # Nearly all times are whole seconds. With these marks in place the cast accepts no other
+    # spelling, and finding them takes a third of the time that the pattern does.
+    usual = (
+        text.endswith(".000Z")
+        & (F.octet_length(text) == 24)
+        & (F.instr(text, "-") == 5)
+        & (F.instr(text, "T") == 11)
+        & ~text.startswith("0000")
+    )
+    return F.when(usual | text.rlike(_TIME_TEXT), text.try_cast("timestamp"))
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -10,8 +10,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFr
     """The row with the greatest ``version`` of each key, whole. Rows that tie must be copies.
 
     Spark plans this as a group limit on both sides of the shuffle. Every task first cuts its own
-    rows to one per key, so a key with very many rows never piles up anywhere. Name the most varied
-    key first: the sort is quickest when that column settles most comparisons.
+    rows to one per key, so a key with very many rows never piles up anywhere. It sorts by ``keys``,
+    which is quickest if they are named in an order that the rows roughly have.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(version)))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")

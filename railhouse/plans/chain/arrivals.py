@@ -48,7 +48,7 @@ def _advance_silver(arrivals: DataFrame, warehouse: Warehouse, scratch: Scratch)
         return
     start = warehouse.silver_log.greatest("latest_data_date") or INITIAL_WATERMARK
     rows = typed_rows(warehouse.bronze.read(file_keys(paths)), "departure_date")
-    waiting = stamped_files(warehouse, paths).join(arrivals, "file_path", "left")
+    waiting = stamped_files(warehouse.spark, paths).join(arrivals, "file_path", "left")
     marks = scratch.pin(file_watermarks(waiting, rows, start)).frame
     new = rows.join(marks, "file_path").where(F.col("departure_date") > F.col("watermark"))
     warehouse.silver.replace_partitions(file_batches(new))
@@ -68,7 +68,7 @@ def _advance_star(
     done = log.greatest("load_no") or 0
     # One row per waiting file, so this order is as short as the listing.
     load_no = done + F.row_number().over(Window.orderBy("modified_at", "file_path"))
-    waiting = stamped_files(warehouse, paths).join(arrivals, "file_path", "left")
+    waiting = stamped_files(warehouse.spark, paths).join(arrivals, "file_path", "left")
     loads = scratch.pin(waiting.withColumn("load_no", load_no)).frame
     silver = warehouse.silver.read(file_keys(paths)).join(loads, "file_path")
     load_star(silver, register, warehouse, done + 1)

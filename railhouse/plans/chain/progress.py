@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.plans.silver.loads import file_log_entries
@@ -19,16 +19,26 @@ def unfinished(offered: DataFrame, log: Table) -> list[str]:
     return sorted(row[0] for row in paths.join(log.read(), "file_path", "left_anti").collect())
 
 
-def stamped_files(warehouse: Warehouse, paths: Sequence[str]) -> DataFrame:
+def stamped_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One row per file, with the present time as ``processed_at``."""
-    named = local_frame(warehouse.spark, [(path,) for path in paths], struct(file_path=STRING))
+    named = local_frame(spark, [(path,) for path in paths], struct(file_path=STRING))
     return named.coalesce(1).withColumn("processed_at", F.current_timestamp())
 
 
+def next_load_no(table: Table) -> int:
+    """The number for the load after those that a log, or a table of loaded rows, knows."""
+    return (table.greatest("load_no") or 0) + 1
+
+
+def log_load(log: Table, paths: Sequence[str], load_no: int) -> None:
+    """Log that one load has finished these files."""
+    log.append(stamped_files(log.spark, paths).withColumn("load_no", F.lit(load_no)))
+
+
 def log_silver_files(warehouse: Warehouse, paths: Sequence[str]) -> None:
     """Log what silver holds of each of these files, which may be nothing."""
-    stored = file_log_entries(warehouse.silver.read(file_keys(paths)))
-    entries = stamped_files(warehouse, paths).join(stored.drop("processed_at"), "file_path", "left")
+    stored = file_log_entries(warehouse.silver.read(file_keys(paths))).drop("processed_at")
+    entries = stamped_files(warehouse.spark, paths).join(stored, "file_path", "left")
     warehouse.silver_log.append(entries.fillna(0, ["row_count"]))
 
 

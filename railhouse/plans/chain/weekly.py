@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from railhouse.plans.bronze.loads import store_files
 from railhouse.plans.chain.progress import (
     count_by_file,
+    log_load,
     log_silver_files,
-    stamped_files,
+    next_load_no,
     unfinished,
 )
 from railhouse.plans.events import typed_rows
@@ -78,10 +79,10 @@ def advance_from_bronze(
 
     log = warehouse.fact_events_log
     if paths := unfinished(warehouse.silver_log.read(), log):
-        load_no = (log.greatest("load_no") or 0) + 1
+        load_no = next_load_no(log)
         merge_corrections(warehouse.silver.read(file_keys(paths)), warehouse.fact_events, load_no)
         on_step("fact written")
-        log.append(stamped_files(warehouse, paths).withColumn("load_no", F.lit(load_no)))
+        log_load(log, paths, load_no)
         on_step("fact logged")
 
 

@@ -20,11 +20,13 @@ from railhouse.sources.warehouse import EVENT_IDENTITY
 STATION = "station_short_code"
 OPERATOR = "operator_short_code"
 EVENT_KEY = EVENT_IDENTITY.names
-EVENT_KEY_BY_TIME = ["scheduled_time", "train_number", STATION, "event_type"]
-RAW_EVENT_KEY = ["trainNumber", "stationShortCode", "type", "scheduledTime"]
 RUN_KEY = ["train_number", "departure_date"]
 TRAVEL_ORDER = ["scheduled_time", "event_type", STATION]
 
+# The event key in the feed's names, and in the order that deliveries mostly have already.
+RAW_EVENT_KEY = ["trainNumber", "stationShortCode", "type", "scheduledTime"]
+EVENT_SORT_KEY = ["train_number", *TRAVEL_ORDER]
+
 # The warehouse's name for each of the feed's columns.
 COLUMN_NAMES = {
     "departureDate": "departure_date",
@@ -83,7 +85,7 @@ def keyed_rows(bronze: DataFrame) -> DataFrame:
 
 def latest_events(bronze: DataFrame) -> DataFrame:
     """One row per event: its newest delivery."""
-    return latest_per_key(keyed_rows(bronze), EVENT_KEY_BY_TIME, "row_id")
+    return latest_per_key(keyed_rows(bronze), EVENT_SORT_KEY, "row_id")
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,12 @@ from railhouse.functions.delays import DELAY
 from railhouse.functions.flags import first_name_where
 from railhouse.functions.times import utc_date
 from railhouse.operators.merge import merge_into
+from railhouse.plans.chain.progress import log_load, next_load_no, unfinished
 from railhouse.plans.events import STATION, keyed_rows, latest_events
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import Table
-from railhouse.sources.warehouse import STATION_DAY, STATION_DAY_MEASURES, Warehouse
+from railhouse.sources.warehouse import STATION_DAY, STATION_DAY_MEASURES, Warehouse, file_keys
 
 
 def station_days(events: DataFrame) -> DataFrame:
@@ -68,6 +69,16 @@ def _on_days_of(batch: DataFrame, bronze: DataFrame, scratch: Scratch) -> DataFr
     return near.join(days.frame, F.left("scheduledTime", F.lit(10)) == F.col("day"), "left_semi")
 
 
+def follow_bronze(warehouse: Warehouse) -> None:
+    """Refresh the stored aggregate with the files that bronze has loaded since the last time."""
+    bronze, log = warehouse.bronze, warehouse.gold_log
+    if paths := unfinished(warehouse.bronze_log.read(), log):
+        load_no = next_load_no(log)
+        batch = bronze.read(file_keys(paths))
+        refresh_station_days(batch, bronze.read(), warehouse.gold_station_days, load_no)
+        log_load(log, paths, load_no)
+
+
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the aggregate from the logged files, refresh it with the rest, and show what moved."""
     feed, table = Feed(spark, data_dir), Warehouse.temporary(spark).gold_station_days

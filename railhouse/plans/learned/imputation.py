@@ -78,6 +78,17 @@ def estimated_minutes(model: LinearRegressionModel | None) -> Column:
     return F.rint(F.col("anchor") + model.intercept + sum(terms))
 
 
+def fill_delays(events: DataFrame, model_path: str) -> DataFrame:
+    """The events of a later load, with the saved model's estimate for each delay that is missing.
+
+    As in silver, a delay that the two times imply comes first. ``estimated`` marks the others.
+    """
+    known = F.coalesce(DELAY, observed_minutes())
+    estimate = estimated_minutes(LinearRegressionModel.load(model_path)).try_cast("long")
+    filled = {"estimated": known.isNull(), DELAY: F.coalesce(known, estimate)}
+    return with_features(events).withColumns(filled).drop("anchor", "features")
+
+
 def impute_held_out(events: DataFrame, warehouse: Warehouse, model_path: str) -> DataFrame:
     """Hide some delays, fit on the rest, and estimate the hidden and the missing ones.
 

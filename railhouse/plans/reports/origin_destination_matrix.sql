@@ -5,5 +5,5 @@ SELECT d.station_short_code AS origin, a.station_short_code AS destination, coun
     avg(a.difference_in_minutes) AS mean_arrival_delay
 FROM passenger_calls d JOIN passenger_calls a USING (train_number, departure_date)
 WHERE d.event_type = 'DEPARTURE' AND a.event_type = 'ARRIVAL'
-    AND a.scheduled_time > d.scheduled_time AND origin <> destination
+    AND a.scheduled_second > d.scheduled_second AND origin <> destination
 GROUP BY ALL

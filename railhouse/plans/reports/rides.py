@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions.delays import DELAY
-from railhouse.functions.times import HOUR, time_slot
+from railhouse.functions.times import HOUR
 from railhouse.operators.sequences import running_totals
 from railhouse.plans.events import (
     RUN_KEY,
     STATION,
-    TRAVEL_ORDER,
     is_arrival,
     is_departure,
     passenger_calls,
@@ -29,8 +28,13 @@ _STRETCH = [*RUN_KEY, "stretch"]
 
 
 def direct_rides(events: DataFrame, calls_per_stretch: int = CALLS_PER_STRETCH) -> DataFrame:
-    """Per origin and destination: rides, days served, planned travel times and arrival delay."""
-    calls = pin(passenger_calls(events).select(*RUN_KEY, *TRAVEL_ORDER, DELAY)).frame
+    """Per origin and destination: rides, days served, planned travel times and arrival delay.
+
+    Times are cut to whole seconds, and a ride takes at least one.
+    """
+    second = F.unix_seconds("scheduled_time").alias("second")
+    calls = passenger_calls(events).select(*RUN_KEY, second, "event_type", STATION, DELAY)
+    calls = pin(calls).frame
     long_runs = pin(calls.groupBy(*RUN_KEY).count().where(F.col("count") > calls_per_stretch))
     stretches = calls.withColumn("stretch", F.lit(0).cast("long"))
     boardings = _departures(stretches)
@@ -41,11 +45,10 @@ def direct_rides(events: DataFrame, calls_per_stretch: int = CALLS_PER_STRETCH)
         boardings = _departures(stretches).unionByName(_earlier_departures(cut))
 
     arrivals = stretches.where(is_arrival()).withColumnRenamed(STATION, "destination")
-    left_before = F.col("left_at").isNull() | (F.col("left_at") < F.col("scheduled_time"))
-    arrival, rides = F.unix_seconds("scheduled_time"), F.col("rides")
+    arrival, rides = F.col("second"), F.col("rides")
     daily = (
         arrivals.join(boardings, _STRETCH)
-        .where(left_before & (F.col("origin") != F.col("destination")))
+        .where((F.col("last_start") < arrival) & (F.col("origin") != F.col("destination")))
         .groupBy("origin", "destination", "departure_date")
         .agg(
             F.sum(rides).alias("rides"),
@@ -66,9 +69,9 @@ def direct_rides(events: DataFrame, calls_per_stretch: int = CALLS_PER_STRETCH)
 
 def _cut(calls: DataFrame, size: int) -> DataFrame:
     """Number the stretches of runs whose calls know their run's ``count``."""
-    hour = time_slot("scheduled_time", HOUR)
-    ones = calls.withColumn("place", F.lit(1))
-    placed = running_totals(ones, RUN_KEY, TRAVEL_ORDER, hour, sums=["place"])
+    # Arrivals sort before the departures of the same second, which are no rides to them.
+    order, hour = ["second", "event_type", STATION], F.floor(F.col("second") / HOUR)
+    placed = running_totals(calls.withColumn("place", F.lit(1)), RUN_KEY, order, hour, ["place"])
     numbers = {"stretch": F.col("place"), "last_stretch": F.col("count")}
     stretches = {name: F.floor((place - 1) / size) for name, place in numbers.items()}
     return placed.withColumns(stretches).drop("place", "count")
@@ -76,12 +79,11 @@ def _cut(calls: DataFrame, size: int) -> DataFrame:
 
 def _departures(calls: DataFrame, *carried: str) -> DataFrame:
     """Each departure as a total of one ride, with its start in epoch seconds."""
-    start = F.unix_seconds("scheduled_time")
+    start = F.col("second")
     return calls.where(is_departure()).select(
         *_STRETCH,
         *carried,
         F.col(STATION).alias("origin"),
-        F.col("scheduled_time").alias("left_at"),
         F.lit(1).cast("long").alias("rides"),
         start.alias("start_sum"),
         start.alias("last_start"),
@@ -105,7 +107,7 @@ def _earlier_departures(cut: DataFrame) -> DataFrame:
         .withColumns({"until": until} | {name: t.over(so_far) for name, t in totals.items()})
         .where(F.col("stretch") < F.col("until"))
         .withColumn("stretch", F.explode(F.sequence(F.col("stretch") + 1, "until")))
-        .select(*_STRETCH, "origin", F.lit(None).cast("timestamp").alias("left_at"), *totals)
+        .select(*_STRETCH, "origin", *totals)
     )
 
 

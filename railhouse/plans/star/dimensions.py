@@ -143,7 +143,8 @@ def _rebuilt(
 
 def dim_stations_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the station dimension from the codes in use, named from the CSV lookup."""
-    lookup = export_station_names(spark, data_dir)
+    # The register has no null codes, so one in the lookup was empty text.
+    lookup = export_station_names(spark, data_dir).fillna("", ["stationShortCode"])
     return _rebuilt(spark, data_dir, STATIONS, lookup).select(*STATION_ROW.names)
 
 

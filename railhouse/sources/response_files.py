@@ -15,6 +15,8 @@ from railhouse.sources import files
 BUNDLES = "_bundles"
 
 _BUNDLE_LINE = struct(response_id=LONG, request_date=DATE, body=STRING)
+# A damaged bundle is an error rather than a rejected response, and a body may have any length.
+_BUNDLE_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 _LAST_DATE_IN_PATH = r".*(\d{4}-\d\d-\d\d)"
 
 
@@ -35,7 +37,8 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     if not files.exists(spark, f"{folder}/{BUNDLES}"):
         return responses
-    lines = spark.read.schema(_BUNDLE_LINE).json(files.literal(f"{folder}/{BUNDLES}"))
+    reader = spark.read.schema(_BUNDLE_LINE).options(**_BUNDLE_OPTIONS)
+    lines = reader.json(files.literal(f"{folder}/{BUNDLES}"))
     place = F.concat_ws("#", path, "response_id")
     return responses.union(lines.select(place, "request_date", "body"))
 

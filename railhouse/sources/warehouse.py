@@ -124,6 +124,7 @@ STATION_YEAR_ROW = struct(
 STATION_DAY = struct(station_short_code=STRING, scheduled_date=DATE)
 STATION_DAY_MEASURES = struct(events=LONG, measured_events=LONG, delay_sum=LONG, delay_max=LONG)
 
+_LOAD_LOG = struct(file_path=STRING, processed_at=TIMESTAMP, load_no=INT)
 _MEMBER_STAMP = struct(load_no=INT, updated_at=TIMESTAMP)
 
 
@@ -186,16 +187,14 @@ class Warehouse:
         self.fact_trains = self.table(
             "fact_trains", struct(LINEAGE, FACT_ROW, load_no=INT), BY_SCHEDULED_WEEK
         )
-        self.star_log = self.table(
-            "star_log", struct(file_path=STRING, processed_at=TIMESTAMP, load_no=INT)
-        )
+        self.star_log = self.table("star_log", _LOAD_LOG)
 
         self.fact_events = self.table(
             "fact_events",
             struct(EVENT_IDENTITY, EVENT_VERSION, file_path=STRING, load_no=INT, action=STRING),
             BY_SCHEDULED_WEEK,
         )
-        self.fact_events_log = self.table("fact_events_log", self.star_log.schema)
+        self.fact_events_log = self.table("fact_events_log", _LOAD_LOG)
 
         self.gold_daily = self.table("gold_daily", DAILY_ROW)
         self.gold_cube = self.table("gold_cube", CUBE_ROW)
@@ -205,6 +204,7 @@ class Warehouse:
             struct(STATION_DAY, STATION_DAY_MEASURES, load_no=INT, state=STRING),
             by_week_of_day("scheduled_date"),
         )
+        self.gold_log = self.table("gold_log", _LOAD_LOG)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from railhouse.operators.merge import upsert
-from railhouse.plans.events import EVENT_KEY_BY_TIME, RAW_EVENT_KEY, STATION, keyed_rows
+from railhouse.plans.events import EVENT_SORT_KEY, RAW_EVENT_KEY, STATION, keyed_rows
 from railhouse.plans.star.dimensions import STATIONS, extend, with_id
 from railhouse.schemas import INT, struct
 from railhouse.sources.feed import Feed
@@ -31,7 +31,7 @@ def store_events(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
         seen = scratch.pin(places, weeks=F.collect_set("week"))
         extend(STATIONS, seen.frame, warehouse, load_no=batch_id + 1)
     keyed = with_id(batch, STATIONS, warehouse)
-    upsert(fact, keyed, EVENT_KEY_BY_TIME, "row_id", touched=seen.figures["weeks"])
+    upsert(fact, keyed, EVENT_SORT_KEY, "row_id", touched=seen.figures["weeks"])
 
 
 def upsert_events(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -242,7 +243,27 @@ def _odd_responses(chance: random.Random, documents: list[dict]) -> list[tuple]:
     return [(place, chance.choice(days), fetched, body) for place, body in enumerate(bodies)]
 
 
-def write_odd_feed(folder: Path, seed: int = 1) -> str:
+def extreme_rows() -> list[dict]:
+    """Stops at both ends of the calendar and in its odd stretches, with huge numbers."""
+    starts = ["0001-01-01T00:00", "1582-10-10T12:00", "1969-12-31T23:56", "9999-12-31T23:56"]
+    rows = []
+    for train, start in zip([-(2**63), 0, 11, 2**63 - 1], starts):
+        for path in FILES[1:3]:
+            for place in range(4):
+                time = _text(datetime.fromisoformat(start) + timedelta(minutes=place))
+                stop = {
+                    "stationShortCode": f"{train}/{(place + 1) // 2}",
+                    "type": "ARRIVAL" if place % 2 else "DEPARTURE",
+                    "scheduledTime": time,
+                    "actualTime": time,
+                    "differenceInMinutes": (-1) ** (place // 3) * 2**50,
+                }
+                run = {"file_path": path, "trainNumber": train, "departureDate": start[:10]}
+                rows.append(row(2**62 + len(rows), **run, **stop))
+    return rows
+
+
+def write_odd_feed(folder: Path, seed: int = 1, more_rows: Sequence[dict] = ()) -> str:
     """A feed in which every table is full of ties, nulls, repeats and invalid values."""
     chance = random.Random(seed)
     documents = _odd_documents(chance)
@@ -250,7 +271,7 @@ def write_odd_feed(folder: Path, seed: int = 1) -> str:
     at = [datetime(2025, 4, 1, hour, tzinfo=UTC) for hour in range(6)]
     return write_feed(
         folder,
-        train_events=_odd_events(chance),
+        train_events=[*_odd_events(chance), *more_rows],
         train_documents=documents,
         train_responses=_odd_responses(chance, documents),
         stations=[
@@ -262,6 +283,7 @@ def write_odd_feed(folder: Path, seed: int = 1) -> str:
             ("#1\\", "R"),
             ("stationName", "stationShortCode"),
             (None, ""),
+            ("Codeless", ""),
             ("two\nlines", "ÄB"),
         ],
         landing_files=[

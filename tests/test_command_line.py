@@ -64,6 +64,8 @@ def test_weekly_run_applies_a_late_correction_and_quarantines(tmp_path, command,
     for uploaded, rows in enumerate(deliveries):
         deliver(tmp_path / "landing", f"{uploaded}.parquet", uploaded, *rows)
         assert command("weekly --landing ~/landing --warehouse ~/wh --quarantine") == 0
+        assert command("station-days --warehouse ~/wh") == 0
+    assert tuples(stored("wh/gold_station_days"), "events", "state") == [(1, "new"), (2, "changed")]
     assert tuples(stored("wh/fact_events"), "row_id", "cancelled") == [(2, False), (3, True)]
     assert tuples(stored("wh/silver_quarantine"), "row_id", "reasons") == [(4, ["bad_type"])]
 

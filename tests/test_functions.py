@@ -1,3 +1,4 @@
+import random
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -26,6 +27,27 @@ def test_times_are_read_as_utc_with_their_milliseconds(spark):
     assert parsed == [datetime(2025, 1, 31, 21, 30, 0, 120_000)] + [None] * len(BAD_TIMES)
 
 
+def test_no_misspelling_of_a_time_is_accepted(spark):
+    def strictly(text):
+        try:
+            time = datetime.fromisoformat(text[:-1])
+        except ValueError:
+            return None
+        spelled = time.replace(tzinfo=None).isoformat(timespec="milliseconds") + "Z"
+        return time if spelled == text else None
+
+    # Made up for the test: a valid time with up to three characters dropped and others put in.
+    chance, texts = random.Random(1), set()
+    for _ in range(200_000):
+        text = list("2025-01-03T01:03:00.000Z")
+        for _ in range(chance.randint(1, 3)):
+            del text[chance.randrange(len(text))]
+            text.insert(chance.randint(0, len(text)), chance.choice("001-+:.TZ \n"))
+        texts.add("".join(text))
+    texts = sorted(texts)
+    assert applied(spark, times.parse_time("text"), texts) == [strictly(text) for text in texts]
+
+
 def test_utc_date_and_hour_hold_on_both_sides_of_the_epoch(spark):
     texts = ["1969-12-31T23:59:59.999Z", "1970-01-01T00:00:00.000Z"]
     instant = times.parse_time("text")

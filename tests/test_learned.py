@@ -10,7 +10,11 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from railhouse.plans.events import read_events
-from railhouse.plans.learned.imputation import impute_held_out, learned_delay_imputation
+from railhouse.plans.learned.imputation import (
+    fill_delays,
+    impute_held_out,
+    learned_delay_imputation,
+)
 from railhouse.plans.learned.late_arrival import learned_late_arrival, predict_late_arrivals
 from railhouse.plans.learned.scores import model_scores
 from railhouse.plans.learned.station_rhythms import learned_station_clusters
@@ -54,6 +58,11 @@ def test_imputation_beats_the_mean_without_seeing_hidden_values(spark, recorded_
     assert errors["model_mae"] < 0.3 * errors["mean_mae"]
     assert LinearRegressionModel.load(f"{models}/honest").coefficients.norm(1) > 0
 
+    filled = fill_delays(events, f"{models}/honest")
+    assert filled.where(F.col(DELAY).isNotNull()).count() == events.count()
+    reported = events.where(F.col(DELAY).isNotNull())
+    assert reported.exceptAll(filled.where("NOT estimated").drop("estimated")).isEmpty()
+
     hidden = (F.col("row_id") % 10 == 0) & F.col(DELAY).isNotNull()
     altered = events.withColumns(
         {
