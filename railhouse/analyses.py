@@ -1,6 +1,7 @@
-"""The reports and audits that need nothing but bronze rows, under the names of their queries.
+"""The reports and audits that the command line can run on live data, by the names of their queries.
 
-A query reads a recorded feed. These are the same computations for the bronze table of a warehouse.
+A query reads a recorded feed. These are the same computations for the bronze table of a warehouse,
+and for a folder of saved responses.
 """
 
 from collections.abc import Callable
@@ -8,7 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from railhouse.plans.audits import deliveries, keys, station_codes, values
+from railhouse.plans.documents import versions as documents
 from railhouse.plans.events import latest_events
+from railhouse.plans.landing import coverage, inspection
+from railhouse.plans.landing.responses import accepted_documents
 from railhouse.plans.network import incidents, journeys, topology
 from railhouse.plans.reports import (
     lookups,
@@ -24,18 +28,24 @@ from railhouse.plans.sketches import delays
 from railhouse.plans.star import history
 from railhouse.schemas import LANDING
 
+Step = Callable[[DataFrame], DataFrame]
+
 # An analysis takes the bronze rows and the station register.
 Analysis = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def _of_rows(compute: Callable[[DataFrame], DataFrame]) -> Analysis:
+def _of_rows(compute: Step) -> Analysis:
     return lambda bronze, _register: compute(bronze)
 
 
-def _of_events(compute: Callable[[DataFrame], DataFrame]) -> Analysis:
+def _of_events(compute: Step) -> Analysis:
     return lambda bronze, _register: compute(latest_events(bronze))
 
 
+def _of_documents(compute: Step) -> Step:
+    return lambda responses: compute(accepted_documents(responses))
+
+
 def _worst_stations(bronze: DataFrame, register: DataFrame) -> DataFrame:
     return station_delays.worst_stations(latest_events(bronze), register)
 
@@ -77,3 +87,13 @@ ANALYSES: dict[str, Analysis] = {
     "weekday_hour_profile": _of_events(punctuality.delay_heat_map),
     "worst_stations_by_month": _worst_stations,
 }
+
+RESPONSE_ANALYSES: dict[str, Step] = {
+    "delay_cause_ranking": _of_documents(documents.monthly_causes),
+    "fetch_coverage": coverage.daily_coverage,
+    "flatten_documents": _of_documents(documents.timetable_rows),
+    "json_field_census": inspection.field_census,
+    "latest_document_versions": _of_documents(documents.run_states),
+    "live_estimate_accuracy": _of_documents(documents.estimate_errors),
+    "timetable_revisions": _of_documents(documents.version_changes),
+}

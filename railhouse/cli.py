@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from railhouse import commands
-from railhouse.analyses import ANALYSES
+from railhouse.analyses import ANALYSES, RESPONSE_ANALYSES
 from railhouse.errors import ValidationError
 from railhouse.queries import describe_queries, find_queries
 from railhouse.session import build_session
@@ -40,7 +40,9 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "metavar": "N", "help": "work off a backlog in such steps"},
     "--where": {"default": "true", "help": "SQL condition on the star's columns"},
     "--output": {"help": "new folder for the result as Parquet; without it, its start is shown"},
-    "aspect": {"choices": ["coverage", "fields", "validity"], "help": "what to look at"},
+    "--test-days": {"type": int, "default": 14, "help": "last days, kept back to score the model"},
+    "model": {"choices": ["delays", "late-arrival", "traffic", "stations"], "help": "what to fit"},
+    "subject": {"choices": RESPONSE_ANALYSES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "job": {"choices": commands.STREAMS, "help": "what the stream keeps current"},
     "analysis": {"choices": ANALYSES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "name": {"choices": find_queries(), "metavar": "NAME", "help": "one of the queries below"},
@@ -49,7 +51,8 @@ _OPTIONS = {
 
 _COMMANDS = {
     "init": (commands.init, "--warehouse"),
-    "responses": (commands.inspect_responses, "aspect", "--source", "--warehouse", "--output"),
+    "validate": (commands.validate, "--source", "--warehouse", "--output"),
+    "inspect": (commands.inspect, "subject", "--source", "--output"),
     "land-week": (commands.week, "--source", "--landing", "--as-of"),
     "land-archive": (commands.archive, "--source", "--landing"),
     "export-stations": (commands.export_stations, "--source", "--target"),
@@ -66,6 +69,7 @@ _COMMANDS = {
     "station-days": (commands.station_days, "--warehouse"),
     "report": (commands.report, "--warehouse", "--where", "--output"),
     "analyze": (commands.analyze, "analysis", "--warehouse", "--stations", "--output"),
+    "learn": (commands.learn, "model", "--warehouse", "--as-of", "--test-days", "--output"),
     "sql": (commands.sql, "statement", "--warehouse", "--output"),
     "catalog": (commands.catalog, "--warehouse", "--database"),
     "query": (commands.query, "name", "--data", "--output"),

@@ -2,26 +2,30 @@
 
 import logging
 from argparse import Namespace
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railhouse.analyses import ANALYSES
+from railhouse.analyses import ANALYSES, RESPONSE_ANALYSES
 from railhouse.plans.audits.integrity import require_sound_star
 from railhouse.plans.bronze.loads import load_newest_file, load_pending_files
 from railhouse.plans.chain.arrivals import run_arrivals
 from railhouse.plans.chain.progress import next_load_no
 from railhouse.plans.chain.setup import initialize
 from railhouse.plans.chain.weekly import advance_from_bronze
+from railhouse.plans.events import latest_events
 from railhouse.plans.gold.aggregates import rebuild_gold
 from railhouse.plans.gold.report_page import page_figures
 from railhouse.plans.gold.station_days import follow_bronze
 from railhouse.plans.landing.compaction import compact_by_year
-from railhouse.plans.landing.coverage import daily_coverage
-from railhouse.plans.landing.inspection import field_census, validate_responses
+from railhouse.plans.landing.inspection import validate_responses
 from railhouse.plans.landing.responses import land_archive, land_week
+from railhouse.plans.learned.imputation import impute_held_out
+from railhouse.plans.learned.late_arrival import predict_late_arrivals
+from railhouse.plans.learned.station_rhythms import cluster_stations
+from railhouse.plans.learned.traffic_forecast import forecast_traffic
 from railhouse.plans.silver.loads import backfill, load_new_days, load_with_lookback
 from railhouse.plans.star.calendar import maintain_calendar
 from railhouse.plans.star.loads import build_complete_star, load_star
@@ -59,16 +63,14 @@ def init(spark: SparkSession, args: Namespace) -> None:
     initialize(Warehouse(spark, args.warehouse))
 
 
-def inspect_responses(spark: SparkSession, args: Namespace) -> None:
-    """Look at saved JSON responses before they are landed."""
-    responses = read_response_files(spark, args.source)
-    responses = responses.withColumnRenamed("response_path", "response_id")
-    if args.aspect == "coverage":
-        _deliver(daily_coverage(responses), args)
-    elif args.aspect == "fields":
-        _deliver(field_census(responses), args)
-    else:
-        _deliver(validate_responses(responses, Warehouse(spark, args.warehouse)), args)
+def validate(spark: SparkSession, args: Namespace) -> None:
+    """Classify saved JSON responses, and quarantine the blank and malformed ones."""
+    _deliver(validate_responses(_responses(spark, args), Warehouse(spark, args.warehouse)), args)
+
+
+def inspect(spark: SparkSession, args: Namespace) -> None:
+    """Run a report or an audit on saved JSON responses."""
+    _deliver(RESPONSE_ANALYSES[args.subject](_responses(spark, args)), args)
 
 
 def week(spark: SparkSession, args: Namespace) -> None:
@@ -181,6 +183,23 @@ def analyze(spark: SparkSession, args: Namespace) -> None:
     _deliver(ANALYSES[args.analysis](rows, read_station_csv(spark, args.stations)), args)
 
 
+def learn(spark: SparkSession, args: Namespace) -> None:
+    """Fit a model to a warehouse's events; saved models and scores go into the warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    events = latest_events(warehouse.bronze.read())
+    path = f"{warehouse.root}/models/{args.model}/{datetime.now(UTC):%Y%m%dT%H%M%S}"
+    last_trained = _today(args) - timedelta(days=args.test_days)
+    if args.model == "delays":
+        result = impute_held_out(events, warehouse, path)
+    elif args.model == "late-arrival":
+        result = predict_late_arrivals(events, warehouse, path, last_trained + timedelta(days=1))
+    elif args.model == "traffic":
+        result = forecast_traffic(events, warehouse, last_trained, args.test_days)
+    else:
+        result = cluster_stations(events)
+    _deliver(result, args)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over the warehouse."""
     register_views(Warehouse(spark, args.warehouse))
@@ -197,6 +216,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(find_queries()[args.name](spark, args.data), args)
 
 
+def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_response_files(spark, args.source).withColumnRenamed("response_path", "response_id")
+
+
 def _today(args: Namespace) -> date:
     return args.as_of or datetime.now(ZoneInfo(LOCAL_ZONE)).date()
 

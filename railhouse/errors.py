@@ -15,7 +15,7 @@ class SchemaMismatch(ValidationError):
 
 
 class EmptyDelivery(ValidationError):
-    """A landing file that was to be loaded holds no rows."""
+    """A landing file that was to be loaded holds no rows that can be read."""
 
 
 class RowCountMismatch(ValidationError):

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from railhouse.functions.times import MINUTE, seconds_between
-from railhouse.settings import LATE_MINUTES
+from railhouse.settings import EXTREME_DELAY_MINUTES, LATE_MINUTES
 
 DELAY = "difference_in_minutes"
 
@@ -29,6 +29,11 @@ def is_late(delay: str = DELAY) -> Column:
     return F.col(delay) > LATE_MINUTES
 
 
+def is_extreme(delay: str = DELAY) -> Column:
+    """Whether a delay, early or late, is too great to be believed; null if it is unknown."""
+    return ~F.col(delay).between(-EXTREME_DELAY_MINUTES, EXTREME_DELAY_MINUTES)
+
+
 def minutes_lost(delay: str = DELAY) -> Column:
     """The delay with early running counted as 0."""
     return F.greatest(delay, F.lit(0))

@@ -4,15 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from railhouse.functions.delays import DELAY, fill_minutes, observed_minutes, observed_seconds
+from railhouse.functions.delays import (
+    DELAY,
+    fill_minutes,
+    is_extreme,
+    observed_minutes,
+    observed_seconds,
+)
 from railhouse.functions.flags import is_missing, is_true
 from railhouse.functions.times import MINUTE
 from railhouse.plans.events import STATION, typed_rows
 from railhouse.schemas import LANDING
 from railhouse.sources.feed import Feed
 
-EXTREME_DELAY_MINUTES = 720
-
 
 def plausibility_rules() -> dict[str, Column]:
     """What makes a typed row doubtful. ``registered`` says that its station is a known one."""
@@ -22,7 +26,7 @@ def plausibility_rules() -> dict[str, Column]:
         "unknown_station": ~is_true("registered"),
         "no_operator": is_missing("operator_short_code"),
         "delay_mismatch": F.abs(discrepancy) > MINUTE,
-        "extreme_delay": ~F.col(DELAY).between(-EXTREME_DELAY_MINUTES, EXTREME_DELAY_MINUTES),
+        "extreme_delay": is_extreme(),
         "stop_conflict": F.col("commercial_stop") & ~is_true("train_stopping"),
     }
 

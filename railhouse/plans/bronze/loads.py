@@ -59,7 +59,7 @@ def load_newest_file(landing: LandingFolder, bronze: Table, log: Table) -> DataF
     chosen = landing.inspect(newest.join(last_loaded, "file_path", "left_anti"))
     for delivery in chosen:
         if not delivery.row_count:
-            raise EmptyDelivery(f"{delivery.file_path} holds no rows")
+            raise EmptyDelivery(f"{delivery.file_path} holds no rows that can be read")
         require_exactly(payload_columns(delivery.schema.names), LANDING.names)
         _store(landing, chosen, bronze, log)
     return bronze.read(file_keys(delivery.file_path for delivery in chosen))
@@ -70,13 +70,13 @@ def load_pending_files(
 ) -> DataFrame:
     """Load every file that the log lacks, and return the outcome for each, in order of arrival.
 
-    A file that is ``empty``, or a ``mismatch`` in its columns, is reported and stays pending; it
-    does not hold up the others. With ``accept_drift`` the latter is conformed and loaded.
+    A file that is ``unreadable``, ``empty``, or a ``mismatch`` in its columns is reported and stays
+    pending; it does not hold up the others. With ``accept_drift`` a mismatch is conformed instead.
     """
 
     def status(delivery: Delivery) -> str:
         if not delivery.row_count:
-            return "empty"
+            return "empty" if delivery.readable else "unreadable"
         drifted = set(payload_columns(delivery.schema.names)) != set(LANDING.names)
         return "mismatch" if drifted and not accept_drift else "loaded"
 

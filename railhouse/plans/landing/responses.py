@@ -45,6 +45,11 @@ def with_documents(responses: DataFrame) -> DataFrame:
     return responses.withColumn("documents", parse_objects(F.col("body"), TRAIN_DOCUMENT))
 
 
+def accepted_documents(responses: DataFrame) -> DataFrame:
+    """One row per train document of the accepted bodies, still nested."""
+    return with_documents(responses).select(F.inline("documents"))
+
+
 @contextmanager
 def parsed_once(responses: DataFrame) -> Iterator[DataFrame]:
     """``with_documents``, cached for several outputs; only rejected responses keep their body."""

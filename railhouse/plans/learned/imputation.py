@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from railhouse.functions.delays import DELAY, clipped, observed_minutes
+from railhouse.functions.delays import DELAY, clipped, is_extreme, observed_minutes
 from railhouse.functions.flags import is_true
 from railhouse.functions.times import HOUR, time_slot
 from railhouse.operators.concurrency import run_together
@@ -30,9 +30,12 @@ HOLD_OUT_EVERY = 10
 
 
 def with_features(events: DataFrame) -> DataFrame:
-    """Add ``anchor`` and ``features``. Neither uses the event's own delay or actual time."""
+    """Add ``anchor`` and ``features``. Neither uses the event's own delay or actual time.
+
+    An extreme delay says nothing about its neighbours, and is passed over.
+    """
     second = F.unix_seconds("scheduled_time")
-    known = F.when(F.col(DELAY).isNotNull(), F.struct(F.col(DELAY).cast("double"), second))
+    known = F.when(~is_extreme(), F.struct(F.col(DELAY).cast("double"), second))
     known = known.cast("struct<delay: double, second: bigint>")
     run = Window.partitionBy(*RUN_KEY, "slot").orderBy(*TRAVEL_ORDER)
     neighbours = {

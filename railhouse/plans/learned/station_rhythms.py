@@ -63,9 +63,12 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
     return assigned.join(means, "cluster").select(*assigned.columns, distance.alias("distance"))
 
 
-def learned_station_clusters(
-    spark: SparkSession, data_dir: str, clusters: int = 6, min_events: int = 20
-) -> DataFrame:
-    """The feed's stations in groups of similar daily rhythm."""
-    profiles = station_profiles(read_events(spark, data_dir), min_events)
+def cluster_stations(events: DataFrame, clusters: int = 6, min_events: int = 20) -> DataFrame:
+    """Each station with enough events, its cluster, and its distance from that cluster's mean."""
+    profiles = station_profiles(events, min_events)
     return cluster_profiles(profiles, clusters).select(STATION, "events", "cluster", "distance")
+
+
+def learned_station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's stations in groups of similar daily rhythm, as an attribute for reports."""
+    return cluster_stations(read_events(spark, data_dir))

@@ -1,7 +1,8 @@
 """Forecasting each station's daily number of events.
 
-The forecast lies between the station's mean for that weekday over all days and over the last few
-weeks. How far to trust the recent mean is fitted by least squares, on a trial forecast of the
+The baseline is the station's mean for that weekday. Two things may improve on it: leaving out the
+days that the whole feed lacks, if those are failed fetches rather than quiet days, and following
+the last few weeks. How far to trust each is fitted by least squares, on a trial forecast of the
 last training days from the days before them.
 """
 
@@ -30,22 +31,34 @@ def forecast_traffic(
         daily = scratch.pin(counts.agg(F.count("*").alias("events")), days=F.collect_set("day"))
         feed_days = sorted(daily.figures["days"])
 
-        lead, miss = F.col("recent") - F.col("usual"), F.col("actual_events") - F.col("usual")
         trial = _outlook(daily.frame, feed_days, last_day - timedelta(days=horizon), horizon)
-        fitted = trial.agg(F.try_divide(F.sum(lead * miss), F.sum(lead * lead))).first()[0]
-        weight = min(max(fitted or 0.0, 0.0), 1.0)
+        weights = trial.agg(
+            _trust("usual", over="baseline").alias("usual_weight"),
+            _trust("recent", over="usual").alias("recent_weight"),
+        ).first()
 
-        outlook = _outlook(daily.frame, feed_days, last_day, horizon)
-        blend = (1 - weight) * F.col("usual") + weight * F.col("recent")
+        level = _blend(F.col("baseline"), F.col("usual"), weights.usual_weight)
+        forecast = _blend(level, F.col("recent"), weights.recent_weight)
         result = pin(
-            outlook.withColumn("forecast", blend),
+            _outlook(daily.frame, feed_days, last_day, horizon).withColumn("forecast", forecast),
             forecast_rmse=_rmse("forecast"),
             baseline_rmse=_rmse("baseline"),
         )
-    report_scores(warehouse, "traffic_forecast", result.figures | {"recent_weight": weight})
+    report_scores(warehouse, "traffic_forecast", result.figures | weights.asDict())
     return result.frame.select(STATION, "day", "actual_events", "forecast")
 
 
+def _trust(estimate: str, over: str) -> Column:
+    """The least-squares share, from 0 to 1, of the way from one estimate to the other."""
+    lead, miss = F.col(estimate) - F.col(over), F.col("actual_events") - F.col(over)
+    share = F.try_divide(F.sum(lead * miss), F.sum(lead * lead))
+    return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+
+
+def _blend(first: Column, second: Column, weight: float) -> Column:
+    return (1 - weight) * first + weight * second
+
+
 def _rmse(estimate: str) -> Column:
     return F.sqrt(F.avg(F.pow(F.col(estimate) - F.col("actual_events"), 2)))
 

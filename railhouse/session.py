@@ -5,50 +5,68 @@ Results never depend on these settings; any session will do.
 
 from pyspark.sql import SparkSession
 
-COMMON_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Unlike the INT96 default, this type has statistics, so time filters can skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load runs many similar plans, whose compiled code the default of 100 entries cannot hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-CLUSTER_SETTINGS = {
-    # The monitors never drop their state, so it must not have to fit in the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-SINGLE_MACHINE_SETTINGS = {
+SINGLE_MACHINE_JVM = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
     ),
+}
+
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the INT96 default, this type has statistics, so time filters can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task mostly holds the rows of a few files or weeks, and need not sort them to write them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Equal stages of different plans then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+SINGLE_MACHINE_DEFAULTS = {
     # Lets a file of a few megabytes be read by all cores.
-    "spark.sql.files.openCostInBytes": str(128 * 1024),
+    "spark.sql.files.openCostInBytes": "128k",
+}
+
+CLUSTER_DEFAULTS = {
+    # A stored row takes about ten bytes, so this already gives a task millions of them.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    # Shuffles start wide, and adaptive execution merges their partitions up to the advisory size.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # The monitors never drop their state, so it must not have to fit in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(
     cores: int | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session on ``cores`` local threads, or on the cluster that spark-submit names."""
-    builder = SparkSession.builder.appName("railhouse").config(map=COMMON_SETTINGS)
+    """Start a session on ``cores`` local threads, or on the cluster that spark-submit names.
+
+    The defaults above give way to ``settings`` and to whatever the cluster or spark-submit sets.
+    """
+    builder = SparkSession.builder.appName("railhouse").config(map=STARTUP_SETTINGS)
+    defaults = CLUSTER_DEFAULTS
     if cores:
-        builder = (
-            builder.master(f"local[{cores}]")
-            .config(map=SINGLE_MACHINE_SETTINGS)
-            .config("spark.sql.shuffle.partitions", str(cores))
-        )
-    else:
-        builder = builder.config(map=CLUSTER_SETTINGS)
-    return builder.config(map=settings or {}).getOrCreate()
+        builder = builder.master(f"local[{cores}]").config(map=SINGLE_MACHINE_JVM)
+        defaults = SINGLE_MACHINE_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
+    spark = builder.config(map=settings or {}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in (SQL_DEFAULTS | defaults).items():
+        if name not in (settings or {}) and not given.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -16,5 +16,8 @@ LOCAL_ZONE = "Europe/Helsinki"
 # A train is late once its delay exceeds this many minutes.
 LATE_MINUTES = 5
 
+# Greater delays are mostly times that were recorded with the wrong day.
+EXTREME_DELAY_MINUTES = 720
+
 # The time that a passenger needs to change trains.
 CHANGE_SECONDS = 180

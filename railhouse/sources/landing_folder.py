@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from functools import partial, reduce
 from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,6 +35,7 @@ class Delivery:
     entry: str
     schema: StructType = field(default_factory=StructType)
     parts: dict[str, int] = field(default_factory=dict)
+    readable: bool = True
 
     @property
     def row_count(self) -> int:
@@ -120,8 +122,15 @@ class LandingFolder:
         return files.absolute(self.spark, self.root).rstrip("/") + "/"
 
     def _read_schema(self, delivery: Delivery) -> None:
-        if files.exists(self.spark, f"{self.root}/{delivery.entry}"):
+        if not files.exists(self.spark, f"{self.root}/{delivery.entry}"):
+            return
+        try:
             delivery.schema = self.spark.read.parquet(self._location(delivery)).schema
+        except Py4JJavaError as error:
+            # A file whose upload was cut short, or is still going on, has no footer.
+            if "CANNOT_READ_FILE_FOOTER" not in str(error):
+                raise
+            delivery.readable = False
 
     def _location(self, delivery: Delivery) -> str:
         return files.literal(f"{self.root}/{delivery.entry}")

@@ -5,7 +5,7 @@ import pytest
 
 from railhouse.session import build_session
 from railhouse.sources.warehouse import Warehouse
-from tests.feeds import write_feed, write_odd_feed
+from tests.feeds import extreme_rows, write_feed, write_odd_feed
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,11 @@ def odd_feed(tmp_path_factory) -> str:
     return write_odd_feed(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def extreme_feed(tmp_path_factory) -> str:
+    return write_odd_feed(tmp_path_factory.mktemp("extreme"), seed=2, more_rows=extreme_rows())
+
+
 @pytest.fixture(scope="session")
 def empty_feed(tmp_path_factory) -> str:
     return write_feed(tmp_path_factory.mktemp("empty"))
@@ -55,9 +60,12 @@ def with_settings(spark):
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

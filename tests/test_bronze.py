@@ -71,6 +71,15 @@ def test_unfit_files_do_not_hold_up_the_others(folder, warehouse, load):
     assert tuples(tolerant, "status") == [("empty",), ("loaded",)]
 
 
+def test_a_half_uploaded_file_waits_until_it_is_whole(folder, load):
+    deliver(folder, "a.parquet", 100, row(0))
+    whole = (folder / "a.parquet").read_bytes()
+    (folder / "b.parquet").write_bytes(whole[:-20])
+    assert tuples(load(load_pending_files), "status") == [("loaded",), ("unreadable",)]
+    (folder / "b.parquet").write_bytes(whole)
+    assert tuples(load(load_pending_files), "file_path", "new_rows") == [("b.parquet", 1)]
+
+
 def test_row_ids_follow_delivery_order_across_loads_and_crashes(folder, warehouse, load):
     deliver(folder, "b.parquet", 100, row(0, trainNumber=1), row(0, trainNumber=2))
     load(load_pending_files)

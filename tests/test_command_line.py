@@ -3,8 +3,10 @@
 import pytest
 
 from railhouse import cli
-from railhouse.analyses import ANALYSES
+from railhouse.analyses import ANALYSES, RESPONSE_ANALYSES
 from railhouse.queries import find_queries
+from railhouse.sources.feed import Feed
+from railhouse.sources.response_files import write_response_bundles
 from tests.compare import tuples
 from tests.feeds import deliver, row, row_on, write_responses
 
@@ -79,18 +81,27 @@ def test_streams_from_plain_landing_files_to_the_events(tmp_path, command, store
     assert tuples(stored("wh/fact_live_events"), "row_id", "cancelled") == [(2, False), (3, True)]
 
 
-@pytest.mark.parametrize(
-    ("aspect", "column", "expected"),
-    [
-        ("coverage", "refetch_reason", {None, "never_fetched"}),
-        ("fields", "level", {"document", "row"}),
-        ("validity", "status", {"ok"}),
-    ],
-)
-def test_looking_at_saved_responses(tmp_path, command, stored, aspect, column, expected):
-    write_responses(tmp_path / "json", "2025-01-01", "2025-01-03")
-    assert command(f"responses {aspect} --source ~/json --warehouse ~/wh --output ~/out") == 0
-    assert {value for (value,) in tuples(stored("out"), column)} == expected
+def test_validating_saved_responses_names_their_files(tmp_path, command, stored):
+    write_responses(tmp_path / "json", "2025-01-01")
+    # An error page, made up for the test.
+    (tmp_path / "json" / "2025-01-02.json").write_text("<html>busy</html>")
+    assert command("validate --source ~/json --warehouse ~/wh --output ~/out") == 0
+    assert tuples(stored("out"), "status") == [("malformed",), ("ok",)]
+    assert stored("wh/response_quarantine").first().response_id.endswith("2025-01-02.json")
+
+
+@pytest.mark.parametrize("name", RESPONSE_ANALYSES)
+def test_inspecting_saved_responses(spark, tmp_path, odd_feed, command, stored, name):
+    write_response_bundles(Feed(spark, odd_feed).responses(), str(tmp_path / "json"))
+    assert command(f"inspect {name} --source ~/json --output ~/out") == 0
+    assert stored("out").count() > 0
+
+
+@pytest.mark.parametrize("model", ["delays", "late-arrival", "traffic", "stations"])
+def test_learning_from_a_warehouse(spark, odd_feed, warehouse, command, stored, model):
+    warehouse.bronze.append(Feed(spark, odd_feed).rows())
+    assert command(f"learn {model} --warehouse ~/warehouse --as-of 2025-03-17 --output ~/out") == 0
+    assert stored("out").count() > 0
 
 
 def test_running_a_named_query(odd_feed, command, stored):
@@ -102,4 +113,4 @@ def test_help_names_every_query_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         cli.parse(["query", "--help"])
     lines = capsys.readouterr().out.splitlines()
-    assert set(ANALYSES) < set(find_queries()) <= set(lines)
+    assert {*ANALYSES, *RESPONSE_ANALYSES} < set(find_queries()) <= set(lines)

@@ -11,6 +11,9 @@ from tests.compare import assert_same_rows, run_sql
 
 STATED = {name: query for name, query in find_queries().items() if spec_file(query).exists()}
 
+# The queries whose tables are partitioned or logged by day.
+STORING = ("silver_", "fact_", "gold_", "stream_", "file_arrival")
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
@@ -35,6 +38,12 @@ def test_query_matches_its_statement(comparisons, name, feed):
     comparisons[name, feed].result()
 
 
+@pytest.mark.parametrize("feed", ["extreme_feed"])
+@pytest.mark.parametrize("name", [name for name in STATED if name.startswith(STORING)])
+def test_stored_tables_hold_the_ends_of_the_calendar(comparisons, name, feed):
+    comparisons[name, feed].result()
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_odd_feed_gives_the_query_something_to_return(odd_feed, name):
     assert run_sql(odd_feed, spec_sql(STATED[name])).num_rows > 0

@@ -9,6 +9,7 @@ import pytest
 
 from railhouse.plans.specs import spec_sql, with_vocabulary
 from railhouse.schemas import BRONZE, RESPONSE
+from railhouse.session import CLUSTER_DEFAULTS
 from railhouse.streaming import episodes, facts, ingest, monitors, stops
 from railhouse.streaming.runtime import catch_up, file_stream
 from tests.compare import assert_same_rows, expected_rows, run_sql, tuples
@@ -132,6 +133,16 @@ def test_each_batch_publishes_only_the_runs_that_it_changed(inbox, warehouse, re
     assert published == [(0, 1, 1), (0, 2, 1), (1, 2, 2)]
 
 
+def test_a_monitor_resumes_with_the_state_store_of_a_cluster(
+    inbox, warehouse, resume, with_settings
+):
+    with_settings({name: value for name, value in CLUSTER_DEFAULTS.items() if "stateStore" in name})
+    for number in (1, 2):
+        deliver(inbox, f"{number}.parquet", number, row(number), schema=BRONZE)
+        resume(monitors.track_runs)
+    assert tuples(monitors.status_board(warehouse).read(), "reports") == [(2,)]
+
+
 def test_a_late_row_joins_two_episodes(inbox, warehouse, resume):
     def heavy(train, clock):
         return row(1, trainNumber=train, actualTime=f"2025-02-03T{clock}Z", differenceInMinutes=10)
