@@ -62,7 +62,7 @@ _COMMANDS = {
     "calendar": (commands.calendar, "--warehouse", "--as-of", "--start"),
     "star": (commands.star, "--warehouse", "--stations", "--since", "--complete"),
     "check-star": (commands.check_star, "--warehouse"),
-    "arrivals": (commands.arrivals, "--landing", "--warehouse", "--stations"),
+    "arrivals": (commands.arrivals, "--landing", "--warehouse", "--stations", "--as-of"),
     "weekly": (commands.weekly, "--landing", "--warehouse", "--quarantine"),
     "stream": (commands.stream, "job", "--source", "--warehouse", "--every", "--files-per-batch"),
     "gold": (commands.gold, "--warehouse", "--stations"),

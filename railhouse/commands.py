@@ -140,7 +140,10 @@ def check_star(spark: SparkSession, args: Namespace) -> None:
 def arrivals(spark: SparkSession, args: Namespace) -> None:
     """Take all waiting landing files through bronze and silver to the star."""
     landing, register = LandingFolder(spark, args.landing), read_station_csv(spark, args.stations)
-    _show(run_arrivals(landing, register, Warehouse(spark, args.warehouse)))
+    warehouse = Warehouse(spark, args.warehouse)
+    # A file is offered to the star only once, so a missed calendar run must not cost it its rows.
+    maintain_calendar(warehouse, _today(args))
+    _show(run_arrivals(landing, register, warehouse))
 
 
 def weekly(spark: SparkSession, args: Namespace) -> None:
@@ -174,7 +177,8 @@ def station_days(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Compute the report page's figures from the star."""
-    _deliver(page_figures(Warehouse(spark, args.warehouse), args.where), args)
+    figures = page_figures(Warehouse(spark, args.warehouse), args.where)
+    _deliver(figures.orderBy("panel", "member"), args)
 
 
 def analyze(spark: SparkSession, args: Namespace) -> None:

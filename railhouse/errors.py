@@ -22,5 +22,9 @@ class RowCountMismatch(ValidationError):
     """A job that must keep every row stored more or fewer than it read."""
 
 
+class MissingCalendar(ValidationError):
+    """Facts were to be loaded before the calendar, so none of them would have been kept."""
+
+
 class BrokenStar(ValidationError):
     """Ids in the stored fact and its dimensions do not match one to one."""

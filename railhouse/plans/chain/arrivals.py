@@ -29,17 +29,19 @@ from railhouse.sources.warehouse import Warehouse, file_keys
 
 
 def run_arrivals(landing: LandingFolder, register: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Take all waiting files through the layers, and return bronze's outcome for each.
+    """Take all waiting files through the layers, and return the outcome for each.
 
     Files that are empty or have other columns are held back. Silver takes the rows past the
-    watermark, and the fact the event keys that it lacks. A run that stopped is run again.
+    watermark, counted in ``silver_rows``, and the fact the event keys that it lacks. A run that
+    stopped is run again.
     """
     outcomes = load_pending_files(landing, warehouse.bronze, warehouse.bronze_log)
     arrivals = landing.listing().select("file_path", "modified_at")
     with Scratch(warehouse.spark, "arrivals") as scratch:
         _advance_silver(arrivals, warehouse, scratch)
         _advance_star(arrivals, register, warehouse, scratch)
-    return outcomes
+    taken = warehouse.silver_log.read().select("file_path", F.col("row_count").alias("silver_rows"))
+    return outcomes.join(taken, "file_path", "left").fillna(0, ["silver_rows"])
 
 
 def _advance_silver(arrivals: DataFrame, warehouse: Warehouse, scratch: Scratch) -> None:
@@ -70,7 +72,8 @@ def _advance_star(
     load_no = done + F.row_number().over(Window.orderBy("modified_at", "file_path"))
     waiting = stamped_files(warehouse.spark, paths).join(arrivals, "file_path", "left")
     loads = scratch.pin(waiting.withColumn("load_no", load_no)).frame
-    silver = warehouse.silver.read(file_keys(paths)).join(loads, "file_path")
+    # The first of these runs also takes the batches that other kinds of silver load have stored.
+    silver = warehouse.silver.read(file_keys(paths) if done else None).join(loads, "file_path")
     load_star(silver, register, warehouse, done + 1)
     log.append(loads)
 

@@ -1,7 +1,7 @@
 """Preparing a warehouse for its first run."""
 
 from railhouse.plans.silver.loads import log_batch
-from railhouse.plans.star.parameters import CALENDAR_FIRST_RUN, STAR_FIRST_RUN
+from railhouse.plans.star.parameters import FIRST_RUN_FLAGS
 from railhouse.settings import INITIAL_WATERMARK
 from railhouse.sources.local_rows import local_frame
 from railhouse.sources.warehouse import Warehouse
@@ -11,7 +11,7 @@ def initialize(warehouse: Warehouse) -> None:
     """Raise the first-run flags and log the initial watermark. Existing tables are left alone."""
     flags, log = warehouse.parameters, warehouse.silver_log
     if not flags.exists():
-        raised = [(STAR_FIRST_RUN, 1), (CALENDAR_FIRST_RUN, 1)]
+        raised = [(flag, 1) for flag in FIRST_RUN_FLAGS]
         flags.append(local_frame(warehouse.spark, raised, flags.schema).coalesce(1))
     if not log.exists():
         log_batch(log, INITIAL_WATERMARK, row_count=0)

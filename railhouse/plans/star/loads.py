@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railhouse.errors import MissingCalendar
 from railhouse.operators.concurrency import run_together
 from railhouse.operators.merge import missing_rows
 from railhouse.plans.events import STATION, latest_events, typed_rows
@@ -28,6 +29,8 @@ def load_star(
     from these rows. Otherwise the dimensions are extended and the fact gains the rows whose
     ``event_nk`` it lacks. ``silver`` may hold several loads, told apart by a column ``load_no``.
     """
+    if not warehouse.dim_date.exists():
+        raise MissingCalendar(f"there is no calendar in {warehouse.root}")
     fact = warehouse.fact_trains
     anew = not fact.exists()
     if not anew and parameters.is_raised(warehouse.parameters, parameters.STAR_FIRST_RUN):
@@ -66,6 +69,9 @@ def build_complete_star(bronze: DataFrame, register: DataFrame, warehouse: Wareh
         silver = refine(events.frame, events.figures["fill"]).withColumn("load_no", F.lit(1))
         dated = in_calendar(silver, warehouse, strict=False)
         warehouse.fact_trains.overwrite(fact_rows(dated, warehouse))
+    # A first build after this one would renumber the days and members under the stored facts.
+    if warehouse.parameters.exists():
+        parameters.clear(warehouse.parameters, *parameters.FIRST_RUN_FLAGS)
 
 
 def prepared_warehouse(feed: Feed, as_of: date) -> Warehouse:

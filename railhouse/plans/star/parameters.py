@@ -7,6 +7,7 @@ from railhouse.sources.table import Table
 
 STAR_FIRST_RUN = "is_first_run"
 CALENDAR_FIRST_RUN = "dim_date_is_first_run"
+FIRST_RUN_FLAGS = (STAR_FIRST_RUN, CALENDAR_FIRST_RUN)
 
 
 def is_raised(parameters: Table, flag: str) -> bool:
@@ -15,7 +16,7 @@ def is_raised(parameters: Table, flag: str) -> bool:
     return not parameters.read().where(raised).isEmpty()
 
 
-def clear(parameters: Table, flag: str) -> None:
-    """Set the flag to 0 and leave all other rows as they are."""
-    uncleared = (F.col("param_name") == flag) & ~F.col("param_value").eqNullSafe(0)
+def clear(parameters: Table, *flags: str) -> None:
+    """Set the flags to 0 and leave all other rows as they are."""
+    uncleared = F.col("param_name").isin(*flags) & ~F.col("param_value").eqNullSafe(0)
     update_where(parameters, uncleared, {"param_value": F.lit(0)})

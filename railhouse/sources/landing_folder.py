@@ -12,7 +12,7 @@ from functools import partial, reduce
 from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,7 @@ from railhouse.sources.feed import Feed
 from railhouse.sources.local_rows import empty_frame, local_frame
 
 _PART_SUFFIX = r"/part-[^/]*$"
+_PARTITION_SUFFIX = r"(/\w+=[^/]*)+$"
 _PARTS = struct(part=STRING, file_path=STRING, first_row_id=LONG)
 
 
@@ -50,16 +51,22 @@ class LandingFolder:
         self.root = root.rstrip("/")
 
     def listing(self) -> DataFrame:
-        """Every delivery's ``file_path``, ``modified_at`` and ``entry``, its place in here."""
+        """Every delivery's ``file_path``, ``modified_at`` and ``entry``, its place in here.
+
+        The partitions of a data set, such as the years of an archive, count as arriving together.
+        So they are loaded in the order of their names, whichever happened to be written first.
+        """
         reader = self.spark.read.format("binaryFile")
         found = reader.load(
             files.literal(self.root), recursiveFileLookup=True, pathGlobFilter="*.parquet"
         )
         without_host = F.regexp_replace("path", r"\A[^/]*(//[^/]*)?", "")
         relative = F.substr(without_host, F.lit(len(self._prefix()) + 1))
+        data_set = Window.partitionBy(F.regexp_replace("entry", _PARTITION_SUFFIX, ""))
         return (
             found.groupBy(F.regexp_replace(relative, _PART_SUFFIX, "").alias("entry"))
-            .agg(F.max("modificationTime").alias("modified_at"))
+            .agg(F.max("modificationTime").alias("written_at"))
+            .withColumn("modified_at", F.max("written_at").over(data_set))
             .select(F.col("entry").alias("file_path"), "modified_at", "entry")
         )
 

@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from railhouse.session import build_session
+from railhouse.session import SINGLE_MACHINE_JVM, build_session
 from railhouse.sources.warehouse import Warehouse
 from tests.feeds import extreme_rows, write_feed, write_odd_feed
 
+JVM_OPTIONS = "spark.driver.extraJavaOptions"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +17,7 @@ def spark(tmp_path_factory):
         # An awkward zone shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
         # Many short jobs: compiling is most of the work, so the JVM's quick compiler is enough.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        JVM_OPTIONS: f"{SINGLE_MACHINE_JVM[JVM_OPTIONS]} -XX:TieredStopAtLevel=1",
     }
     session = build_session(cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")

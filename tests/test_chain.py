@@ -1,18 +1,22 @@
 """Runs through all layers."""
 
+import os
 from datetime import date
 
 import pytest
 
+from railhouse.plans.bronze.loads import load_pending_files
 from railhouse.plans.chain.arrivals import layer_counts, run_arrivals
 from railhouse.plans.chain.setup import initialize
 from railhouse.plans.chain.weekly import STEPS, RunStopped, run_weekly, stop_after
 from railhouse.plans.gold.report_page import star_view
+from railhouse.plans.landing.responses import land_archive
+from railhouse.plans.silver.loads import load_new_days
 from railhouse.plans.star.calendar import maintain_calendar
 from railhouse.sources.landing_folder import LandingFolder
 from tests.compare import tuples
 from tests.faults import crash_before, data_files
-from tests.feeds import bronze, deliver, register, row, row_on
+from tests.feeds import bronze, deliver, register, row, row_on, write_responses
 
 ARRIVALS = {
     "z.parquet": [row_on("2024-12-31", 0), row_on("2025-02-03", 0), row_on("2025-02-03", 0)],
@@ -62,6 +66,26 @@ def test_files_that_arrive_together_and_survive_crashes(spark, tmp_path, landing
     assert data_files(warehouse.root) == written
 
 
+def test_a_first_run_takes_what_single_layer_loads_left(spark, tmp_path, landing, warehouse):
+    deliver(tmp_path / "landing", "a.parquet", 1, row(0))
+    load_pending_files(landing, warehouse.bronze, warehouse.bronze_log)
+    load_new_days(warehouse.bronze.read(), warehouse.silver, warehouse.silver_log)
+    run_arrivals(landing, register(spark), warehouse)
+    assert (warehouse.silver.read().count(), star_view(warehouse).count()) == (1, 1)
+
+
+def test_the_years_of_an_archive_load_in_their_own_order(spark, tmp_path, landing, warehouse):
+    source = write_responses(tmp_path / "json", "2024-12-31", "2025-01-02")
+    land_archive(spark, source, landing.root)
+    for path in data_files(f"{landing.root}/archive/archive_year=2025"):
+        os.utime(path, (1, 1))
+    outcomes = run_arrivals(landing, register(spark), warehouse)
+    assert tuples(outcomes, "load_order", "last_date", "silver_rows") == [
+        (1, date(2024, 12, 31), 2),
+        (2, date(2025, 1, 2), 2),
+    ]
+
+
 @pytest.mark.parametrize("step", STEPS)
 def test_weekly_run_can_stop_after_any_step(spark, warehouse, step):
     first = [row(1), row(2, trainNumber=2)]

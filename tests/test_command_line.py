@@ -32,14 +32,14 @@ def test_from_json_files_to_the_report(spark, tmp_path, command, stored):
     for line in (
         "init --warehouse ~/wh",
         "export-stations --source ~/register.json --target ~/lookup",
-        "calendar --warehouse ~/wh --as-of 2025-01-15 --start 2024-12-01",
+        "calendar --warehouse ~/wh --as-of 2025-01-03 --start 2024-12-01",
         "land-archive --source ~/archive --landing ~/landing",
         "bronze --landing ~/landing --warehouse ~/wh",
         "silver --warehouse ~/wh",
         f"star {star}",
         "catalog --warehouse ~/wh --database rail",
         "land-week --source ~/fetched --landing ~/landing --as-of 2025-01-15",
-        f"arrivals --landing ~/landing {star}",
+        f"arrivals --landing ~/landing {star} --as-of 2025-01-15",
         "check-star --warehouse ~/wh",
         f"gold {star}",
         "catalog --warehouse ~/wh --database rail",

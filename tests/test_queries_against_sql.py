@@ -1,13 +1,12 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pyarrow as pa
 import pytest
 
 from railhouse.plans.specs import spec_file, spec_sql
 from railhouse.queries import find_queries
 from tests.compare import assert_same_rows, run_sql
+from tests.together import start_cases
 
 STATED = {name: query for name, query in find_queries().items() if spec_file(query).exists()}
 
@@ -17,31 +16,23 @@ STORING = ("silver_", "fact_", "gold_", "stream_", "file_arrival")
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
-    """The selected comparisons, started a few at a time: on small data Spark mostly waits."""
-
-    def compare(query, folder):
-        assert_same_rows(query(spark, folder), run_sql(folder, spec_sql(query)))
+    def prepare(name, feed):
+        query, folder = STATED[name], request.getfixturevalue(feed)
+        return lambda: assert_same_rows(query(spark, folder), run_sql(folder, spec_sql(query)))
 
-    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    cases = [(item.callspec.params["name"], item.callspec.params["feed"]) for item in selected]
-    with ThreadPoolExecutor(4) as pool:
-        yield {
-            (name, feed): pool.submit(compare, STATED[name], request.getfixturevalue(feed))
-            for name, feed in cases
-        }
-        pool.shutdown(cancel_futures=True)
+    yield from start_cases(request, prepare)
 
 
 @pytest.mark.parametrize("feed", ["recorded_feed", "odd_feed", "empty_feed"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(comparisons, name, feed):
-    comparisons[name, feed].result()
+def test_query_matches_its_statement(request, comparisons, name, feed):
+    comparisons[request.node.nodeid].result()
 
 
 @pytest.mark.parametrize("feed", ["extreme_feed"])
 @pytest.mark.parametrize("name", [name for name in STATED if name.startswith(STORING)])
-def test_stored_tables_hold_the_ends_of_the_calendar(comparisons, name, feed):
-    comparisons[name, feed].result()
+def test_stored_tables_hold_the_ends_of_the_calendar(request, comparisons, name, feed):
+    comparisons[request.node.nodeid].result()
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from railhouse.errors import MissingCalendar
 from railhouse.plans.audits.keys import fact_unmatched_rows
 from railhouse.plans.chain.setup import initialize
 from railhouse.plans.events import typed_rows
@@ -93,6 +94,20 @@ def test_a_first_load_that_stopped_before_clearing_the_flag_is_redone(spark, rea
     assert tuples(star_view(ready), "station_short_code") == [("A",), ("B",)]
 
 
+def test_no_fact_is_loaded_without_a_calendar(spark, warehouse):
+    with pytest.raises(MissingCalendar):
+        load_star(refine(at_stations(spark, "A")), register(spark), warehouse)
+    assert not data_files(warehouse.root)
+
+
+def test_the_daily_run_extends_a_complete_stars_calendar(spark, warehouse):
+    initialize(warehouse)
+    build_complete_star(bronze(spark, row(1)), register(spark), warehouse)
+    maintain_calendar(warehouse, date(2025, 2, 5))
+    assert tuples(star_view(warehouse), "date") == [(date(2025, 2, 3),)]
+    assert warehouse.dim_date.greatest("date") == date(2025, 2, 5)
+
+
 def test_loaded_and_unmatched_rows_are_all_rows(spark, odd_feed):
     loaded, dropped = star_first_load(spark, odd_feed), fact_unmatched_rows(spark, odd_feed)
     assert loaded.count() + dropped.count() == Feed(spark, odd_feed).rows().count()

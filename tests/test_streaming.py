@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,11 +11,13 @@ import pytest
 from railhouse.plans.specs import spec_sql, with_vocabulary
 from railhouse.schemas import BRONZE, RESPONSE
 from railhouse.session import CLUSTER_DEFAULTS
+from railhouse.sources.warehouse import Warehouse
 from railhouse.streaming import episodes, facts, ingest, monitors, stops
 from railhouse.streaming.runtime import catch_up, file_stream
 from tests.compare import assert_same_rows, expected_rows, run_sql, tuples
 from tests.faults import crash_before, data_files
 from tests.feeds import deliver, row
+from tests.together import start_cases
 
 LATEST_EVENTS = with_vocabulary(
     """SELECT train_number, station_short_code, event_type, scheduled_time, row_id, actual_time,
@@ -38,12 +41,14 @@ def inbox(tmp_path):
     return tmp_path / "inbox"
 
 
-@pytest.fixture
-def resume(spark, inbox, warehouse):
-    def run(job, schema=BRONZE):
-        catch_up(job(file_stream(spark, str(inbox), schema, files_per_batch=1), warehouse))
+def resume_stream(inbox, warehouse, job, schema=BRONZE):
+    arriving = file_stream(warehouse.spark, str(inbox), schema, files_per_batch=1)
+    catch_up(job(arriving, warehouse))
+
 
-    return run
+@pytest.fixture
+def resume(inbox, warehouse):
+    return partial(resume_stream, inbox, warehouse)
 
 
 def shuffled_thirds(path: str):
@@ -60,27 +65,39 @@ def forget_last_commit(warehouse):
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-def feed_with_replays(resume, inbox, warehouse, job, path, schema=BRONZE):
+def feed_with_replays(inbox, warehouse, job, path, schema=BRONZE):
     for number, third in enumerate(shuffled_thirds(path)):
         pq.write_table(third, inbox / f"{number}.parquet")
         if number:
             forget_last_commit(warehouse)
-        resume(job, schema)
+        resume_stream(inbox, warehouse, job, schema)
     written = data_files(warehouse.root)
-    resume(job, schema)
+    resume_stream(inbox, warehouse, job, schema)
     assert data_files(warehouse.root) == written
 
 
+@pytest.fixture(scope="module")
+def replays(request, spark, odd_feed, tmp_path_factory):
+    def check(inbox, job, table, query):
+        warehouse = Warehouse.temporary(spark)
+        feed_with_replays(inbox, warehouse, job, f"{odd_feed}/train_events.parquet")
+        stored = table(warehouse).read().drop("batch_id")
+        assert_same_rows(stored, run_sql(odd_feed, spec_sql(query)))
+
+    def prepare(name):
+        return partial(check, tmp_path_factory.mktemp("inbox"), *JOBS[name])
+
+    yield from start_cases(request, prepare)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_rows_and_replayed_batches(odd_feed, inbox, warehouse, resume, name):
-    job, table, query = JOBS[name]
-    feed_with_replays(resume, inbox, warehouse, job, f"{odd_feed}/train_events.parquet")
-    assert_same_rows(table(warehouse).read().drop("batch_id"), run_sql(odd_feed, spec_sql(query)))
+def test_shuffled_rows_and_replayed_batches(request, replays, name):
+    replays[request.node.nodeid].result()
 
 
-def test_fact_of_shuffled_rows_and_replayed_batches(odd_feed, inbox, warehouse, resume):
+def test_fact_of_shuffled_rows_and_replayed_batches(odd_feed, inbox, warehouse):
     path = f"{odd_feed}/train_events.parquet"
-    feed_with_replays(resume, inbox, warehouse, facts.upsert_events, path)
+    feed_with_replays(inbox, warehouse, facts.upsert_events, path)
     fact, ids = facts.live_events(warehouse).read(), ["station_short_code", "station_id"]
     assert_same_rows(fact.drop("station_id"), run_sql(odd_feed, LATEST_EVENTS))
     assert_same_rows(fact.select(*ids).distinct(), warehouse.dim_stations.read().select(*ids))
@@ -93,9 +110,9 @@ def test_streamed_fact_has_the_latest_events_and_one_id_per_station(spark, any_f
     assert sorted(dict(pairs).values()) == list(range(1, len(pairs) + 1))
 
 
-def test_responses_are_landed_or_quarantined_once(odd_feed, inbox, warehouse, resume):
+def test_responses_are_landed_or_quarantined_once(odd_feed, inbox, warehouse):
     path = f"{odd_feed}/train_responses.parquet"
-    feed_with_replays(resume, inbox, warehouse, ingest.land_responses, path, RESPONSE)
+    feed_with_replays(inbox, warehouse, ingest.land_responses, path, RESPONSE)
     landed = "SELECT * EXCLUDE (request_date, has_stop) FROM landed_rows WHERE has_stop"
     stored = ingest.landed_rows(warehouse).read().drop("request_date", "batch_id")
     assert_same_rows(stored, run_sql(odd_feed, with_vocabulary(landed)))
