@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions.flags import first_name_where, is_true
-from railhouse.operators.merge import unseen_rows
-from railhouse.plans.events import EVENT_KEY, having, typed_rows
+from railhouse.plans.events import EVENT_KEY, EVENT_SORT_KEY, having, typed_rows
 from railhouse.plans.silver.watermarks import file_watermarks
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import pin
@@ -80,29 +79,36 @@ def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_losses(listing: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per file, what a strict date watermark skips, what is lost for good, and how far back."""
-    rows = typed_rows(bronze, "departure_date")
+    rows = typed_rows(bronze)
     marks = pin(file_watermarks(listing, rows).select("file_path", "watermark")).frame
-    listed = rows.join(marks, "file_path")
-    too_late = is_true(F.col("departure_date") <= F.col("watermark"))
-    skipped = pin(
-        listed.where(too_late)
-        .groupBy("file_path", *EVENT_KEY)
-        .agg(
-            F.count("*").alias("rows"),
-            F.max(F.datediff("watermark", "departure_date") + 1).alias("days"),
-        )
-    ).frame
-    lost = unseen_rows(skipped.select(*EVENT_KEY), listed.where(~too_late))
-    losses = (
-        skipped.join(lost.withColumn("lost", F.lit(True)), EVENT_KEY, "left")
+    classified = (
+        having(rows, "departure_date")
+        .join(marks, "file_path")
+        .withColumn("skipped", is_true(F.col("departure_date") <= F.col("watermark")))
+    )
+    skipped = classified.where("skipped").groupBy("file_path").agg(
+        F.count("*").alias("skipped_rows"),
+        F.max(F.datediff("watermark", "departure_date") + 1).alias("lookback_days"),
+    )
+
+    # An event shrinks to one row per file that skipped it, plus one if any file loaded it.
+    skipping_file = F.when(F.col("skipped"), F.col("file_path")).alias("file_path")
+    loaded = F.bool_or(F.col("file_path").isNull()).over(Window.partitionBy(*EVENT_SORT_KEY))
+    lost = (
+        having(classified, *EVENT_KEY)
+        .select(*EVENT_KEY, skipping_file)
+        .distinct()
+        .withColumn("loaded", loaded)
+        .where(~F.col("loaded"))
         .groupBy("file_path")
-        .agg(
-            F.sum("rows").alias("skipped_rows"),
-            F.count("lost").alias("lost_events"),
-            F.max("days").alias("lookback_days"),
-        )
+        .agg(F.count("*").alias("lost_events"))
+    )
+    return (
+        marks.join(skipped, "file_path", "left")
+        .join(lost, "file_path", "left")
+        .select("file_path", "watermark", "skipped_rows", "lost_events", "lookback_days")
+        .fillna(0)
     )
-    return marks.join(losses, "file_path", "left").fillna(0)
 
 
 def watermark_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
