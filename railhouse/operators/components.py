@@ -1,41 +1,37 @@
-"""Connected components by randomised contraction.
+"""Connected components by contraction.
 
-Every node merges into the neighbour with the least random priority, which shrinks any graph by a
-constant share per pass on average (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Passes go on until the remaining links are counted to fit one task.
+Every node merges into the neighbour of least priority. With random priorities that shrinks any
+graph by a constant share per pass on average (Bögeholz, Brand and Todor, "In-database connected
+component analysis", 2020). Passes go on until no link is left.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railhouse.schemas import struct
 from railhouse.sources.scratch import Scratch, pin
 
-LINKS_PER_TASK = 1_000_000
 
-
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``label`` for the nodes that the undirected ``links`` (a, b) tie to another.
 
-    Two nodes have the same label, which is some node among them, if a path connects them.
+    The label is the least node that a path leads to.
     """
     with Scratch(links.sparkSession, "components") as scratch:
         remaining = scratch.pin(_simplified(links))
+        if not remaining.rows:
+            return pin(remaining.frame.toDF("node", "label")).frame
         merges = []
-        while remaining.rows > links_per_task:
-            merged = scratch.pin(_merge_targets(remaining.frame, seed=len(merges))).frame
-            remaining = scratch.pin(_simplified(_renamed(remaining.frame, merged)))
-            merges.append(merged)
+        while remaining.rows:
+            merges.append(scratch.pin(_merge_targets(remaining.frame, turn=len(merges))).frame)
+            remaining = scratch.pin(_simplified(_renamed(remaining.frame, merges[-1])))
 
-        labels = _label_remainder(remaining.frame)
+        roots = merges.pop().toDF("node", "root")
         for merged in reversed(merges):
-            known = scratch.pin(labels).frame.withColumnRenamed("node", "target")
-            labels = merged.join(known, "target", "left").select(
-                "node", F.coalesce("label", "target").alias("label")
-            )
-        return pin(labels).frame
+            followed = merged.join(roots.toDF("target", "root"), "target", "left")
+            roots = followed.select("node", F.coalesce("root", "target").alias("root"))
+        roots = scratch.pin(roots).frame
+        least = scratch.pin(roots.groupBy("root").agg(F.min("node").alias("label"))).frame
+        return pin(roots.join(least, "root").drop("root")).frame
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -43,9 +39,11 @@ def _simplified(links: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(links: DataFrame, turn: int) -> DataFrame:
     def ranked(end: str):
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
+        # Links often point to the least node of a group. Going by node takes such a star at once.
+        priority = F.xxhash64(F.lit(turn), end) if turn % 3 == 2 else F.lit(0)
+        return F.struct(priority.alias("priority"), F.col(end).alias("node"))
 
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer")
@@ -58,18 +56,3 @@ def _renamed(links: DataFrame, merged: DataFrame) -> DataFrame:
         moved = links.join(merged.withColumnRenamed("node", end), end)
         links = moved.withColumn(end, F.col("target")).drop("target")
     return links
-
-
-def _label_remainder(links: DataFrame) -> DataFrame:
-    def label(table: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays(table["a"].chunks + table["b"].chunks).dictionary_encode()
-        a, b = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table({"node": ends.dictionary, "label": ends.dictionary.take(root)})
-
-    kind = links.schema["a"].dataType
-    return links.groupBy(F.lit(True)).applyInArrow(label, struct(node=kind, label=kind))

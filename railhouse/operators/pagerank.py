@@ -1,9 +1,8 @@
 """Weighted PageRank for a fixed number of iterations.
 
-In every iteration all nodes get the same refill: the random jump plus their share of what dead
-ends held. Summing that up as one goes would take a Spark action per iteration. Instead the refill
-is the value of one more node, the null one. It hands that value to every node, and learns its next
-value from whatever flows into dead ends. An iteration is then one join and one aggregate.
+An iteration is one join and one aggregate. Whatever does not flow along an edge, the random jump
+and the scores of dead ends, goes to all nodes alike. That refill is a single number, which follows
+from a sum taken while the iteration is written.
 """
 
 from pyspark.sql import DataFrame
@@ -11,15 +10,8 @@ from pyspark.sql import functions as F
 
 from railhouse.sources.scratch import Scratch, pin
 
-# Up to this many moves, an iteration is less work than a shuffle.
-MOVES_PER_TASK = 100_000
 
-_ITERATIONS_PER_PLAN = 10
-
-
-def pagerank(
-    edges: DataFrame, iterations: int, damping: float = 0.85, moves_per_task: int = MOVES_PER_TASK
-) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """``node`` and ``score`` for both ends of ``edges`` (node, successor, weight).
 
     Scores start equal and add up to 1. No end may be null. ``edges`` is read more than once.
@@ -27,43 +19,24 @@ def pagerank(
     ends = edges.select("node", "weight").union(edges.select("successor", F.lit(0)))
     with Scratch(edges.sparkSession, "pagerank") as scratch:
         nodes = scratch.pin(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
+        moves = scratch.pin(_moves(edges, nodes.frame, damping)).frame
         even = 1 / max(nodes.rows, 1)
-        graph = scratch.pin(_moves(edges, nodes.frame, damping, even))
+        scores = nodes.frame.select("node", F.lit(even).alias("score"))
+        for _ in range(iterations):
+            flows = scores.join(moves, "node").groupBy("successor")
+            received = flows.agg(F.sum(F.col("score") * F.col("share"))).toDF("node", "score")
+            received = scratch.pin(received, total=F.sum("score"))
+            refill = (1 - (received.figures["total"] or 0)) * even
+            scores = received.frame.withColumn("score", F.col("score") + refill)
+        return pin(scores).frame
 
-        jump = (1 - damping) * even
-        first_refill = jump + damping * even * even * F.count_if(F.col("outgoing") == 0)
-        scores = nodes.frame.select("node", F.lit(even).alias("score")).union(
-            nodes.frame.agg(first_refill).select(F.lit(None), "*")
-        )
-        moves = graph.frame
-        if graph.rows <= moves_per_task:
-            moves, scores = F.broadcast(moves), scores.coalesce(1)
-        received = F.sum(F.col("score") * F.col("share"))
-        next_score = received + F.when(F.col("successor").isNull(), jump).otherwise(0.0)
-        for iteration in range(1, iterations + 1):
-            scores = (
-                scores.join(moves, F.col("node").eqNullSafe(F.col("giver")))
-                .groupBy("successor")
-                .agg(next_score)
-                .toDF("node", "score")
-            )
-            if iteration % _ITERATIONS_PER_PLAN == 0 and iteration < iterations:
-                scores = scratch.pin(scores).frame
-        return pin(scores).frame.where(F.col("node").isNotNull())
 
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each node hands to each ``successor``.
 
-def _moves(edges: DataFrame, nodes: DataFrame, damping: float, even: float) -> DataFrame:
-    """The ``share`` of its value that each ``giver`` hands to each ``successor``."""
+    A move of nothing to itself keeps a node that no edge leads to in the result.
+    """
     along_edges = edges.join(nodes, "node").select(
-        "node", "successor", damping * F.col("weight") / F.col("outgoing")
-    )
-    refills = nodes.select(F.lit(None), "node", F.lit(1.0))
-    moves = along_edges.union(refills).toDF("giver", "successor", "share")
-
-    stranded = F.sum(F.when(F.col("outgoing") == 0, F.col("share")).otherwise(0.0))
-    to_refill = (
-        moves.join(nodes.withColumnRenamed("node", "successor"), "successor")
-        .groupBy("giver")
-        .agg((damping * even * stranded).alias("share"))
+        "node", "successor", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
-    return moves.unionByName(to_refill, allowMissingColumns=True)
+    return along_edges.union(nodes.select("node", "node", F.lit(0.0)))

@@ -1,74 +1,50 @@
-"""Cheapest paths over edges of non-negative cost, relaxed block by block.
+"""Cheapest paths over edges of non-negative cost, by relaxing a frontier.
 
-The edges are hashed into blocks of bounded size. In a pass every block settles the distances as
-far as its own edges allow, and an aggregate keeps the best of all blocks. A pass gains at least
-one edge on every path, and many where the blocks are few.
+Only the nodes whose distance has just improved are joined to their edges, and an aggregate keeps
+the best offer per node. Passes go on until nothing improves.
 """
 
-import heapq
-import math
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railhouse.schemas import LONG, struct
 from railhouse.sources.scratch import Scratch, pin
 
-EDGES_PER_TASK = 500_000
+# The frontier advances this many edges before the table of all distances is written again.
+_EDGES_PER_PASS = 4
 
 
-def shortest_paths(
-    edges: DataFrame, starts: DataFrame, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``node``, ``distance`` and ``hops`` for all that ``edges`` lead to from ``starts`` (node).
 
     An edge is (node, successor, cost), with a whole-number cost. ``hops`` is the fewest edges
     among the cheapest paths.
     """
     zero = F.lit(0).cast("long")
-    schema = struct(node=edges.schema["node"].dataType, distance=LONG, hops=LONG)
     with Scratch(edges.sparkSession, "paths") as scratch:
-        graph = scratch.pin(edges)
-        blocks = max(1, math.ceil(graph.rows / edges_per_task))
-        block = F.pmod(F.xxhash64("node", "successor"), F.lit(blocks))
-        best = scratch.pin(starts.select("node", zero.alias("distance"), zero.alias("hops"))).frame
+        graph = scratch.pin(edges).frame
+        known = starts.select("node").distinct()
+        known = known.withColumns({"distance": zero, "hops": zero, "improved": F.lit(True)})
         while True:
-            known = graph.frame.join(best, "node", "left").withColumn("block", block)
-            merged = _best_of(best, known.groupBy("block").applyInArrow(_block_relaxer(), schema))
-            if blocks == 1:
-                return pin(merged.drop("improved")).frame
-            result = scratch.pin(merged, improved=F.count_if("improved"))
-            best = result.frame.drop("improved")
-            if not result.figures["improved"]:
-                return pin(best).frame
-
-
-def _best_of(known: DataFrame, offers: DataFrame) -> DataFrame:
-    both = known.withColumn("improved", F.lit(False)).unionByName(
-        offers.withColumn("improved", F.lit(True))
+            best = scratch.pin(known, improved=F.count_if("improved"))
+            if not best.figures["improved"]:
+                return pin(best.frame.drop("improved")).frame
+            frontier = best.frame.where("improved")
+            known = best.frame.withColumn("improved", F.lit(False))
+            for _ in range(_EDGES_PER_PASS):
+                frontier = _best_per_node(_offers(frontier, graph))
+                known = known.union(frontier)
+            known = _best_per_node(known)
+
+
+def _offers(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    return frontier.join(edges, "node").select(
+        F.col("successor").alias("node"),
+        (F.col("distance") + F.col("cost")).alias("distance"),
+        (F.col("hops") + 1).alias("hops"),
+        "improved",
     )
-    least = F.min(F.struct("distance", "hops", "improved"))
-    return both.groupBy("node").agg(least.alias("best")).select("node", "best.*")
-
 
-def _block_relaxer():
-    # A nested function travels to the executors by value, so they need not have this package.
-    def relax(block: pa.Table) -> pa.Table:
-        leaving, reached = defaultdict(list), set()
-        for edge in block.to_pylist():
-            leaving[edge["node"]].append((edge["successor"], edge["cost"]))
-            if edge["distance"] is not None:
-                reached.add((edge["distance"], edge["hops"], edge["node"]))
-        queue, settled = sorted(reached), {}
-        while queue:
-            distance, hops, node = heapq.heappop(queue)
-            if node not in settled:
-                settled[node] = {"node": node, "distance": distance, "hops": hops}
-                for successor, cost in leaving[node]:
-                    heapq.heappush(queue, (distance + cost, hops + 1, successor))
-        schema = block.select(["node", "distance", "hops"]).schema
-        return pa.Table.from_pylist(list(settled.values()), schema)
 
-    return relax
+def _best_per_node(paths: DataFrame) -> DataFrame:
+    least = F.min(F.struct("distance", "hops", "improved"))
+    return paths.groupBy("node").agg(least.alias("best")).select("node", "best.*")

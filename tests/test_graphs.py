@@ -1,4 +1,4 @@
-"""The graph operators against brute force, also with tasks so small that many passes are needed."""
+"""The graph operators against brute force."""
 
 import random
 from collections import defaultdict
@@ -19,8 +19,7 @@ def random_edges(nodes: int, edges: int) -> list[tuple[int, int, int]]:
     return [(a, b, chance.randint(0, 4)) for a, b in sorted(pairs)]
 
 
-@pytest.mark.parametrize("links_per_task", [0, 20, 10_000])
-def test_components_of_a_path_a_star_and_random_links(spark, links_per_task):
+def test_components_of_a_path_a_star_and_random_links(spark):
     links = [(a, b) for a, b, _ in random_edges(60, 35)]
     links += [(n, n + 1) for n in range(100, 200)] + [(300, n) for n in range(301, 380)]
     groups = {node: frozenset([node]) for link in links for node in link}
@@ -30,14 +29,13 @@ def test_components_of_a_path_a_star_and_random_links(spark, links_per_task):
 
     frame = local_frame(spark, [*links, *links[:5], (500, 500)], struct(a=LONG, b=LONG))
     found = defaultdict(set)
-    for node, label in tuples(connected_components(frame, links_per_task)):
+    for node, label in tuples(connected_components(frame)):
         found[label].add(node)
     assert set(map(frozenset, found.values())) == set(groups.values())
-    assert all(label in members for label, members in found.items())
+    assert all(label == min(members) for label, members in found.items())
 
 
-@pytest.mark.parametrize("edges_per_task", [15, 10_000])
-def test_shortest_paths_with_free_edges_and_ties(spark, edges_per_task):
+def test_shortest_paths_with_free_edges_and_ties(spark):
     edges = random_edges(30, 70)
     best = {0: (0, 0)}
     for _ in range(30):
@@ -47,14 +45,13 @@ def test_shortest_paths_with_free_edges_and_ties(spark, edges_per_task):
                 best[b] = min(best.get(b, offer), offer)
 
     frame = local_frame(spark, edges, struct(node=LONG, successor=LONG, cost=LONG))
-    found = shortest_paths(frame, spark.range(1).toDF("node"), edges_per_task)
+    found = shortest_paths(frame, spark.range(1).toDF("node"))
     assert 10 < len(best) < 30
     assert tuples(found) == sorted((node, *path) for node, path in best.items())
 
 
-@pytest.mark.parametrize("moves_per_task", [0, 10_000])
 @pytest.mark.parametrize("iterations", [0, 1, 7, 12])
-def test_pagerank_with_dead_ends(spark, iterations, moves_per_task):
+def test_pagerank_with_dead_ends(spark, iterations):
     edges = [(a, b, weight + 1) for a, b, weight in random_edges(20, 30)]
     nodes = {node for a, b, _ in edges for node in (a, b)}
     totals = {node: sum(weight for a, _, weight in edges if a == node) for node in nodes}
@@ -68,5 +65,5 @@ def test_pagerank_with_dead_ends(spark, iterations, moves_per_task):
 
     frame = local_frame(spark, edges, struct(node=LONG, successor=LONG, weight=LONG))
     assert 0 in totals.values()
-    found = pagerank(frame, iterations, moves_per_task=moves_per_task)
+    found = pagerank(frame, iterations)
     assert dict(tuples(found)) == pytest.approx(scores, abs=1e-14)
