@@ -27,4 +27,8 @@ class MissingCalendar(ValidationError):
 
 
 class BrokenStar(ValidationError):
-    """Ids in the stored fact and its dimensions do not match one to one."""
+    """A table of the star is missing, or its ids do not match one to one."""
+
+
+class UnfinishedRebuild(ValidationError):
+    """A table was read while it and others are being rebuilt, or after that was cut short."""

@@ -6,11 +6,12 @@ must follow from its key. Each is safe to repeat, also after a stop in the middl
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from railhouse.functions.keys import same_key
 from railhouse.operators.latest import latest_per_key
+from railhouse.sources.local_rows import empty_frame
 from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import Table
 
@@ -18,39 +19,36 @@ from railhouse.sources.table import Table
 def merge_into(
     table: Table,
     batch: DataFrame,
+    keys: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
-    touched: Collection | None = None,
-) -> None:
-    """Replace the partitions that ``batch`` touches with ``combine(their rows, batch)``.
+) -> list[str | None]:
+    """Store ``combine(stored rows, batch)``, and return the partitions that the batch touches.
 
-    ``batch`` is computed once. It is pinned to find its partitions, unless the caller knows the
-    ``touched`` ones already.
+    ``combine`` must leave stored rows alone whose ``keys`` the batch lacks. A partition that holds
+    none of the batch's keys then only gains rows, and is appended to instead of being rewritten.
+    ``batch`` is computed once.
     """
-    if not table.exists():
-        table.append(combine(table.read(), batch))
-        return
     with Scratch(table.spark, "merge") as scratch:
-        if touched is None:
-            # The array keeps the null partition in the set.
-            pinned = scratch.pin(batch, touched=F.collect_set(F.array(table.partition_of_row())))
-            batch, touched = pinned.frame, [value for (value,) in pinned.figures["touched"]]
-        if touched:
-            table.rewrite(combine(table.read(touched), batch))
-
-
-def upsert(
-    table: Table,
-    batch: DataFrame,
-    keys: Sequence[str],
-    version: str,
-    touched: Collection | None = None,
-) -> None:
-    """Leave the table with the greatest ``version`` of each key, stored or in the batch."""
+        pinned = scratch.pin(batch, touched=table.partitions_figure())
+        batch, touched, contested = pinned.frame, pinned.figures["touched"], []
+        if touched and table.exists():
+            hashes = scratch.pin(_key_hashes(table, batch, keys).distinct()).frame
+            contested = table.partitions_of(_with_hash_in(table.read(touched), hashes, keys))
+        if contested:
+            table.rewrite(combine(table.read(contested), batch.where(table.lies_in(contested))))
+        if len(contested) < len(touched):
+            nothing = empty_frame(table.spark, table.schema)
+            table.append(combine(nothing, batch.where(~table.lies_in(contested))))
+    return touched
+
+
+def upsert(table: Table, batch: DataFrame, keys: Sequence[str], version: str) -> list[str | None]:
+    """Leave the table with the greatest ``version`` of each key; return the touched partitions."""
 
     def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return latest_per_key(stored.unionByName(incoming), keys, version)
 
-    merge_into(table, batch.select(*table.schema.names), newest, touched)
+    return merge_into(table, batch.select(*table.schema.names), keys, newest)
 
 
 def missing_rows(
@@ -58,24 +56,23 @@ def missing_rows(
 ) -> DataFrame:
     """The rows whose key the table lacks, repeats included; valid for as long as ``scratch`` is.
 
-    ``rows`` may hold several loads, numbered from 0 up in the column ``turn``. A key then goes to
-    the first load that has it, as if they had run one by one. ``rows`` is read more than once.
+    ``rows`` may hold several loads, numbered in the column ``turn``. A key then goes to the first
+    load that has it, as if they had run one by one. ``rows`` is read more than once.
     """
-    if turn is None and not table.exists():
-        return rows
-    rows = rows.withColumn("_turn", F.col(turn) if turn else F.lit(0))
-    stored = _stored_beside(table, rows).select(*keys, F.lit(-1))
-    contested = (
-        rows.select(*keys, "_turn")
-        .union(stored)
-        .groupBy(*keys)
-        .agg(F.min("_turn").alias("_first"), F.max("_turn").alias("_last"))
-        .where(F.col("_first") < F.col("_last"))
-    )
+    firsts = first_turns(rows, keys, turn, scratch) if turn else rows
+    if not table.exists():
+        return firsts
     # Only the overlap is joined back. It is mostly small enough to spare the rows a shuffle.
-    taken = scratch.pin(contested).frame.alias("taken")
-    too_late = same_key("new", "taken", keys) & (F.col("_turn") > F.col("_first"))
-    return rows.alias("new").join(taken, too_late, "left_anti").drop("_turn")
+    taken = scratch.pin(_stored_beside(table, rows, keys, scratch).select(*keys).distinct()).frame
+    return firsts.alias("new").join(taken.alias("old"), same_key("new", "old", keys), "left_anti")
+
+
+def first_turns(rows: DataFrame, keys: Sequence[str], turn: str, scratch: Scratch) -> DataFrame:
+    """The rows that have the least ``turn`` of their key; valid for as long as ``scratch`` is."""
+    spans = rows.groupBy(*keys).agg(F.min(turn).alias("_first"), F.max(turn).alias("_last"))
+    contested = scratch.pin(spans.where("_first < _last")).frame.alias("contested")
+    too_late = same_key("new", "contested", keys) & (F.col(turn) > F.col("_first"))
+    return rows.alias("new").join(contested, too_late, "left_anti")
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -91,7 +88,9 @@ def append_unseen(table: Table, rows: DataFrame, **stamps: Column) -> None:
 
     ``stamps`` fill further columns of the table, which are not compared.
     """
-    table.append(unseen_rows(rows, _stored_beside(table, rows)).withColumns(stamps))
+    with Scratch(table.spark, "unseen") as scratch:
+        seen = _stored_beside(table, rows, rows.columns, scratch)
+        table.append(unseen_rows(rows, seen).withColumns(stamps))
 
 
 def update_where(
@@ -108,6 +107,24 @@ def update_where(
         table.rewrite(table.read(touched).withColumns(changes))
 
 
-def _stored_beside(table: Table, rows: DataFrame) -> DataFrame:
-    """What the table holds in the partitions that ``rows`` belong to."""
-    return table.read(table.partitions_of(rows) if table.exists() else [])
+def _stored_beside(
+    table: Table, rows: DataFrame, keys: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """The stored rows that may share their key with one of ``rows``, found by its hash."""
+    if not table.exists():
+        return table.read()
+    seen = Observation()
+    watched = rows.observe(seen, table.partitions_figure().alias("touched"))
+    hashes = scratch.pin(_key_hashes(table, watched, keys))
+    touched = seen.get["touched"] if hashes.rows else []
+    return _with_hash_in(table.read(touched), hashes.frame.distinct(), keys)
+
+
+def _key_hashes(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # A hash depends on the type, so the keys take the types that they are stored in.
+    as_stored = (F.col(key).cast(table.schema[key].dataType) for key in keys)
+    return rows.select(F.xxhash64(*as_stored).alias("_hash"))
+
+
+def _with_hash_in(rows: DataFrame, hashes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")

@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 from railhouse.functions.delays import DELAY
 from railhouse.functions.flags import first_name_where
 from railhouse.functions.times import utc_date
-from railhouse.operators.merge import merge_into
+from railhouse.operators.merge import merge_into, upsert
 from railhouse.plans.chain.progress import log_load, next_load_no, unfinished
-from railhouse.plans.events import STATION, keyed_rows, latest_events
+from railhouse.plans.events import EVENT_SORT_KEY, STATION, keyed_rows
+from railhouse.schemas import LONG, struct
 from railhouse.sources.feed import Feed
-from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import Table
-from railhouse.sources.warehouse import STATION_DAY, STATION_DAY_MEASURES, Warehouse, file_keys
+from railhouse.sources.warehouse import (
+    BY_SCHEDULED_DAY,
+    EVENT_IDENTITY,
+    STATION_DAY,
+    STATION_DAY_MEASURES,
+    Warehouse,
+    file_keys,
+)
 
 
 def station_days(events: DataFrame) -> DataFrame:
@@ -28,12 +35,17 @@ def station_days(events: DataFrame) -> DataFrame:
     )
 
 
-def refresh_station_days(batch: DataFrame, bronze: DataFrame, table: Table, load_no: int) -> None:
-    """Recompute the days that ``batch`` touches, or all of them if nothing is stored yet.
+def event_delays(warehouse: Warehouse) -> Table:
+    """The newest delay of every event that the aggregate has counted, by day."""
+    schema = struct(EVENT_IDENTITY, row_id=LONG, difference_in_minutes=LONG)
+    return warehouse.table("event_delays", schema, BY_SCHEDULED_DAY)
 
-    ``bronze`` holds every row so far, the batch's included. A correction can lower a maximum, so
-    days are recomputed from it rather than adjusted by differences. That also makes the refresh
-    safe to repeat.
+
+def refresh_station_days(batch: DataFrame, warehouse: Warehouse, load_no: int) -> None:
+    """Take a batch of bronze rows into ``event_delays``, and recompute the days that it touches.
+
+    A correction can lower a maximum, so days are recomputed rather than adjusted by differences.
+    That also makes the refresh safe to repeat. No event of another day is read.
     """
     keys, names = STATION_DAY.names, STATION_DAY_MEASURES.names
 
@@ -50,23 +62,9 @@ def refresh_station_days(batch: DataFrame, bronze: DataFrame, table: Table, load
             F.coalesce(change, "state").alias("state"),
         )
 
-    with Scratch(table.spark, "days") as scratch:
-        rows = _on_days_of(batch, bronze, scratch) if table.exists() else bronze
-        merge_into(table, station_days(latest_events(rows)), combine)
-
-
-def _on_days_of(batch: DataFrame, bronze: DataFrame, scratch: Scratch) -> DataFrame:
-    """The bronze rows that are scheduled on a UTC day on which the batch has an event."""
-    day = utc_date("scheduled_time").cast("string").alias("day")
-    days = scratch.pin(
-        keyed_rows(batch).select(day).distinct(),
-        earliest=F.min("day"),
-        latest=F.concat(F.max("day"), F.lit("T24")),
-    )
-    # Valid times sort as text, so the scan skips the files and row groups outside this span.
-    span = F.lit(days.figures["earliest"]), F.lit(days.figures["latest"])
-    near = bronze.where(F.col("scheduledTime").between(*span))
-    return near.join(days.frame, F.left("scheduledTime", F.lit(10)) == F.col("day"), "left_semi")
+    events = event_delays(warehouse)
+    touched = upsert(events, keyed_rows(batch), EVENT_SORT_KEY, "row_id")
+    merge_into(warehouse.gold_station_days, station_days(events.read(touched)), keys, combine)
 
 
 def follow_bronze(warehouse: Warehouse) -> None:
@@ -74,15 +72,15 @@ def follow_bronze(warehouse: Warehouse) -> None:
     bronze, log = warehouse.bronze, warehouse.gold_log
     if paths := unfinished(warehouse.bronze_log.read(), log):
         load_no = next_load_no(log)
-        batch = bronze.read(file_keys(paths))
-        refresh_station_days(batch, bronze.read(), warehouse.gold_station_days, load_no)
+        batch = bronze.read(file_keys(paths) if event_delays(warehouse).exists() else None)
+        refresh_station_days(batch, warehouse, load_no)
         log_load(log, paths, load_no)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the aggregate from the logged files, refresh it with the rest, and show what moved."""
-    feed, table = Feed(spark, data_dir), Warehouse.temporary(spark).gold_station_days
-    refresh_station_days(feed.logged_rows(), feed.logged_rows(), table, load_no=1)
-    refresh_station_days(feed.pending_rows(), feed.rows(), table, load_no=2)
+    feed, warehouse = Feed(spark, data_dir), Warehouse.temporary(spark)
+    refresh_station_days(feed.logged_rows(), warehouse, load_no=1)
+    refresh_station_days(feed.pending_rows(), warehouse, load_no=2)
     state = F.when(F.col("load_no") == 2, F.col("state")).otherwise("same")
-    return table.read().withColumn("state", state).drop("load_no")
+    return warehouse.gold_station_days.read().withColumn("state", state).drop("load_no")

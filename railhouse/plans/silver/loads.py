@@ -18,7 +18,7 @@ from railhouse.plans.silver.watermarks import current_watermark, rows_after
 from railhouse.schemas import BRONZE, LANDING
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import Scratch
-from railhouse.sources.table import Table
+from railhouse.sources.table import Table, rebuilding
 from railhouse.sources.warehouse import SILVER_ROW, Warehouse, file_key
 
 LOOKBACK_DAYS = 7
@@ -100,8 +100,10 @@ def load_with_lookback(
 
 def backfill(bronze: DataFrame, silver: Table, log: Table) -> None:
     """Replace silver and its log from all of bronze. No file's rows depend on another file."""
-    silver.overwrite(file_batches(typed_rows(checked(bronze))))
-    log.overwrite(file_log_entries(silver.read()))
+    rows = file_batches(typed_rows(checked(bronze)))
+    with rebuilding(silver, log):
+        silver.overwrite(rows)
+        log.overwrite(file_log_entries(silver.read()))
 
 
 def _last_day() -> Column:

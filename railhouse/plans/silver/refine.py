@@ -14,9 +14,10 @@ from railhouse.functions.times import utc_hour
 from railhouse.sources.scratch import pin
 
 
-def batch_fill() -> Column:
-    """The aggregate that gives a batch's fill."""
-    return fill_minutes(F.avg(observed_seconds())).alias("fill")
+def batch_fill(member: Column | None = None) -> Column:
+    """The aggregate that gives the fill of a batch: of all rows, or those that are a ``member``."""
+    seconds = observed_seconds() if member is None else F.when(member, observed_seconds())
+    return fill_minutes(F.avg(seconds)).alias("fill")
 
 
 def refine(

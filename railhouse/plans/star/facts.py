@@ -36,11 +36,12 @@ def in_calendar(silver: DataFrame, warehouse: Warehouse, strict: bool) -> DataFr
 
 
 def fact_rows(dated: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Key rows that are ``in_calendar`` to the other stored dimensions.
+    """Key rows that are ``in_calendar``, and have a ``load_no``, to the other stored dimensions.
 
     ``scheduled_date`` is a UTC day, so around midnight it is not the service day of ``date_id``.
     """
-    rows = dated.withColumn("scheduled_date", utc_date("scheduled_time"))
+    derived = {"scheduled_date": utc_date("scheduled_time"), "first_load": F.col("load_no")}
+    rows = dated.withColumns(derived)
     for dimension in DIMENSIONS:
         rows = with_id(rows, dimension, warehouse)
     return rows

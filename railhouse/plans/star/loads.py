@@ -2,22 +2,24 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.errors import MissingCalendar
 from railhouse.operators.concurrency import run_together
-from railhouse.operators.merge import missing_rows
+from railhouse.operators.merge import first_turns, missing_rows
 from railhouse.plans.events import STATION, latest_events, typed_rows
 from railhouse.plans.silver.refine import batch_fill, refine
 from railhouse.plans.star import parameters
 from railhouse.plans.star.calendar import calendar_days, unknown_day
 from railhouse.plans.star.dimensions import DIMENSIONS, refresh_dimensions
 from railhouse.plans.star.facts import fact_rows, in_calendar
+from railhouse.schemas import struct
 from railhouse.settings import AS_OF, CALENDAR_START
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import Scratch
-from railhouse.sources.warehouse import FACT_ROW, Warehouse
+from railhouse.sources.table import rebuilding
+from railhouse.sources.warehouse import BY_BATCH, FACT_ROW, Warehouse
 
 
 def load_star(
@@ -31,22 +33,29 @@ def load_star(
     """
     if not warehouse.dim_date.exists():
         raise MissingCalendar(f"there is no calendar in {warehouse.root}")
-    fact = warehouse.fact_trains
-    anew = not fact.exists()
-    if not anew and parameters.is_raised(warehouse.parameters, parameters.STAR_FIRST_RUN):
-        fact.clear()
-        anew = True
+    fact, flags = warehouse.fact_trains, warehouse.parameters
     turn = "load_no" if "load_no" in silver.columns else None
     loads = silver if turn else silver.withColumn("load_no", F.lit(load_no))
-    eligible = in_calendar(loads, warehouse, strict=True)
-    with Scratch(warehouse.spark, "star") as scratch:
-        new, _ = run_together(
-            lambda: missing_rows(fact, eligible, ["event_nk"], scratch, turn),
-            lambda: refresh_dimensions(silver, register, warehouse, load_no, anew),
-        )
-        fact.append(fact_rows(new, warehouse))
-    if anew:
-        parameters.clear(warehouse.parameters, parameters.STAR_FIRST_RUN)
+    if fact.exists() and not parameters.is_raised(flags, parameters.STAR_FIRST_RUN):
+        eligible = in_calendar(loads, warehouse, strict=True)
+        with Scratch(warehouse.spark, "star") as scratch:
+            new, _ = run_together(
+                lambda: missing_rows(fact, eligible, ["event_nk"], scratch, turn),
+                lambda: refresh_dimensions(silver, register, warehouse, load_no, anew=False),
+            )
+            fact.append(fact_rows(new, warehouse))
+        return
+
+    new = in_calendar(loads, warehouse, strict=True)
+    members = (dimension.table(warehouse) for dimension in DIMENSIONS)
+    with Scratch(warehouse.spark, "star") as scratch, rebuilding(fact, *members):
+        refresh_dimensions(silver, register, warehouse, load_no, anew=True)
+        if turn:
+            new = first_turns(new, ["event_nk"], turn, scratch)
+        fact.overwrite(fact_rows(new, warehouse))
+        if warehouse.star_offers.exists():
+            warehouse.star_offers.clear()
+    parameters.clear(flags, parameters.STAR_FIRST_RUN)
 
 
 def build_complete_star(bronze: DataFrame, register: DataFrame, warehouse: Warehouse) -> None:
@@ -62,13 +71,14 @@ def build_complete_star(bronze: DataFrame, register: DataFrame, warehouse: Wareh
         calendar = unknown_day(spark)
         if first := events.figures["first"]:
             calendar = calendar.union(calendar_days(spark, first, events.figures["last"]))
-        run_together(
-            lambda: refresh_dimensions(events.frame, register, warehouse, load_no=1, anew=True),
-            lambda: warehouse.dim_date.overwrite(calendar),
-        )
         silver = refine(events.frame, events.figures["fill"]).withColumn("load_no", F.lit(1))
-        dated = in_calendar(silver, warehouse, strict=False)
-        warehouse.fact_trains.overwrite(fact_rows(dated, warehouse))
+        with rebuilding(*warehouse.star()):
+            run_together(
+                lambda: refresh_dimensions(events.frame, register, warehouse, load_no=1, anew=True),
+                lambda: warehouse.dim_date.overwrite(calendar),
+            )
+            dated = in_calendar(silver, warehouse, strict=False)
+            warehouse.fact_trains.overwrite(fact_rows(dated, warehouse))
     # A first build after this one would renumber the days and members under the stored facts.
     if warehouse.parameters.exists():
         parameters.clear(warehouse.parameters, *parameters.FIRST_RUN_FLAGS)
@@ -93,6 +103,20 @@ def first_star(feed: Feed, as_of: date) -> Warehouse:
     return warehouse
 
 
+def recorded_batches(feed: Feed, scratch: Scratch) -> list[DataFrame]:
+    """The silver rows of the feed's logged files, and those of the others.
+
+    One pass parses the rows, stores the two batches apart and takes the mean of each.
+    """
+    names, seen = ("logged", "pending"), Observation()
+    batch = F.when(F.col("logged"), names[0]).otherwise(names[1])
+    rows = typed_rows(feed.rows_marked_logged()).withColumn("batch", batch).drop("logged")
+    table = Warehouse(feed.spark, scratch.folder).table("typed", struct(rows.schema), BY_BATCH)
+    fills = (batch_fill(F.col("batch") == name).alias(name) for name in names)
+    table.append(rows.observe(seen, *fills))
+    return [refine(table.read([name]), seen.get[name]) for name in names]
+
+
 def star_first_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Build the star from all of the feed's rows as one batch, and return the stored fact."""
     return first_star(Feed(spark, data_dir), as_of).fact_trains.read().select(*FACT_ROW.names)
@@ -101,13 +125,12 @@ def star_first_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def star_weekly_merge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Load the logged files, then the rest; return the fact with the keys that its ids lead to."""
     feed = Feed(spark, data_dir)
-    warehouse, *batches = run_together(
-        lambda: prepared_warehouse(feed, as_of),
-        lambda: refine(typed_rows(feed.logged_rows())),
-        lambda: refine(typed_rows(feed.pending_rows())),
-    )
-    for load_no, silver in enumerate(batches, 1):
-        load_star(silver, feed.stations(), warehouse, load_no)
+    with Scratch(spark, "batches") as scratch:
+        warehouse, batches = run_together(
+            lambda: prepared_warehouse(feed, as_of), lambda: recorded_batches(feed, scratch)
+        )
+        for load_no, silver in enumerate(batches, 1):
+            load_star(silver, feed.stations(), warehouse, load_no)
     fact = warehouse.fact_trains.read()
     for dimension in DIMENSIONS:
         fact = fact.join(dimension.table(warehouse).read().drop("load_no"), dimension.id_column)

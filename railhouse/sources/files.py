@@ -1,6 +1,7 @@
 """Folder metadata through Hadoop's file system API, so that any scheme Spark reads will do."""
 
 import re
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,25 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written."""
+    system, location = locate(spark, path)
+    return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, UTC)
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and host, by which a task can find it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it is there, and return its ``uri``."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+    return uri(spark, path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = locate(spark, path)

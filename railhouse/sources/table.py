@@ -3,7 +3,8 @@
 A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,13 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from railhouse.errors import UnfinishedRebuild
 from railhouse.schemas import struct
 from railhouse.sources import files
 from railhouse.sources.local_rows import empty_frame
 from railhouse.sources.scratch import Scratch
 
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
+# A folder beside a table holds rows for some of its partitions, or for all of it, or only says that
+# a rebuild is under way. It counts from when it is marked as ready until it is marked as done.
+_SOME, _ALL, _REBUILD = "rewrite", "overwrite", "rebuild"
+_READY, _DONE = "_READY", "_PUBLISHED"
+
+# The marks of the rebuilds that this process is doing right now.
+_own_rebuilds: set[str] = set()
 
 # What Spark calls the folder of the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -66,15 +73,17 @@ class Table:
         return struct(self.schema, **{self.partitioning.name: self.partitioning.kind})
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path) or self._unpublished() is not None
+        return files.exists(self.spark, self.path) or bool(self._open_stages(_SOME, _ALL))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty.
 
         Other partitions are not even listed, so a read costs the same however large the table is.
         """
-        rows = self._scan(self.path, partitions)
-        if stage := self._unpublished():
+        if (marks := self._open_stages(_REBUILD)) and _own_rebuilds.isdisjoint(marks):
+            raise UnfinishedRebuild(f"{self.path} is being rebuilt; if that stopped, run it again")
+        rows = self._scan(next(iter(self._open_stages(_ALL)), self.path), partitions)
+        for stage in self._open_stages(_SOME):
             rows = self._overlaid(rows, self._scan(stage, partitions))
         return self._declared(rows)
 
@@ -93,15 +102,37 @@ class Table:
         """The partitions that ``rows`` belong to."""
         return [value for (value,) in rows.select(self.partition_of_row()).distinct().collect()]
 
+    def partitions_figure(self) -> Column:
+        """The aggregate that gives ``partitions_of`` in a pass that is made anyway."""
+        # The array keeps the null partition in the set.
+        return F.flatten(F.collect_set(F.array(self.partition_of_row())))
+
+    def lies_in(self, partitions: Collection[str | None]) -> Column:
+        """Whether a row belongs to one of ``partitions``."""
+        return _is_among(self.partition_of_row(), partitions)
+
+    def versions(self) -> dict[str | None, int]:
+        """For the table's writer: a number per stored partition that changes with its files.
+
+        The files are listed, not opened.
+        """
+        self._finish_rewrite()
+        if not self.exists():
+            return {}
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        place = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1)
+        version = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1)))
+        by_folder = listed.load(files.literal(self.path)).groupBy(place).agg(version).collect()
+        return {None if name == _NULL_PARTITION else name: number for name, number in by_folder}
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. Like every write, this takes the declared columns and ignores any others."""
         self._finish_rewrite()
         self._save(self._laid_out(rows), self.path, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, whatever schema it had, with rows computed from elsewhere."""
-        self._finish_rewrite()
-        self._save(self._laid_out(rows), self.path, "overwrite")
+        """Replace the whole table, whatever schema it had, in the safe way of ``rewrite``."""
+        self._stage_and_publish(rows, _ALL)
 
     def clear(self) -> None:
         self.overwrite(empty_frame(self.spark, self.schema))
@@ -118,40 +149,45 @@ class Table:
         one. So the rows are first stored in full beside the table. If publishing them is cut
         short, readers see the staged rows and the next write publishes them again.
         """
+        self._stage_and_publish(rows, _SOME)
+
+    def _stage_and_publish(self, rows: DataFrame, kind: str) -> None:
         self._finish_rewrite()
-        stage = Scratch(self.spark, "rewrite", self._staging)
+        stage = Scratch(self.spark, kind, self._staging)
         self._save(self._laid_out(rows), stage.folder, "errorifexists")
+        if not files.exists(self.spark, self.path):
+            files.move(self.spark, stage.folder, self.path)
+            return
         files.touch(self.spark, f"{stage.folder}/{_READY}")
-        self._publish(stage.folder)
+        self._finish_rewrite()
         stage.discard()
 
     @property
     def _staging(self) -> str:
-        return f"{self.root}/staging/{self.name}"
+        # The underscore hides staged files from those who list the root, as bronze does a landing.
+        return f"{self.root}/_staging/{self.name}"
 
-    def _unpublished(self) -> str | None:
-        for name in files.children(self.spark, self._staging):
-            stage = f"{self._staging}/{name}"
-            markers = files.children(self.spark, stage)
-            if _READY in markers and _PUBLISHED not in markers:
-                return stage
-        return None
+    def _open_stages(self, *kinds: str) -> list[str]:
+        names = files.children(self.spark, self._staging)
+        stages = [f"{self._staging}/{name}" for name in names if name.startswith(kinds)]
+        marks = {stage: files.children(self.spark, stage) for stage in stages}
+        return [stage for stage in stages if _READY in marks[stage] and _DONE not in marks[stage]]
 
     def _finish_rewrite(self) -> None:
-        if stage := self._unpublished():
+        for stage in self._open_stages(_SOME, _ALL):
             self._publish(stage)
 
     def _publish(self, stage: str) -> None:
-        self._save(self._scan(stage), self.path, "overwrite", "dynamic")
-        files.touch(self.spark, f"{stage}/{_PUBLISHED}")
+        whole = stage.startswith(f"{self._staging}/{_ALL}")
+        self._save(self._scan(stage), self.path, "overwrite", "static" if whole else "dynamic")
+        files.touch(self.spark, f"{stage}/{_DONE}")
 
     def _overlaid(self, stored: DataFrame, staged: DataFrame) -> DataFrame:
         if not self.partitioning:
             return staged
-        replaced = [value or _NULL_PARTITION for value in self.partitions_of(staged)]
         # A filter on the partition column alone, so that the replaced files are never opened.
-        partition = F.coalesce(F.col(self.partitioning.name).cast("string"), F.lit(_NULL_PARTITION))
-        return stored.where(~partition.isin(replaced)).unionByName(staged)
+        partition = F.col(self.partitioning.name).cast("string")
+        return stored.where(~_is_among(partition, self.partitions_of(staged))).unionByName(staged)
 
     def _scan(self, root: str, partitions: Collection | None = None) -> DataFrame:
         wanted = [root]
@@ -177,3 +213,28 @@ class Table:
         if self.partitioning:
             writer = writer.partitionBy(self.partitioning.name)
         writer.parquet(path, compression="snappy")
+
+
+@contextmanager
+def rebuilding(*tables: Table) -> Iterator[None]:
+    """Keep readers away from tables that only make sense together, while the block replaces them.
+
+    If the block fails, reading any of them raises ``UnfinishedRebuild`` until a rebuild succeeds.
+    """
+    marks = [Scratch(table.spark, _REBUILD, table._staging) for table in tables]
+    for table, mark in zip(tables, marks):
+        files.touch(table.spark, f"{mark.folder}/{_READY}")
+    _own_rebuilds.update(mark.folder for mark in marks)
+    try:
+        yield
+        for table, mark in zip(tables, marks):
+            for earlier in set(table._open_stages(_REBUILD)) - {mark.folder}:
+                files.touch(table.spark, f"{earlier}/{_DONE}")
+            mark.discard()
+    finally:
+        _own_rebuilds.difference_update(mark.folder for mark in marks)
+
+
+def _is_among(partition: Column, values: Collection[str | None]) -> Column:
+    named = [value or _NULL_PARTITION for value in values]
+    return F.coalesce(partition, F.lit(_NULL_PARTITION)).isin(named)

@@ -124,6 +124,25 @@ STATION_YEAR_ROW = struct(
 STATION_DAY = struct(station_short_code=STRING, scheduled_date=DATE)
 STATION_DAY_MEASURES = struct(events=LONG, measured_events=LONG, delay_sum=LONG, delay_max=LONG)
 
+# What one scheduled week adds to one bar of the report page, and the fact files that it is from.
+PAGE_SUMS = struct(
+    week=DATE,
+    panel=STRING,
+    label=STRING,
+    events=LONG,
+    cancelled_events=LONG,
+    measured_events=LONG,
+    late_events=LONG,
+    delay_sum=LONG,
+    delay_max=INT,
+    fact_version=LONG,
+)
+
+# A silver batch as it was offered to the star, and the service days that the calendar lacked.
+_OFFER_LOG = struct(
+    batch=STRING, version=LONG, first_waiting=DATE, last_waiting=DATE, load_no=INT
+)
+
 _LOAD_LOG = struct(file_path=STRING, processed_at=TIMESTAMP, load_no=INT)
 _MEMBER_STAMP = struct(load_no=INT, updated_at=TIMESTAMP)
 
@@ -148,6 +167,11 @@ def by_week_of_day(column: str) -> Partitioning:
     return Partitioning("week", DATE, lambda: week_start(column), regroup=True)
 
 
+def by_day_of_time(column: str) -> Partitioning:
+    """One partition per UTC day of a timestamp column."""
+    return Partitioning("day", DATE, lambda: utc_date(column), regroup=True)
+
+
 def weeks_between(first_day: date, last_day: date) -> list[date]:
     """The weekly partitions, by their Mondays, that hold these days."""
     monday = first_day - timedelta(days=first_day.weekday())
@@ -159,8 +183,10 @@ BY_FILE = Partitioning("file_key", STRING, file_key)
 BY_BATCH = Partitioning("batch", STRING)
 
 # The scheduled time is part of an event's identity, so an event never changes partition and a
-# merge needs only the weeks that its batch touches.
+# merge needs only the partitions that its batch touches. Tables that are mostly scanned go by week,
+# and those that are corrected all the time by day.
 BY_SCHEDULED_WEEK = by_week_of_time("scheduled_time")
+BY_SCHEDULED_DAY = by_day_of_time("scheduled_time")
 
 
 class Warehouse:
@@ -185,14 +211,15 @@ class Warehouse:
         )
 
         self.fact_trains = self.table(
-            "fact_trains", struct(LINEAGE, FACT_ROW, load_no=INT), BY_SCHEDULED_WEEK
+            "fact_trains", struct(LINEAGE, FACT_ROW, load_no=INT, first_load=INT), BY_SCHEDULED_WEEK
         )
         self.star_log = self.table("star_log", _LOAD_LOG)
+        self.star_offers = self.table("star_offers", _OFFER_LOG)
 
         self.fact_events = self.table(
             "fact_events",
             struct(EVENT_IDENTITY, EVENT_VERSION, file_path=STRING, load_no=INT, action=STRING),
-            BY_SCHEDULED_WEEK,
+            BY_SCHEDULED_DAY,
         )
         self.fact_events_log = self.table("fact_events_log", _LOAD_LOG)
 
@@ -204,6 +231,7 @@ class Warehouse:
             struct(STATION_DAY, STATION_DAY_MEASURES, load_no=INT, state=STRING),
             by_week_of_day("scheduled_date"),
         )
+        self.gold_page = self.table("gold_page", PAGE_SUMS, Partitioning("week", DATE))
         self.gold_log = self.table("gold_log", _LOAD_LOG)
 
     @classmethod
@@ -225,6 +253,11 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
+    def star(self) -> list[Table]:
+        """The fact and its four dimensions."""
+        dimensions = [self.dim_stations, self.dim_operators, self.dim_trains, self.dim_date]
+        return [self.fact_trains, *dimensions]
+
     def layers(self) -> list[Table]:
         """The tables of all four layers, with their logs and flags."""
         return [table for table in vars(self).values() if isinstance(table, Table)]

@@ -1,17 +1,15 @@
 """Keeping a fact table and its station dimension current from the stream of rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from railhouse.operators.merge import upsert
-from railhouse.plans.events import EVENT_SORT_KEY, RAW_EVENT_KEY, STATION, keyed_rows
+from railhouse.plans.events import EVENT_SORT_KEY, RAW_EVENT_KEY, keyed_rows
 from railhouse.plans.star.dimensions import STATIONS, extend, with_id
 from railhouse.schemas import INT, struct
 from railhouse.sources.feed import Feed
-from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import Table
-from railhouse.sources.warehouse import BY_SCHEDULED_WEEK, EVENT_IDENTITY, EVENT_VERSION, Warehouse
+from railhouse.sources.warehouse import BY_SCHEDULED_DAY, EVENT_IDENTITY, EVENT_VERSION, Warehouse
 from railhouse.streaming.runtime import batch_sink, replay_rows
 
 _INPUT = [*RAW_EVENT_KEY, "row_id", "actualTime", "differenceInMinutes", "cancelled"]
@@ -20,18 +18,13 @@ _INPUT = [*RAW_EVENT_KEY, "row_id", "actualTime", "differenceInMinutes", "cancel
 def live_events(warehouse: Warehouse) -> Table:
     """The newest version of every event, with the id of its station."""
     schema = struct(EVENT_IDENTITY, struct(station_id=INT), EVENT_VERSION)
-    return warehouse.table("fact_live_events", schema, BY_SCHEDULED_WEEK)
+    return warehouse.table("fact_live_events", schema, BY_SCHEDULED_DAY)
 
 
 def store_events(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
-    """One pass finds the batch's stations and weeks, and a second one merges its rows."""
-    fact = live_events(warehouse)
-    with Scratch(warehouse.spark, "stations") as scratch:
-        places = batch.select(STATION, fact.partition_of_row().alias("week")).distinct()
-        seen = scratch.pin(places, weeks=F.collect_set("week"))
-        extend(STATIONS, seen.frame, warehouse, load_no=batch_id + 1)
-    keyed = with_id(batch, STATIONS, warehouse)
-    upsert(fact, keyed, EVENT_SORT_KEY, "row_id", touched=seen.figures["weeks"])
+    """One pass finds the batch's stations, and a second one merges its rows."""
+    extend(STATIONS, batch, warehouse, load_no=batch_id + 1)
+    upsert(live_events(warehouse), with_id(batch, STATIONS, warehouse), EVENT_SORT_KEY, "row_id")
 
 
 def upsert_events(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -25,3 +25,12 @@ def crash_before(method: str, table_name: str):
 
 def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
+
+
+def make_unreadable(folder: str) -> set[Path]:
+    """Corrupt a folder's data files on purpose, so that any job which opens one fails."""
+    paths = data_files(folder)
+    assert paths
+    for path in paths:
+        path.write_bytes(b"not a Parquet file")
+    return paths

@@ -1,4 +1,4 @@
-"""Changes to stored facts and aggregates: each touches only its weeks and is safe to repeat."""
+"""Changes to stored facts and aggregates: each touches only its part and is safe to repeat."""
 
 from datetime import date
 
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from railhouse.plans.events import typed_rows
 from railhouse.plans.gold.aggregates import rebuild_gold
-from railhouse.plans.gold.station_days import refresh_station_days
+from railhouse.plans.gold.station_days import event_delays, refresh_station_days
 from railhouse.plans.star.corrections import (
     BY_SERVICE_WEEK,
     merge_corrections,
@@ -16,7 +16,7 @@ from railhouse.plans.star.corrections import (
 )
 from railhouse.schemas import struct
 from tests.compare import tuples
-from tests.faults import crash_before, data_files
+from tests.faults import crash_before, data_files, make_unreadable
 from tests.feeds import bronze, register, row, row_on
 
 
@@ -41,6 +41,20 @@ def test_merge_inserts_corrects_and_ignores_stale_versions(spark, warehouse):
         ]
 
 
+def test_a_late_row_rewrites_only_its_day_and_a_new_event_nothing(spark, warehouse):
+    def merge(load_no, *rows):
+        merge_corrections(typed_rows(bronze(spark, *rows)), warehouse.fact_events, load_no)
+
+    days = ["2025-02-03", "2025-02-04", "2025-02-05"]
+    corrected, gaining, other = (f"{warehouse.fact_events.path}/day={day}" for day in days)
+    merge(1, *(row_on(day, n) for n, day in enumerate(days)))
+    replaced, kept, untouched = data_files(corrected), data_files(gaining), make_unreadable(other)
+    merge(2, row_on(days[0], 8), row_on(days[1], 9, trainNumber=2))
+    assert replaced.isdisjoint(data_files(corrected))
+    assert kept < data_files(gaining) and untouched == data_files(other)
+    assert tuples(warehouse.fact_events.read(days[:2]), "row_id") == [(1,), (8,), (9,)]
+
+
 def test_a_newer_delivery_replaces_its_run_and_an_older_one_nothing(spark, warehouse):
     def delivery(path, first_id, codes, train=1):
         numbered = enumerate(codes, first_id)
@@ -82,10 +96,11 @@ def test_refresh_lowers_a_maximum_and_leaves_other_days(spark, warehouse):
     days = ["2025-01-06", "2025-02-03", "2025-02-04"]
     first = bronze(spark, *(row_on(day, n, differenceInMinutes=30) for n, day in enumerate(days)))
     correction = bronze(spark, row_on(days[1], 9))
-    refresh_station_days(first, first, table, load_no=1)
+    refresh_station_days(first, warehouse, load_no=1)
+    make_unreadable(f"{event_delays(warehouse).path}/day={days[2]}")
     other_week = data_files(f"{table.path}/week=2025-01-06")
     for _ in range(2):
-        refresh_station_days(correction, first.union(correction), table, load_no=2)
+        refresh_station_days(correction, warehouse, load_no=2)
         stored = tuples(table.read(), "scheduled_date", "events", "delay_max", "load_no")
         assert [group[1:] for group in stored] == [(1, 30, 1), (1, 1, 2), (1, 30, 1)]
     assert other_week and other_week < data_files(table.path)
