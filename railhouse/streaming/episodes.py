@@ -3,22 +3,27 @@
 Spark's session windows emit only what a watermark has closed, and here any late row may still
 join two episodes. So the stream keeps a summary per station, half hour and train. All reports of
 one half hour lie in one episode, and episodes can be found and measured from the summaries alone.
+
+Summaries and episodes are stored by day, and a batch reads only the days that its episodes span.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from railhouse.functions.delays import DELAY
 from railhouse.functions.flags import is_true
-from railhouse.functions.times import MINUTE, plus_seconds, time_slot
+from railhouse.functions.times import MINUTE, plus_seconds, time_slot, utc_date
+from railhouse.operators.merge import append_unseen
 from railhouse.plans.events import STATION, typed_rows
-from railhouse.schemas import LONG, STRING, TIMESTAMP, struct
+from railhouse.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import Table
-from railhouse.sources.warehouse import Warehouse
-from railhouse.streaming.runtime import batch_sink, batch_table, put_batch, replay_rows
+from railhouse.sources.warehouse import Warehouse, by_day_of_time
+from railhouse.streaming.runtime import batch_sink, replay_rows
 
 HEAVY_MINUTES = 10
 GAP_SECONDS = 30 * MINUTE
@@ -27,74 +32,108 @@ _INPUT = ["stationShortCode", "trainNumber", "actualTime", "differenceInMinutes"
 _SPAN = struct(station_short_code=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP)
 
 
-def episodes(warehouse: Warehouse) -> Table:
+def episodes(warehouse: Warehouse) -> DataFrame:
     """Every episode so far. Any of them may still grow, or merge with a neighbour."""
-    return warehouse.table("episodes", struct(_SPAN, trains=LONG, max_delay=LONG))
+    return episode_table(warehouse).read().where("NOT absorbed").drop("absorbed")
+
+
+def episode_table(warehouse: Warehouse) -> Table:
+    """The episodes by first day. One that became part of an earlier one stays, as ``absorbed``."""
+    schema = struct(_SPAN, trains=LONG, max_delay=LONG, absorbed=BOOLEAN)
+    return warehouse.table("episodes", schema, by_day_of_time("first_time"))
 
 
 def heavy_slots(warehouse: Warehouse) -> Table:
     """Each batch's summaries per station, half hour and train."""
     schema = struct(_SPAN, slot=LONG, train_number=LONG, max_delay=LONG)
-    return batch_table(warehouse, "heavy_slots", schema)
+    return warehouse.table("heavy_slots", schema, by_day_of_time("first_time"))
 
 
-def store_episodes(reports: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
+def store_episodes(reports: DataFrame, _batch_id: int, warehouse: Warehouse) -> None:
     """Add a batch's summaries, and measure anew only the episodes that they belong to."""
-    slots, table = heavy_slots(warehouse), episodes(warehouse)
-    slot = time_slot("actual_time", GAP_SECONDS).alias("slot")
-    summaries = reports.groupBy(STATION, slot, "train_number").agg(
+    slots, table = heavy_slots(warehouse), episode_table(warehouse)
+    summaries = reports.groupBy(STATION, _slot("actual_time").alias("slot"), "train_number").agg(
         F.min("actual_time").alias("first_time"),
         F.max("actual_time").alias("last_time"),
         F.max(DELAY).alias("max_delay"),
     )
-    put_batch(slots, summaries, batch_id)
-
-    first_slot, last_slot = (time_slot(end, GAP_SECONDS) for end in ("first_time", "last_time"))
     with Scratch(warehouse.spark, "episodes") as scratch:
-        merged = scratch.pin(
-            _merge_spans(table.read(), slots.read([batch_id])),
-            since=F.min(F.when(F.col("touched"), first_slot)),
-        )
-        if merged.figures["since"] is None:
+        new = scratch.pin(summaries, days=slots.partitions_figure())
+        if not new.rows:
             return
-        measured = (
-            merged.frame.where("touched")
-            .select(*_SPAN.names, F.explode(F.sequence(first_slot, last_slot)).alias("slot"))
-            .join(slots.read().drop("first_time", "last_time"), [STATION, "slot"])
-            .where(F.col("slot") >= merged.figures["since"])
-            .groupBy(*_SPAN.names)
-            .agg(
-                F.count_distinct("train_number").alias("trains"),
-                F.max("max_delay").alias("max_delay"),
-            )
+        append_unseen(slots, new.frame)
+        spans, days = _whole_spans(new.frame, new.figures["days"], slots, scratch)
+
+        every_slot = F.explode(F.sequence(_slot("first_time"), _slot("last_time")))
+        covered = spans.select(STATION, F.struct("*").alias("span"), every_slot.alias("slot"))
+        within = covered.join(slots.read(days), [STATION, "slot"]).groupBy("span")
+        measured = within.agg(
+            F.count_distinct("train_number").alias("trains"), F.max("max_delay").alias("max_delay")
+        ).select("span.*", "trains", "max_delay", F.lit(False).alias("absorbed"))
+        stored = table.read(days).withColumn("slot", _slot("first_time"))
+        others = (
+            stored.join(covered, [STATION, "slot"], "left")
+            .where(~is_true(F.col("first_time") == F.col("span.first_time")))
+            .withColumn("absorbed", F.col("absorbed") | F.col("span").isNotNull())
         )
-        table.rewrite(merged.frame.where("NOT touched").drop("touched").unionByName(measured))
+        table.rewrite(measured.union(others.select(*measured.columns)))
+
+
+def _whole_spans(
+    new: DataFrame, days: list[str], slots: Table, scratch: Scratch
+) -> tuple[DataFrame, set[str]]:
+    """The episodes that the ``new`` summaries lie in, and the days that were read to find them.
+
+    While an episode may go on into a day that was not read, ever more days around that are added.
+    """
+    ends = plus_seconds("first_time", -GAP_SECONDS), plus_seconds("last_time", GAP_SECONDS)
+    reach = F.flatten(F.collect_set(F.array(*(F.unix_date(utc_date(end)) for end in ends))))
+    days, margin, stations = set(days), 0, new.select(STATION).distinct()
+    while True:
+        nearby = slots.read(days).join(stations, STATION, "left_semi")
+        spans = scratch.pin(_touched_spans(nearby, new), reach=reach)
+        unread = [day for day in spans.figures["reach"] if not _days_around(day, 0) <= days]
+        if not unread:
+            return spans.frame, days
+        days.update(*(_days_around(day, margin) for day in unread))
+        margin = 2 * margin + 1
+
+
+def _days_around(epoch_day: int, margin: int) -> set[str]:
+    middle = date(1970, 1, 1).toordinal() + epoch_day
+    ordinals = range(max(middle - margin, 1), min(middle + margin, date.max.toordinal()) + 1)
+    return {date.fromordinal(ordinal).isoformat() for ordinal in ordinals}
 
 
-def _merge_spans(stored: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Join stored episodes and new half hours that lie close; ``touched`` if any part is new.
+def _touched_spans(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Join half hours that lie close, and keep the spans of which any part is new.
 
-    A station has at most two spans per half hour here, however many reports it has.
+    A station has one row per half hour here, however many reports it has.
     """
-    ends = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
-    new = summaries.groupBy(STATION, "slot").agg(*ends).drop("slot")
-    in_time = Window.partitionBy(STATION).orderBy("first_time")
-    reached = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.bool_or("new").alias("new"),
+    )
+    in_time = Window.partitionBy(STATION).orderBy("slot")
+    reached = plus_seconds(F.lag("last_time").over(in_time), GAP_SECONDS)
     return (
-        stored.unionByName(new, allowMissingColumns=True)
-        .withColumn("opens", ~is_true(F.col("first_time") <= plus_seconds(reached, GAP_SECONDS)))
+        stored.unionByName(new.withColumn("new", F.lit(True)), allowMissingColumns=True)
+        .groupBy(STATION, "slot")
+        .agg(*merged)
+        .withColumn("opens", ~is_true(F.col("first_time") <= reached))
         .withColumn("episode", F.count_if("opens").over(in_time))
         .groupBy(STATION, "episode")
-        .agg(
-            *ends,
-            F.max("trains").alias("trains"),
-            F.max("max_delay").alias("max_delay"),
-            F.bool_or(F.col("trains").isNull()).alias("touched"),
-        )
-        .drop("episode")
+        .agg(*merged)
+        .where("new")
+        .select(*_SPAN.names)
     )
 
 
+def _slot(time: str) -> Column:
+    return time_slot(time, GAP_SECONDS)
+
+
 def detect_episodes(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the table of episodes current from the reports of heavy delay."""
     heavy = rows.select(*_INPUT).where(F.col("differenceInMinutes") >= HEAVY_MINUTES)
@@ -104,4 +143,4 @@ def detect_episodes(rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 def stream_disruption_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed's rows through the episode detector, and return the stored episodes."""
-    return episodes(replay_rows(Feed(spark, data_dir), detect_episodes, _INPUT)).read()
+    return episodes(replay_rows(Feed(spark, data_dir), detect_episodes, _INPUT))

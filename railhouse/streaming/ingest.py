@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from railhouse.functions.times import parse_time, week_start
+from railhouse.functions.times import parse_time
 from railhouse.operators.merge import append_unseen
 from railhouse.plans.landing.responses import landing_rows, parsed_once, rejected_responses
 from railhouse.schemas import BRONZE, BRONZE_LOG, DATE, LANDING, LONG, RESPONSE, STRING, struct
@@ -122,10 +122,10 @@ def stream_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_rows(warehouse: Warehouse) -> Table:
     """Each distinct landing row. Copies share their scheduled time, and so their partition."""
 
-    def week() -> Column:
-        return week_start(F.left("scheduledTime", F.lit(10)).cast("date"))
+    def day() -> Column:
+        return F.left("scheduledTime", F.lit(10)).cast("date")
 
-    return warehouse.table("distinct_rows", LANDING, Partitioning("week", DATE, week, regroup=True))
+    return warehouse.table("distinct_rows", LANDING, Partitioning("day", DATE, day, regroup=True))
 
 
 def store_distinct(batch: DataFrame, _batch_id: int, warehouse: Warehouse) -> None:

@@ -16,8 +16,9 @@ from railhouse.plans.events import (
 )
 from railhouse.schemas import LONG, STRING, TIMESTAMP, struct
 from railhouse.sources.feed import Feed
+from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import Table
-from railhouse.sources.warehouse import BY_SCHEDULED_WEEK, EVENT_IDENTITY, Warehouse
+from railhouse.sources.warehouse import BY_SCHEDULED_DAY, EVENT_IDENTITY, Warehouse
 from railhouse.streaming.runtime import batch_sink, batch_table, put_batch, replay_rows
 
 LONGEST_STOP = HOUR
@@ -43,7 +44,7 @@ def completed_stops(warehouse: Warehouse) -> Table:
 def stop_halves(warehouse: Warehouse) -> Table:
     """Every distinct arrival and departure so far: each may yet meet a corrected partner."""
     schema = struct(EVENT_IDENTITY, actual_time=TIMESTAMP, batch_id=LONG)
-    return warehouse.table("stop_halves", schema, BY_SCHEDULED_WEEK)
+    return warehouse.table("stop_halves", schema, BY_SCHEDULED_DAY)
 
 
 def store_stops(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
@@ -52,13 +53,17 @@ def store_stops(batch: DataFrame, batch_id: int, warehouse: Warehouse) -> None:
     append_unseen(halves, batch, batch_id=F.lit(batch_id))
 
     reach = (plus_seconds("scheduled_time", side * LONGEST_STOP) for side in (-1, 1))
-    weeks = halves.partitions_of(batch.select(F.explode(F.array(*reach)).alias("scheduled_time")))
-    matches = _matches(halves.read(weeks))
-    fresh = matches.where(F.greatest("arrival_batch", "departure_batch") == batch_id)
-    put_batch(completed_stops(warehouse), fresh, batch_id)
+    days = halves.partitions_of(batch.select(F.explode(F.array(*reach)).alias("scheduled_time")))
+    nearby = halves.read(days)
+    with Scratch(warehouse.spark, "stops") as scratch:
+        new = scratch.pin(nearby.where(F.col("batch_id") == batch_id)).frame
+        old = nearby.where(F.col("batch_id") < batch_id)
+        # Two old halves have met before, and are not joined again.
+        fresh = _matches(new, nearby).union(_matches(old, new))
+        put_batch(completed_stops(warehouse), fresh, batch_id)
 
 
-def _matches(halves: DataFrame) -> DataFrame:
+def _matches(arriving: DataFrame, departing: DataFrame) -> DataFrame:
     """Join by train, station and hour, so that an arrival meets only the departures near it."""
 
     def side(name: str, *slots: Column) -> list[Column | str]:
@@ -72,8 +77,8 @@ def _matches(halves: DataFrame) -> DataFrame:
         ]
 
     slot = time_slot("scheduled_time", LONGEST_STOP)
-    arrivals = halves.where(is_arrival()).select(*side("arrival", slot, slot + 1))
-    departures = halves.where(is_departure()).select(*side("departure", slot))
+    arrivals = arriving.where(is_arrival()).select(*side("arrival", slot, slot + 1))
+    departures = departing.where(is_departure()).select(*side("departure", slot))
     return (
         arrivals.join(departures, ["train_number", STATION, "slot"])
         .where(seconds_between("scheduled_arrival", "scheduled_departure").between(0, LONGEST_STOP))

@@ -1,7 +1,7 @@
 """Streams give the same result in any order of arrival, and across crashes and restarts."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -11,12 +11,13 @@ import pytest
 from railhouse.plans.specs import spec_sql, with_vocabulary
 from railhouse.schemas import BRONZE, RESPONSE
 from railhouse.session import CLUSTER_DEFAULTS
+from railhouse.sources.table import Table
 from railhouse.sources.warehouse import Warehouse
 from railhouse.streaming import episodes, facts, ingest, monitors, stops
 from railhouse.streaming.runtime import catch_up, file_stream
 from tests.compare import assert_same_rows, expected_rows, run_sql, tuples
-from tests.faults import crash_before, data_files
-from tests.feeds import deliver, row
+from tests.faults import crash_before, data_files, make_unreadable
+from tests.feeds import deliver, row, row_on
 from tests.together import start_cases
 
 LATEST_EVENTS = with_vocabulary(
@@ -81,7 +82,8 @@ def replays(request, spark, odd_feed, tmp_path_factory):
     def check(inbox, job, table, query):
         warehouse = Warehouse.temporary(spark)
         feed_with_replays(inbox, warehouse, job, f"{odd_feed}/train_events.parquet")
-        stored = table(warehouse).read().drop("batch_id")
+        stored = table(warehouse)
+        stored = stored.read().drop("batch_id") if isinstance(stored, Table) else stored
         assert_same_rows(stored, run_sql(odd_feed, spec_sql(query)))
 
     def prepare(name):
@@ -167,10 +169,46 @@ def test_a_late_row_joins_two_episodes(inbox, warehouse, resume):
     reports = heavy(1, "10:00:00.000"), heavy(2, "11:00:00.000"), heavy(3, "11:30:00.001")
     deliver(inbox, "1.parquet", 1, *reports, schema=BRONZE)
     resume(episodes.detect_episodes)
-    assert episodes.episodes(warehouse).read().count() == 3
+    assert episodes.episodes(warehouse).count() == 3
     deliver(inbox, "2.parquet", 2, heavy(1, "10:30:00.000"), schema=BRONZE)
     resume(episodes.detect_episodes)
-    assert tuples(episodes.episodes(warehouse).read(), "last_time", "trains") == [
+    assert tuples(episodes.episodes(warehouse), "last_time", "trains") == [
         (datetime(2025, 2, 3, 11), 2),
         (datetime(2025, 2, 3, 11, 30, 0, 1000), 1),
     ]
+
+
+def test_a_late_row_joins_episodes_that_span_several_days(inbox, warehouse, resume):
+    start = datetime(2025, 2, 1, 23)
+    times = [f"{start + timedelta(minutes=30 * n):%Y-%m-%dT%H:%M}:00.000Z" for n in range(300)]
+    reports = [
+        row(n, trainNumber=n % 7, actualTime=time, differenceInMinutes=10 + n)
+        for n, time in enumerate(times)
+    ]
+    deliver(inbox, "1.parquet", 1, *reports[:200], *reports[201:], schema=BRONZE)
+    deliver(inbox, "2.parquet", 2, reports[200], schema=BRONZE)
+    resume(episodes.detect_episodes)
+    end = start + timedelta(minutes=30 * 299)
+    assert tuples(episodes.episodes(warehouse)) == [("AAA", start, end, 7, 309)]
+
+
+@pytest.mark.parametrize(
+    "job", [episodes.detect_episodes, stops.match_stops, ingest.drop_copies, facts.upsert_events]
+)
+def test_one_row_after_a_long_history_touches_no_other_day(inbox, warehouse, resume, job):
+    days = [f"2025-02-{day:02}" for day in range(1, 15)]
+    history = [
+        row_on(day, 1, type=kind, differenceInMinutes=20)
+        for day in days
+        for kind in ("ARRIVAL", "DEPARTURE")
+    ]
+    deliver(inbox, "1.parquet", 1, *history, schema=BRONZE)
+    resume(job)
+    late_day = days.pop(5)
+    others = [folder for day in days for folder in Path(warehouse.root).glob(f"*/day={day}")]
+    untouched, before = set().union(*map(make_unreadable, others)), data_files(warehouse.root)
+
+    late = row_on(late_day, 2, actualTime=f"{late_day}T10:25:00.000Z", differenceInMinutes=25)
+    deliver(inbox, "2.parquet", 2, late, schema=BRONZE)
+    resume(job)
+    assert others and untouched < data_files(warehouse.root) != before
