@@ -43,6 +43,34 @@ def successive_pairs(
     return marked.where("NOT _opens").select(*columns).union(across_slices.select(*columns))
 
 
+def nearest_values(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_of: Column, value: str
+) -> DataFrame:
+    """Add ``before`` and ``after``: the group's nearest ``value`` on either side that is not null.
+
+    ``order`` must be unique within a group. A null key is a key like any other.
+    """
+
+    def nearest(direction: str, column: str, window: WindowSpec) -> Column:
+        return F.expr(f"{direction}({column}) IGNORE NULLS").over(window)
+
+    sliced = rows.withColumns({"_group": F.struct(*keys), "_slice": slice_of})
+    place = F.when(F.col(value).isNotNull(), F.struct(*order))
+    in_group = Window.partitionBy("_group").orderBy("_slice")
+    carried = (
+        sliced.groupBy("_group", "_slice")
+        .agg(F.min_by(value, place).alias("_first"), F.max_by(value, place).alias("_last"))
+        .withColumn("_last", nearest("lag", "_last", in_group))
+        .withColumn("_first", nearest("lead", "_first", in_group))
+    )
+    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order)
+    return sliced.join(carried, ["_group", "_slice"]).select(
+        *rows.columns,
+        F.coalesce(nearest("lag", value, in_slice), "_last").alias("before"),
+        F.coalesce(nearest("lead", value, in_slice), "_first").alias("after"),
+    )
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,20 +7,21 @@ happens, how much a late train recovers, and what to expect without any neighbou
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.functions.delays import DELAY, clipped, is_extreme, observed_minutes
 from railhouse.functions.flags import is_true
 from railhouse.functions.times import HOUR, time_slot
 from railhouse.operators.concurrency import run_together
+from railhouse.operators.sequences import nearest_values
 from railhouse.plans.events import RUN_KEY, TRAVEL_ORDER, having, is_arrival, read_events
 from railhouse.plans.learned.scores import report_scores
 from railhouse.sources.scratch import Scratch, pin
 from railhouse.sources.warehouse import Warehouse
 
-# Neighbours are sought within the same few hours, which also bounds what one task must order.
-NEIGHBOURHOOD = 3 * HOUR
+# A task orders a run's events of this many seconds. Neighbours are found across such slices too.
+SLICE_SECONDS = 3 * HOUR
 
 # Greater steps between neighbours are mostly clock errors, and must not steer the fit.
 LARGEST_STEP_MINUTES = 10
@@ -29,7 +30,7 @@ LARGEST_STEP_MINUTES = 10
 HOLD_OUT_EVERY = 10
 
 
-def with_features(events: DataFrame) -> DataFrame:
+def with_features(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Add ``anchor`` and ``features``. Neither uses the event's own delay or actual time.
 
     An extreme delay says nothing about its neighbours, and is passed over.
@@ -37,11 +38,6 @@ def with_features(events: DataFrame) -> DataFrame:
     second = F.unix_seconds("scheduled_time")
     known = F.when(~is_extreme(), F.struct(F.col(DELAY).cast("double"), second))
     known = known.cast("struct<delay: double, second: bigint>")
-    run = Window.partitionBy(*RUN_KEY, "slot").orderBy(*TRAVEL_ORDER)
-    neighbours = {
-        "before": F.expr("lag(known) IGNORE NULLS").over(run),
-        "after": F.expr("lead(known) IGNORE NULLS").over(run),
-    }
     before, after = F.col("before"), F.col("after")
     anchor = F.coalesce(before["delay"], after["delay"], F.lit(0.0))
     step = clipped(F.coalesce(after["delay"] - before["delay"], F.lit(0.0)), LARGEST_STEP_MINUTES)
@@ -56,10 +52,10 @@ def with_features(events: DataFrame) -> DataFrame:
         F.when(before.isNull(), clipped(anchor, LARGEST_STEP_MINUTES)).otherwise(0.0),
         (before.isNull() & after.isNull()).cast("double"),
     ]
-    return (
-        events.withColumns({"known": known, "slot": time_slot("scheduled_time", NEIGHBOURHOOD)})
-        .withColumns(neighbours)
-        .select(*events.columns, anchor.alias("anchor"), F.array(*features).alias("features"))
+    slot = time_slot("scheduled_time", slice_seconds)
+    flanked = nearest_values(events.withColumn("known", known), RUN_KEY, TRAVEL_ORDER, slot, "known")
+    return flanked.select(
+        *events.columns, anchor.alias("anchor"), F.array(*features).alias("features")
     )
 
 

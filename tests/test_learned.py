@@ -14,6 +14,7 @@ from railhouse.plans.learned.imputation import (
     fill_delays,
     impute_held_out,
     learned_delay_imputation,
+    with_features,
 )
 from railhouse.plans.learned.late_arrival import learned_late_arrival, predict_late_arrivals
 from railhouse.plans.learned.scores import model_scores
@@ -74,6 +75,19 @@ def test_imputation_beats_the_mean_without_seeing_hidden_values(spark, recorded_
     assert_same_rows(again.drop("true_minutes"), estimates.drop("true_minutes"))
 
 
+def test_a_delay_reaches_its_neighbour_across_a_slice(spark, tmp_path):
+    left = row(1, scheduledTime="2025-02-03T11:58:00.000Z", differenceInMinutes=40)
+    came = row(2, scheduledTime="2025-02-03T12:01:00.000Z", differenceInMinutes=None, type="ARRIVAL")
+    events = read_events(spark, write_feed(tmp_path, train_events=[left, came]))
+    assert tuples(with_features(events), "row_id", "anchor") == [(1, 0.0), (2, 40.0)]
+
+
+@pytest.mark.parametrize("seconds", [1, 3600])
+def test_features_do_not_depend_on_the_slices(spark, odd_feed, seconds):
+    events = read_events(spark, odd_feed)
+    assert_same_rows(with_features(events, seconds), with_features(events, 10**12))
+
+
 def test_late_arrival_scores_every_later_run(spark, any_feed):
     found = tuples(learned_late_arrival(spark, any_feed))
     assert [row[:3] for row in found] == exact(
