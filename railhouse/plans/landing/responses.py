@@ -12,15 +12,17 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from railhouse.functions.json_bodies import parse_objects
 from railhouse.functions.times import parse_date
-from railhouse.schemas import INT, LANDING, TIMETABLE_ROW, TRAIN_DOCUMENT, struct
+from railhouse.operators.concurrency import run_together
+from railhouse.schemas import BOOLEAN, INT, LANDING, STRING, TIMETABLE_ROW, TRAIN_DOCUMENT, struct
 from railhouse.settings import AS_OF
 from railhouse.sources.feed import Feed
-from railhouse.sources.response_files import read_response_files, write_response_bundles
+from railhouse.sources.response_files import read_response_files, write_response_files
 from railhouse.sources.scratch import Scratch, kept_scratch
-from railhouse.sources.table import Partitioning
+from railhouse.sources.table import Partitioning, Table
 from railhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,14 +30,21 @@ logger = logging.getLogger(__name__)
 # Both levels have a ``cancelled``; the timetable row's is the one that lands.
 ROW_FIELDS = [name for name in LANDING.names if name in TIMETABLE_ROW.names]
 
+# The part of a train document that lands.
+_LANDED_DOCUMENT = struct(
+    **{field.name: field.dataType for field in LANDING if field.name not in ROW_FIELDS},
+    timeTableRows=ArrayType(struct(**{name: LANDING[name].dataType for name in ROW_FIELDS})),
+)
+
 # Readers of the landing folder skip names that start with an underscore.
 REJECTED = "_rejected"
 
 
 @dataclass(frozen=True)
 class Landed:
-    """What a landing job stored: the flat rows, and the responses that it rejected."""
+    """What a landing job stored: its data set's name, the flat rows, and what it rejected."""
 
+    name: str
     rows: DataFrame
     rejected: DataFrame
 
@@ -52,13 +61,13 @@ def accepted_documents(responses: DataFrame) -> DataFrame:
 
 @contextmanager
 def parsed_once(responses: DataFrame) -> Iterator[DataFrame]:
-    """``with_documents``, cached for several outputs; only rejected responses keep their body."""
-    rejected_body = F.when(F.col("documents").isNull(), F.col("body"))
-    parsed = with_documents(responses).withColumn("body", rejected_body).persist()
-    try:
-        yield parsed
-    finally:
-        parsed.unpersist()
+    """``with_documents`` cut to what lands, and pinned; only rejected responses keep their body."""
+    # The generator has the body parsed once, although its documents are used twice.
+    parsed = with_documents(responses).withColumn("documents", F.explode(F.array("documents")))
+    parsed = parsed.withColumn("body", F.when(F.col("documents").isNull(), F.col("body")))
+    landing = struct(parsed.schema, documents=ArrayType(_LANDED_DOCUMENT))
+    with Scratch(responses.sparkSession, "responses") as scratch:
+        yield scratch.pin(parsed.to(landing)).frame
 
 
 def rejected_responses(parsed: DataFrame) -> DataFrame:
@@ -93,30 +102,61 @@ def weekly_name(as_of: date) -> str:
 
 
 def land_week(responses: DataFrame, target: str, as_of: date) -> Landed:
-    """Land the week before ``as_of`` as one data set in ``target``, replacing an earlier one."""
-    zone, name = Warehouse(responses.sparkSession, target), weekly_name(as_of)
-    week = responses.where(F.col("request_date").between(*previous_week(as_of)))
-    with parsed_once(week) as parsed:
+    """Land the week before ``as_of`` as one data set in ``target``, replacing an earlier one.
+
+    A year's first and last week can have the same name, so it lies in a folder for its Monday.
+    """
+    zone, (monday, sunday) = Warehouse(responses.sparkSession, target), previous_week(as_of)
+    name = f"{monday}/{weekly_name(as_of)}"
+    with parsed_once(responses.where(F.col("request_date").between(monday, sunday))) as parsed:
         rows = zone.publish(name, landing_rows(parsed))
-        return Landed(rows, _report_rejected(zone, name, parsed))
+        return Landed(name, rows, _report_rejected(zone, name, parsed))
+
+
+def archive_manifest(zone: Warehouse) -> Table:
+    """The responses that archives have brought, by a digest of file name and body."""
+    schema = struct(digest=STRING, data_set=STRING, archive_year=INT, rejected=BOOLEAN)
+    return zone.table("_manifest/archive", schema)
+
+
+def instalment_table(zone: Warehouse, name: str) -> Table:
+    """The rows that one call of ``land_archive`` landed, by year."""
+    by_year = Partitioning("archive_year", INT, regroup=True)
+    return zone.table(name, struct(struct(archive_year=INT), LANDING), by_year)
 
 
 def land_archive(spark: SparkSession, source: str, target: str) -> Landed:
-    """Land a folder of JSON files as one compact data set per year, in ``target/archive``.
+    """Land the JSON files of a folder that ``target`` has not had yet, as one data set per year.
 
-    The years in ``source`` replace their earlier data sets, and other years stay.
+    An archive may come in instalments of any days, also with earlier ones included. Each is a new
+    delivery beside the others, named after its content, so repeating it changes nothing.
     """
     zone = Warehouse(spark, target)
-    by_year = Partitioning("archive_year", INT, regroup=True)
-    archive = zone.table("archive", struct(struct(archive_year=INT), LANDING), by_year)
-    with parsed_once(read_response_files(spark, source)) as parsed:
-        dated = parsed.withColumn("archive_year", F.year("request_date"))
-        archive.replace_partitions(landing_rows(dated, "archive_year", keep_empty=True))
-        rejected = _report_rejected(zone, "archive", parsed)
-    rows = archive.read()
-    for year in yearly_extent(rows).collect():
+    manifest, file_name = archive_manifest(zone), F.substring_index("response_path", "/", -1)
+    responses = read_response_files(spark, source).withColumns(
+        {
+            "digest": F.sha2(F.concat_ws("/", "request_date", file_name, "body"), 256),
+            "archive_year": F.year("request_date"),
+        }
+    )
+    with parsed_once(responses.join(manifest.read(), "digest", "left_anti")) as parsed:
+        (content,) = parsed.agg(F.sum(F.xxhash64("digest").cast("decimal(20)"))).first()
+        name = f"archive/instalment-{int(content or 0) % 2**64:016x}"
+        data_set = instalment_table(zone, name)
+        if content is None:
+            return Landed(name, data_set.read(), responses.limit(0))
+        _, rejected = run_together(
+            lambda: data_set.overwrite(landing_rows(parsed, "archive_year", keep_empty=True)),
+            lambda: _report_rejected(zone, name, parsed),
+        )
+        entries = {"data_set": F.lit(name), "rejected": F.col("documents").isNull()}
+        years, _ = run_together(
+            yearly_extent(data_set.read()).collect,
+            lambda: manifest.append(parsed.withColumns(entries)),
+        )
+    for year in years:
         logger.info("landed year %s: %s rows, from %s to %s", *year)
-    return Landed(rows, rejected)
+    return Landed(name, data_set.read(), rejected)
 
 
 def yearly_extent(rows: DataFrame) -> DataFrame:
@@ -146,5 +186,5 @@ def land_weekly_trains(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def land_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the recorded responses as a JSON archive, land that, and return the stored rows."""
     with Scratch(spark, "archive") as archive:
-        write_response_bundles(Feed(spark, data_dir).responses(), archive.folder)
+        write_response_files(Feed(spark, data_dir).responses(), archive.folder)
         return land_archive(spark, archive.folder, kept_scratch(spark, "landing").folder).rows

@@ -5,44 +5,86 @@ so responses may also come in bundles: JSON Lines files in the subfolder ``_bund
 day asked for and the body of one response per line.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.functions.times import parse_date
-from railhouse.schemas import DATE, LONG, STRING, struct
+from railhouse.schemas import RESPONSE, STRING, TIMESTAMP, struct
 from railhouse.sources import files
+from railhouse.sources.local_rows import local_frame
 
 BUNDLES = "_bundles"
 
-_BUNDLE_LINE = struct(response_id=LONG, request_date=DATE, body=STRING)
+_FILE = struct(response_path=STRING, fetched_at=TIMESTAMP, body=STRING)
+_FILE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.json*"}
 # A damaged bundle is an error rather than a rejected response, and a body may have any length.
 _BUNDLE_OPTIONS = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
 _LAST_DATE_IN_PATH = r".*(\d{4}-\d\d-\d\d)"
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per response: ``response_path``, ``request_date`` and the whole text as ``body``.
+    """One row per response: ``response_path``, ``request_date``, ``fetched_at`` and ``body``.
 
-    A file of its own names the day asked for in its path, as ``2025/2025-01-31_trains.json``
-    does; one of zero bytes gives no row. A bundled response's path ends in ``#`` and its id.
+    A file of its own names the day asked for in its path, as ``2025/2025-01-31_trains.json`` does,
+    and was fetched when it was last written. A bundled response's path ends in ``#`` and its id.
     """
     path = F.col("_metadata.file_path")
-    texts = spark.read.text(
-        files.literal(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json*"
-    )
-    responses = texts.select(
-        path.alias("response_path"),
-        parse_date(F.regexp_extract(path, _LAST_DATE_IN_PATH, 1)).alias("request_date"),
-        F.col("value").alias("body"),
+    texts = spark.read.text(files.literal(folder), wholetext=True, **_FILE_OPTIONS)
+    saved = _empty_files(spark, folder).union(
+        texts.select(path, "_metadata.file_modification_time", "value")
     )
+    day = parse_date(F.regexp_extract("response_path", _LAST_DATE_IN_PATH, 1))
+    responses = saved.select("response_path", day.alias("request_date"), "fetched_at", "body")
     if not files.exists(spark, f"{folder}/{BUNDLES}"):
         return responses
-    reader = spark.read.schema(_BUNDLE_LINE).options(**_BUNDLE_OPTIONS)
+    reader = spark.read.schema(RESPONSE).options(**_BUNDLE_OPTIONS)
     lines = reader.json(files.literal(f"{folder}/{BUNDLES}"))
     place = F.concat_ws("#", path, "response_id")
-    return responses.union(lines.select(place, "request_date", "body"))
+    return responses.union(lines.select(place, "request_date", "fetched_at", "body"))
+
+
+def write_response_files(responses: DataFrame, folder: str, by: Column | None = None) -> None:
+    """Add responses to the archive in ``folder``, as one file each. A null body is an empty file.
+
+    ``by`` names the subfolders, which are years by default. A repeated task writes the same files.
+    """
+    root = files.make_folder(responses.sparkSession, folder)
+
+    # A nested function travels to the executors by value, so they need not have this package.
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = FileSystem.from_uri(root)
+        for batch in batches:
+            for subfolder in batch["subfolder"].unique():
+                system.create_dir(f"{path}/{subfolder}")
+            for subfolder, name, body in zip(*batch.columns):
+                with system.open_output_stream(f"{path}/{subfolder}/{name}") as out:
+                    out.write(body.as_buffer() or b"")
+            yield pa.record_batch({"files": [len(batch)]})
+
+    name = F.format_string("%s_%d.json", F.col("request_date").cast("string"), "response_id")
+    subfolder = (F.year("request_date") if by is None else by).cast("string")
+    placed = responses.select(subfolder.alias("subfolder"), name.alias("name"), "body")
+    placed.mapInArrow(write, "files long").count()
 
 
 def write_response_bundles(responses: DataFrame, folder: str) -> None:
     """Add responses to the archive in ``folder``, as one bundle per task."""
-    responses.select(*_BUNDLE_LINE.names).write.mode("append").json(f"{folder}/{BUNDLES}")
+    responses.select(*RESPONSE.names).write.mode("append").json(f"{folder}/{BUNDLES}")
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of zero bytes, which Spark lists but gives to no task."""
+
+    def plain(path: str) -> Column:
+        return F.regexp_replace(path, ":///", ":/").alias("path")
+
+    found = spark.read.format("binaryFile").load(files.literal(folder), **_FILE_OPTIONS)
+    listed = local_frame(spark, zip(found.inputFiles()), struct(path=STRING)).select(plain("path"))
+    empty = listed.join(found.select(plain("_metadata.file_path")), "path", "left_anti")
+    written = {path: files.modified_at(spark, unquote(path)) for (path,) in empty.collect()}
+    return local_frame(spark, [(path, time, "") for path, time in written.items()], _FILE)

@@ -76,8 +76,8 @@ def test_a_first_run_takes_what_single_layer_loads_left(spark, tmp_path, landing
 
 def test_the_years_of_an_archive_load_in_their_own_order(spark, tmp_path, landing, warehouse):
     source = write_responses(tmp_path / "json", "2024-12-31", "2025-01-02")
-    land_archive(spark, source, landing.root)
-    for path in data_files(f"{landing.root}/archive/archive_year=2025"):
+    landed = land_archive(spark, source, landing.root)
+    for path in data_files(f"{landing.root}/{landed.name}/archive_year=2025"):
         os.utime(path, (1, 1))
     outcomes = run_arrivals(landing, register(spark), warehouse)
     assert tuples(outcomes, "load_order", "last_date", "silver_rows") == [

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from railhouse.errors import SchemaMismatch
+from railhouse.plans.bronze.loads import load_pending_files
 from railhouse.plans.landing.compaction import BY_DAY, compact_by_year
 from railhouse.plans.landing.gate import gate_files
 from railhouse.plans.landing.inspection import validate_responses
@@ -18,6 +19,7 @@ from railhouse.plans.landing.responses import (
 )
 from railhouse.schemas import LANDING
 from railhouse.sources.feed import Feed
+from railhouse.sources.landing_folder import LandingFolder
 from railhouse.sources.response_files import read_response_files
 from railhouse.sources.station_csv import read_station_csv, write_station_csv
 from tests.compare import assert_same_rows, tuples
@@ -41,30 +43,54 @@ def test_a_rerun_replaces_its_week_and_no_other(spark, tmp_path):
             ("2025-01-06", 2),
             ("2025-01-12", 2),
         ]
-    first_week = pq.read_table(target / "trains_2024_week_1")
+    first_week = pq.read_table(target / "2024-12-30" / "trains_2024_week_1")
     assert (first_week.num_rows, first_week.column_names) == (2, LANDING.names)
 
 
 def test_archive_is_landed_by_year_and_names_its_rejected_files(spark, tmp_path):
     target = str(tmp_path / "landing")
-    land_archive(spark, write_responses(tmp_path / "2024", "2024-12-30", "2024-12-31"), target)
-    source = write_responses(tmp_path / "2025", "2025-01-01")
-    # A cut-off response and a run without timetable, both made up for the test.
+    source = write_responses(tmp_path / "json [ä]", "2024-12-30", "2024-12-31", "2025-01-01")
+    # A cut-off response, a run without timetable and an empty file, all made up for the test.
     Path(source, "2025-01-02_trains.json").write_text('[{"trainNumber": 1, "timeTableRo')
     Path(source, "2025-01-03_trains.json").write_text(json.dumps({"departureDate": "2025-01-03"}))
-    for _ in range(2):
-        landed = land_archive(spark, source, target)
+    Path(source, "2025-01-04_trains.json").touch()
+    landed = land_archive(spark, source, target)
+    written = data_files(target)
+    assert land_archive(spark, source, target).rows.isEmpty() and data_files(target) == written
 
     assert tuples(yearly_extent(landed.rows)) == [
         (2024, 4, date(2024, 12, 30), date(2024, 12, 31)),
         (2025, 3, date(2025, 1, 1), date(2025, 1, 3)),
     ]
     assert [Path(p).name for (p,) in tuples(landed.rejected, "response_path")] == [
-        "2025-01-02_trains.json"
+        "2025-01-02_trains.json",
+        "2025-01-04_trains.json",
     ]
     assert len(data_files(f"{target}/archive")) == 2
 
 
+def loaded_days(spark, target, warehouse):
+    load_pending_files(LandingFolder(spark, target), warehouse.bronze, warehouse.bronze_log)
+    return dict(tuples(warehouse.bronze.read().groupBy("departureDate").count()))
+
+
+def test_parts_of_a_year_all_reach_bronze_once(spark, tmp_path, warehouse):
+    target, expected = str(tmp_path / "landing"), {}
+    for folder, day in (("one", "2025-01-31"), ("other", "2025-02-01"), ("one", "2025-03-01")):
+        land_archive(spark, write_responses(tmp_path / folder, day), target)
+        expected[day] = 2
+        assert loaded_days(spark, target, warehouse) == expected
+
+
+def test_two_weeks_of_the_same_name_both_reach_bronze(spark, tmp_path, warehouse):
+    source = write_responses(tmp_path / "json", "2024-01-01", "2024-12-30")
+    for as_of in (date(2024, 1, 8), date(2025, 1, 6)):
+        assert weekly_name(as_of) == "trains_2024_week_1"
+        land_week(read_response_files(spark, source), str(tmp_path / "landing"), as_of)
+        days = loaded_days(spark, str(tmp_path / "landing"), warehouse)
+    assert days == {"2024-01-01": 2, "2024-12-30": 2}
+
+
 def test_the_timetable_rows_flag_wins_over_the_trains(spark, tmp_path):
     body = {"cancelled": False, "timeTableRows": [{"cancelled": True}, {}]}
     (tmp_path / "2025-01-06.json").write_text(json.dumps(body))
