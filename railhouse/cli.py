@@ -36,9 +36,11 @@ _OPTIONS = {
     "--accept-drift": {"action": "store_true", "help": "conform files with other columns"},
     "--quarantine": {"action": "store_true", "help": "set rows with invalid values aside"},
     "--complete": {"action": "store_true", "help": "rebuild from bronze, each event exactly once"},
+    "--catch-up": {"action": "store_true", "help": "apply corrections, and take waiting rows"},
+    "--publish-as": {"metavar": "DATABASE", "help": "keep the tables listed in the catalog"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes', say"},
     "--files-per-batch": {"type": int, "metavar": "N", "help": "work off a backlog in such steps"},
-    "--where": {"default": "true", "help": "SQL condition on the star's columns"},
+    "--where": {"help": "SQL condition on the star's columns"},
     "--output": {"help": "new folder for the result as Parquet; without it, its start is shown"},
     "--test-days": {"type": int, "default": 14, "help": "last days, kept back to score the model"},
     "model": {"choices": ["delays", "late-arrival", "traffic", "stations"], "help": "what to fit"},
@@ -60,10 +62,12 @@ _COMMANDS = {
     "bronze": (commands.bronze, "--landing", "--warehouse", "--newest-only", "--accept-drift"),
     "silver": (commands.silver, "--warehouse", "--lookback", "--backfill"),
     "calendar": (commands.calendar, "--warehouse", "--as-of", "--start"),
-    "star": (commands.star, "--warehouse", "--stations", "--since", "--complete"),
+    "star": (commands.star, "--warehouse", "--stations", "--since", "--complete", "--catch-up"),
     "check-star": (commands.check_star, "--warehouse"),
     "arrivals": (commands.arrivals, "--landing", "--warehouse", "--stations", "--as-of"),
-    "weekly": (commands.weekly, "--landing", "--warehouse", "--quarantine"),
+    "weekly": (
+        commands.weekly, "--landing", "--warehouse", "--stations", "--quarantine", "--publish-as"
+    ),
     "stream": (commands.stream, "job", "--source", "--warehouse", "--every", "--files-per-batch"),
     "gold": (commands.gold, "--warehouse", "--stations"),
     "station-days": (commands.station_days, "--warehouse"),

@@ -13,11 +13,12 @@ from railhouse.plans.audits.integrity import require_sound_star
 from railhouse.plans.bronze.loads import load_newest_file, load_pending_files
 from railhouse.plans.chain.arrivals import run_arrivals
 from railhouse.plans.chain.progress import next_load_no
+from railhouse.plans.chain.report_run import advance_to_report
 from railhouse.plans.chain.setup import initialize
 from railhouse.plans.chain.weekly import advance_from_bronze
 from railhouse.plans.events import latest_events
 from railhouse.plans.gold.aggregates import rebuild_gold
-from railhouse.plans.gold.report_page import page_figures
+from railhouse.plans.gold.report_page import page_figures, refresh_page, stored_page
 from railhouse.plans.gold.station_days import follow_bronze
 from railhouse.plans.landing.compaction import compact_by_year
 from railhouse.plans.landing.inspection import validate_responses
@@ -28,6 +29,7 @@ from railhouse.plans.learned.station_rhythms import cluster_stations
 from railhouse.plans.learned.traffic_forecast import forecast_traffic
 from railhouse.plans.silver.loads import backfill, load_new_days, load_with_lookback
 from railhouse.plans.star.calendar import maintain_calendar
+from railhouse.plans.star.catch_up import catch_up_star
 from railhouse.plans.star.loads import build_complete_star, load_star
 from railhouse.queries import find_queries
 from railhouse.schemas import BRONZE, RESPONSE
@@ -79,7 +81,7 @@ def week(spark: SparkSession, args: Namespace) -> None:
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
-    """Land a folder of JSON responses as one data set per year."""
+    """Land a folder's JSON responses, unless landed before, as one data set per year."""
     land_archive(spark, args.source, args.landing)
 
 
@@ -125,11 +127,14 @@ def star(spark: SparkSession, args: Namespace) -> None:
     warehouse, register = Warehouse(spark, args.warehouse), read_station_csv(spark, args.stations)
     if args.complete:
         build_complete_star(warehouse.bronze.read(), register, warehouse)
-        return
-    rows = warehouse.silver.read()
-    if args.since:
-        rows = rows.where(F.col("departure_date") >= args.since)
-    load_star(rows, register, warehouse, next_load_no(warehouse.fact_trains))
+    elif args.catch_up:
+        catch_up_star(register, warehouse)
+    else:
+        rows = warehouse.silver.read()
+        if args.since:
+            rows = rows.where(F.col("departure_date") >= args.since)
+        load_star(rows, register, warehouse, next_load_no(warehouse.fact_trains))
+    refresh_page(warehouse)
 
 
 def check_star(spark: SparkSession, args: Namespace) -> None:
@@ -144,13 +149,15 @@ def arrivals(spark: SparkSession, args: Namespace) -> None:
     # A file is offered to the star only once, so a missed calendar run must not cost it its rows.
     maintain_calendar(warehouse, _today(args))
     _show(run_arrivals(landing, register, warehouse))
+    refresh_page(warehouse)
 
 
 def weekly(spark: SparkSession, args: Namespace) -> None:
-    """Take all waiting landing files to the event table, late rows and corrections included."""
+    """Take all waiting landing files to the star and the report, with late rows and corrections."""
     warehouse, landing = Warehouse(spark, args.warehouse), LandingFolder(spark, args.landing)
     _show(load_pending_files(landing, warehouse.bronze, warehouse.bronze_log))
     advance_from_bronze(warehouse, quarantine=args.quarantine)
+    advance_to_report(read_station_csv(spark, args.stations), warehouse, args.publish_as)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -176,9 +183,13 @@ def station_days(spark: SparkSession, args: Namespace) -> None:
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Compute the report page's figures from the star."""
-    figures = page_figures(Warehouse(spark, args.warehouse), args.where)
-    _deliver(figures.orderBy("panel", "member"), args)
+    """Give the report page's figures: from the stored sums or, if filtered, from the star."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if warehouse.gold_page.exists() and not args.where:
+        figures = stored_page(warehouse)
+    else:
+        figures = page_figures(warehouse, args.where or "true")
+    _deliver(figures.orderBy("panel", "label"), args)
 
 
 def analyze(spark: SparkSession, args: Namespace) -> None:

@@ -1,7 +1,6 @@
 """Does the stored star hold together? Parquet enforces no keys, so they are checked afterwards."""
 
 from collections.abc import Sequence
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +8,31 @@ from pyspark.sql import functions as F
 
 from railhouse.errors import BrokenStar
 from railhouse.plans.star.dimensions import DIMENSIONS
-from railhouse.plans.star.loads import first_star
-from railhouse.settings import AS_OF
 from railhouse.sources.feed import Feed
 from railhouse.sources.warehouse import Warehouse
 
 FAULTS = ["repeated_ids", "repeated_keys", "orphan_facts"]
 
+NATURAL_KEYS = {dimension.name: dimension.keys for dimension in DIMENSIONS} | {"date": ("date",)}
+
 
 def star_integrity(warehouse: Warehouse) -> DataFrame:
+    """The ``key_faults`` of a warehouse's star."""
+    dimensions = {item.name: item.table(warehouse).read() for item in DIMENSIONS}
+    dimensions["date"] = warehouse.dim_date.read()
+    return key_faults(warehouse.fact_trains.read(), dimensions)
+
+
+def key_faults(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """One row per dimension that has members or facts, from one scan of the fact's ids.
 
     ``repeated_ids`` and ``repeated_keys`` count the members beyond the first that have an id or a
     natural key, and ``orphan_facts`` the fact rows whose id no member has: all are faults.
     ``unused_ids``, to which no fact points, are not.
     """
-    dimensions = {item.name: (item.table(warehouse), item.keys) for item in DIMENSIONS}
-    dimensions["date"] = (warehouse.dim_date, ("date",))
-
     ids = [F.col(f"{name}_id").alias(name) for name in dimensions]
-    uses = warehouse.fact_trains.read().select(*ids).unpivot([], None, "dimension", "id")
-    members = (_members(name, table.read(), keys) for name, (table, keys) in dimensions.items())
+    uses = fact.select(*ids).unpivot([], None, "dimension", "id")
+    members = (_members(name, stored, NATURAL_KEYS[name]) for name, stored in dimensions.items())
     per_id = (
         reduce(DataFrame.union, members)
         .unionByName(uses.withColumn("facts", F.lit(1)), allowMissingColumns=True)
@@ -57,7 +60,9 @@ def _members(name: str, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def require_sound_star(warehouse: Warehouse) -> None:
-    """Raise ``BrokenStar`` if any dimension shows one of ``FAULTS``."""
+    """Raise ``BrokenStar`` if a table is missing, or any dimension shows one of ``FAULTS``."""
+    if missing := [table.name for table in warehouse.star() if not table.exists()]:
+        raise BrokenStar(f"{warehouse.root} has no {', '.join(missing)}")
     findings = [
         f"{row.dimension}: {row[fault]} {fault}"
         for row in star_integrity(warehouse).collect()
@@ -68,6 +73,7 @@ def require_sound_star(warehouse: Warehouse) -> None:
         raise BrokenStar("; ".join(sorted(findings)))
 
 
-def star_integrity_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Build the star from the feed, and check that every fact id leads to exactly one member."""
-    return star_integrity(first_star(Feed(spark, data_dir), as_of))
+def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every fact id of the star that earlier loads left leads to exactly one member."""
+    feed = Feed(spark, data_dir)
+    return key_faults(feed.stored_fact(), feed.stored_dimensions())

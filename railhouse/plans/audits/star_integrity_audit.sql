@@ -1,14 +1,17 @@
-WITH ids AS (
-    SELECT unnest(['station', 'operator', 'train']) AS dimension,
-        unnest([station_id, operator_id, train_id]) AS id, matches_strictly AS loaded
-    FROM star_rows WHERE cut = 'whole'
-    UNION ALL
-    SELECT 'date', departure_date - DATE '2024-12-31', true
-    FROM silver_rows WHERE cut = 'whole' AND matches_strictly
-    UNION ALL
-    SELECT 'date', unnest(generate_series(1, DATE '2025-04-09' - DATE '2024-12-31')), false
+WITH uses AS (
+    SELECT unnest(['station', 'operator', 'train', 'date']) AS dimension,
+        unnest([station_id, operator_id, train_id, date_id]) AS id
+    FROM stored_fact
 )
-SELECT dimension, count(DISTINCT id) AS members, count(*) FILTER (loaded) AS facts,
-    members - count(DISTINCT id) FILTER (loaded) AS unused_ids,
-    0::BIGINT AS repeated_ids, 0::BIGINT AS repeated_keys, 0::BIGINT AS orphan_facts
-FROM ids GROUP BY dimension
+SELECT dimension,
+    (SELECT count(*) FROM stored_members m WHERE m.dimension = d.dimension) AS members,
+    (SELECT count(*) FROM uses u WHERE u.dimension = d.dimension) AS facts,
+    (SELECT count(DISTINCT id) FROM stored_members m ANTI JOIN uses USING (dimension, id)
+        WHERE m.dimension = d.dimension) AS unused_ids,
+    (SELECT count(*) - count(DISTINCT id) FROM stored_members m
+        WHERE m.dimension = d.dimension) AS repeated_ids,
+    (SELECT count(*) - count(DISTINCT natural_key) FROM stored_members m
+        WHERE m.dimension = d.dimension) AS repeated_keys,
+    (SELECT count(*) FROM uses u ANTI JOIN stored_members USING (dimension, id)
+        WHERE u.dimension = d.dimension) AS orphan_facts
+FROM (SELECT dimension FROM uses UNION SELECT dimension FROM stored_members) d

@@ -35,9 +35,12 @@ def log_load(log: Table, paths: Sequence[str], load_no: int) -> None:
     log.append(stamped_files(log.spark, paths).withColumn("load_no", F.lit(load_no)))
 
 
-def log_silver_files(warehouse: Warehouse, paths: Sequence[str]) -> None:
-    """Log what silver holds of each of these files, which may be nothing."""
-    stored = file_log_entries(warehouse.silver.read(file_keys(paths))).drop("processed_at")
+def log_silver_files(
+    warehouse: Warehouse, paths: Sequence[str], batches: Sequence[str] = ()
+) -> None:
+    """Log what silver holds of each of these files, in ``batches`` or else in a batch of its own."""
+    rows = warehouse.silver.read(batches or file_keys(paths))
+    stored = file_log_entries(rows).drop("processed_at")
     entries = stamped_files(warehouse.spark, paths).join(stored, "file_path", "left")
     warehouse.silver_log.append(entries.fillna(0, ["row_count"]))
 

@@ -52,12 +52,18 @@ def run_weekly(
 
     ``on_step`` is told of each of ``STEPS`` that the run completes.
     """
+    if store_new_files(delivered, warehouse):
+        on_step("bronze logged")
+    advance_from_bronze(warehouse, on_step)
+
+
+def store_new_files(delivered: DataFrame, warehouse: Warehouse) -> list[str]:
+    """Store and log the files in ``delivered`` that bronze lacks, and return their names."""
     delivered = checked(delivered)
     if paths := unfinished(delivered, warehouse.bronze_log):
         rows = delivered.where(F.col("file_path").isin(paths))
         store_files(rows, paths, warehouse.bronze, warehouse.bronze_log)
-        on_step("bronze logged")
-    advance_from_bronze(warehouse, on_step)
+    return paths
 
 
 def advance_from_bronze(

@@ -1,4 +1,10 @@
-"""The figures of the punctuality report's page, served from the star schema."""
+"""The figures of the punctuality report's page.
+
+The page as it opens is served from sums per scheduled week, which are a few hundred rows a week
+however much traffic there is. Only a filtered page goes back to the star.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +13,9 @@ from railhouse.functions.delays import DELAY, is_late
 from railhouse.functions.flags import first_name_where, is_true
 from railhouse.plans.events import STATION
 from railhouse.plans.star.loads import build_complete_star
+from railhouse.schemas import LONG, STRING, struct
 from railhouse.sources.feed import Feed
+from railhouse.sources.local_rows import local_frame
 from railhouse.sources.warehouse import Warehouse
 
 # The charts of the page, and the column that each is broken down by.
@@ -22,10 +30,10 @@ PANELS = {
 }
 
 
-def star_view(warehouse: Warehouse) -> DataFrame:
-    """The fact joined to its four dimensions."""
+def star_view(warehouse: Warehouse, weeks: Collection | None = None) -> DataFrame:
+    """The fact, or some scheduled ``weeks`` of it, joined to its four dimensions."""
     calendar = warehouse.dim_date.read().withColumn("year_month", F.date_format("date", "yyyy-MM"))
-    star = warehouse.fact_trains.read().join(calendar.drop("updated_at"), "date_id")
+    star = warehouse.fact_trains.read(weeks).join(calendar.drop("updated_at"), "date_id")
     for table, key in (
         (warehouse.dim_stations, "station_id"),
         (warehouse.dim_operators, "operator_id"),
@@ -35,49 +43,81 @@ def star_view(warehouse: Warehouse) -> DataFrame:
     return star
 
 
-def page_figures(warehouse: Warehouse, selection: Column | str = "true") -> DataFrame:
-    """One row per panel and member, and one for the panel ``total``, from one scan of the fact.
+def panel_sums(star: DataFrame, *kept: str) -> DataFrame:
+    """Sums per ``panel`` and ``label``, and per ``kept`` column, from one scan of ``star_view``.
 
-    ``selection`` is the page's filter, on any column of the star. Delay figures cover the events
-    that were not cancelled; hours are UTC.
+    The panel ``total`` has no label. Delays cover the events that were not cancelled; hours are UTC.
     """
     hour = F.lpad(F.col("actual_hour").cast("string"), 2, "0")
-    # The cells do not grow in number with the traffic, and only they are repeated for each panel.
-    cells = (
-        star_view(warehouse)
-        .where(selection)
-        .withColumns({"hour": hour, "delay": F.when(~is_true("cancelled"), F.col(DELAY))})
-        .groupBy(*PANELS.values())
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if("cancelled").alias("cancelled"),
-            F.count("delay").alias("measured"),
-            F.count_if(is_late("delay")).alias("late"),
-            F.sum("delay").alias("delay_sum"),
-            F.max("delay").alias("delay_max"),
-        )
-    )
+    events = star.withColumns({"hour": hour, "delay": F.when(~is_true("cancelled"), F.col(DELAY))})
+    groupings = [list(kept), *([*kept, by] for by in PANELS.values())]
     panel = first_name_where({name: F.grouping(by) == 0 for name, by in PANELS.items()}, "total")
+    sums = events.groupingSets(groupings, *kept, *PANELS.values()).agg(
+        panel.alias("panel"),
+        F.count("*").alias("events"),
+        F.count_if("cancelled").alias("cancelled_events"),
+        F.count("delay").alias("measured_events"),
+        F.count_if(is_late("delay")).alias("late_events"),
+        F.sum("delay").alias("delay_sum"),
+        F.max("delay").alias("delay_max"),
+    )
+    return sums.withColumn("label", F.coalesce(*PANELS.values())).drop(*PANELS.values())
+
+
+def page_of(sums: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per panel and label from any ``panel_sums``, with the names of the ``stations``."""
+    measured, late = F.sum("measured_events"), F.sum("late_events")
     measures = {
         "events": F.sum("events"),
-        "cancelled_events": F.sum("cancelled"),
-        "late_events": F.sum("late"),
-        "punctuality": F.try_divide(F.sum("measured") - F.sum("late"), F.sum("measured")),
-        "mean_delay": F.try_divide(F.sum("delay_sum"), F.sum("measured")),
+        "cancelled_events": F.sum("cancelled_events"),
+        "late_events": late,
+        "mean_delay": F.try_divide(F.sum("delay_sum"), measured),
+        "punctuality": F.try_divide(measured - late, measured),
         "max_delay": F.max("delay_max"),
     }
-    figures = cells.groupingSets([[], *([by] for by in PANELS.values())], *PANELS.values()).agg(
-        panel.alias("panel"), *(measure.alias(name) for name, measure in measures.items())
-    )
-    names = warehouse.dim_stations.read().select(STATION, "stationName")
-    member = F.coalesce(*PANELS.values())
-    return figures.join(names, STATION, "left").select(
-        "panel", member.alias("member"), F.coalesce("stationName", member).alias("label"), *measures
-    )
+    figures = sums.groupBy("panel", "label").agg(*(measures[name].alias(name) for name in measures))
+    names = stations.select(STATION, F.col("stationName").alias("station_name"))
+    named = (F.col("panel") == "station") & (F.col("label") == F.col(STATION))
+    return figures.join(names, named, "left").select("panel", "label", "station_name", *measures)
+
+
+def refresh_page(warehouse: Warehouse) -> None:
+    """Bring the stored sums up to date for the weeks whose fact files have changed.
+
+    As that is told from the files, it does not matter which load changed them, or if one stopped.
+    """
+    fact, page = warehouse.fact_trains, warehouse.gold_page
+    versions = fact.versions()
+    summed = dict(page.read().select(page.partition_of_row(), "fact_version").distinct().collect())
+    anew = not summed or not summed.keys() <= versions.keys()
+    stale = {week: number for week, number in versions.items() if anew or summed.get(week) != number}
+    if not (anew or stale):
+        return
+    star = star_view(warehouse, None if anew else stale).withColumn("week", fact.partitioning.value())
+    stamps = local_frame(warehouse.spark, stale.items(), struct(stale=STRING, fact_version=LONG))
+    sums = panel_sums(star, "week").join(stamps, page.partition_of_row().eqNullSafe(F.col("stale")))
+    if anew:
+        page.overwrite(sums)
+    else:
+        page.rewrite(sums)
+
+
+def stored_page(warehouse: Warehouse) -> DataFrame:
+    """The unfiltered page as of the last ``refresh_page``. No fact is read."""
+    return page_of(warehouse.gold_page.read(), warehouse.dim_stations.read())
+
+
+def page_figures(
+    warehouse: Warehouse, selection: Column | str = "true", weeks: Collection | None = None
+) -> DataFrame:
+    """The page for a ``selection`` on any column of the star, reading only the ``weeks`` given."""
+    sums = panel_sums(star_view(warehouse, weeks).where(selection))
+    return page_of(sums, warehouse.dim_stations.read())
 
 
 def report_page_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star from the feed and return the report page's totals and breakdowns."""
+    """Build the star and its sums from the feed, and return the report page's figures."""
     feed, warehouse = Feed(spark, data_dir), Warehouse.temporary(spark)
     build_complete_star(feed.rows(), feed.stations(), warehouse)
-    return page_figures(warehouse)
+    refresh_page(warehouse)
+    return stored_page(warehouse)

@@ -1,7 +1,7 @@
 WITH figures AS (
     SELECT panel, member, count(*) AS events, count(*) FILTER (cancelled) AS cancelled_events,
-        count(*) FILTER (delay > 5) AS late_events, avg((delay <= 5)::INT) AS punctuality,
-        avg(delay) AS mean_delay, max(delay) AS max_delay
+        count(*) FILTER (delay > 5) AS late_events, avg(delay) AS mean_delay,
+        avg((delay <= 5)::INT) AS punctuality, max(delay) AS max_delay
     FROM (
         SELECT cancelled, if(cancelled, NULL, difference_in_minutes) AS delay,
             unnest(['total', 'month', 'weekday', 'hour', 'station', 'operator', 'category',
@@ -12,5 +12,5 @@ WITH figures AS (
         FROM silver_rows WHERE cut = 'events')
     GROUP BY ALL
 )
-SELECT panel, member, coalesce(station_name, member) AS label, figures.* EXCLUDE (panel, member)
+SELECT panel, member AS label, station_name, figures.* EXCLUDE (panel, member)
 FROM figures LEFT JOIN station_names ON panel = 'station' AND member = station_short_code

@@ -1,6 +1,7 @@
 """The calendar dimension."""
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,32 @@ def maintain_calendar(warehouse: Warehouse, as_of: date, start: date = CALENDAR_
         calendar.append(calendar_days(spark, last_day + timedelta(days=1), as_of, last_id + 1))
 
 
+def cover_days(rows: DataFrame, warehouse: Warehouse) -> None:
+    """Extend the calendar at both ends to the service days of ``rows``, and add the unknown day.
+
+    Stored days keep their ids, so days that are added in front get higher ones.
+    """
+    spark, calendar, day = warehouse.spark, warehouse.dim_date, timedelta(days=1)
+    first, last = rows.agg(F.min("departure_date"), F.max("departure_date")).first()
+    extent = F.min("date"), F.max("date"), F.max("date_id"), F.count_if(F.col("date").isNull())
+    stored_first, stored_last, last_id, unknown = calendar.read().agg(*extent).first()
+    gaps = [(first, last)] if first and not stored_first else []
+    if first and stored_first and first < stored_first:
+        gaps.append((first, stored_first - day))
+    if last and stored_last and last > stored_last:
+        gaps.append((stored_last + day, last))
+
+    additions, next_id = [] if unknown else [unknown_day(spark)], (last_id or 0) + 1
+    for start, end in gaps:
+        additions.append(calendar_days(spark, start, end, next_id))
+        next_id += (end - start).days + 1
+    # A first build after this would renumber the days under the stored facts.
+    if warehouse.parameters.exists():
+        parameters.clear(warehouse.parameters, parameters.CALENDAR_FIRST_RUN)
+    if additions:
+        calendar.append(reduce(DataFrame.union, additions).coalesce(1))
+
+
 def calendar_first_build(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run the calendar job on an empty warehouse, and return the stored days."""
     warehouse = Warehouse.temporary(spark)

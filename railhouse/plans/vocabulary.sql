@@ -77,6 +77,9 @@ batched_rows AS (
     UNION ALL SELECT 'by file', file_path, * FROM typed_rows
     UNION ALL SELECT 'by log', logged::VARCHAR, * FROM typed_rows
     UNION ALL SELECT 'events', '', * FROM latest_events
+    UNION ALL (SELECT 'events by log', logged::VARCHAR, * FROM keyed_rows
+        QUALIFY row_id = max(row_id) OVER (
+            PARTITION BY logged, train_number, station_short_code, event_type, scheduled_time))
     UNION ALL SELECT 'past watermark', '', * FROM typed_rows
         WHERE departure_date > (SELECT max(latest_data_date) FROM silver_log)
 ),
@@ -104,6 +107,14 @@ star_rows AS (
             train_type NULLS FIRST, commuter_line_id NULLS FIRST)::INT AS train_id
     FROM silver_rows
 ),
+stored_members AS (
+    SELECT 'station' AS dimension, station_id AS id, [station_short_code] AS natural_key
+    FROM stored_stations
+    UNION ALL SELECT 'operator', operator_id, [operator_short_code] FROM stored_operators
+    UNION ALL SELECT 'train', train_id,
+        [train_number::VARCHAR, train_category, train_type, commuter_line_id] FROM stored_trains
+    UNION ALL SELECT 'date', date_id, [date::VARCHAR] FROM stored_dates
+),
 newest_documents AS (
     SELECT *, count(*) OVER run AS versions
     FROM (SELECT DISTINCT * FROM train_documents) JOIN valid_dates ON raw = departureDate
@@ -149,8 +160,8 @@ accepted_responses AS (
         JOIN declared_types d ON d.path = regexp_replace(node.fullkey, '\[\d+\]', '[]', 'g')
         WHERE node.type <> 'NULL' AND NOT list_contains(d.kinds, node.type))
 ),
-landed_rows AS (
-    SELECT request_date, position IS NOT NULL AS has_stop,
+landed_responses AS (
+    SELECT response_id, request_date, position IS NOT NULL AS has_stop,
         document ->> 'departureDate' AS departureDate,
         (document ->> 'trainNumber')::BIGINT AS trainNumber,
         document ->> 'trainCategory' AS trainCategory,
@@ -167,9 +178,12 @@ landed_rows AS (
         document ->> 'operatorShortCode' AS operatorShortCode,
         (stop ->> 'cancelled')::BOOLEAN AS cancelled
     FROM (
-        SELECT request_date, json_merge_patch(document, '{"timeTableRows": null}') AS document,
+        SELECT response_id, request_date,
+            json_merge_patch(document, '{"timeTableRows": null}') AS document,
             unnest(stops) AS stop, generate_subscripts(stops, 1) AS position, unnest([1])
         FROM (
             SELECT *, json_extract(document, '$.timeTableRows[*]') AS stops
-            FROM (SELECT request_date, unnest(objects) AS document FROM accepted_responses)))
-)
+            FROM (SELECT response_id, request_date, unnest(objects) AS document
+                FROM accepted_responses)))
+),
+landed_rows AS (SELECT * EXCLUDE (response_id) FROM landed_responses)

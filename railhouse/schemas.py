@@ -91,3 +91,38 @@ BRONZE_LOG = struct(file_path=STRING, processed_at=TIMESTAMP, new_rows=LONG)
 SILVER_LOG = struct(processed_at=TIMESTAMP, latest_data_date=DATE, row_count=LONG)
 
 RUN_PARAMETERS = struct(param_name=STRING, param_value=INT)
+
+# A star that earlier loads left behind, whose keys nothing enforced.
+STORED_FACT = struct(
+    fact_id=LONG,
+    event_nk=STRING,
+    cancelled=BOOLEAN,
+    event_type=STRING,
+    train_stopping=BOOLEAN,
+    commercial_stop=BOOLEAN,
+    scheduled_date=DATE,
+    scheduled_time=TIMESTAMP,
+    actual_time=TIMESTAMP,
+    difference_in_minutes=INT,
+    actual_hour=INT,
+    station_id=LONG,
+    operator_id=LONG,
+    train_id=LONG,
+    date_id=LONG,
+)
+
+STORED_DIMENSIONS = {
+    "station": struct(
+        station_id=LONG, station_short_code=STRING, stationName=STRING, updated_at=TIMESTAMP
+    ),
+    "operator": struct(operator_id=LONG, operator_short_code=STRING, updated_at=TIMESTAMP),
+    "train": struct(
+        train_id=LONG,
+        train_number=LONG,
+        train_category=STRING,
+        train_type=STRING,
+        commuter_line_id=STRING,
+        updated_at=TIMESTAMP,
+    ),
+    "date": struct(date_id=LONG, date=DATE, updated_at=TIMESTAMP),
+}

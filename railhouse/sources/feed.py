@@ -64,3 +64,12 @@ class Feed:
     def parameters(self) -> DataFrame:
         """The first-run flags."""
         return self.table("run_parameters", schemas.RUN_PARAMETERS)
+
+    def stored_fact(self) -> DataFrame:
+        """The fact of the star that earlier loads left behind."""
+        return self.table("stored_fact", schemas.STORED_FACT)
+
+    def stored_dimensions(self) -> dict[str, DataFrame]:
+        """The dimensions of that star, by their singular names."""
+        declared = schemas.STORED_DIMENSIONS.items()
+        return {name: self.table(f"stored_{name}s", schema) for name, schema in declared}

@@ -23,7 +23,8 @@ TABLES = {
     "bronze_log": schemas.BRONZE_LOG,
     "silver_log": schemas.SILVER_LOG,
     "run_parameters": schemas.RUN_PARAMETERS,
-}
+    "stored_fact": schemas.STORED_FACT,
+} | {f"stored_{name}s": schema for name, schema in schemas.STORED_DIMENSIONS.items()}
 
 
 def arrow_table(rows: list, schema) -> pa.Table:
@@ -239,8 +240,28 @@ def _odd_responses(chance: random.Random, documents: list[dict]) -> list[tuple]:
     bodies += ODD_BODIES * 2
     chance.shuffle(bodies)
     days = [date(2024, 12, 31), date(2025, 3, 30), date(2025, 3, 31), date(2025, 4, 6)]
-    fetched = datetime(2025, 4, 8, tzinfo=UTC)
-    return [(place, chance.choice(days), fetched, body) for place, body in enumerate(bodies)]
+    fetched = [datetime(2025, 3, 31, 23, 30, tzinfo=UTC), datetime(2025, 4, 1, tzinfo=UTC)]
+    return [(at, chance.choice(days), fetched[at % 2], body) for at, body in enumerate(bodies)]
+
+
+def _odd_star(chance: random.Random) -> dict[str, list]:
+    """Members that are repeated, lost, under two ids or sharing one, and facts pointing anywhere."""
+    ids = [None, 1, 1, 1, 1, 1, 1, 2, 2, 3, 4, 4, 5, 5, 9]
+    facts = [
+        {"fact_id": place - 9, "event_nk": f"{chance.randrange(400):064x}"}
+        | {f"{name}_id": chance.choice(ids) for name in schemas.STORED_DIMENSIONS}
+        for place in range(300)
+    ]
+    members = [(1, "OND"), (1, "OND"), (2, "OND"), (3, "R"), (3, None), (4, None), (5, "Q"), (6, "")]
+    names = ["Old", None, "Older", "Shared", "No code", "Without code", "", "Unused"]
+    days = {code: date(2025, 1, 1 + place) for place, code in enumerate(CODES)}
+    return {
+        "stored_fact": facts,
+        "stored_stations": [(*member, name) for member, name in zip(members, names)],
+        "stored_operators": members,
+        "stored_trains": [(own, 7, "Cargo", None, code) for own, code in members],
+        "stored_dates": [(own, days.get(code)) for own, code in members],
+    }
 
 
 def extreme_rows() -> list[dict]:
@@ -305,4 +326,5 @@ def write_odd_feed(folder: Path, seed: int = 1, more_rows: Sequence[dict] = ())
         ],
         silver_log=[(at[0], date(2025, 3, 16), 5), (at[1], None, 0), (at[2], date(2025, 3, 2), 1)],
         run_parameters=[("is_first_run", 1), ("is_first_run", None), ("other", 4)],
+        **_odd_star(chance),
     )

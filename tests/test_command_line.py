@@ -48,7 +48,8 @@ def test_from_json_files_to_the_report(spark, tmp_path, command, stored):
     ):
         assert command(line) == 0
     page = stored("page").where("panel = 'station'")
-    assert tuples(page, "label", "events", "mean_delay") == [("AAA", 3, 1.0), ("Bay", 3, 9.0)]
+    bars = [("AAA", None, 3, 1.0), ("BBB", "Bay", 3, 9.0)]
+    assert tuples(page, "label", "station_name", "events", "mean_delay") == bars
     assert tuples(stored("worst"), "station_name", "delay_minutes") == [("Bay", 9), ("Bay", 18)]
     assert [spark.table(f"rail.{name}").count() for name in ("fact_trains", "gold_daily")] == [6, 6]
 
@@ -63,12 +64,15 @@ def test_an_empty_delivery_fails_the_command(tmp_path, command):
 
 def test_weekly_run_applies_a_late_correction_and_quarantines(tmp_path, command, stored):
     deliveries = [row(0), row_on("2025-03-03", 0)], [row(0, cancelled=True), row(0, type="PASS")]
+    (tmp_path / "names.csv").write_text("stationName,stationShortCode\n")
     for uploaded, rows in enumerate(deliveries):
         deliver(tmp_path / "landing", f"{uploaded}.parquet", uploaded, *rows)
-        assert command("weekly --landing ~/landing --warehouse ~/wh --quarantine") == 0
+        weekly = "weekly --landing ~/landing --warehouse ~/wh --stations ~/names.csv --quarantine"
+        assert command(weekly) == 0
         assert command("station-days --warehouse ~/wh") == 0
     assert tuples(stored("wh/gold_station_days"), "events", "state") == [(1, "new"), (2, "changed")]
-    assert tuples(stored("wh/fact_events"), "row_id", "cancelled") == [(2, False), (3, True)]
+    for fact in ("fact_events", "fact_trains"):
+        assert tuples(stored(f"wh/{fact}"), "row_id", "cancelled") == [(2, False), (3, True)]
     assert tuples(stored("wh/silver_quarantine"), "row_id", "reasons") == [(4, ["bad_type"])]
 
 
