@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.functions.flags import first_name_where, is_true
+from railhouse.functions.times import HOUR, plus_seconds
 from railhouse.plans.landing.responses import with_documents
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import pin
 
+# Answers that lie no further apart than this are parts of one fetch.
+FETCH_SECONDS = HOUR
+
 _COUNTS = ["responses", "rejected", "documents", "timetable_rows"]
 
 
@@ -17,13 +21,16 @@ def daily_coverage(responses: DataFrame) -> DataFrame:
     The counts follow a response through landing: bodies, those rejected, documents that name a
     train, and their timetable rows. An *unfinished* train was only ever fetched while under way.
     ``refetch_reason`` is null for a day that is complete.
+
+    A day may come in several answers, so one good answer does not make up for a rejected one. That
+    takes later fetches which bring every train known of the day again.
     """
     days = pin(_days_asked_for(responses)).frame
     span = days.agg(F.sequence(F.min("request_date"), F.max("request_date")).alias("days"))
     reason = first_name_where(
         {
             "never_fetched": F.col("responses") == 0,
-            "rejected": F.col("rejected") > 0,
+            "rejected": (F.col("rejected") > 0) & ~is_true("refetched"),
             "no_trains": F.col("documents") == 0,
             "unfinished": F.col("unfinished_trains") > 0,
         }
@@ -33,6 +40,7 @@ def daily_coverage(responses: DataFrame) -> DataFrame:
         .join(days, "request_date", "left")
         .fillna(0)
         .withColumn("refetch_reason", reason)
+        .drop("refetched")
     )
 
 
@@ -41,6 +49,7 @@ def _days_asked_for(responses: DataFrame) -> DataFrame:
     parsed = with_documents(responses).withColumn("documents", F.explode(F.array("documents")))
     documents = parsed.select(
         "request_date",
+        "fetched_at",
         F.col("documents").isNull().alias("rejected"),
         F.posexplode_outer("documents").alias("place", "document"),
     )
@@ -51,10 +60,14 @@ def _days_asked_for(responses: DataFrame) -> DataFrame:
         F.count(train).alias("documents"),
         F.sum(F.when(train.isNotNull(), rows)).alias("timetable_rows"),
         F.bool_and(is_true("document.runningCurrently")).alias("under_way"),
+        F.max(F.when(train.isNotNull(), F.col("fetched_at"))).alias("last_seen"),
+        F.max(F.when(F.col("rejected"), F.col("fetched_at"))).alias("last_rejected"),
     )
+    refetched = F.min("last_seen") > plus_seconds(F.max("last_rejected"), FETCH_SECONDS)
     return trains.groupBy("request_date").agg(
         *(F.sum(name).alias(name) for name in _COUNTS),
         F.count_if(F.col("under_way") & F.col("train").isNotNull()).alias("unfinished_trains"),
+        refetched.alias("refetched"),
     )
 
 

@@ -8,6 +8,7 @@ from railhouse.functions.flags import first_name_where
 from railhouse.functions.json_bodies import is_blank, parse_objects
 from railhouse.plans.landing.responses import with_documents
 from railhouse.schemas import STRING
+from railhouse.session import switched_on
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import pin
 from railhouse.sources.warehouse import Warehouse
@@ -73,6 +74,12 @@ def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_census(responses: DataFrame) -> DataFrame:
     """The field names that documents and timetable rows really carry, known or not."""
+    # JSON may repeat a key, at any depth; by default Spark would then refuse the whole body.
+    with switched_on(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys"):
+        return _census(responses)
+
+
+def _census(responses: DataFrame) -> DataFrame:
     source = ["response_id", "request_date"]
     listed = F.try_element_at("document", F.lit("timeTableRows"))
     rows = F.try_variant_get(listed, "$", T.ArrayType(_ANY_OBJECT).simpleString())

@@ -7,6 +7,7 @@ from railhouse.functions.delays import DELAY, is_late
 from railhouse.operators.latest import latest_per_key
 from railhouse.plans.events import RUN_KEY, having, latest_events, typed_rows
 from railhouse.sources.feed import Feed
+from railhouse.sources.scratch import pin
 from railhouse.sources.warehouse import Warehouse
 
 ATTRIBUTES = ["train_category", "train_type", "commuter_line_id", "operator_short_code"]
@@ -58,9 +59,9 @@ def with_version(runs: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def delays_by_version(bronze: DataFrame) -> DataFrame:
-    """Events and delays per period of a train's history that has events.
+    """Events and delays for every period of a train's history, with the period's attributes.
 
-    ``delay_change`` is the period's mean delay minus that of the one before it.
+    ``delay_change`` is the period's mean delay minus that of the one before it, if both have one.
     """
     runs = having(latest_events(bronze), "departure_date").groupBy(*RUN_KEY).agg(
         F.count("*").alias("events"),
@@ -69,14 +70,16 @@ def delays_by_version(bronze: DataFrame) -> DataFrame:
         F.sum(F.col(DELAY).cast("double")).alias("delay_sum"),
     )
     before = F.lag("mean_delay").over(Window.partitionBy("train_number").orderBy("version_no"))
+    history = pin(train_history(bronze)).frame
+    figures = with_version(runs, history).groupBy("train_number", "version.version_no").agg(
+        F.sum("events").alias("events"),
+        F.sum("late_events").alias("late_events"),
+        F.try_divide(F.sum("delay_sum"), F.sum("measured")).alias("mean_delay"),
+    )
     return (
-        with_version(runs, train_history(bronze))
-        .groupBy("train_number", "version.version_no", "version.valid_from", "version.train_type")
-        .agg(
-            F.sum("events").alias("events"),
-            F.sum("late_events").alias("late_events"),
-            F.try_divide(F.sum("delay_sum"), F.sum("measured")).alias("mean_delay"),
-        )
+        history.drop("valid_to", "run_days")
+        .join(figures, ["train_number", "version_no"], "left")
+        .fillna(0, ["events", "late_events"])
         .withColumn("delay_change", F.col("mean_delay") - before)
     )
 

@@ -3,6 +3,11 @@
 Results never depend on these settings; any session will do.
 """
 
+import threading
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
@@ -70,3 +75,20 @@ def build_session(
         if name not in (settings or {}) and not given.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+_switching = threading.Lock()
+_values_before: dict[tuple[SparkSession, str], list[str]] = defaultdict(list)
+
+
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Have a setting be true within the block. The last of several threads to leave restores it."""
+    with _switching:
+        _values_before[spark, setting].append(spark.conf.get(setting))
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        with _switching:
+            spark.conf.set(setting, _values_before[spark, setting].pop())

@@ -77,3 +77,28 @@ def test_coverage_says_why_a_day_must_be_fetched_again(spark):
     days = daily_coverage(local_frame(spark, responses, RESPONSE))
     reasons = [reason for _, reason in tuples(days, "request_date", "refetch_reason")]
     assert reasons == [None, "never_fetched", "unfinished", "no_trains", "rejected"]
+
+
+def test_only_a_whole_later_fetch_makes_up_for_a_rejected_answer(spark):
+    one, both = [{"trainNumber": 1}], [{"trainNumber": 1}, {"trainNumber": 2}]
+    # For each day, the hour of each answer and its body.
+    days = [
+        [(0, "cut off"), (5, both)],
+        [(0, "cut off"), (1, both)],
+        [(0, "cut off"), (0, both), (5, one)],
+        [(0, both), (5, "cut off")],
+        [(0, "cut off"), (5, [])],
+    ]
+    responses = [
+        (0, date(2025, 2, day), datetime(2025, 2, 9, hour, tzinfo=UTC), json.dumps(body))
+        for day, answers in enumerate(days, 1)
+        for hour, body in answers
+    ]
+    covered = daily_coverage(local_frame(spark, responses, RESPONSE))
+    reasons = [reason for _, reason in tuples(covered, "request_date", "refetch_reason")]
+    assert reasons == [None, "rejected", "rejected", "rejected", "rejected"]
+
+
+def test_a_star_that_is_not_there_is_not_sound(warehouse):
+    with pytest.raises(BrokenStar, match="has no fact_trains"):
+        require_sound_star(warehouse)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter, and so would only break, on large data."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from railhouse.plans.star.dimensions import dim_trains_stable_ids
 from railhouse.plans.star.loads import star_null_safe_load, star_weekly_merge
 from railhouse.settings import AS_OF
 from railhouse.sources.feed import Feed
+from railhouse.sources.scratch import Scratch
 from tests.compare import assert_same_rows, run_sql
 
 # These end in one row, in a top ten, or in an order over the calendar's days.
@@ -69,8 +71,11 @@ def test_reading_a_partition_does_not_list_the_others(spark, odd_feed, warehouse
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_report_multiplies_tables_or_gathers_one(spark, odd_feed, plan_of, name):
     feed = Feed(spark, odd_feed)
-    plan = plan_of(ANALYSES[name](feed.rows(), feed.stations()), "simple")
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    with patch.object(Scratch, "pin", autospec=True, side_effect=Scratch.pin) as pinning:
+        result = ANALYSES[name](feed.rows(), feed.stations())
+    steps = [*(call.args[1] for call in pinning.call_args_list), result]
+    plan = "".join(plan_of(step, "simple") for step in steps)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", plan)
     assert name in ENDING_IN_ONE_TASK or "Exchange SinglePartition" not in plan
 
 
