@@ -18,7 +18,7 @@ from railhouse.sources.warehouse import Warehouse
 
 
 def top_up(source: str, landing: LandingFolder, bronze: Table, log: Table) -> Landed:
-    """Land the folder of JSON files ``source``, and load what bronze lacks of the landing folder."""
+    """Land the folder of JSON files ``source``, and load the deliveries that bronze lacks."""
     landed = land_archive(landing.spark, source, landing.root)
     if files.exists(landing.spark, landing.root):
         load_pending_files(landing, bronze, log)
@@ -56,7 +56,8 @@ def archive_top_up_run(spark: SparkSession, data_dir: str) -> DataFrame:
         write_response_files(responses, archive.folder, month_start(utc_date("fetched_at")))
         for month in files.children(spark, archive.folder):
             source = f"{archive.folder}/{month}"
-            landed.append((month, top_up(source, landing, warehouse.bronze, warehouse.bronze_log).name))
+            data_set = top_up(source, landing, warehouse.bronze, warehouse.bronze_log)
+            landed.append((month, data_set.name))
     months = local_frame(spark, landed, struct(instalment=STRING, data_set=STRING))
     counts = months.join(instalment_counts(landing, warehouse.bronze), "data_set")
     return counts.withColumn("instalment", F.col("instalment").cast(DATE)).drop("data_set")

@@ -38,7 +38,7 @@ def log_load(log: Table, paths: Sequence[str], load_no: int) -> None:
 def log_silver_files(
     warehouse: Warehouse, paths: Sequence[str], batches: Sequence[str] = ()
 ) -> None:
-    """Log what silver holds of each of these files, in ``batches`` or else in a batch of its own."""
+    """Log what silver holds of each of these files, in ``batches`` or else in its own batch."""
     rows = warehouse.silver.read(batches or file_keys(paths))
     stored = file_log_entries(rows).drop("processed_at")
     entries = stamped_files(warehouse.spark, paths).join(stored, "file_path", "left")

@@ -49,7 +49,9 @@ def advance_to_report(
 
     With a ``database``, the catalog then lists all tables, with all their rows, under that name.
     """
-    cover_days(warehouse.silver.read(open_batches(warehouse)), warehouse)
+    new_days = warehouse.silver.read(open_batches(warehouse)).select("departure_date")
+    waiting = F.explode(F.array("first_waiting", "last_waiting"))
+    cover_days(new_days.union(warehouse.star_offers.read().select(waiting)), warehouse)
     catch_up_star(register, warehouse)
     for table in warehouse.star():
         if not table.exists():
@@ -60,11 +62,12 @@ def advance_to_report(
 
 
 def weekly_run_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the logged files and then the rest to the report, and read the page by name after each."""
+    """Run the logged files, then the rest, and read the report page by name after each run."""
     feed, warehouse = Feed(spark, data_dir), Warehouse.temporary(spark)
     database, pages = f"railhouse_{uuid.uuid4().hex}", []
     for run_no, delivered in enumerate([feed.logged_rows(), feed.rows()], 1):
         run_to_report(delivered, feed.stations(), warehouse, database)
-        page = page_of(*(spark.table(f"{database}.{name}") for name in ("gold_page", "dim_stations")))
+        sums = spark.table(f"{database}.gold_page")
+        page = page_of(sums, spark.table(f"{database}.dim_stations"))
         pages.append(pin(page.select(F.lit(run_no).alias("run_no"), "*")).frame)
     return reduce(DataFrame.union, pages).drop("punctuality", "max_delay")

@@ -46,7 +46,7 @@ def star_view(warehouse: Warehouse, weeks: Collection | None = None) -> DataFram
 def panel_sums(star: DataFrame, *kept: str) -> DataFrame:
     """Sums per ``panel`` and ``label``, and per ``kept`` column, from one scan of ``star_view``.
 
-    The panel ``total`` has no label. Delays cover the events that were not cancelled; hours are UTC.
+    The panel ``total`` has no label. Delays are of events that were not cancelled; hours are UTC.
     """
     hour = F.lpad(F.col("actual_hour").cast("string"), 2, "0")
     events = star.withColumns({"hour": hour, "delay": F.when(~is_true("cancelled"), F.col(DELAY))})
@@ -90,10 +90,11 @@ def refresh_page(warehouse: Warehouse) -> None:
     versions = fact.versions()
     summed = dict(page.read().select(page.partition_of_row(), "fact_version").distinct().collect())
     anew = not summed or not summed.keys() <= versions.keys()
-    stale = {week: number for week, number in versions.items() if anew or summed.get(week) != number}
+    stale = versions if anew else dict(versions.items() - summed.items())
     if not (anew or stale):
         return
-    star = star_view(warehouse, None if anew else stale).withColumn("week", fact.partitioning.value())
+    star = star_view(warehouse, None if anew else stale)
+    star = star.withColumn("week", fact.partitioning.value())
     stamps = local_frame(warehouse.spark, stale.items(), struct(stale=STRING, fact_version=LONG))
     sums = panel_sums(star, "week").join(stamps, page.partition_of_row().eqNullSafe(F.col("stale")))
     if anew:

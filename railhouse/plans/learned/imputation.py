@@ -53,7 +53,8 @@ def with_features(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> Data
         (before.isNull() & after.isNull()).cast("double"),
     ]
     slot = time_slot("scheduled_time", slice_seconds)
-    flanked = nearest_values(events.withColumn("known", known), RUN_KEY, TRAVEL_ORDER, slot, "known")
+    marked = events.withColumn("known", known)
+    flanked = nearest_values(marked, RUN_KEY, TRAVEL_ORDER, slot, "known")
     return flanked.select(
         *events.columns, anchor.alias("anchor"), F.array(*features).alias("features")
     )

@@ -32,7 +32,7 @@ _FACT_KEY = ["event_nk", "event_type"]
 
 
 def open_batches(warehouse: Warehouse) -> dict[str, int]:
-    """The silver batches, with their versions, that are new or wait for days now in the calendar."""
+    """The versions of the silver batches that are new, or wait for days now in the calendar."""
     first_day, last_day = warehouse.dim_date.read().agg(F.min("date"), F.max("date")).first()
     offers = latest_per_key(warehouse.star_offers.read(), ["batch"], "load_no").collect()
     settled = {
@@ -104,7 +104,7 @@ def star_catch_up_load(
     fact = warehouse.fact_trains.read().withColumnRenamed("load_no", "last_load")
     for dimension in DIMENSIONS:
         fact = fact.join(dimension.table(warehouse).read(), dimension.id_column)
-    event = ["row_id", "event_nk", "event_type", "scheduled_time", "actual_time", DELAY, "cancelled"]
+    event = ["row_id", "event_nk", "event_type", "scheduled_time", "actual_time", DELAY]
     ids = ["station_id", "operator_id", "train_id", "date_id"]
     members = [STATION, OPERATOR, "train_number", "train_type"]
-    return fact.select(*event, *ids, *members, "first_load", "last_load")
+    return fact.select(*event, "cancelled", *ids, *members, "first_load", "last_load")

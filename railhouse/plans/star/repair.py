@@ -45,9 +45,8 @@ def repair_star(
         if set(actions.figures["kinds"]) - {"kept"}:
             moved = {f"{name}_id": F.col(f"{name}_survivor") for name in dimensions}
             fact.overwrite(judged.where("action IN ('repointed', 'kept')").withColumns(moved))
-        run_together(
-            *(partial(_mend, name, dimensions[name], survivors[name], register) for name in survivors)
-        )
+        for name, dimension in dimensions.items():
+            _mend(name, dimension, survivors[name], register)
     return actions.frame
 
 
@@ -61,12 +60,14 @@ def _survivors(name: str, dimension: Table, scratch: Scratch) -> DataFrame:
 
 
 def _judged(facts: DataFrame, survivors: dict[str, DataFrame], scratch: Scratch) -> DataFrame:
-    versions = facts.groupBy("event_nk").agg(F.max("fact_id").alias("newest"), F.count("*").alias("n"))
-    facts = facts.join(scratch.pin(versions.where("n > 1").drop("n")).frame, "event_nk", "left")
+    extent = F.min("fact_id").alias("oldest"), F.max("fact_id").alias("newest")
+    repeated = facts.groupBy("event_nk").agg(*extent).where("oldest < newest")
+    facts = facts.join(scratch.pin(repeated).frame, "event_nk", "left")
     for name, ids in survivors.items():
         facts = facts.join(ids, f"{name}_id", "left")
     failed = (F.when(F.col(f"{name}_survivor").isNull(), name) for name in survivors)
-    before, after = (F.array(*(f"{name}_{end}" for name in survivors)) for end in ("id", "survivor"))
+    before = F.array(*(f"{name}_id" for name in survivors))
+    after = F.array(*(f"{name}_survivor" for name in survivors))
     action = first_name_where(
         {
             "superseded": F.col("fact_id") < F.col("newest"),
@@ -99,8 +100,9 @@ def _mend(name: str, dimension: Table, survivors: DataFrame, register: DataFrame
 def copy_stored_star(feed: Feed, warehouse: Warehouse) -> tuple[Table, dict[str, Table], Table]:
     """A copy of the feed's stored fact and dimensions, and an empty table for quarantined facts."""
     fact = warehouse.table("stored_fact", STORED_FACT)
-    dimensions = {name: warehouse.table(f"stored_{name}s", kind) for name, kind in STORED_DIMENSIONS.items()}
-    copies = (partial(dimensions[name].append, rows) for name, rows in feed.stored_dimensions().items())
+    stored, declared = feed.stored_dimensions(), STORED_DIMENSIONS.items()
+    dimensions = {name: warehouse.table(f"stored_{name}s", schema) for name, schema in declared}
+    copies = (partial(table.append, stored[name]) for name, table in dimensions.items())
     run_together(lambda: fact.append(feed.stored_fact()), *copies)
     set_aside = struct(STORED_FACT, failed_dimensions=ArrayType(STRING))
     return fact, dimensions, warehouse.table("quarantined_facts", set_aside)

@@ -245,14 +245,15 @@ def _odd_responses(chance: random.Random, documents: list[dict]) -> list[tuple]:
 
 
 def _odd_star(chance: random.Random) -> dict[str, list]:
-    """Members that are repeated, lost, under two ids or sharing one, and facts pointing anywhere."""
+    """Members repeated, lost, under two ids or sharing one, and facts that point anywhere."""
     ids = [None, 1, 1, 1, 1, 1, 1, 2, 2, 3, 4, 4, 5, 5, 9]
     facts = [
         {"fact_id": place - 9, "event_nk": f"{chance.randrange(400):064x}"}
         | {f"{name}_id": chance.choice(ids) for name in schemas.STORED_DIMENSIONS}
         for place in range(300)
     ]
-    members = [(1, "OND"), (1, "OND"), (2, "OND"), (3, "R"), (3, None), (4, None), (5, "Q"), (6, "")]
+    members = [(1, "OND"), (1, "OND"), (2, "OND"), (3, "R"), (3, None), (4, None), (5, "Q")]
+    members.append((6, ""))
     names = ["Old", None, "Older", "Shared", "No code", "Without code", "", "Unused"]
     days = {code: date(2025, 1, 1 + place) for place, code in enumerate(CODES)}
     return {

@@ -77,7 +77,8 @@ def test_imputation_beats_the_mean_without_seeing_hidden_values(spark, recorded_
 
 def test_a_delay_reaches_its_neighbour_across_a_slice(spark, tmp_path):
     left = row(1, scheduledTime="2025-02-03T11:58:00.000Z", differenceInMinutes=40)
-    came = row(2, scheduledTime="2025-02-03T12:01:00.000Z", differenceInMinutes=None, type="ARRIVAL")
+    came = row(2, scheduledTime="2025-02-03T12:01:00.000Z", differenceInMinutes=None)
+    came["type"] = "ARRIVAL"
     events = read_events(spark, write_feed(tmp_path, train_events=[left, came]))
     assert tuples(with_features(events), "row_id", "anchor") == [(1, 0.0), (2, 40.0)]
 

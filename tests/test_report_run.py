@@ -42,8 +42,8 @@ def test_two_runs_that_keep_stopping_give_the_page_of_a_complete_build(spark, wa
     names, everything = register(spark, AAA="Aho"), bronze(spark, *FIRST, *SECOND)
     run_to_report(bronze(spark, *FIRST), names, warehouse, "two_runs")
     assert spark.table("two_runs.fact_trains").count() == 3
-    for method, table in (("append", "silver_log"), ("append", "star_offers"), ("_save", "gold_page")):
-        with crash_before(method, table):
+    for table in ("silver_log", "star_offers", "gold_page"):
+        with crash_before("_save", table):
             run_to_report(everything, names, warehouse, "two_runs")
     run_to_report(everything, names, warehouse, "two_runs")
 

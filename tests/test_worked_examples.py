@@ -1,4 +1,4 @@
-"""Reports and audits on a few rows whose results were worked out by hand: ties, nulls and bounds."""
+"""Reports and audits on a few rows, with results worked out by hand: ties, nulls and bounds."""
 
 from datetime import UTC, date, datetime
 from itertools import count
@@ -66,7 +66,8 @@ def test_weekday_hour_profile(result):
         call(4, "a", "A", "10:00", delay=2, actualTime="2024-10-27T00:30:00.000Z"),
         call(5, "a", "A", "10:00", delay=-8, actualTime="2024-10-27T01:30:00.000Z"),
     ]
-    found = result("weekday_hour_profile", "local_hour", "events", "mon", "tue", "sun", train_events=events)
+    columns = "local_hour", "events", "mon", "tue", "sun"
+    found = result("weekday_hour_profile", *columns, train_events=events)
     assert found == [(0, 2, None, 2.5, None), (3, 2, None, None, -3.0)]
 
 
@@ -105,7 +106,8 @@ def test_section_delay_regression(result):
     legs += [("C", 0, 7), ("C", 4, 7), ("D", 2, 0), ("D", 2, 9)]
     events = []
     for train, (station, x, y) in enumerate(legs):
-        events += [call(train, "d", "A", "10:00", delay=x), call(train, "a", station, "11:00", delay=y)]
+        events.append(call(train, "d", "A", "10:00", delay=x))
+        events.append(call(train, "a", station, "11:00", delay=y))
     assert result("section_delay_regression", train_events=events) == [
         pytest.approx(("A", "B", 3, 1.0, 2.0, 0.25)),
         pytest.approx(("A", "C", 2, 0.0, 7.0, None)),
@@ -138,7 +140,8 @@ def test_flatten_documents(result):
 
 
 def test_latest_document_versions(result):
-    newest = [stop("A", actualTime=at("10:00")), stop("B", actualTime="?"), stop("C", cancelled=True)]
+    newest = [stop("A", actualTime=at("10:00")), stop("B", actualTime="?")]
+    newest.append(stop("C", cancelled=True))
     documents = [
         *[document(1, 9, *newest)] * 2,
         document(1, 2, stop("Z", actualTime=at("10:00")), runningCurrently=True),
@@ -194,8 +197,8 @@ def test_json_field_census(result):
 
 
 def test_column_profile(result):
-    values = [(9, "b"), (10, ""), (10, "B"), (9, None)]
-    events = [row(n, trainNumber=t, trainType=k, actualTime=None) for n, (t, k) in enumerate(values)]
+    values = [(1, 9, "b"), (2, 10, ""), (3, 10, "B"), (4, 9, None)]
+    events = [row(n, trainNumber=t, trainType=kind, actualTime=None) for n, t, kind in values]
     profile = {name: tuple(rest) for name, *rest in result("column_profile", train_events=events)}
     assert len(profile) == 15
     assert profile["trainNumber"] == (0, 2, "9", "10", "9", 2)
