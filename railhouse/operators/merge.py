@@ -28,16 +28,19 @@ def merge_into(
     none of the batch's keys then only gains rows, and is appended to instead of being rewritten.
     ``batch`` is computed once.
     """
+    nothing = empty_frame(table.spark, table.schema)
+    if not table.exists():
+        table.append(combine(nothing, batch))
+        return table.stored_partitions()
     with Scratch(table.spark, "merge") as scratch:
         pinned = scratch.pin(batch, touched=table.partitions_figure())
         batch, touched, contested = pinned.frame, pinned.figures["touched"], []
-        if touched and table.exists():
+        if touched:
             hashes = scratch.pin(_key_hashes(table, batch, keys).distinct()).frame
             contested = table.partitions_of(_with_hash_in(table.read(touched), hashes, keys))
         if contested:
             table.rewrite(combine(table.read(contested), batch.where(table.lies_in(contested))))
         if len(contested) < len(touched):
-            nothing = empty_frame(table.spark, table.schema)
             table.append(combine(nothing, batch.where(~table.lies_in(contested))))
     return touched
 

@@ -102,6 +102,14 @@ class Table:
         """The partitions that ``rows`` belong to."""
         return [value for (value,) in rows.select(self.partition_of_row()).distinct().collect()]
 
+    def stored_partitions(self) -> list[str | None]:
+        """For the table's writer: the partitions that have a folder."""
+        self._finish_rewrite()
+        if not self.partitioning:
+            return [None]
+        folders = (name.partition("=") for name in files.children(self.spark, self.path))
+        return [None if value == _NULL_PARTITION else value for _, sign, value in folders if sign]
+
     def partitions_figure(self) -> Column:
         """The aggregate that gives ``partitions_of`` in a pass that is made anyway."""
         # The array keeps the null partition in the set.

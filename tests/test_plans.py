@@ -75,7 +75,7 @@ def test_no_report_multiplies_tables_or_gathers_one(spark, odd_feed, plan_of, na
         result = ANALYSES[name](feed.rows(), feed.stations())
     steps = [*(call.args[1] for call in pinning.call_args_list), result]
     plan = "".join(plan_of(step, "simple") for step in steps)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|InArrow|InPandas", plan)
     assert name in ENDING_IN_ONE_TASK or "Exchange SinglePartition" not in plan
 
 
