@@ -38,12 +38,15 @@ from railhouse.llm.minhash import (
 )
 from railhouse.llm.rows import one_row_per_id, workspace
 from railhouse.operators.components import connected_components
-from railhouse.sources.scratch import Scratch, pin
+from railhouse.sources.scratch import Pinned, Scratch, pin
 
 # A block holds about this many texts, and fewer if they have over a thousand shingles each.
 BLOCK_TEXTS = 512
 _USUAL_SHINGLES = 1000
 
+# Up to this many ids travel to the texts that they select. For more, the texts are shuffled.
+_BROADCAST_IDS = 4_000_000
+
 _PAIRS_AT_ONCE = 1 << 15
 
 
@@ -51,7 +54,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """``documents`` with only the smallest id of each of their ``near_duplicate_groups``."""
     documents = one_row_per_id(documents, "doc_id", "text")
     copies = _groups(documents, similarity, BLOCK_TEXTS).where(~F.col("kept"))
-    return documents.join(copies.select("doc_id"), "doc_id", "left_anti")
+    return documents.join(_id_filter(pin(copies.select("doc_id"))), "doc_id", "left_anti")
 
 
 def near_duplicate_groups(
@@ -94,8 +97,8 @@ def _labels(
     block_load = block_texts * _USUAL_SHINGLES
     members = _bucket_members(distinct, similarity.bands, block_load, scratch)
     members = scratch.pin(members, split=F.count_if(F.col("blocks") > 1))
-    candidates = texts.join(members.frame.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = scratch.pin(_shingled(candidates, similarity)).frame
+    candidates = _id_filter(scratch.pin(members.frame.select("doc_id").distinct()))
+    sets = scratch.pin(_shingled(texts.join(candidates, "doc_id", "left_semi"), similarity)).frame
 
     def links(tiles: DataFrame) -> DataFrame:
         signed = tiles.join(distinct.drop("digest"), "doc_id")
@@ -110,6 +113,10 @@ def _labels(
     return labels.withColumnRenamed("node", "doc_id")
 
 
+def _id_filter(ids: Pinned) -> DataFrame:
+    return F.broadcast(ids.frame) if ids.rows <= _BROADCAST_IDS else ids.frame
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
