@@ -65,13 +65,17 @@ def pack(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     bounds = run_bounds(bucket[order])
     packed = {"bucket": pa.array(bucket[order[bounds[:-1]]], pa.int64())}
-    for name, values in columns.items():
-        ends = (bounds * values.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(ends), pa.py_buffer(values[order])]
-        packed[name] = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    packed |= {name: binaries(values[order], bounds) for name, values in columns.items()}
     return pa.record_batch(packed)
 
 
+def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two neighbouring ``bounds``, without a copy."""
+    ends = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The values that the binaries of ``column`` hold, end to end."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype)

@@ -10,7 +10,7 @@ import heapq
 import json
 import os
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -19,10 +19,11 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from railhouse.llm.batches import offsets, text_chunks
+from railhouse.llm.batches import binaries, offsets, text_chunks
 from railhouse.llm.words import REMEMBERED_WORDS, WordNumbers
+from railhouse.schemas import INT, struct
 
 # The published split pattern of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,11 +32,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # endless row of dashes, gets the same merges from a heap.
 LONGEST_FOLDED_WORD = 1000
 
-# During the fold a piece is one int: the rank of its merge with the next piece, then its offset.
-_OFFSET_BITS = 10
-_OFFSET_MASK = (1 << _OFFSET_BITS) - 1
+# The more text a task has, the smaller the share of its words that are new to it. Input partitions
+# are therefore joined up to this size, as long as every core still has one.
+TASK_BYTES = 128 << 20
+
+# During the fold a piece is one int: the rank of its merge with the next piece, then its start.
+# The least of them is therefore the next merge.
+_START_BITS = 11
+_START_MASK = (1 << _START_BITS) - 1
 _NO_RANK = (1 << 20) - 1
-_UNMERGEABLE = _NO_RANK << _OFFSET_BITS
+_UNMERGEABLE = _NO_RANK << _START_BITS
 
 _CHUNK = "known int, words array<binary>, long_words array<array<int>>, numbers binary, ends binary"
 
@@ -70,14 +76,19 @@ class Vocabulary:
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, remembered_words: int = REMEMBERED_WORDS
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    packed: bool = False,
+    remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """Every row of ``documents``, with ``token_ids`` in place of ``text``.
 
+    ``packed`` adds ``token_bytes``: the ids as little-endian 32-bit numbers, as trainers map them.
     A null or empty text has no tokens. There are no special tokens. Other columns pass through
     untouched, so repeated rows stay repeated and null ids stay null.
     """
-    documents = documents.drop("token_ids")
+    added = struct(token_ids=ArrayType(INT), **({"token_bytes": BinaryType()} if packed else {}))
+    documents = _in_long_tasks(documents.drop(*added.names))
     passing = documents.withColumn("text", F.lit(True)).schema
     ranks, pattern = vocabulary.ranks, vocabulary.pattern
     chunks = documents.mapInArrow(
@@ -87,37 +98,34 @@ def encode(
     folded = chunks.withColumn("words", encode_words(F.col("words"), vocabulary)).withColumn(
         "words", F.zip_with("words", "long_words", lambda short, long: F.coalesce(long, short))
     )
-    result = StructType(documents.drop("text").schema.fields[:])
-    result.add("token_ids", ArrayType(IntegerType()))
-    return folded.drop("long_words").mapInArrow(_assembled_rows, result)
+    return folded.drop("long_words").mapInArrow(
+        lambda batches: _assembled_rows(batches, packed),
+        struct(documents.drop("text").schema, added),
+    )
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for. Null and unknown ids stand for none; null stays null."""
-    return join_pieces(token_ids, vocabulary.pieces)
-
-
-def join_pieces(ids: Column | str, pieces: Sequence[bytes]) -> Column:
-    """The concatenation of ``pieces[id]`` over an array of ids."""
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+    pieces = [base64.b64encode(piece).decode() for piece in vocabulary.pieces]
     # Only strings can be joined in linear time. The casts leave the bytes as they are.
-    table = table.cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+    table = _literal(pieces, "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(token_ids, lambda at: F.get(table, at)), "").cast("binary")
 
 
 def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
     """The ids of each of an array of binary words, none longer than ``LONGEST_FOLDED_WORD``."""
     # Spark searches a map from end to end, so the ranks are dealt into many maps by a checksum.
     # Keys are in hexadecimal, as JSON keys have to be text.
-    shelves = [{} for _ in range(len(vocabulary.ranks) // 2)]
+    last_shelf = (1 << len(vocabulary.ranks).bit_length() - 1) - 1
+    shelves = [{} for _ in range(last_shelf + 1)]
     for piece, rank in vocabulary.ranks.items():
         key = piece.hex().upper()
-        shelves[zlib.crc32(key.encode()) % len(shelves)][key] = rank
+        shelves[zlib.crc32(key.encode()) & last_shelf][key] = rank << _START_BITS
     literal = _literal(shelves, "array<map<string, int>>").cast("array<map<binary, int>>")
 
     def encode_all(rank_map: Column) -> Column:
         def rank_of(key: Column) -> Column:
-            return F.get(rank_map, (F.crc32(key) % len(shelves)).cast("int"))[key]
+            return rank_map[F.crc32(key).bitwiseAND(F.lit(last_shelf).cast("long"))][key]
 
         digits = F.transform(words, lambda word: F.hex(word).cast("binary"))
         return F.transform(digits, lambda word: _fold(word, rank_of))
@@ -128,50 +136,54 @@ def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
 def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
     """Start from single bytes, and merge the pair of least rank, leftmost first, while any has one.
 
-    ``word`` has two digits per byte. The pieces lie between two marks that never merge.
+    ``word`` has two digits per byte, and ranks come shifted past the bits of a start. The pieces
+    lie between two marks that never merge. Spark interprets lambdas, so every node here counts.
     """
-    size = F.shiftright(F.length(word), 1)
 
     def rank_between(start: Column, end: Column) -> Column:
-        return rank_of(F.substring(word, F.shiftleft(start, 1) + 1, F.shiftleft(end - start, 1)))
+        return rank_of(F.substring(word, start, end - start))
 
     def piece(start: Column, rank: Column) -> Column:
-        return F.shiftleft(F.coalesce(rank, F.lit(_NO_RANK)), _OFFSET_BITS) + start
+        return F.coalesce(rank, F.lit(_UNMERGEABLE)).bitwiseOR(start)
 
-    def offset(pieces: Column, index: Column) -> Column:
-        return F.get(pieces, index).bitwiseAND(_OFFSET_MASK)
+    def start_of(pieces: Column, index: Column) -> Column:
+        return F.get(pieces, index).bitwiseAND(_START_MASK)
 
     def merge_at(pieces: Column, place: Column) -> Column:
-        before, merged = offset(pieces, place - 2), offset(pieces, place - 1)
-        changed = F.array(
-            piece(before, rank_between(before, offset(pieces, place + 1))),
-            piece(merged, rank_between(merged, offset(pieces, place + 2))),
+        changed = F.zip_with(
+            F.array(start_of(pieces, place - 2), start_of(pieces, place - 1)),
+            F.array(start_of(pieces, place + 1), start_of(pieces, place + 2)),
+            lambda start, end: piece(start, rank_between(start, end)),
         )
-        rest = F.slice(pieces, place + 2, F.size(pieces))
-        return F.concat(F.slice(pieces, 1, place - 2), changed, rest)
+        rest = F.slice(pieces, place + 2, _START_MASK)
+        return F.flatten(F.array(F.slice(pieces, 1, place - 2), changed, rest))
 
     def merge_best(pieces: Column, _: Column) -> Column:
-        place = F.array_position(pieces, F.array_min(pieces)).cast("int")
-        return _let(
-            place,
-            lambda at: F.when(F.get(pieces, at - 1) < _UNMERGEABLE, merge_at(pieces, at)).otherwise(
-                pieces
-            ),
-        )
+        best = F.array_min(pieces)
+        merged = _let(F.array_position(pieces, best).cast("int"), lambda at: merge_at(pieces, at))
+        return F.call_function("if", best < _UNMERGEABLE, merged, pieces)
 
     def ids(pieces: Column) -> Column:
-        return F.transform(
-            F.slice(pieces, 2, F.size(pieces) - 2),
-            lambda own, index: rank_between(own.bitwiseAND(_OFFSET_MASK), offset(pieces, index + 2)),
-        )
+        def own_id(own: Column, index: Column) -> Column:
+            rank = rank_between(own.bitwiseAND(_START_MASK), start_of(pieces, index + 2))
+            return F.shiftright(rank, _START_BITS)
+
+        return F.transform(F.slice(pieces, 2, F.size(pieces) - 2), own_id)
 
-    singles = F.transform(
-        F.sequence(F.lit(0), size),
-        lambda start: piece(start, F.when(start + 2 <= size, rank_between(start, start + 2))),
+    digits = F.length(word)
+    pairs = F.transform(
+        F.sequence(F.lit(1), digits - 3, F.lit(2)),
+        lambda start: piece(start, rank_of(F.substring(word, start, 4))),
+    )
+    last_and_mark = F.array(digits + (_UNMERGEABLE - 1), digits + (_UNMERGEABLE + 1))
+    mark = F.array(F.lit(_UNMERGEABLE + _START_MASK))
+    singles = F.flatten(F.array(mark, pairs, last_and_mark))
+    # A word that is a piece itself is never folded, so at least two pieces remain.
+    turns = F.array_repeat(F.lit(0), F.shiftright(digits, 1) - 2)
+    whole = F.shiftright(rank_of(word), _START_BITS)
+    return F.when(whole.isNull(), F.aggregate(turns, singles, merge_best, ids)).otherwise(
+        F.array(whole)
     )
-    pieces = F.array_prepend(singles, _UNMERGEABLE + _OFFSET_MASK)
-    folded = F.aggregate(F.array_repeat(F.lit(0), size - 2), pieces, merge_best, ids)
-    return F.when(rank_of(word).isNull(), folded).otherwise(F.array(rank_of(word)))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -184,6 +196,12 @@ def _literal(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
 
 
+def _in_long_tasks(documents: DataFrame) -> DataFrame:
+    size = int(documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.coalesce(min(max(cores, size // TASK_BYTES + 1), 2**31 - 1))
+
+
 def _numbered_chunks(
     batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], pattern: str, limit: int
 ) -> Iterator[pa.RecordBatch]:
@@ -210,7 +228,7 @@ def _numbered_chunks(
         )
 
 
-def _assembled_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assembled_rows(batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator[pa.RecordBatch]:
     """The rows of the chunks again, which arrive in the order in which the task made them."""
     lengths, ids = np.empty(0, np.int32), np.empty(0, np.int32)
     for chunk in (chunk for batch in batches for chunk in batch.to_struct_array()):
@@ -222,9 +240,12 @@ def _assembled_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         places = offsets(lengths[numbers])
         shifts = np.repeat(offsets(lengths)[numbers] - places[:-1], lengths[numbers])
         bounds = places[np.frombuffer(chunk["ends"].as_buffer(), np.int64)]
-        token_ids = pa.ListArray.from_arrays(bounds, ids[np.arange(len(shifts)) + shifts])
+        tokens = ids[np.arange(len(shifts)) + shifts].astype("<i4", copy=False)
         rows = pa.RecordBatch.from_struct_array(chunk["rows"].values)
-        yield rows.append_column("token_ids", token_ids).drop_columns("text")
+        rows = rows.append_column("token_ids", pa.ListArray.from_arrays(bounds, tokens))
+        if packed:
+            rows = rows.append_column("token_bytes", binaries(tokens, bounds))
+        yield rows.drop_columns("text")
 
 
 def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:

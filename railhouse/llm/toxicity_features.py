@@ -19,6 +19,8 @@ GRADES = (0.3, 0.4, 0.55, 0.7, 0.85)
 # A term is aimed at the reader if a second-person word stands within this many words of it.
 NEAR_WORDS = 4
 
+_REMEMBERED_WORDS = 500_000
+
 # Second-person words of English, German, French and Spanish.
 SECOND_PERSON = frozenset(
     """you your yours yourself yourselves youre u ur
@@ -91,7 +93,7 @@ class FeatureReader:
     def __init__(self, lexicon: Lexicon):
         self._lexicon = lexicon
         self._entries = {term: entry for entry, term in enumerate(lexicon.terms)}
-        self._words = WordTable(self._describe)
+        self._words = WordTable(self._describe, _REMEMBERED_WORDS)
 
     def read(self, texts: Iterable[str | None], own_labels: np.ndarray) -> np.ndarray:
         """A text that the lexicon was counted on has its label in ``own_labels``; others have -1.

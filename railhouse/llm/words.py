@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from itertools import count, islice
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 # How many distinct words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 2_000_000
 
 _SPREADER = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
@@ -61,21 +61,43 @@ class Numbered(NamedTuple):
 
 
 class WordNumbers:
-    """Numbers the distinct words that a task meets, so that each is worked on only once."""
+    """Numbers the distinct words that a task meets, so that each is worked on only once.
+
+    A word is remembered by its 128-bit hash, in sorted arrays that take 20 bytes for each.
+    """
 
     def __init__(self, limit: int = REMEMBERED_WORDS):
         self._limit = limit
-        self._numbers = defaultdict(count().__next__)
+        self._forget()
 
     def number(self, texts: Iterable[list[str]]) -> Numbered:
         """Number the words of one or more texts. Beyond the limit, numbers start again at 0."""
-        if len(self._numbers) > self._limit:
-            self._numbers = defaultdict(count().__next__)
-        known, lookup = len(self._numbers), self._numbers.__getitem__
-        parts = [np.fromiter(map(lookup, words), np.int32, len(words)) for words in texts]
-        new_words = list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1]
+        distinct = defaultdict(count().__next__)
+        parts = [np.fromiter(map(distinct.__getitem__, text), np.int32, len(text)) for text in texts]
+        digests = b"".join(map(xxhash.xxh3_128_digest, map(str.encode, distinct)))
+        keys, checks = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        order = np.argsort(keys)
+        keys, checks = keys[order], checks[order]
+
+        if len(self._keys) > self._limit:
+            self._forget()
+        known, places = len(self._keys) - 1, np.searchsorted(self._keys, keys)
+        new = np.flatnonzero((self._keys[places] != keys) | (self._checks[places] != checks))
+        numbers = np.empty(len(order), np.int32)
+        numbers[order] = self._numbers[places]
+        numbers[order[new]] = known + np.arange(len(new))
+        self._keys = np.insert(self._keys, places[new], keys[new])
+        self._checks = np.insert(self._checks, places[new], checks[new])
+        self._numbers = np.insert(self._numbers, places[new], numbers[order[new]])
+
+        new_words = list(map(list(distinct).__getitem__, order[new].tolist()))
         counts = np.fromiter(map(len, parts), np.int64, len(parts))
-        return Numbered(known, new_words, np.concatenate(parts), counts)
+        return Numbered(known, new_words, numbers[np.concatenate(parts)], counts)
+
+    def _forget(self) -> None:
+        # One entry beyond all others gives every search a place to land on.
+        self._keys = self._checks = np.array([2**64 - 1], np.uint64)
+        self._numbers = np.zeros(1, np.int32)
 
 
 class WordTable:
