@@ -42,7 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", length)
-    return cut.where("n_removed = 0 OR n_removed < n_words").select(row.alias("row")).select("row.*")
+    left = cut.where("n_removed = 0 OR n_removed < n_words")
+    return left.select(row.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +56,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row with ``token_ids`` for its text, and whether they decode to that text again."""
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
     digested = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    decoded = F.sha2(bpe.decode("token_ids", vocabulary), 256)
+    intact = F.sha2(bpe.decode("token_ids", vocabulary), 256) == F.col("text_sha256")
     return bpe.encode(digested, vocabulary).withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "round_trip": decoded == F.col("text_sha256")}
+        {"n_tokens": F.size("token_ids").cast("long"), "round_trip": intact}
     )
 
 

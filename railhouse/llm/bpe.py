@@ -89,11 +89,12 @@ def encode(
     """
     added = struct(token_ids=ArrayType(INT), **({"token_bytes": BinaryType()} if packed else {}))
     documents = _in_long_tasks(documents.drop(*added.names))
-    passing = documents.withColumn("text", F.lit(True)).schema
+    # The text's field stays as a stand-in, since a struct cannot be without fields.
+    texts = documents.select("text", F.struct("*").withField("text", F.lit(True)).alias("row"))
     ranks, pattern = vocabulary.ranks, vocabulary.pattern
-    chunks = documents.mapInArrow(
+    chunks = texts.mapInArrow(
         lambda batches: _numbered_chunks(batches, ranks, pattern, remembered_words),
-        StructType.fromDDL(_CHUNK).add("rows", ArrayType(passing)),
+        StructType.fromDDL(_CHUNK).add("rows", ArrayType(texts.schema["row"].dataType)),
     )
     folded = chunks.withColumn("words", encode_words(F.col("words"), vocabulary)).withColumn(
         "words", F.zip_with("words", "long_words", lambda short, long: F.coalesce(long, short))
@@ -214,8 +215,6 @@ def _numbered_chunks(
         for place, word in enumerate(words):
             if len(word) > LONGEST_FOLDED_WORD:
                 words[place], long_words[place] = word[:1], _merge_by_heap(word, ranks)
-        stand_in = pa.array(np.ones(len(chunk), bool))
-        rows = chunk.set_column(chunk.schema.get_field_index("text"), "text", stand_in)
         yield pa.record_batch(
             {
                 "known": pa.array([numbered.known], pa.int32()),
@@ -223,7 +222,7 @@ def _numbered_chunks(
                 "long_words": pa.array([long_words], pa.list_(pa.list_(pa.int32()))),
                 "numbers": [numbered.numbers.tobytes()],
                 "ends": [offsets(numbered.counts).tobytes()],
-                "rows": pa.ListArray.from_arrays([0, len(rows)], rows.to_struct_array()),
+                "rows": pa.ListArray.from_arrays([0, len(chunk)], chunk["row"]),
             }
         )
 

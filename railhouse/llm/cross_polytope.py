@@ -149,7 +149,9 @@ def nearest_neighbours(
         return pin(result.withColumn("sample_recall", F.lit(recall))).frame
 
 
-def _filed(points: DataFrame, hashing: CrossPolytopeHash, probes: int, scratch: Scratch) -> DataFrame:
+def _filed(
+    points: DataFrame, hashing: CrossPolytopeHash, probes: int, scratch: Scratch
+) -> DataFrame:
     """Each point once per ``cell`` that it belongs to or probes."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -46,7 +46,7 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
 def top_matches(
     queries: DataFrame, rows: DataFrame, k: int, tile_values: int = TILE_VALUES
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` largest inner products.
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` largest inner products.
 
     Both inputs are as ``quantize`` gives them. A query never finds its own id, and gets all other
     rows if there are fewer than ``k``. Ties go to the smaller id. Zero and negative scores count,

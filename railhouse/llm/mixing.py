@@ -22,7 +22,9 @@ MOST_COPIES = 3
 # About this many undecided documents meet in one node of the tree.
 FAN_IN = 64
 
-_ROUNDING = "struct<held: struct<size: long, doc_id: long, mass: double, draw: double>, won: array<long>>"
+# The state of a node: its undecided document, and the ids of those that have rounded up.
+_ENTRANT = "struct<size: long, doc_id: long, mass: double, draw: double>"
+_ROUNDING = f"struct<held: {_ENTRANT}, won: array<long>>"
 
 
 def cycling_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -30,13 +32,14 @@ def cycling_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     with Scratch(documents.sparkSession, "weights") as scratch:
         unnamed = F.col("source").isNull().alias("unnamed")
         sources = scratch.pin(documents.select(unnamed, "source").distinct())
-        placed = number_rows(sources.frame, ["unnamed", "source"], "place", scratch, 0, sources.rows)
+        order = ["unnamed", "source"]
+        placed = number_rows(sources.frame, order, "place", scratch, first=0, at_most=sources.rows)
         weight = F.get(F.lit([float(weight) for weight in cycle]), F.col("place") % len(cycle))
         return pin(placed.select("source", weight.alias("weight"))).frame
 
 
 def mix(documents: DataFrame, weights: DataFrame, name: str = "copy", **options) -> DataFrame:
-    """Each row of ``documents`` as often as ``plan_mix`` says, counted from 0 in column ``name``."""
+    """Each row of ``documents`` as often as ``plan_mix`` says, counted from 0 in ``name``."""
     documents, copies = one_row_per_id(documents, "doc_id", "text", "source"), spare_name("copies")
     plan = _plan(documents, weights, **options).select("doc_id", F.col("copies").alias(copies))
     taken = documents.join(plan.where(F.col(copies) > 0), "doc_id")
@@ -88,11 +91,12 @@ def _plan(
             F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
         )
         given = weights.where("weight > 0").groupBy(origin).agg(F.sum("weight").alias("weight"))
-        sources = scratch.pin(
-            sources.join(given, "origin", "left"), words=F.sum("source_size"), leaves=F.max("leaves")
-        )
+        totals = {"words": F.sum("source_size"), "leaves": F.max("leaves")}
+        sources = scratch.pin(sources.join(given, "origin", "left"), **totals)
         budget = share * (sources.figures["words"] or 0)
-        rated = sized.join(_with_targets(sources.frame, budget, most_copies), "origin")
+        targets = _with_targets(sources.frame, budget, most_copies)
+        # Pinned, so that the tree does not inherit a partitioning by source from this join.
+        rated = scratch.pin(sized.join(targets, "origin")).frame
 
         rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
         undecided = rated.select(
@@ -106,10 +110,9 @@ def _plan(
         copies = F.when(F.col("size") == 0, F.round(rate)).otherwise(
             F.floor(rate) + F.coalesce("extra", F.lit(0))
         )
-        plan = rated.join(winners.withColumn("extra", F.lit(1)), "doc_id", "left").select(
-            "doc_id", "origin.source", "size", "source_size", "target", copies.cast("int").alias("copies")
-        )
-        return pin(plan).frame
+        plan = rated.join(winners.withColumn("extra", F.lit(1)), "doc_id", "left")
+        described = ["doc_id", "origin.source", "size", "source_size", "target"]
+        return pin(plan.select(*described, copies.cast("int").alias("copies"))).frame
 
 
 def _with_targets(sources: DataFrame, budget: float, most_copies: int) -> DataFrame:
@@ -118,7 +121,8 @@ def _with_targets(sources: DataFrame, budget: float, most_copies: int) -> DataFr
     ceiling, level = F.col("source_size") * most_copies, 0.0
     while True:
         full = weight * level >= ceiling
-        fixed, free = sources.agg(F.sum(F.when(full, ceiling)), F.sum(F.when(~full, weight))).first()
+        totals = F.sum(F.when(full, ceiling)), F.sum(F.when(~full, weight))
+        fixed, free = sources.agg(*totals).first()
         if not free or (raised := (budget - (fixed or 0)) / free) <= level:
             return sources.withColumn("target", F.least(weight * level, ceiling.cast("double")))
         level = raised

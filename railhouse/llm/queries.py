@@ -71,7 +71,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     with Scratch(spark, "whole-archives") as whole:
         pages = Feed(spark, data_dir).table("pages")
         warc.write_archives(pages, whole.folder, _CAPTURED_AT, archive_bytes=_FILE_BYTES)
-        if damaged := warc.normalise(spark, whole.folder, folder).where("error IS NOT NULL").first():
+        report = warc.normalise(spark, whole.folder, folder)
+        if damaged := report.where("error IS NOT NULL").first():
             raise OSError(f"{damaged.file} is damaged: {damaged.error}")
 
     announced = F.regexp_extract("http_header", r"Content-Length: (\d+)", 1).cast("long")
@@ -79,7 +80,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, folder).select(
         warc.page_id_of("record_id").alias("page_id"),
         size.alias("payload_bytes"),
-        F.substring_index(F.col("fields")["warc-payload-digest"], ":", -1).alias("payload_digest"),
+        "payload_digest",
         "record_type",
         warc.page_id_of(F.col("fields")["warc-refers-to"]).alias("refers_to"),
     )
@@ -100,7 +101,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts that are at least 85% alike, and whether it is the one kept."""
+    """Each document's group of texts that are at least 85% alike, and whether it is kept."""
     return near_duplicate_groups(Feed(spark, data_dir).table("documents"), Similarity(0.85))
 
 

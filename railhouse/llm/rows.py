@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from railhouse.session import switched_on
 from railhouse.sources.scratch import Scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -47,10 +48,5 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
     Nothing reads a step's shuffle files once its result is pinned, so they are released at once:
     the job needs the disk of its largest step rather than that of all steps together.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with Scratch(spark, purpose) as scratch:
-            yield scratch
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with switched_on(spark, _SHUFFLE_CLEANUP), Scratch(spark, purpose) as scratch:
+        yield scratch

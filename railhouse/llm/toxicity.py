@@ -20,6 +20,7 @@ from railhouse.llm.batches import text_chunks, text_slices
 from railhouse.llm.minhash import shingle_sets
 from railhouse.llm.rows import one_row_per_id, spare_name, workspace
 from railhouse.llm.toxicity_features import GRADES, FeatureReader, Lexicon, sureness, terms_of
+from railhouse.sources.scratch import Scratch
 
 THRESHOLD = 0.7
 
@@ -84,8 +85,8 @@ def train_toxicity(
 
         lexicon = _learn_lexicon(examples.frame, lexicon_terms)
         features = _features(lexicon, F.col("label")).alias("features")
-        table = scratch.pin(examples.frame.select("family", "label", features)).frame
-        return ToxicityModel(prior, lexicon, *_fit(scratch.pin(_with_turns(table)).frame))
+        table = examples.frame.select("family", "label", features)
+        return ToxicityModel(prior, lexicon, *_fit(table, scratch))
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:
@@ -100,13 +101,14 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
             least = np.array([shingles[:1].sum() for shingles in sets], np.uint64)
             yield chunk.append_column("family", pa.array(least.view(np.int64)))
 
-    marked = examples.select("label", "text").mapInArrow(mark, "label int, text string, family long")
+    texts = examples.select("label", "text")
+    marked = texts.mapInArrow(mark, "label int, text string, family long")
     place = F.row_number().over(Window.partitionBy("family", "label").orderBy("text"))
     return marked.withColumn("place", place).where("place = 1").drop("place")
 
 
 def _learn_lexicon(examples: DataFrame, most_terms: int) -> Lexicon:
-    """The terms of two or more toxic texts that reach the lowest grade, at least but for one text."""
+    """The terms of two or more toxic texts that reach the lowest grade, one clean text aside."""
 
     @F.arrow_udf("array<string>")
     def terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -131,27 +133,26 @@ def _features(lexicon: Lexicon, own_label: Column) -> Column:
         for texts, own_labels in batches:
             for rows in text_slices(texts):
                 table = reader.read(texts[rows].to_pylist(), own_labels[rows].to_numpy())
-                yield pa.ListArray.from_arrays(np.arange(0, table.size + 1, table.shape[1]), table.ravel())
+                bounds = np.arange(0, table.size + 1, table.shape[1])
+                yield pa.ListArray.from_arrays(bounds, table.ravel())
 
     # Marked so that a filter on the score does not make Spark read every text twice.
     return array_to_vector(read.asNondeterministic()("text", own_label))
 
 
-def _with_turns(table: DataFrame) -> DataFrame:
-    """The bounded training table in one fixed order, with the rows of each label numbered."""
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("family")))
-    return table.withColumn("turn", turn).repartition(1).sortWithinPartitions("turn", "label")
-
-
-def _fit(table: DataFrame) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
-    table = table.coalesce(1)
-    spared = F.col("turn") % _CALIBRATION_PART == 0
-    boosting = GBTClassifier(
-        maxIter=16, maxDepth=3, maxBins=128, stepSize=0.2, minInstancesPerNode=3, seed=1
-    )
-    trees = boosting.setCheckpointInterval(-1).fit(table.where(~spared))
-    # A class of very few texts has none to spare.
-    unseen = table.where(spared) if table.where(spared).select("label").distinct().count() == 2 else table
+def _fit(
+    table: DataFrame, scratch: Scratch
+) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
+    """The sample is bounded, and in one fixed order it gives the same trees every time."""
+    spared = F.pmod(F.xxhash64("family"), F.lit(_CALIBRATION_PART)) == 0
+    ordered = table.repartition(1).sortWithinPartitions("family", "label")
+    ordered = scratch.pin(ordered, parts=F.collect_set(F.struct("label", spared)))
+    for_trees = unseen = ordered.frame.coalesce(1)
+    # A class of very few texts may have none to spare.
+    if len(ordered.figures["parts"]) == 4:
+        for_trees, unseen = for_trees.where(~spared), unseen.where(spared)
+    boosting = GBTClassifier(maxIter=16, maxDepth=2, maxBins=128, minInstancesPerNode=5, seed=1)
+    trees = boosting.setCheckpointInterval(-1).fit(for_trees)
     votes = _with_vote(unseen, F.col("features"), trees, "vote")
     return trees, IsotonicRegression(featuresCol="vote").fit(votes)
 

@@ -1,4 +1,4 @@
-"""The dense features by which a text's toxicity is judged, and the lexicon behind the first ones."""
+"""The dense features by which a text's toxicity is judged, and the lexicon behind them."""
 
 import re
 import string
@@ -38,8 +38,12 @@ _NOT_LETTER = re.compile(r"[\W\d_]")
 _STRETCHED = re.compile(r"(.)\1{2,}")
 _DISGUISED = re.compile(r"[^\W\d_][\d@$!*._]+[^\W\d_]|^[\d@$][^\W\d_]{3}")
 
+# Per grade the density of terms; then the surest term, the density weighted by sureness, and that
+# density without the surest term, which tells a repeated insult from one word of doubtful repute.
+_LEXICON_FEATURES = (*GRADES, "strongest", "weight", "further_weight")
+
 FEATURES = (
-    *(f"{kind}_{name}" for kind in ("word", "stem") for name in (*GRADES, "strongest", "weight")),
+    *(f"{kind}_{name}" for kind in ("word", "stem") for name in _LEXICON_FEATURES),
     "second_person",
     "aimed_terms",
     "capitals",
@@ -117,7 +121,8 @@ class FeatureReader:
             strongest = np.zeros(len(counts))
             np.maximum.at(strongest, row[hits], sure)
             columns += [total(sure >= grade, hits) / words for grade in GRADES]
-            columns += [strongest, total(sure**4, hits) / words]
+            weight = total(sure**4, hits)
+            columns += [strongest, weight / words, (weight - strongest**4) / words]
             aimed += total(sure**4 * _near(hits, personal, row), hits)
         columns += [total(personal) / words, aimed / words]
         columns += [total(values) / characters for values in (capitals, marks, shouts)]

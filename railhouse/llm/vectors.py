@@ -74,14 +74,13 @@ def search_tiles(
         # Fresh column identities, as both sides may stem from one table.
         return placed.toDF(*placed.columns).groupBy("cell", "query_part", "row_part")
 
+    def arrays(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return side["vec_id"].to_numpy(), matrix(side["embedding"].combine_chunks(), width, dtype)
+
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
         found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, dtype)
         if len(asked) and len(stored):
-            sides = [
-                (side["vec_id"].to_numpy(), matrix(side["embedding"].combine_chunks(), width, dtype))
-                for side in (asked, stored)
-            ]
-            found = search(*sides[0], *sides[1])
+            found = search(*arrays(asked), *arrays(stored))
         return pa.table(list(found), ["query_id", "vec_id", "score"])
 
     tiles = dealt(queries, "query_part", "row_part").cogroup(dealt(rows, "row_part", "query_part"))

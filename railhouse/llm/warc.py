@@ -57,7 +57,7 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _URI_SIGNS = "%/:?#[]@!$&'()*+,;="
 
 _INDEX = "file string, offset long, length long, record_id string, record_type string, url string"
-_RECORDS = f"{_INDEX}, fields map<string, string>, http_header string, payload binary"
+_CONTENT = "fields map<string, string>, http_header string, payload binary, payload_digest string"
 _REPORT = "file string, records long, error string"
 
 
@@ -88,10 +88,11 @@ def write_archives(
         chunks = (batch[rows] for batch in batches for rows in text_slices(batch["payload"]))
         own = chain.from_iterable(chunk.to_pylist() for chunk in chunks)
         if first := next(own, None):
-            name = f"pages-{TaskContext.get().partitionId():06}{ARCHIVE_SUFFIX}"
+            name, records = f"pages-{TaskContext.get().partitionId():06}{ARCHIVE_SUFFIX}", 0
             with _new_file(folder, name) as out, _deflating(out) as stream:
-                sizes = (stream.write(_record(page, date).to_bytes()) for page in chain([first], own))
-                records = sum(1 for _ in sizes)
+                for page in chain([first], own):
+                    stream.write(_record(page, date).to_bytes())
+                    records += 1
             yield pa.record_batch({"file": [name], "records": [records]})
 
     with workspace(spark, "archives") as scratch:
@@ -106,8 +107,8 @@ def write_archives(
 
         archives = (digests.figures["bytes"] or 0) // archive_bytes + 1
         dealt = pages.repartition(archives, "page_id").join(revisits, "page_id", "left")
-        written = dealt.sortWithinPartitions("page_id").mapInArrow(write, "file string, records long")
-        return pin(written).frame
+        in_order = dealt.sortWithinPartitions("page_id")
+        return pin(in_order.mapInArrow(write, "file string, records long")).frame
 
 
 def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -117,7 +118,7 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
     JSON per record. Returns ``file``, ``records`` and ``error`` per archive: of a damaged one, the
     whole records before the damage are kept, and the error says what was wrong.
     """
-    origin, folder = _uri(spark, source), _empty_folder(spark, target)
+    origin, folder = files.uri(spark, source), _empty_folder(spark, target)
     if not files.exists(spark, source):
         raise FileNotFoundError(source)
     names = [name for name in files.children(spark, source) if name.endswith(ARCHIVE_SUFFIX)]
@@ -145,11 +146,12 @@ def read_archives(
     where: Column | str = "true",
     split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
-    """The records of normalised archives: their index rows, ``fields``, ``http_header``, ``payload``.
+    """Each record's index row, ``fields``, ``http_header``, ``payload`` and ``payload_digest``.
 
+    The digest is the base32 SHA-1 of the payload as read; for a revisit, the one that it declares.
     ``where`` is a condition on the index. Only the records that meet it are read and inflated.
     """
-    origin, schema = _uri(spark, folder), StructType.fromDDL(_RECORDS)
+    origin, schema = files.uri(spark, folder), StructType.fromDDL(f"{_INDEX}, {_CONTENT}")
     kind = to_arrow_schema(schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +177,7 @@ def _record(page: dict, date: str) -> Record:
         "WARC-Record-ID": _PAGE_ID.format(page["page_id"]),
         "WARC-Date": date,
         "WARC-Target-URI": quote(page["url"] or "about:blank", _URI_SIGNS),
-        "WARC-Payload-Digest": f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}",
+        "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
         "WARC-Profile": _SAME_PAYLOAD if revisit else None,
         "WARC-Refers-To": _PAGE_ID.format(page["refers_to"]) if revisit else None,
         "Content-Type": "application/http; msgtype=response",
@@ -197,7 +199,8 @@ def _normalise_file(source: str, target: str, name: str) -> dict:
     ):
         try:
             for record in read_records(gzip.GzipFile(fileobj=packed, mode="rb")):
-                length = archive.write(gzip.compress(record.to_bytes(), _COMPRESSION_LEVEL, mtime=0))
+                member = gzip.compress(record.to_bytes(), _COMPRESSION_LEVEL, mtime=0)
+                length = archive.write(member)
                 entry = {
                     "file": name,
                     "offset": offset,
@@ -226,9 +229,19 @@ def _fetched(source: str, entries: list[dict]) -> Iterator[dict]:
             for run in runs:
                 members = BytesIO(archive.read_at(sum(e["length"] for e in run), run[0]["offset"]))
                 for entry in run:
-                    (record,) = read_records(BytesIO(gzip.decompress(members.read(entry["length"]))))
-                    header, payload = record.http_parts()
-                    yield entry | {"fields": record.fields, "http_header": header, "payload": payload}
+                    yield entry | _content(members.read(entry["length"]))
+
+
+def _content(member: bytes) -> dict:
+    (record,) = read_records(BytesIO(gzip.decompress(member)))
+    fields, (header, payload) = record.fields, record.http_parts()
+    declared = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    digest = declared if fields.get("warc-type") == "revisit" else _digest(payload)
+    return {"fields": fields, "http_header": header, "payload": payload, "payload_digest": digest}
+
+
+def _digest(payload: bytes) -> str:
+    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
 @contextmanager
@@ -244,14 +257,7 @@ def _deflating(out: BinaryIO) -> gzip.GzipFile:
     return gzip.GzipFile("", "wb", _COMPRESSION_LEVEL, out, mtime=0)
 
 
-def _uri(spark: SparkSession, path: str) -> str:
-    system, location = files.locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
-
-
 def _empty_folder(spark: SparkSession, path: str) -> str:
     if files.children(spark, path):
         raise FileExistsError(f"{path} is not empty")
-    system, location = files.locate(spark, path)
-    system.mkdirs(location)
-    return _uri(spark, path)
+    return files.make_folder(spark, path)

@@ -73,7 +73,8 @@ class WordNumbers:
     def number(self, texts: Iterable[list[str]]) -> Numbered:
         """Number the words of one or more texts. Beyond the limit, numbers start again at 0."""
         distinct = defaultdict(count().__next__)
-        parts = [np.fromiter(map(distinct.__getitem__, text), np.int32, len(text)) for text in texts]
+        place_of = distinct.__getitem__
+        parts = [np.fromiter(map(place_of, text), np.int32, len(text)) for text in texts]
         digests = b"".join(map(xxhash.xxh3_128_digest, map(str.encode, distinct)))
         keys, checks = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
         order = np.argsort(keys)

@@ -4,7 +4,6 @@ import struct
 
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from railhouse.llm import bpe
 from railhouse.llm.queries import VOCABULARY_FILE, token_round_trip
@@ -65,17 +64,19 @@ def test_ranks_in_any_order_and_pieces_that_no_merge_reaches(spark):
 
 
 def test_other_columns_and_repeated_rows_pass_through(spark, vocabulary):
-    schema = "words int, text string, rows string, token_ids int"
-    documents = frame(spark, [(None, "hi", "x", 1), (None, "hi", "x", 1), (2, None, None, 1)], schema)
+    schema = "`words.all` int, text string, row string, token_ids int"
+    documents = frame(spark, [(None, "hi", "x", 1)] * 2 + [(2, None, None, 1)], schema)
     hi = library_encoder(vocabulary)("hi")
-    assert tuples(bpe.encode(documents, vocabulary)) == [(None, "x", hi)] * 2 + [(2, None, [])]
+    encoded = bpe.encode(documents, vocabulary)
+    assert encoded.columns == ["words.all", "row", "token_ids"]
+    assert tuples(encoded, "*") == [(None, "x", hi)] * 2 + [(2, None, [])]
     assert tuples(bpe.encode(documents.select("text"), vocabulary)) == [([],), (hi,), (hi,)]
 
 
 def test_decoding_skips_unknown_ids(spark, vocabulary):
     a = vocabulary.ranks[b"a"]
     ids = frame(spark, [([a, None, -1, 10**6, a],), (None,)], "ids array<int>")
-    assert tuples(ids.select(bpe.decode(F.col("ids"), vocabulary).alias("x"))) == [(None,), (b"aa",)]
+    assert tuples(ids.select(bpe.decode("ids", vocabulary).alias("x"))) == [(None,), (b"aa",)]
 
 
 def test_the_digests_of_the_stored_documents(spark, recorded_feed, vocabulary):

@@ -70,5 +70,5 @@ def test_a_model_of_no_texts_determines_nothing(spark):
 
 def test_accuracy_on_the_held_out_stored_documents(spark, recorded_feed):
     truth = {row["doc_id"]: row["lang"] for row in stored(recorded_feed, "documents")}
-    rows = records(document_languages(spark, recorded_feed).where("held_out AND lang_pred != 'und'"))
+    rows = records(document_languages(spark, recorded_feed).where("held_out"))
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in rows]) >= 0.97

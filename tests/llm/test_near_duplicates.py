@@ -46,7 +46,7 @@ def test_a_large_group_around_the_threshold_and_a_chain(spark, block_texts):
 
 def test_the_threshold_itself_links_and_one_shingle_less_does_not(spark):
     first, second = prose(1, 104), prose(2, 104)
-    rows = [(n, " ".join(words)) for n, words in enumerate([first, first[:89], second, second[:88]])]
+    rows = enumerate(map(" ".join, [first, first[:89], second, second[:88]]))
     assert tuples(near_duplicate_groups(frame(spark, rows), Similarity(0.85))) == [
         (0, 100, 0, True),
         (1, 85, 0, False),

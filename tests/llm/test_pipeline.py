@@ -14,7 +14,7 @@ ROWS.append((5, "", "en", "web", 0, "own", 7))
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 @pytest.mark.parametrize("rows", [[], [*ROWS, ROWS[0], (None,) * 7]], ids=["empty", "odd"])
-def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, recorded_feed, name, stage, rows):
+def test_every_stage_takes_odd_rows_and_columns(spark, recorded_feed, name, stage, rows):
     documents = frame(spark, rows, COLUMNS)
     result = stage(spark, documents, recorded_feed)
     assert set(tuples(result, "row", "copy")) - {(None, None)} == {row[5:] for row in rows[:1]}

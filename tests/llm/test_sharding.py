@@ -28,7 +28,8 @@ def test_only_oversized_buckets_are_split(spark):
     documents = frame(spark, sized_texts(1500))
     hashed = documents.select("doc_id", F.octet_length("text"), F.xxhash64("doc_id"))
     sharded = assign_shards(documents, limit=900)
-    assert dict(tuples(sharded, "doc_id", "shard_id")) == split_one_bit_at_a_time(tuples(hashed), 900)
+    expected = split_one_bit_at_a_time(tuples(hashed), 900)
+    assert dict(tuples(sharded, "doc_id", "shard_id")) == expected
 
     rows, sizes = records(sharded), Counter()
     for row in rows:

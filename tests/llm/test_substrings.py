@@ -67,7 +67,8 @@ def test_cutting_keeps_other_text_and_columns_as_they_were(spark):
         (5, "a b c", "copy", 0),
         (None, "a b c", "no id", 0),
     ]
-    cut = remove_repeats(frame(spark, rows, "doc_id long, text string, bucket string, spans int"), 3)
+    documents = frame(spark, rows, "doc_id long, text string, bucket string, spans int")
+    cut = remove_repeats(documents, 3)
     assert tuples(cut, "doc_id", "text", "bucket", "n_words", "n_removed") == [
         (1, "a b\tc", "first", 3, 0),
         (2, "  x\n y z A b c ", "spaced", 8, 3),

@@ -36,7 +36,8 @@ def best_by_brute_force(points, queries, k):
 def assert_recall(found, points, queries, k):
     expected = best_by_brute_force(points, queries, k)
     assert [row[:2] for row in found] == [row[:2] for row in expected]
-    assert [row[3] for row in found] == pytest.approx([points[a] @ points[b] for a, _, b, _ in found])
+    exact = [points[query] @ points[row] for query, _, row, _ in found]
+    assert [row[3] for row in found] == pytest.approx(exact)
     assert len({row[::2] for row in found} & {row[::2] for row in expected}) >= 0.9 * len(expected)
 
 
@@ -98,7 +99,8 @@ def test_maxscore_leaves_weak_terms_mostly_unread():
     chance = np.random.default_rng(0)
     points, query = chance.integers(-100, 100, (5000, 32)), 2 ** (np.arange(32) // 2)
     rows, scores, read = Shard(points).search(query, 5)
-    assert sorted(scores)[-5:] == sorted(points @ query)[-5:] and (scores == points[rows] @ query).all()
+    assert sorted(scores)[-5:] == sorted(points @ query)[-5:]
+    assert (scores == points[rows] @ query).all()
     assert read < points.size / 2
 
 

@@ -16,7 +16,9 @@ PAGES = "page_id long, url string, html string"
 NOON = datetime(2025, 1, 31, 12, tzinfo=UTC)
 
 # A made-up record as another crawler might write it, with a field folded over two lines.
-FOREIGN = b"WARC/1.0\r\nwarc-type: resource\r\nNote: a\r\n b\r\nContent-Length: 3\r\n\r\n\xff\r\n\r\n\r\n"
+FOREIGN = (
+    b"WARC/1.0\r\nwarc-type: resource\r\nNote: a\r\n b\r\nContent-Length: 3\r\n\r\n\xff\r\n\r\n\r\n"
+)
 
 
 def sha1(html):
@@ -48,7 +50,8 @@ def test_odd_pages_come_back_with_their_sizes_digests_and_originals(spark, tmp_p
 def test_normalising_keeps_the_bytes_and_indexes_a_member_per_record(spark, tmp_path):
     whole, indexed = tmp_path / "whole [ä]", tmp_path / "indexed [ä]"
     htmls = ["same page" if n % 3 else " ".join(prose(n, 50)) for n in range(60)] + ["tiny"] * 2
-    pages = frame(spark, [(n, f"http://example.org/{n}", html) for n, html in enumerate(htmls)], PAGES)
+    rows = [(n, f"http://example.org/{n}", html) for n, html in enumerate(htmls)]
+    pages = frame(spark, rows, PAGES)
     written = tuples(warc.write_archives(pages, str(whole), NOON, 5, archive_bytes=2500))
     report = tuples(warc.normalise(spark, str(whole), str(indexed)))
     assert len(written) > 1 and report == [(*archive, None) for archive in written]
@@ -87,4 +90,5 @@ def test_damaged_archives_are_reported_and_their_whole_records_kept(spark, tmp_p
         ("sound", 3, False),
     ]
     read = warc.read_archives(spark, str(tmp_path / "indexed"))
-    assert tuples(read, "record_type", "fields.note", "payload") == [("resource", "a b", b"\xff\r\n")] * 5
+    found = tuples(read, "record_type", "fields.note", "payload")
+    assert found == [("resource", "a b", b"\xff\r\n")] * 5
