@@ -1,18 +1,16 @@
 """The folder into which flat timetable rows are delivered as Parquet.
 
 A delivery is a single Parquet file, or a data set as Spark writes it: a folder of ``part-`` files.
-Only names, schemas and counts of files are handled in Python; the rows stay in Spark.
+Python handles the name, schema and row count of each chosen delivery; all else stays in Spark.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from urllib.parse import unquote, urlsplit
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,26 +20,28 @@ from railhouse.schemas import BRONZE, LANDING, LONG, STRING, struct
 from railhouse.sources import files
 from railhouse.sources.feed import Feed
 from railhouse.sources.local_rows import empty_frame, local_frame
+from railhouse.sources.scratch import pin
 
 _PART_SUFFIX = r"/part-[^/]*$"
 _PARTITION_SUFFIX = r"(/\w+=[^/]*)+$"
-_PARTS = struct(part=STRING, file_path=STRING, first_row_id=LONG)
+_STARTS = struct(entry=STRING, file_path=STRING, first_row_id=LONG)
 
 
 @dataclass
 class Delivery:
-    """A delivery's name, its place in the folder, its schema and the rows of each of its files."""
+    """A delivery's name, its place in the folder, its schema and its number of rows.
+
+    ``parts`` is shared by deliveries that were inspected together. It says for each of their files
+    how many rows of its delivery come before it.
+    """
 
     file_path: str
     entry: str
     schema: StructType = field(default_factory=StructType)
-    parts: dict[str, int] = field(default_factory=dict)
+    row_count: int = 0
+    parts: DataFrame | None = None
     readable: bool = True
 
-    @property
-    def row_count(self) -> int:
-        return sum(self.parts.values())
-
 
 class LandingFolder:
     """Lists the deliveries under ``root``, looks at the chosen ones, and reads them."""
@@ -60,11 +60,9 @@ class LandingFolder:
         found = reader.load(
             files.literal(self.root), recursiveFileLookup=True, pathGlobFilter="*.parquet"
         )
-        without_host = F.regexp_replace("path", r"\A[^/]*(//[^/]*)?", "")
-        relative = F.substr(without_host, F.lit(len(self._prefix()) + 1))
         data_set = Window.partitionBy(F.regexp_replace("entry", _PARTITION_SUFFIX, ""))
         return (
-            found.groupBy(F.regexp_replace(relative, _PART_SUFFIX, "").alias("entry"))
+            found.groupBy(self._entry_of(F.col("path")))
             .agg(F.max("modificationTime").alias("written_at"))
             .withColumn("modified_at", F.max("written_at").over(data_set))
             .select(F.col("entry").alias("file_path"), "modified_at", "entry")
@@ -86,12 +84,11 @@ class LandingFolder:
         ``SchemaMismatch``; others are dropped. Rows that bring no ``row_id`` of their own are
         numbered in delivery order from ``first_row_id``.
         """
-        parts = []
-        for delivery in deliveries:
-            for part, count in delivery.parts.items():
-                parts.append((part, delivery.file_path, first_row_id))
-                first_row_id += count
-        if not parts:
+        filled, starts = [item for item in deliveries if item.row_count], []
+        for delivery in filled:
+            starts.append((delivery.entry, delivery.file_path, first_row_id))
+            first_row_id += delivery.row_count
+        if not filled:
             return empty_frame(self.spark, BRONZE)
         conformed = (
             scan.select(
@@ -100,12 +97,13 @@ class LandingFolder:
                 *conformed_columns(scan.columns, struct(row_id=LONG)),
                 *conformed_columns(scan.columns, LANDING, strict),
             )
-            for scan in self._scans(item for item in deliveries if item.parts)
+            for scan in self._scans(filled)
         )
         return (
             reduce(DataFrame.union, conformed)
-            .join(local_frame(self.spark, parts, _PARTS), "part")
-            .withColumn("row_id", F.coalesce("row_id", F.col("first_row_id") + F.col("place")))
+            .join(reduce(DataFrame.union, {item.parts for item in filled}), "part")
+            .join(local_frame(self.spark, starts, _STARTS), "entry")
+            .withColumn("row_id", F.coalesce("row_id", F.expr("first_row_id + earlier + place")))
             .select(*BRONZE.names)
         )
 
@@ -118,15 +116,20 @@ class LandingFolder:
         present = {delivery.entry: delivery for delivery in deliveries if delivery.schema.fields}
         if not present:
             return
-        prefix = self._prefix()
-        parts = (scan.select("_metadata.file_path") for scan in self._scans(present.values()))
-        counts = reduce(DataFrame.union, parts).groupBy("file_path").count()
-        for part, count in sorted(counts.collect()):
-            relative = unquote(urlsplit(part).path).removeprefix(prefix)
-            present[re.sub(_PART_SUFFIX, "", relative)].parts[part] = count
-
-    def _prefix(self) -> str:
-        return files.absolute(self.spark, self.root).rstrip("/") + "/"
+        rows = (scan.select("_metadata.file_path") for scan in self._scans(present.values()))
+        counts = reduce(DataFrame.union, rows).toDF("part").groupBy("part").count()
+        # The names are encoded as in a URI, where a plus sign stands for itself.
+        entry = self._entry_of(F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B"))))
+        so_far = F.sum("count").over(Window.partitionBy("entry").orderBy("part"))
+        parts = pin(counts.select("*", entry).withColumn("earlier", so_far - F.col("count"))).frame
+        for name, row_count in parts.groupBy("entry").sum("count").collect():
+            present[name].row_count, present[name].parts = row_count, parts
+
+    def _entry_of(self, path: Column) -> Column:
+        prefix = files.absolute(self.spark, self.root).rstrip("/") + "/"
+        without_host = F.regexp_replace(path, r"\A[^/]*(//[^/]*)?", "")
+        relative = F.substr(without_host, F.lit(len(prefix) + 1))
+        return F.regexp_replace(relative, _PART_SUFFIX, "").alias("entry")
 
     def _read_schema(self, delivery: Delivery) -> None:
         if not files.exists(self.spark, f"{self.root}/{delivery.entry}"):
