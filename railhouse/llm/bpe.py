@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from railhouse.llm.batches import binaries, offsets, text_chunks
+from railhouse.llm.rows import use_small_batches
 from railhouse.llm.words import REMEMBERED_WORDS, WordNumbers
 from railhouse.schemas import INT, struct
 
@@ -87,6 +88,7 @@ def encode(
     A null or empty text has no tokens. There are no special tokens. Other columns pass through
     untouched, so repeated rows stay repeated and null ids stay null.
     """
+    use_small_batches(documents.sparkSession)
     added = struct(token_ids=ArrayType(INT), **({"token_bytes": BinaryType()} if packed else {}))
     documents = _in_long_tasks(documents.drop(*added.names))
     # The text's field stays as a stand-in, since a struct cannot be without fields.

@@ -11,6 +11,7 @@ from railhouse.session import switched_on
 from railhouse.sources.scratch import Scratch
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def spare_name(purpose: str) -> str:
@@ -41,6 +42,16 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 4 MB at a time, unless someone has chosen another size.
+
+    Every batch is held several times outside the JVM's heap, and Spark's 64 MB can cost an executor
+    a gigabyte. The setting stays, as it is read only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
     """Scratch space for a job of several pinned steps.
