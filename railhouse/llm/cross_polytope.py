@@ -11,7 +11,7 @@ of the queries is searched by brute force, and the probes are raised until it re
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -39,6 +39,9 @@ TARGET_RECALL = 0.97
 # The most queries whose true neighbours are found to choose the number of probes.
 SAMPLE_QUERIES = 200
 
+# A query that needs more probes per table than this is better served by fewer, larger cells.
+_MOST_PROBES = 16
+
 _VALUES_AT_ONCE = 1 << 20
 
 
@@ -120,7 +123,6 @@ def nearest_neighbours(
         stored = scratch.pin(stored, width=widest)
         width = max(asked.figures["width"] or 1, stored.figures["width"] or 1)
         bits = math.ceil(math.log2(max(stored.rows / rows_per_cell, 16)))
-        hashing = CrossPolytopeHash(width, bits, tables)
 
         def search(some: DataFrame, among: DataFrame) -> DataFrame:
             rerank = partial(_rerank, k=k)
@@ -134,7 +136,8 @@ def nearest_neighbours(
         sample = scratch.pin(asked.frame.orderBy(F.xxhash64("vec_id")).limit(sample_queries)).frame
         truth = search_all(sample).join(stored.frame, "vec_id")
         truth = truth.join(sample.toDF("query_id", "query"), "query_id").toArrow()
-        probes, recall = _calibrate(hashing, truth, target_recall)
+        finest = CrossPolytopeHash(width, bits, tables)
+        hashing, probes, recall = _calibrate(finest, truth, target_recall)
 
         index = _filed(stored.frame, hashing, 1, scratch)
         found = scratch.pin(
@@ -165,20 +168,26 @@ def _filed(
     return placed.withColumn("cell", F.explode("cell"))
 
 
-def _calibrate(hashing: CrossPolytopeHash, truth: pa.Table, target: float) -> tuple[int, float]:
-    """The probes per table with which the sample finds enough of its true neighbours."""
+def _calibrate(
+    hashing: CrossPolytopeHash, truth: pa.Table, target: float
+) -> tuple[CrossPolytopeHash, int, float]:
+    """The cells and probes with which the sample finds enough of its true neighbours."""
     if not len(truth):
-        return 1, 1.0
+        return hashing, 1, 1.0
     _, first, asker = np.unique(truth["query_id"], return_index=True, return_inverse=True)
     queries = matrix(truth["query"].take(first).combine_chunks(), hashing.width)
-    homes = hashing.cells(matrix(truth["embedding"].combine_chunks(), hashing.width))
-    probes = 1
+    neighbours = matrix(truth["embedding"].combine_chunks(), hashing.width)
+    homes, probes = hashing.cells(neighbours), 1
     while True:
         probed = enumerate(hashing.cells(queries, probes))
         found = sum(np.isin(homes[asker == query], cells).any(1).sum() for query, cells in probed)
         if found >= target * len(truth):
-            return probes, float(found / len(truth))
-        probes += 1 + probes // 4
+            return hashing, probes, float(found / len(truth))
+        if probes < _MOST_PROBES:
+            probes = min(probes + 1 + probes // 4, _MOST_PROBES)
+        else:
+            hashing = replace(hashing, bits=hashing.bits - 1)
+            homes = hashing.cells(neighbours)
 
 
 def _rerank(query_ids, queries, vec_ids, points, k: int) -> tuple[np.ndarray, ...]:

@@ -62,13 +62,15 @@ def test_recall_on_the_stored_embeddings(spark, recorded_feed):
     assert_recall(found, points, range(0, len(points), 20), 20)
 
 
-def test_recall_beyond_the_sample_with_uneven_lengths_and_a_hot_vector(spark):
+@pytest.mark.parametrize(("tables", "rows_per_cell"), [(1, 32), (12, 32), (12, 1)])
+def test_recall_beyond_the_sample_with_uneven_and_hot_vectors(spark, tables, rows_per_cell):
     chance = np.random.default_rng(1)
     points = chance.normal(size=(3000, 24)) * chance.uniform(0.5, 2, (3000, 1))
     points[::3] = points[0] * 5
     points = points.astype(np.float32).astype(float)
     rows = frame(spark, enumerate(points.tolist()), VECTORS)
-    options = {"rows_per_cell": 32, "sample_queries": 60, "tile_values": 24 * 40}
+    options = {"tables": tables, "rows_per_cell": rows_per_cell}
+    options |= {"sample_queries": 60, "tile_values": 24 * 40}
     found = tuples(nearest_neighbours(rows.where("vec_id % 10 = 0"), rows, 5, **options), *RESULT)
     assert_recall(found, points, range(0, 3000, 10), 5)
     assert [row[2] for row in found[:5]] == [3, 6, 9, 12, 15]
