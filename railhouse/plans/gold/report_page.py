@@ -31,9 +31,9 @@ PANELS = {
 
 
 def star_view(warehouse: Warehouse, weeks: Collection | None = None) -> DataFrame:
-    """The fact, or some scheduled ``weeks`` of it, joined to its four dimensions."""
+    """The fact, or some scheduled ``weeks`` of it, with ``week`` and its four dimensions."""
     calendar = warehouse.dim_date.read().withColumn("year_month", F.date_format("date", "yyyy-MM"))
-    star = warehouse.fact_trains.read(weeks).join(calendar.drop("updated_at"), "date_id")
+    star = warehouse.fact_trains.read_stored(weeks).join(calendar.drop("updated_at"), "date_id")
     for table, key in (
         (warehouse.dim_stations, "station_id"),
         (warehouse.dim_operators, "operator_id"),
@@ -86,15 +86,13 @@ def refresh_page(warehouse: Warehouse) -> None:
 
     As that is told from the files, it does not matter which load changed them, or if one stopped.
     """
-    fact, page = warehouse.fact_trains, warehouse.gold_page
-    versions = fact.versions()
+    page, versions = warehouse.gold_page, warehouse.fact_trains.versions()
     summed = dict(page.read().select(page.partition_of_row(), "fact_version").distinct().collect())
     anew = not summed or not summed.keys() <= versions.keys()
     stale = versions if anew else dict(versions.items() - summed.items())
     if not (anew or stale):
         return
     star = star_view(warehouse, None if anew else stale)
-    star = star.withColumn("week", fact.partitioning.value())
     stamps = local_frame(warehouse.spark, stale.items(), struct(stale=STRING, fact_version=LONG))
     sums = panel_sums(star, "week").join(stamps, page.partition_of_row().eqNullSafe(F.col("stale")))
     if anew:
@@ -108,11 +106,9 @@ def stored_page(warehouse: Warehouse) -> DataFrame:
     return page_of(warehouse.gold_page.read(), warehouse.dim_stations.read())
 
 
-def page_figures(
-    warehouse: Warehouse, selection: Column | str = "true", weeks: Collection | None = None
-) -> DataFrame:
-    """The page for a ``selection`` on any column of the star, reading only the ``weeks`` given."""
-    sums = panel_sums(star_view(warehouse, weeks).where(selection))
+def page_figures(warehouse: Warehouse, selection: Column | str = "true") -> DataFrame:
+    """The page for a ``selection`` on any column of the star; one on ``week`` skips the others."""
+    sums = panel_sums(star_view(warehouse).where(selection))
     return page_of(sums, warehouse.dim_stations.read())
 
 

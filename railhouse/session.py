@@ -40,6 +40,8 @@ SQL_DEFAULTS = {
 SINGLE_MACHINE_DEFAULTS = {
     # Lets a file of a few megabytes be read by all cores.
     "spark.sql.files.openCostInBytes": "128k",
+    # A local disk lists many folders sooner than a job to list them would start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 CLUSTER_DEFAULTS = {

@@ -80,12 +80,16 @@ class Table:
 
         Other partitions are not even listed, so a read costs the same however large the table is.
         """
+        return self._declared(self.read_stored(partitions))
+
+    def read_stored(self, partitions: Collection | None = None) -> DataFrame:
+        """Like ``read``, with a derived partition column too. A filter on that skips folders."""
         if (marks := self._open_stages(_REBUILD)) and _own_rebuilds.isdisjoint(marks):
             raise UnfinishedRebuild(f"{self.path} is being rebuilt; if that stopped, run it again")
         rows = self._scan(next(iter(self._open_stages(_ALL)), self.path), partitions)
         for stage in self._open_stages(_SOME):
             rows = self._overlaid(rows, self._scan(stage, partitions))
-        return self._declared(rows)
+        return rows
 
     def greatest(self, column: str) -> Any:
         """The greatest stored value of a column, or ``None``."""

@@ -20,7 +20,7 @@ from railhouse.operators.merge import append_unseen
 from railhouse.plans.events import STATION, typed_rows
 from railhouse.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, struct
 from railhouse.sources.feed import Feed
-from railhouse.sources.scratch import Scratch
+from railhouse.sources.scratch import Pinned, Scratch
 from railhouse.sources.table import Table
 from railhouse.sources.warehouse import Warehouse, by_day_of_time
 from railhouse.streaming.runtime import batch_sink, replay_rows
@@ -58,11 +58,11 @@ def store_episodes(reports: DataFrame, _batch_id: int, warehouse: Warehouse) ->
         F.max(DELAY).alias("max_delay"),
     )
     with Scratch(warehouse.spark, "episodes") as scratch:
-        new = scratch.pin(summaries, days=slots.partitions_figure())
+        new = scratch.pin(summaries, reach=_days_in_reach())
         if not new.rows:
             return
         append_unseen(slots, new.frame)
-        spans, days = _whole_spans(new.frame, new.figures["days"], slots, scratch)
+        spans, days = _whole_spans(new, slots, scratch)
 
         every_slot = F.explode(F.sequence(_slot("first_time"), _slot("last_time")))
         covered = spans.select(STATION, F.struct("*").alias("span"), every_slot.alias("slot"))
@@ -79,24 +79,24 @@ def store_episodes(reports: DataFrame, _batch_id: int, warehouse: Warehouse) ->
         table.rewrite(measured.union(others.select(*measured.columns)))
 
 
-def _whole_spans(
-    new: DataFrame, days: list[str], slots: Table, scratch: Scratch
-) -> tuple[DataFrame, set[str]]:
+def _whole_spans(new: Pinned, slots: Table, scratch: Scratch) -> tuple[DataFrame, set[str]]:
     """The episodes that the ``new`` summaries lie in, and the days that were read to find them.
 
     While an episode may go on into a day that was not read, ever more days around that are added.
     """
-    ends = plus_seconds("first_time", -GAP_SECONDS), plus_seconds("last_time", GAP_SECONDS)
-    reach = F.flatten(F.collect_set(F.array(*(F.unix_date(utc_date(end)) for end in ends))))
-    days, margin, stations = set(days), 0, new.select(STATION).distinct()
-    while True:
-        nearby = slots.read(days).join(stations, STATION, "left_semi")
-        spans = scratch.pin(_touched_spans(nearby, new), reach=reach)
-        unread = [day for day in spans.figures["reach"] if not _days_around(day, 0) <= days]
-        if not unread:
-            return spans.frame, days
+    spans, days, margin, stations = new, set(), 0, new.frame.select(STATION).distinct()
+    while unread := [day for day in spans.figures["reach"] if not _days_around(day, 0) <= days]:
         days.update(*(_days_around(day, margin) for day in unread))
+        nearby = slots.read(days).join(stations, STATION, "left_semi")
+        spans = scratch.pin(_touched_spans(nearby, new.frame), reach=_days_in_reach())
         margin = 2 * margin + 1
+    return spans.frame, days
+
+
+def _days_in_reach() -> Column:
+    """The aggregate that gives the days, counted from 1970, into which some spans may go on."""
+    ends = plus_seconds("first_time", -GAP_SECONDS), plus_seconds("last_time", GAP_SECONDS)
+    return F.flatten(F.collect_set(F.array(*(F.unix_date(utc_date(end)) for end in ends))))
 
 
 def _days_around(epoch_day: int, margin: int) -> set[str]:

@@ -70,6 +70,8 @@ def test_a_run_leaves_other_weeks_alone_and_the_page_reads_no_fact(spark, wareho
     make_unreadable(f"{warehouse.fact_trains.path}/week=2025-03-03")
     sums = data_files(f"{warehouse.gold_page.path}/week=2025-03-03")
     run_to_report(bronze(spark, SECOND[0]), register(spark), warehouse)
+    one_week = page_figures(warehouse, "week < '2025-03-01'").where("panel = 'total'")
+    assert tuples(one_week, "events") == [(2,)]
     make_unreadable(warehouse.fact_trains.path)
 
     assert sums and sums < data_files(warehouse.gold_page.path)
