@@ -31,6 +31,7 @@ from railhouse.plans.silver.loads import backfill, load_new_days, load_with_look
 from railhouse.plans.star.calendar import maintain_calendar
 from railhouse.plans.star.catch_up import catch_up_star
 from railhouse.plans.star.loads import build_complete_star, load_star
+from railhouse.plans.star.parameters import STAR_FIRST_RUN, is_raised
 from railhouse.queries import find_queries
 from railhouse.schemas import BRONZE, RESPONSE
 from railhouse.settings import LOCAL_ZONE
@@ -133,7 +134,9 @@ def star(spark: SparkSession, args: Namespace) -> None:
         rows = warehouse.silver.read()
         if args.since:
             rows = rows.where(F.col("departure_date") >= args.since)
-        load_star(rows, register, warehouse, next_load_no(warehouse.fact_trains))
+        # A first build that was cut short has left the fact unreadable, and is simply done again.
+        anew = is_raised(warehouse.parameters, STAR_FIRST_RUN)
+        load_star(rows, register, warehouse, 1 if anew else next_load_no(warehouse.fact_trains))
     refresh_page(warehouse)
 
 

@@ -8,7 +8,8 @@ from railhouse.queries import find_queries
 from railhouse.sources.feed import Feed
 from railhouse.sources.response_files import write_response_bundles
 from tests.compare import tuples
-from tests.feeds import deliver, row, row_on, write_responses
+from tests.faults import crash_before
+from tests.feeds import bronze, deliver, row, row_on, write_responses
 
 
 @pytest.fixture
@@ -57,6 +58,19 @@ def test_from_json_files_to_the_report(spark, tmp_path, command, stored):
     assert tuples(stored("n")) == [(6,)]
 
 
+def test_a_first_build_that_was_cut_short_is_run_again(spark, tmp_path, warehouse, command):
+    (tmp_path / "names.csv").write_text("stationName,stationShortCode\n")
+    warehouse.bronze.append(bronze(spark, row(1)))
+    star = "star --warehouse ~/warehouse --stations ~/names.csv"
+    assert command(f"{star} --complete") == 0
+    assert command("silver --warehouse ~/warehouse --backfill") == 0
+    assert command("init --warehouse ~/warehouse") == 0
+    with crash_before("_save", "fact_trains"):
+        command(star)
+    assert command("check-star --warehouse ~/warehouse") == 1
+    assert command(star) == command("check-star --warehouse ~/warehouse") == 0
+
+
 def test_an_empty_delivery_fails_the_command(tmp_path, command):
     deliver(tmp_path / "landing", "empty.parquet", 1)
     assert command("bronze --landing ~/landing --warehouse ~/wh --newest-only") == 1
