@@ -6,6 +6,8 @@ The three in the middle know documents by their id: they leave out rows without
 row per id. Null and empty texts pass through every stage, and no documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from railhouse.llm.queries import SOURCE_WEIGHTS, VOCABULARY_FILE
 from railhouse.llm.rows import spare_name
 from railhouse.llm.substrings import remove_repeats
 from railhouse.llm.toxicity import train_toxicity
+from railhouse.session import build_session
 from railhouse.sources.feed import Feed
-from railhouse.sources.scratch import kept_scratch
+from railhouse.sources.scratch import discard_kept, kept_scratch
 
 # Shorter repeats, such as quotations and set phrases, belong in a training corpus.
 PASSAGE_WORDS = 50
@@ -84,3 +87,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             before.discard()
         before = scratch
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own, and write the tokens as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="new folder for the result")
+    parser.add_argument("--cores", type=int, help="run on this machine, with so many threads")
+    args = parser.parse_args()
+    with build_session(args.cores) as spark:
+        try:
+            run(spark, args.data).write.parquet(args.output)
+        finally:
+            discard_kept()
+
+
+if __name__ == "__main__":
+    main()
