@@ -40,7 +40,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the passages that came earlier. One that loses every word goes."""
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), PASSAGE_WORDS)
+    # Inside a struct, the other columns are safe from those that the operator adds.
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeats(docs.select("doc_id", "text", others), PASSAGE_WORDS)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railhouse.llm.rows import one_row_per_id, spare_name, workspace
+from railhouse.llm.rows import one_row_per_id, per_document, spare_name, workspace
 from railhouse.llm.words import word_count
 from railhouse.operators.numbering import number_rows
 from railhouse.sources.scratch import Scratch, pin
@@ -42,7 +42,7 @@ def mix(documents: DataFrame, weights: DataFrame, name: str = "copy", **options)
     """Each row of ``documents`` as often as ``plan_mix`` says, counted from 0 in ``name``."""
     documents, copies = one_row_per_id(documents, "doc_id", "text", "source"), spare_name("copies")
     plan = _plan(documents, weights, **options).select("doc_id", F.col("copies").alias(copies))
-    taken = documents.join(plan.where(F.col(copies) > 0), "doc_id")
+    taken = documents.join(per_document(plan.where(F.col(copies) > 0)), "doc_id")
     return taken.withColumn(name, F.explode(F.sequence(F.lit(0), F.col(copies) - 1))).drop(copies)
 
 

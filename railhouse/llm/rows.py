@@ -42,6 +42,11 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def per_document(findings: DataFrame) -> DataFrame:
+    """Mark a table with a row for most documents. It grows with them, and is never broadcast."""
+    return findings.hint("merge")
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Have the session send Python 4 MB at a time, unless someone has chosen another size.
 
@@ -59,5 +64,6 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
     Nothing reads a step's shuffle files once its result is pinned, so they are released at once:
     the job needs the disk of its largest step rather than that of all steps together.
     """
+    use_small_batches(spark)
     with switched_on(spark, _SHUFFLE_CLEANUP), Scratch(spark, purpose) as scratch:
         yield scratch

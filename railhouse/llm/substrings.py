@@ -31,14 +31,14 @@ from railhouse.llm.batches import (
     text_slices,
     unpack,
 )
-from railhouse.llm.rows import one_row_per_id, with_fields, workspace
+from railhouse.llm.rows import one_row_per_id, per_document, with_fields, workspace
 from railhouse.llm.words import hash_words, scramble, window_hashes
 from railhouse.sources.scratch import pin
 
 WINDOW_WORDS = 20
 
 # The index is cut into one bucket per this much text. A task holds one bucket at a time.
-BUCKET_BYTES = 6 << 20
+BUCKET_BYTES = 3 << 20
 
 # A sighting asks for matches, is an indexed block as well, or is known to repeat already.
 _PROBE, _ANCHOR, _SETTLED = range(3)
@@ -66,7 +66,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
                 yield pa.array(map(_cut, texts[rows].to_pylist(), spans[rows].to_pylist()), kind)
 
     documents = one_row_per_id(documents, "doc_id", "text")
-    marked = documents.drop("spans").join(_spans(documents, window, BUCKET_BYTES), "doc_id", "left")
+    spans = per_document(_spans(documents, window, BUCKET_BYTES))
+    marked = documents.drop("spans").join(spans, "doc_id", "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     # Marked so that a filter on the result does not make Spark cut every text twice.
     return with_fields(marked, cut.asNondeterministic()(F.col("text").cast("binary"), "spans"))
@@ -104,7 +105,7 @@ def _spans(documents: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
 
     with workspace(texts.sparkSession, "substrings") as scratch:
         hits = scratch.pin(chained(texts.mapInArrow(probe, _SIGHTINGS), _hits, block)).frame
-        extended = texts.join(hits, "doc_id").mapInArrow(extend, _SIGHTINGS)
+        extended = texts.join(per_document(hits), "doc_id").mapInArrow(extend, _SIGHTINGS)
         return pin(chained(extended, _later_copies, window)).frame
 
 
