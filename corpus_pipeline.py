@@ -62,7 +62,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
     digested = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     intact = F.sha2(bpe.decode("token_ids", vocabulary), 256) == F.col("text_sha256")
-    return bpe.encode(digested, vocabulary).withColumns(
+    return bpe.encode(digested, vocabulary, two_stages=True).withColumns(
         {"n_tokens": F.size("token_ids").cast("long"), "round_trip": intact}
     )
 

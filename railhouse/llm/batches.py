@@ -17,6 +17,9 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Ranges of whole texts, of about ``limit`` bytes each."""
+    # A worker serves one operator after another, and would keep the memory of the hungriest.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     return slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 

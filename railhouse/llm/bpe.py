@@ -2,7 +2,7 @@
 
 The merges are a fold of Spark higher-order functions over a literal rank map, and it runs once per
 distinct word of a task. A step before it splits the texts and numbers their words, and a step
-after it strings the words' ids together. All three are one stage: nothing is shuffled or stored.
+after it strings the words' ids together. All three are one stage, unless asked otherwise.
 """
 
 import base64
@@ -80,6 +80,7 @@ def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
     packed: bool = False,
+    two_stages: bool = False,
     remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """Every row of ``documents``, with ``token_ids`` in place of ``text``.
@@ -87,6 +88,9 @@ def encode(
     ``packed`` adds ``token_bytes``: the ids as little-endian 32-bit numbers, as trainers map them.
     A null or empty text has no tokens. There are no special tokens. Other columns pass through
     untouched, so repeated rows stay repeated and null ids stay null.
+
+    A single stage runs two Python processes per core, which stay for the life of the executor. For
+    small executors, ``two_stages`` makes do with one, at the price of shuffling the word numbers.
     """
     use_small_batches(documents.sparkSession)
     added = struct(token_ids=ArrayType(INT), **({"token_bytes": BinaryType()} if packed else {}))
@@ -101,6 +105,9 @@ def encode(
     folded = chunks.withColumn("words", encode_words(F.col("words"), vocabulary)).withColumn(
         "words", F.zip_with("words", "long_words", lambda short, long: F.coalesce(long, short))
     )
+    if two_stages:
+        places = {"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id()}
+        folded = folded.withColumns(places).repartition("task").sortWithinPartitions("turn")
     return folded.drop("long_words").mapInArrow(
         lambda batches: _assembled_rows(batches, packed),
         struct(documents.drop("text").schema, added),
@@ -222,7 +229,7 @@ def _numbered_chunks(
                 "known": pa.array([numbered.known], pa.int32()),
                 "words": pa.array([words], pa.list_(pa.binary())),
                 "long_words": pa.array([long_words], pa.list_(pa.list_(pa.int32()))),
-                "numbers": [numbered.numbers.tobytes()],
+                "numbers": [pa.compress(numbered.numbers, "zstd", asbytes=True)],
                 "ends": [offsets(numbered.counts).tobytes()],
                 "rows": pa.ListArray.from_arrays([0, len(chunk)], chunk["row"]),
             }
@@ -237,10 +244,12 @@ def _assembled_rows(batches: Iterator[pa.RecordBatch], packed: bool) -> Iterator
         ids = np.concatenate([ids[: known.sum()], new.flatten()])
         lengths = np.concatenate([known, new.value_lengths()])
 
-        numbers = np.frombuffer(chunk["numbers"].as_buffer(), np.int32)
+        ends = np.frombuffer(chunk["ends"].as_buffer(), np.int64)
+        numbers = pa.decompress(chunk["numbers"].as_buffer(), 4 * ends[-1], "zstd")
+        numbers = np.frombuffer(numbers, np.int32)
         places = offsets(lengths[numbers])
         shifts = np.repeat(offsets(lengths)[numbers] - places[:-1], lengths[numbers])
-        bounds = places[np.frombuffer(chunk["ends"].as_buffer(), np.int64)]
+        bounds = places[ends]
         tokens = ids[np.arange(len(shifts)) + shifts].astype("<i4", copy=False)
         rows = pa.RecordBatch.from_struct_array(chunk["rows"].values)
         rows = rows.append_column("token_ids", pa.ListArray.from_arrays(bounds, tokens))

@@ -48,9 +48,11 @@ def test_awkward_and_random_texts(spark, vocabulary):
     assert_encodes_like_the_library(spark, AWKWARD + noise, vocabulary)
 
 
-def test_very_long_texts_in_a_task_that_forgets_its_words(spark, vocabulary):
+@pytest.mark.parametrize("two_stages", [False, True])
+def test_very_long_texts_in_a_task_that_forgets_its_words(spark, vocabulary, two_stages):
     texts = [" ".join(prose(n, 400) * 900) for n in range(4)]
-    assert_encodes_like_the_library(spark, texts, vocabulary, remembered_words=500)
+    options = {"two_stages": two_stages, "remembered_words": 500}
+    assert_encodes_like_the_library(spark, texts, vocabulary, **options)
 
 
 def test_ranks_in_any_order_and_pieces_that_no_merge_reaches(spark):
