@@ -61,10 +61,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row with ``token_ids`` for its text, and whether they decode to that text again."""
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
     digested = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
-    intact = F.sha2(bpe.decode("token_ids", vocabulary), 256) == F.col("text_sha256")
-    return bpe.encode(digested, vocabulary, two_stages=True).withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "round_trip": intact}
-    )
+    encoded, decoded = bpe.encode(digested, vocabulary, two_stages=True), spare_name("decoded")
+    figures = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "round_trip": F.sha2(decoded, 256) == F.col("text_sha256"),
+    }
+    return bpe.decode(encoded, vocabulary, decoded).withColumns(figures).drop(decoded)
 
 
 STAGES = [

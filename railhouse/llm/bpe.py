@@ -7,7 +7,6 @@ after it strings the words' ids together. All three are one stage, unless asked
 
 import base64
 import heapq
-import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -19,12 +18,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StructType
 
 from railhouse.llm.batches import binaries, offsets, text_chunks
-from railhouse.llm.rows import use_small_batches
+from railhouse.llm.rows import spare_name, use_small_batches
 from railhouse.llm.words import REMEMBERED_WORDS, WordNumbers
 from railhouse.schemas import INT, struct
+from railhouse.sources.local_rows import local_frame
 
 # The published split pattern of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,7 +102,7 @@ def encode(
         lambda batches: _numbered_chunks(batches, ranks, pattern, remembered_words),
         StructType.fromDDL(_CHUNK).add("rows", ArrayType(texts.schema["row"].dataType)),
     )
-    folded = chunks.withColumn("words", encode_words(F.col("words"), vocabulary)).withColumn(
+    folded = encode_words(chunks, "words", vocabulary).withColumn(
         "words", F.zip_with("words", "long_words", lambda short, long: F.coalesce(long, short))
     )
     if two_stages:
@@ -114,40 +114,40 @@ def encode(
     )
 
 
-def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that the ids stand for. Null and unknown ids stand for none; null stays null."""
-    pieces = [base64.b64encode(piece).decode() for piece in vocabulary.pieces]
+def decode(rows: DataFrame, vocabulary: Vocabulary, name: str = "decoded") -> DataFrame:
+    """Every row, with the bytes that its ``token_ids`` stand for as column ``name``.
+
+    Null and unknown ids stand for none, and a null array gives null.
+    """
+    table = spare_name("pieces")
     # Only strings can be joined in linear time. The casts leave the bytes as they are.
-    table = _literal(pieces, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(token_ids, lambda at: F.get(table, at)), "").cast("binary")
+    pieces = _literal(rows, vocabulary.pieces, ArrayType(BinaryType()), "array<string>")
+    joined = F.array_join(F.transform("token_ids", lambda token: F.get(table, token)), "")
+    return rows.withColumn(table, pieces).withColumn(name, joined.cast("binary")).drop(table)
 
 
-def encode_words(words: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of each of an array of binary words, none longer than ``LONGEST_FOLDED_WORD``."""
+def encode_words(rows: DataFrame, words: str, vocabulary: Vocabulary) -> DataFrame:
+    """Replace an array of binary ``words``, none over ``LONGEST_FOLDED_WORD``, by their ids."""
     # Spark searches a map from end to end, so the ranks are dealt into many maps by a checksum.
-    # Keys are in hexadecimal, as JSON keys have to be text.
     last_shelf = (1 << len(vocabulary.ranks).bit_length() - 1) - 1
     shelves = [{} for _ in range(last_shelf + 1)]
     for piece, rank in vocabulary.ranks.items():
-        key = piece.hex().upper()
-        shelves[zlib.crc32(key.encode()) & last_shelf][key] = rank << _START_BITS
-    literal = _literal(shelves, "array<map<string, int>>").cast("array<map<binary, int>>")
-
-    def encode_all(rank_map: Column) -> Column:
-        def rank_of(key: Column) -> Column:
-            return rank_map[F.crc32(key).bitwiseAND(F.lit(last_shelf).cast("long"))][key]
+        shelves[zlib.crc32(piece) & last_shelf][piece] = rank << _START_BITS
+    rank_map, kind = spare_name("ranks"), ArrayType(MapType(BinaryType(), INT))
 
-        digits = F.transform(words, lambda word: F.hex(word).cast("binary"))
-        return F.transform(digits, lambda word: _fold(word, rank_of))
+    def rank_of(piece: Column) -> Column:
+        return F.col(rank_map)[F.crc32(piece).bitwiseAND(F.lit(last_shelf).cast("long"))][piece]
 
-    return _let(literal, encode_all)
+    ranked = rows.withColumn(rank_map, _literal(rows, shelves, kind, kind))
+    folded = F.transform(words, lambda word: _fold(word, rank_of))
+    return ranked.withColumn(words, folded).drop(rank_map)
 
 
 def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
     """Start from single bytes, and merge the pair of least rank, leftmost first, while any has one.
 
-    ``word`` has two digits per byte, and ranks come shifted past the bits of a start. The pieces
-    lie between two marks that never merge. Spark interprets lambdas, so every node here counts.
+    Ranks come shifted past the bits of a start. The pieces lie between two marks that never merge.
+    Spark interprets lambdas, so every node here counts.
     """
 
     def rank_between(start: Column, end: Column) -> Column:
@@ -180,16 +180,16 @@ def _fold(word: Column, rank_of: Callable[[Column], Column]) -> Column:
 
         return F.transform(F.slice(pieces, 2, F.size(pieces) - 2), own_id)
 
-    digits = F.length(word)
+    size = F.length(word)
     pairs = F.transform(
-        F.sequence(F.lit(1), digits - 3, F.lit(2)),
-        lambda start: piece(start, rank_of(F.substring(word, start, 4))),
+        F.sequence(F.lit(1), size - 1),
+        lambda start: piece(start, rank_of(F.substring(word, start, 2))),
     )
-    last_and_mark = F.array(digits + (_UNMERGEABLE - 1), digits + (_UNMERGEABLE + 1))
+    last_and_mark = F.array(size + _UNMERGEABLE, size + (_UNMERGEABLE + 1))
     mark = F.array(F.lit(_UNMERGEABLE + _START_MASK))
     singles = F.flatten(F.array(mark, pairs, last_and_mark))
     # A word that is a piece itself is never folded, so at least two pieces remain.
-    turns = F.array_repeat(F.lit(0), F.shiftright(digits, 1) - 2)
+    turns = F.array_repeat(F.lit(0), size - 2)
     whole = F.shiftright(rank_of(word), _START_BITS)
     return F.when(whole.isNull(), F.aggregate(turns, singles, merge_best, ids)).otherwise(
         F.array(whole)
@@ -201,9 +201,10 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _literal(value: list, kind: str) -> Column:
-    """A large constant, sent as one string that the optimizer folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), kind)
+def _literal(rows: DataFrame, value: list, given: DataType, wanted: DataType | str) -> Column:
+    """A large constant. As a one-row subquery it is not spelled out in every copy of the plan."""
+    constant = local_frame(rows.sparkSession, [(value,)], struct(value=given))
+    return constant.select(F.col("value").cast(wanted)).scalar()
 
 
 def _in_long_tasks(documents: DataFrame) -> DataFrame:

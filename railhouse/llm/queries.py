@@ -57,11 +57,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
     documents = Feed(spark, data_dir).table("documents").select("doc_id", "text")
-    return bpe.encode(documents, vocabulary, packed=True).select(
+    return bpe.decode(bpe.encode(documents, vocabulary, packed=True), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2("token_bytes", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

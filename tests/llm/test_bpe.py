@@ -37,7 +37,7 @@ def library_encoder(vocabulary):
 
 def assert_encodes_like_the_library(spark, texts, vocabulary, **options):
     encoded = bpe.encode(frame(spark, enumerate(texts), partitions=1), vocabulary, **options)
-    found = tuples(encoded.withColumn("bytes", bpe.decode("token_ids", vocabulary)))
+    found = tuples(bpe.decode(encoded, vocabulary))
     expected = library_encoder(vocabulary)
     assert found == [(n, expected(text), (text or "").encode()) for n, text in enumerate(texts)]
 
@@ -77,8 +77,14 @@ def test_other_columns_and_repeated_rows_pass_through(spark, vocabulary):
 
 def test_decoding_skips_unknown_ids(spark, vocabulary):
     a = vocabulary.ranks[b"a"]
-    ids = frame(spark, [([a, None, -1, 10**6, a],), (None,)], "ids array<int>")
-    assert tuples(ids.select(bpe.decode("ids", vocabulary).alias("x"))) == [(None,), (b"aa",)]
+    ids = frame(spark, [([a, None, -1, 10**6, a],), (None,)], "token_ids array<int>")
+    assert tuples(bpe.decode(ids, vocabulary), "decoded") == [(None,), (b"aa",)]
+
+
+def test_the_pieces_are_neither_spelled_out_nor_copied_into_rows(spark, vocabulary, capsys):
+    bpe.decode(bpe.encode(frame(spark, [(1, "a")]), vocabulary), vocabulary).explain()
+    plan = capsys.readouterr().out
+    assert len(plan) < 20_000 and "AS pieces_" not in plan
 
 
 def test_the_digests_of_the_stored_documents(spark, recorded_feed, vocabulary):
