@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.functions.times import wall_clock
@@ -26,6 +26,11 @@ def hashed_key(text: Column | str) -> Column:
     return F.sha2(text, 256)
 
 
+def with_event_key(rows: DataFrame) -> DataFrame:
+    """Derive ``event_nk`` anew. It outweighs the rest of a row, so shuffles go without it."""
+    return rows.withColumn("event_nk", hashed_key(event_key_text()))
+
+
 def same_key(left: str, right: str, columns: Sequence[str]) -> Column:
     """Equi-join condition between two aliased frames under which null equals null."""
     tests = (F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in columns)

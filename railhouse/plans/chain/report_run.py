@@ -35,7 +35,7 @@ def run_to_report(
         batch = f"run-{warehouse.silver_log.read().count()}"
         with Scratch(warehouse.spark, "events") as scratch:
             rows = warehouse.bronze.read(file_keys(paths))
-            events = scratch.pin(latest_events(rows), fill=batch_fill())
+            events = scratch.pin(latest_events(rows, warehouse.fact_trains), fill=batch_fill())
             refined = refine(events.frame, events.figures["fill"])
             warehouse.silver.replace_partitions(refined.withColumn("batch", F.lit(batch)))
         log_silver_files(warehouse, paths, [batch])

@@ -10,7 +10,7 @@ from railhouse.schemas import DATE, INT
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import Partitioning
-from railhouse.sources.warehouse import Warehouse
+from railhouse.sources.warehouse import LandingZone, Warehouse
 
 BY_DAY = Partitioning("day", DATE, lambda: parse_date("departureDate"), regroup=True)
 BY_YEAR = Partitioning("year", INT, regroup=True)
@@ -23,7 +23,8 @@ def compact_by_year(daily: DataFrame, target: Warehouse) -> DataFrame:
     into many files and a small one into one. Rows without a valid date form the null year.
     """
     dated = daily.withColumn("year", F.year(parse_date("departureDate")))
-    before, yearly = run_together(daily.count, lambda: target.publish("yearly", dated, BY_YEAR))
+    zone = LandingZone(target.spark, target.root)
+    before, yearly = run_together(daily.count, lambda: zone.publish("yearly", dated, BY_YEAR))
     if (after := yearly.count()) != before:
         raise RowCountMismatch(f"compaction read {before} rows and stored {after}")
     return yearly
@@ -33,7 +34,7 @@ def compact_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows as daily files, compact those, and describe each year as compacted."""
     with Scratch(spark, "daily") as scratch:
         rows = Feed(spark, data_dir).rows()
-        daily = Warehouse(spark, scratch.folder).publish("daily", rows, BY_DAY)
+        daily = LandingZone(spark, scratch.folder).publish("daily", rows, BY_DAY)
         yearly = compact_by_year(daily, Warehouse.temporary(spark))
     runs = yearly.groupBy("year", "departureDate", "trainNumber").agg(
         F.count("*").alias("row_count"), F.sum("differenceInMinutes").alias("delay_sum")

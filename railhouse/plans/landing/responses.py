@@ -23,7 +23,7 @@ from railhouse.sources.feed import Feed
 from railhouse.sources.response_files import read_response_files, write_response_files
 from railhouse.sources.scratch import Scratch, kept_scratch
 from railhouse.sources.table import Partitioning, Table
-from railhouse.sources.warehouse import Warehouse
+from railhouse.sources.warehouse import LandingZone, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -106,7 +106,7 @@ def land_week(responses: DataFrame, target: str, as_of: date) -> Landed:
 
     A year's first and last week can have the same name, so it lies in a folder for its Monday.
     """
-    zone, (monday, sunday) = Warehouse(responses.sparkSession, target), previous_week(as_of)
+    zone, (monday, sunday) = LandingZone(responses.sparkSession, target), previous_week(as_of)
     name = f"{monday}/{weekly_name(as_of)}"
     with parsed_once(responses.where(F.col("request_date").between(monday, sunday))) as parsed:
         rows = zone.publish(name, landing_rows(parsed))
@@ -131,7 +131,7 @@ def land_archive(spark: SparkSession, source: str, target: str) -> Landed:
     An archive may come in instalments of any days, also with earlier ones included. Each is a new
     delivery beside the others, named after its content, so repeating it changes nothing.
     """
-    zone = Warehouse(spark, target)
+    zone = LandingZone(spark, target)
     manifest, file_name = archive_manifest(zone), F.substring_index("response_path", "/", -1)
     responses = read_response_files(spark, source).withColumns(
         {

@@ -7,13 +7,13 @@ were that lost, all of silver would be offered again, with the same result.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions.delays import DELAY
-from railhouse.functions.flags import is_true
+from railhouse.functions.keys import event_key_text, hashed_key, with_event_key
 from railhouse.operators.latest import latest_per_key
-from railhouse.operators.merge import upsert
+from railhouse.operators.merge import store_merged
 from railhouse.plans.events import EVENT_KEY, EVENT_SORT_KEY, OPERATOR, STATION, having
 from railhouse.plans.star import parameters
 from railhouse.plans.star.calendar import maintain_calendar
@@ -25,11 +25,9 @@ from railhouse.settings import AS_OF
 from railhouse.sources.feed import Feed
 from railhouse.sources.local_rows import local_frame
 from railhouse.sources.scratch import Scratch
+from railhouse.sources.table import PARTITION
 from railhouse.sources.warehouse import Warehouse
 
-# The hash alone could take the end of a station's code for the start of the type.
-_FACT_KEY = ["event_nk", "event_type"]
-
 
 def open_batches(warehouse: Warehouse) -> dict[str, int]:
     """The versions of the silver batches that are new, or wait for days now in the calendar."""
@@ -56,12 +54,7 @@ def catch_up_star(register: DataFrame, warehouse: Warehouse, load_no: int | None
     spark, fact, log = warehouse.spark, warehouse.fact_trains, warehouse.star_offers
     load_no = load_no or (log.greatest("load_no") or fact.greatest("load_no") or 0) + 1
     silver = having(warehouse.silver.read(batches), *EVENT_KEY)
-    offered = latest_per_key(in_calendar(silver, warehouse, strict=False), EVENT_SORT_KEY, "row_id")
-    with Scratch(spark, "catch-up") as scratch:
-        events = scratch.pin(offered, weeks=fact.partitions_figure())
-        refresh_dimensions(events.frame, register, warehouse, load_no, anew=False)
-        keyed = fact_rows(events.frame.withColumn("load_no", F.lit(load_no)), warehouse)
-        upsert(fact, _newer(keyed, fact.read(events.figures["weeks"])), _FACT_KEY, "row_id")
+    _merge(in_calendar(silver, warehouse, strict=False), register, warehouse, load_no)
     # A first build after this load would throw its corrections away.
     if warehouse.parameters.exists():
         parameters.clear(warehouse.parameters, parameters.STAR_FIRST_RUN)
@@ -75,14 +68,62 @@ def catch_up_star(register: DataFrame, warehouse: Warehouse, load_no: int | None
     log.append(entries.join(waiting, "batch", "left").withColumn("load_no", F.lit(load_no)))
 
 
-def _newer(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered facts that are new or correct a stored one, whose ``first_load`` they take."""
-    held = stored.select(*_FACT_KEY, F.struct("row_id", "first_load").alias("held"))
-    held = held.join(offered, _FACT_KEY, "left_semi").groupBy(*_FACT_KEY)
+def _merge(offered: DataFrame, register: DataFrame, warehouse: Warehouse, load_no: int) -> None:
+    """Extend the dimensions, then upsert the offered rows. One shuffle decides every event."""
+    fact = warehouse.fact_trains.without_regrouping()
+    taken = F.col("offered") & F.col("newest")
+    with Scratch(warehouse.spark, "catch-up") as scratch:
+        versions = scratch.pin(
+            _rival_versions(offered, warehouse),
+            changed=fact.partitions_figure(taken),
+            corrected=fact.partitions_figure(taken & F.col("held").isNotNull()),
+        )
+        rows, weeks = versions.frame, versions.figures
+        refresh_dimensions(rows.where("offered"), register, warehouse, load_no, anew=False)
+        new = rows.where(taken).drop(*(dimension.id_column for dimension in DIMENSIONS))
+        new = fact_rows(new.withColumn("load_no", F.lit(load_no)), warehouse)
+        new = new.withColumn("first_load", F.coalesce("held.first_load", "first_load"))
+        kept = with_event_key(rows.where(~F.col("offered") & F.col("newest")))
+        kept = kept.withColumn("event_nk", F.coalesce("odd_nk", "event_nk"))
+        store_merged(fact, kept, with_event_key(new), **weeks)
+
+
+def _rival_versions(offered: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Per event of the offered weeks: its newest ``offered`` row, and its ``newest`` row of all.
+
+    ``held`` describes the stored version, if there is one. That version wins a tie.
+    """
+    fact = warehouse.fact_trains
+    rows = offered.drop("event_nk", "batch", "departure_date", "operator_uic_code")
+    stored = _stored_events(warehouse, fact.partitions_of(offered) if fact.exists() else [])
+    rows = rows.withColumn("offered", F.lit(True)).unionByName(
+        stored.withColumn("offered", F.lit(False)), allowMissingColumns=True
+    )
+    event = Window.partitionBy(PARTITION, *EVENT_SORT_KEY, "odd_nk")
+    event = event.orderBy(F.desc("row_id"), "offered")
+    so_far = event.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = event.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = {
+        "newest": F.row_number().over(event) == 1,
+        "newest_offered": F.col("offered") & (F.count_if("offered").over(so_far) == 1),
+        "held": F.first(F.when(~F.col("offered"), F.struct("first_load")), True).over(whole),
+    }
+    return fact.clustered(rows, EVENT_SORT_KEY).withColumns(marks).where("newest OR newest_offered")
+
+
+def _stored_events(warehouse: Warehouse, weeks: list[str | None]) -> DataFrame:
+    """The facts of some weeks, with train number and station in place of ``event_nk``.
+
+    A key that does not follow from the fact's members is kept, as ``odd_nk``.
+    """
+    trains = warehouse.dim_trains.read().select("train_id", "train_number")
+    stations = warehouse.dim_stations.read().select("station_id", STATION)
     return (
-        offered.join(held.agg(F.max("held").alias("held")), _FACT_KEY, "left")
-        .where(~is_true(F.col("held.row_id") >= F.col("row_id")))
-        .withColumn("first_load", F.coalesce("held.first_load", "first_load"))
+        warehouse.fact_trains.read(weeks)
+        .join(trains, "train_id", "left")
+        .join(stations, "station_id", "left")
+        .withColumn("odd_nk", F.nullif("event_nk", hashed_key(event_key_text())))
+        .drop("event_nk")
     )
 
 
