@@ -28,6 +28,8 @@ from railhouse.sources.scratch import Scratch
 from railhouse.sources.table import PARTITION
 from railhouse.sources.warehouse import Warehouse
 
+_BATCH_VERSION = struct(batch=STRING, version=LONG)
+
 
 def open_batches(warehouse: Warehouse) -> dict[str, int]:
     """The versions of the silver batches that are new, or wait for days now in the calendar."""
@@ -53,7 +55,7 @@ def catch_up_star(register: DataFrame, warehouse: Warehouse, load_no: int | None
         return
     spark, fact, log = warehouse.spark, warehouse.fact_trains, warehouse.star_offers
     load_no = load_no or (log.greatest("load_no") or fact.greatest("load_no") or 0) + 1
-    silver = having(warehouse.silver.read(batches), *EVENT_KEY)
+    silver = having(_open_rows(warehouse, batches), *EVENT_KEY)
     _merge(in_calendar(silver, warehouse, strict=False), register, warehouse, load_no)
     # A first build after this load would throw its corrections away.
     if warehouse.parameters.exists():
@@ -63,11 +65,23 @@ def catch_up_star(register: DataFrame, warehouse: Warehouse, load_no: int | None
     waiting = silver.join(calendar, "departure_date", "left_anti").groupBy("batch").agg(
         F.min("departure_date").alias("first_waiting"),
         F.max("departure_date").alias("last_waiting"),
+        F.collect_set("departure_date").alias("waiting_days"),
     )
-    entries = local_frame(spark, batches.items(), struct(batch=STRING, version=LONG))
+    entries = local_frame(spark, batches.items(), _BATCH_VERSION)
     log.append(entries.join(waiting, "batch", "left").withColumn("load_no", F.lit(load_no)))
 
 
+def _open_rows(warehouse: Warehouse, batches: dict[str, int]) -> DataFrame:
+    """The rows of these batches; of one that was offered before, only those that had to wait."""
+    current = local_frame(warehouse.spark, batches.items(), _BATCH_VERSION)
+    offers = latest_per_key(warehouse.star_offers.read(), ["batch"], "load_no")
+    offers = offers.join(current, _BATCH_VERSION.names).select("batch", "waiting_days")
+    waited = F.array_contains("waiting_days", F.col("departure_date"))
+    # One row per open batch.
+    rows = warehouse.silver.read(batches).join(F.broadcast(offers), "batch", "left")
+    return rows.where(F.coalesce(waited, F.lit(True))).drop("waiting_days")
+
+
 def _merge(offered: DataFrame, register: DataFrame, warehouse: Warehouse, load_no: int) -> None:
     """Extend the dimensions, then upsert the offered rows. One shuffle decides every event."""
     fact = warehouse.fact_trains.without_regrouping()

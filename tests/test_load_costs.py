@@ -2,17 +2,21 @@
 
 import re
 from collections import namedtuple
+from datetime import date
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from railhouse.plans.chain.report_run import run_to_report
+from railhouse.plans.silver.loads import backfill
+from railhouse.plans.star.calendar import maintain_calendar
+from railhouse.plans.star.catch_up import catch_up_star
 from railhouse.session import bounded_tasks
 from railhouse.sources.warehouse import LandingZone
 from tests.compare import tuples
-from tests.faults import data_files
-from tests.feeds import bronze, register, row
+from tests.faults import data_files, make_unreadable
+from tests.feeds import bronze, register, row, row_on
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -66,3 +70,14 @@ def test_tasks_are_bounded_within_the_block_only(spark, with_settings, given, wi
 def test_landed_data_sets_stay_snappy(spark, tmp_path):
     LandingZone(spark, str(tmp_path)).publish("rows", bronze(spark, row(1)))
     assert {path.suffixes[-2] for path in data_files(tmp_path)} == {".snappy"}
+
+
+def test_only_the_rows_that_waited_are_offered_again(spark, warehouse):
+    fact = warehouse.fact_trains
+    backfill(bronze(spark, row(1), row_on("2025-03-03", 2)), warehouse.silver, warehouse.silver_log)
+    maintain_calendar(warehouse, date(2025, 3, 2))
+    catch_up_star(register(spark), warehouse)
+    make_unreadable(f"{fact.path}/week=2025-02-03")
+    maintain_calendar(warehouse, date(2025, 3, 3))
+    catch_up_star(register(spark), warehouse)
+    assert tuples(fact.read(["2025-03-03"]), "row_id", "first_load") == [(2, 2)]
