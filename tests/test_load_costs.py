@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from railhouse.plans.chain.report_run import run_to_report
+from railhouse.plans.chain.weekly import run_weekly
 from railhouse.plans.silver.loads import backfill
 from railhouse.plans.star.calendar import maintain_calendar
 from railhouse.plans.star.catch_up import catch_up_star
@@ -81,3 +82,9 @@ def test_only_the_rows_that_waited_are_offered_again(spark, warehouse):
     maintain_calendar(warehouse, date(2025, 3, 3))
     catch_up_star(register(spark), warehouse)
     assert tuples(fact.read(["2025-03-03"]), "row_id", "first_load") == [(2, 2)]
+
+
+def test_the_weekly_run_shuffles_its_events_once(spark, warehouse, writes):
+    run_weekly(bronze(spark, row(1), row(2)), warehouse)
+    assert tuples(warehouse.fact_events.read(), "row_id", "action") == [(2, "inserted")]
+    assert times_shuffled("scheduled_time", writes) == 1
