@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.errors import MissingCalendar
+from railhouse.functions.keys import with_event_key
 from railhouse.operators.concurrency import run_together
 from railhouse.operators.merge import first_turns, missing_rows
 from railhouse.plans.events import STATION, latest_events, typed_rows
@@ -18,7 +19,7 @@ from railhouse.schemas import struct
 from railhouse.settings import AS_OF, CALENDAR_START
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import Scratch
-from railhouse.sources.table import rebuilding
+from railhouse.sources.table import PARTITION, rebuilding
 from railhouse.sources.warehouse import BY_BATCH, FACT_ROW, Warehouse
 
 
@@ -52,12 +53,19 @@ def load_star(
         refresh_dimensions(silver, register, warehouse, load_no, anew=True)
         if turn:
             new = first_turns(new, ["event_nk"], turn, scratch)
-        fact.overwrite(fact_rows(new, warehouse))
+        fact.without_regrouping().overwrite(_facts_by_week(new, warehouse))
         if warehouse.star_offers.exists():
             warehouse.star_offers.clear()
     parameters.clear(flags, parameters.STAR_FIRST_RUN)
 
 
+def _facts_by_week(dated: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """``fact_rows`` regrouped for writing, which get their ``event_nk`` after the shuffle."""
+    week = warehouse.fact_trains.partitioning.value()
+    rows = fact_rows(dated, warehouse).withColumn(PARTITION, week)
+    return with_event_key(rows.hint("rebalance", PARTITION))
+
+
 def build_complete_star(bronze: DataFrame, register: DataFrame, warehouse: Warehouse) -> None:
     """Replace the star with one that holds every event of ``bronze`` exactly once.
 

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrameWriter
 
 from railhouse.plans.chain.report_run import run_to_report
 from railhouse.plans.chain.weekly import run_weekly
+from railhouse.plans.events import typed_rows
 from railhouse.plans.silver.loads import backfill
+from railhouse.plans.silver.refine import refine
 from railhouse.plans.star.calendar import maintain_calendar
 from railhouse.plans.star.catch_up import catch_up_star
+from railhouse.plans.star.loads import load_star
 from railhouse.session import bounded_tasks
 from railhouse.sources.warehouse import LandingZone
 from tests.compare import tuples
@@ -88,3 +91,11 @@ def test_the_weekly_run_shuffles_its_events_once(spark, warehouse, writes):
     run_weekly(bronze(spark, row(1), row(2)), warehouse)
     assert tuples(warehouse.fact_events.read(), "row_id", "action") == [(2, "inserted")]
     assert times_shuffled("scheduled_time", writes) == 1
+
+
+def test_a_first_load_derives_its_keys_after_regrouping(spark, warehouse, writes):
+    silver = refine(typed_rows(bronze(spark, row(1), row(2, type=None))))
+    maintain_calendar(warehouse, date(2025, 3, 2))
+    load_star(silver, register(spark), warehouse)
+    assert tuples(warehouse.fact_trains.read(), "event_nk") == tuples(silver, "event_nk")
+    assert times_shuffled("event_nk", writes) == 0
