@@ -72,10 +72,10 @@ def build_complete_star(bronze: DataFrame, register: DataFrame, warehouse: Wareh
     Null attributes are members like any other. The calendar is made to fit the events, with an
     extra row for those whose date is not valid.
     """
-    spark = warehouse.spark
+    spark, fact = warehouse.spark, warehouse.fact_trains.without_regrouping()
     with Scratch(spark, "events") as scratch:
         extent = {"first": F.min("departure_date"), "last": F.max("departure_date")}
-        events = scratch.pin(latest_events(bronze), fill=batch_fill(), **extent)
+        events = scratch.pin(latest_events(bronze, fact), fill=batch_fill(), **extent)
         calendar = unknown_day(spark)
         if first := events.figures["first"]:
             calendar = calendar.union(calendar_days(spark, first, events.figures["last"]))
@@ -86,7 +86,7 @@ def build_complete_star(bronze: DataFrame, register: DataFrame, warehouse: Wareh
                 lambda: warehouse.dim_date.overwrite(calendar),
             )
             dated = in_calendar(silver, warehouse, strict=False)
-            warehouse.fact_trains.overwrite(fact_rows(dated, warehouse))
+            fact.overwrite(with_event_key(fact_rows(dated, warehouse)))
     # A first build after this one would renumber the days and members under the stored facts.
     if warehouse.parameters.exists():
         parameters.clear(warehouse.parameters, *parameters.FIRST_RUN_FLAGS)

@@ -15,7 +15,7 @@ from railhouse.plans.silver.loads import backfill
 from railhouse.plans.silver.refine import refine
 from railhouse.plans.star.calendar import maintain_calendar
 from railhouse.plans.star.catch_up import catch_up_star
-from railhouse.plans.star.loads import load_star
+from railhouse.plans.star.loads import build_complete_star, load_star
 from railhouse.session import bounded_tasks
 from railhouse.sources.warehouse import LandingZone
 from tests.compare import tuples
@@ -99,3 +99,9 @@ def test_a_first_load_derives_its_keys_after_regrouping(spark, warehouse, writes
     load_star(silver, register(spark), warehouse)
     assert tuples(warehouse.fact_trains.read(), "event_nk") == tuples(silver, "event_nk")
     assert times_shuffled("event_nk", writes) == 0
+
+
+def test_a_complete_star_shuffles_its_events_once(spark, warehouse, writes):
+    build_complete_star(bronze(spark, row(1), row(2)), register(spark), warehouse)
+    assert tuples(warehouse.fact_trains.read(), "row_id") == [(2,)]
+    assert times_shuffled("actual_time", writes) == 1
