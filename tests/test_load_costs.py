@@ -105,3 +105,10 @@ def test_a_complete_star_shuffles_its_events_once(spark, warehouse, writes):
     build_complete_star(bronze(spark, row(1), row(2)), register(spark), warehouse)
     assert tuples(warehouse.fact_trains.read(), "row_id") == [(2,)]
     assert times_shuffled("actual_time", writes) == 1
+
+
+def test_a_silver_row_takes_less_room_than_its_key_spelled_out(spark, warehouse):
+    rows = bronze(spark, *(row(number, trainNumber=number) for number in range(5000)))
+    backfill(rows, warehouse.silver, warehouse.silver_log)
+    assert warehouse.silver.read().count() == 5000
+    assert sum(path.stat().st_size for path in data_files(warehouse.silver.path)) < 5000 * 64
