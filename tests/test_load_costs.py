@@ -12,6 +12,7 @@ from railhouse.plans.chain.report_run import run_to_report
 from railhouse.plans.chain.weekly import run_weekly
 from railhouse.plans.events import typed_rows
 from railhouse.plans.silver.loads import backfill
+from railhouse.plans.silver.quarantine import silver_quarantine
 from railhouse.plans.silver.refine import refine
 from railhouse.plans.star.calendar import maintain_calendar
 from railhouse.plans.star.catch_up import catch_up_star
@@ -20,7 +21,7 @@ from railhouse.session import bounded_tasks
 from railhouse.sources.warehouse import LandingZone
 from tests.compare import tuples
 from tests.faults import data_files, make_unreadable
-from tests.feeds import bronze, register, row, row_on
+from tests.feeds import bronze, register, row, row_on, write_feed
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -112,3 +113,20 @@ def test_a_silver_row_takes_less_room_than_its_key_spelled_out(spark, warehouse)
     backfill(rows, warehouse.silver, warehouse.silver_log)
     assert warehouse.silver.read().count() == 5000
     assert sum(path.stat().st_size for path in data_files(warehouse.silver.path)) < 5000 * 64
+
+
+@pytest.fixture
+def feed(tmp_path) -> str:
+    """A logged file with two events, and a pending one with a correction and a stale row."""
+    rows = [row(1), row(4, trainNumber=2), row(3, file_path="b")]
+    return write_feed(
+        tmp_path / "feed",
+        train_events=[*rows, row(2, file_path="b", trainNumber=2)],
+        bronze_log=[("a", 1, 2)],
+        landing_files=[("a", 1, []), ("b", 2, [])],
+    )
+
+
+def test_accepted_rows_are_written_by_bounded_tasks(spark, feed, writes):
+    assert silver_quarantine(spark, feed).isEmpty()
+    assert [write.split for write in writes if write.path.endswith("/silver")] == ["8m"]
