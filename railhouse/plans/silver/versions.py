@@ -8,6 +8,7 @@ from railhouse.operators.repeats import possible_repeats
 from railhouse.operators.sequences import successive_pairs
 from railhouse.plans.events import EVENT_KEY, keyed_rows
 from railhouse.sources.feed import Feed
+from railhouse.sources.scratch import pin
 
 # Row ids are unique, so a slice of one event's deliveries never holds more than 2**20 rows.
 _SLICE_BITS = 20
@@ -19,7 +20,7 @@ _TRACKED = {"actual_time": "actual_time", DELAY: "delay", "cancelled": "cancelle
 def newest_deliveries(bronze: DataFrame) -> DataFrame:
     """Per event: the values of its newest row, nulls included, and how often it was delivered."""
     newest = (F.max_by(name, "row_id").alias(name) for name in ("departure_date", *_TRACKED))
-    return (
+    events = (
         keyed_rows(bronze)
         .groupBy(*EVENT_KEY)
         .agg(
@@ -29,6 +30,8 @@ def newest_deliveries(bronze: DataFrame) -> DataFrame:
             F.min("row_id").alias("first_row_id"),
         )
     )
+    # Nearly every row is a group of its own, so this needs the bounded tasks that pinning gives.
+    return pin(events).frame
 
 
 def dedup_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:

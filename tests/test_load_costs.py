@@ -14,6 +14,7 @@ from railhouse.plans.events import typed_rows
 from railhouse.plans.silver.loads import backfill
 from railhouse.plans.silver.quarantine import silver_quarantine
 from railhouse.plans.silver.refine import refine
+from railhouse.plans.silver.versions import dedup_latest_events
 from railhouse.plans.star.calendar import maintain_calendar
 from railhouse.plans.star.catch_up import catch_up_star
 from railhouse.plans.star.loads import build_complete_star, load_star
@@ -130,3 +131,14 @@ def feed(tmp_path) -> str:
 def test_accepted_rows_are_written_by_bounded_tasks(spark, feed, writes):
     assert silver_quarantine(spark, feed).isEmpty()
     assert [write.split for write in writes if write.path.endswith("/silver")] == ["8m"]
+
+
+def assert_events_meet_in_bounded_tasks(result, writes):
+    splits = {write.split for write in writes if times_shuffled("scheduled_time", [write])}
+    assert splits == {"8m"} and "scheduled_time" not in "".join(shuffles_of(result))
+
+
+def test_newest_deliveries_are_found_by_bounded_tasks(spark, feed, writes):
+    events = dedup_latest_events(spark, feed)
+    assert_events_meet_in_bounded_tasks(events, writes)
+    assert tuples(events, "row_id", "deliveries", "first_row_id") == [(3, 2, 1), (4, 2, 2)]
