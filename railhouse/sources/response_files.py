@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from railhouse.functions.times import parse_date
 from railhouse.schemas import RESPONSE, STRING, TIMESTAMP, struct
+from railhouse.session import bounded_tasks
 from railhouse.sources import files
 from railhouse.sources.local_rows import local_frame
 
@@ -84,7 +85,9 @@ def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
         return F.regexp_replace(path, ":///", ":/").alias("path")
 
     found = spark.read.format("binaryFile").load(files.literal(folder), **_FILE_OPTIONS)
-    listed = local_frame(spark, zip(found.inputFiles()), struct(path=STRING)).select(plain("path"))
-    empty = listed.join(found.select(plain("_metadata.file_path")), "path", "left_anti")
-    written = {path: files.modified_at(spark, unquote(path)) for (path,) in empty.collect()}
+    listed = local_frame(spark, zip(files.listed_for(found)), struct(path=STRING))
+    filled = found.select(plain("_metadata.file_path"))
+    with bounded_tasks(spark):
+        empty = listed.select(plain("path")).join(filled, "path", "left_anti").collect()
+    written = {path: files.modified_at(spark, unquote(path)) for (path,) in empty}
     return local_frame(spark, [(path, time, "") for path, time in written.items()], _FILE)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from railhouse.plans.chain.report_run import run_to_report
 from railhouse.plans.chain.weekly import run_weekly
 from railhouse.plans.events import typed_rows
+from railhouse.plans.landing.responses import land_archive
 from railhouse.plans.silver.loads import backfill
 from railhouse.plans.silver.quarantine import silver_quarantine
 from railhouse.plans.silver.refine import refine
@@ -22,7 +23,7 @@ from railhouse.session import bounded_tasks
 from railhouse.sources.warehouse import LandingZone
 from tests.compare import tuples
 from tests.faults import data_files, make_unreadable
-from tests.feeds import bronze, register, row, row_on, write_feed
+from tests.feeds import bronze, register, row, row_on, write_feed, write_responses
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -142,3 +143,11 @@ def test_newest_deliveries_are_found_by_bounded_tasks(spark, feed, writes):
     events = dedup_latest_events(spark, feed)
     assert_events_meet_in_bounded_tasks(events, writes)
     assert tuples(events, "row_id", "deliveries", "first_row_id") == [(3, 2, 1), (4, 2, 2)]
+
+
+def test_an_archive_is_listed_without_a_call_per_file(spark, tmp_path):
+    source = write_responses(tmp_path / "json", "2025-02-03", "2025-02-04")
+    (tmp_path / "json" / "2025-02-05 empty.json").touch()
+    with patch.object(type(spark.range(0)), "inputFiles", side_effect=AssertionError):
+        landed = land_archive(spark, source, str(tmp_path / "landing"))
+    assert (landed.rows.count(), tuples(landed.rejected, "body")) == (4, [("",)])
