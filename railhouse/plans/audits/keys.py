@@ -3,21 +3,22 @@
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions.flags import first_name_where
 from railhouse.functions.keys import event_key_text, hashed_key
+from railhouse.functions.times import parse_time
 from railhouse.operators.concurrency import run_together
 from railhouse.operators.numbering import number_rows
 from railhouse.operators.repeats import possible_repeats
-from railhouse.plans.events import RAW_EVENT_KEY, typed_rows
+from railhouse.plans.events import COLUMN_NAMES, RAW_EVENT_KEY, typed_rows
 from railhouse.plans.star.dimensions import DIMENSIONS, MEMBER_COLUMNS, Dimension
 from railhouse.plans.star.facts import strict_match_failures
 from railhouse.schemas import LANDING
 from railhouse.settings import AS_OF, CALENDAR_START
 from railhouse.sources.feed import Feed
-from railhouse.sources.scratch import kept_scratch
+from railhouse.sources.scratch import kept_scratch, pin
 
 # Rows that share a key but differ in one of these are different events.
 _IDENTIFYING = ["departureDate", *RAW_EVENT_KEY]
@@ -26,25 +27,41 @@ _DESCRIBING = [name for name in LANDING.names if name not in _IDENTIFYING]
 
 def shared_keys(bronze: DataFrame) -> DataFrame:
     """Event keys held by several rows, told apart into copies, revisions and real collisions."""
-    raw = {"identity": F.struct(*_IDENTIFYING), "content": F.struct(*_DESCRIBING)}
-    # Rows meet by the key's short text. Only the keys that are reported get hashed.
-    keyed = typed_rows(bronze.withColumns(raw)).withColumn("key", event_key_text())
+    # Rows meet by the key's short text, which is put together anew rather than shuffled. Only the
+    # keys that are reported get hashed.
+    parts = {name: COLUMN_NAMES[name] for name in RAW_EVENT_KEY if name != "scheduledTime"}
+    rows = bronze.withColumnsRenamed(parts)
+    rows = rows.withColumn("scheduled_time", parse_time("scheduledTime"))
+    identity = [parts.get(name, name) for name in _IDENTIFYING]
+    deliveries = (
+        possible_repeats(rows, event_key_text())
+        .groupBy("scheduled_time", "file_path", *identity, *_DESCRIBING)
+        .count()
+        .withColumn("key", event_key_text())
+    )
+    key = Window.partitionBy("key")
+    numbers = {
+        "identity_no": F.dense_rank().over(key.orderBy(*identity)),
+        "variant_no": F.dense_rank().over(key.orderBy(*identity, *_DESCRIBING)),
+        "file_no": F.dense_rank().over(key.orderBy(F.asc_nulls_last("file_path"))),
+    }
     kind = first_name_where(
         {"collision": F.col("identities") > 1, "revision": F.col("variants") > 1}, otherwise="copy"
     )
-    return (
-        possible_repeats(keyed, "key")
+    shared = (
+        deliveries.withColumns(numbers)
         .groupBy("key")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("file_path").alias("files"),
-            F.count_distinct("identity", "content").alias("variants"),
-            F.count_distinct("identity").alias("identities"),
+            F.sum("count").alias("row_count"),
+            F.max(F.nvl2("file_path", "file_no", F.lit(0))).cast("long").alias("files"),
+            F.max("variant_no").cast("long").alias("variants"),
+            F.max("identity_no").alias("identities"),
         )
         .where(F.col("row_count") > 1)
         .withColumns({"event_nk": hashed_key("key"), "kind": kind})
         .select("event_nk", "row_count", "files", "variants", "kind")
     )
+    return pin(shared).frame
 
 
 def event_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from railhouse.plans.audits.keys import shared_keys
 from railhouse.plans.chain.report_run import run_to_report
 from railhouse.plans.chain.weekly import run_weekly
 from railhouse.plans.events import typed_rows
@@ -151,3 +152,10 @@ def test_an_archive_is_listed_without_a_call_per_file(spark, tmp_path):
     with patch.object(type(spark.range(0)), "inputFiles", side_effect=AssertionError):
         landed = land_archive(spark, source, str(tmp_path / "landing"))
     assert (landed.rows.count(), tuples(landed.rejected, "body")) == (4, [("",)])
+
+
+def test_the_key_audit_shuffles_the_key_text_once_and_in_bounded_tasks(spark, writes):
+    rows = [row(1), row(2, file_path="b"), row(3, cancelled=None), row(4, trainNumber=2)]
+    shared = shared_keys(bronze(spark, *rows))
+    assert times_shuffled("key", writes) == 1 and not shuffles_of(shared)
+    assert tuples(shared, "row_count", "files", "variants", "kind") == [(3, 2, 2, "revision")]
