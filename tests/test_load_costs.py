@@ -19,6 +19,7 @@ from railhouse.plans.silver.refine import refine
 from railhouse.plans.silver.versions import dedup_latest_events
 from railhouse.plans.star.calendar import maintain_calendar
 from railhouse.plans.star.catch_up import catch_up_star
+from railhouse.plans.star.corrections import fact_replace_runs
 from railhouse.plans.star.loads import build_complete_star, load_star
 from railhouse.session import bounded_tasks
 from railhouse.sources.warehouse import LandingZone
@@ -159,3 +160,8 @@ def test_the_key_audit_shuffles_the_key_text_once_and_in_bounded_tasks(spark, wr
     shared = shared_keys(bronze(spark, *rows))
     assert times_shuffled("key", writes) == 1 and not shuffles_of(shared)
     assert tuples(shared, "row_count", "files", "variants", "kind") == [(3, 2, 2, "revision")]
+
+
+def test_replacing_runs_shuffles_the_stops_once_per_load(spark, feed, writes):
+    assert tuples(fact_replace_runs(spark, feed), "row_id", "file_path") == [(3, "b"), (4, "a")]
+    assert times_shuffled("scheduled_time", writes) == 2
