@@ -12,6 +12,7 @@ from railhouse.plans.audits.keys import shared_keys
 from railhouse.plans.chain.report_run import run_to_report
 from railhouse.plans.chain.weekly import run_weekly
 from railhouse.plans.events import typed_rows
+from railhouse.plans.gold.report_page import report_page_feed
 from railhouse.plans.landing.responses import land_archive
 from railhouse.plans.silver.loads import backfill
 from railhouse.plans.silver.quarantine import silver_quarantine
@@ -165,3 +166,8 @@ def test_the_key_audit_shuffles_the_key_text_once_and_in_bounded_tasks(spark, wr
 def test_replacing_runs_shuffles_the_stops_once_per_load(spark, feed, writes):
     assert tuples(fact_replace_runs(spark, feed), "row_id", "file_path") == [(3, "b"), (4, "a")]
     assert times_shuffled("scheduled_time", writes) == 2
+
+
+def test_the_report_page_is_built_without_shuffling_event_keys(spark, feed, writes):
+    assert tuples(report_page_feed(spark, feed).where("panel = 'total'"), "events") == [(2,)]
+    assert times_shuffled("event_nk", writes) == 0
