@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from railhouse.schemas import BRONZE, LONG, RESPONSE, struct
+from railhouse.session import bounded_tasks
 from railhouse.sources import files
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import Scratch
@@ -76,7 +77,8 @@ def _replay(rows: DataFrame, order: str, columns: Sequence[str], job: Job) -> Wa
     spark, schema = rows.sparkSession, rows.select(*columns).schema
     warehouse = Warehouse.temporary(spark)
     half = F.when(F.col(order) <= rows.agg(F.avg(order)).scalar(), 1).otherwise(2)
-    with Scratch(spark, "replay") as scratch:
+    # A stream keeps the settings that it is started under, and cuts its batches into tasks by them.
+    with bounded_tasks(spark), Scratch(spark, "replay") as scratch:
         waiting, inbox = f"{scratch.folder}/waiting", f"{scratch.folder}/inbox"
         rows.select(*columns, half.alias("half")).write.partitionBy("half").parquet(waiting)
         for folder in ("half=1", "half=2"):

@@ -24,6 +24,7 @@ from railhouse.plans.star.corrections import fact_replace_runs
 from railhouse.plans.star.loads import build_complete_star, load_star
 from railhouse.session import bounded_tasks
 from railhouse.sources.warehouse import LandingZone
+from railhouse.streaming.ingest import stream_dedup_events
 from tests.compare import tuples
 from tests.faults import data_files, make_unreadable
 from tests.feeds import bronze, register, row, row_on, write_feed, write_responses
@@ -171,3 +172,10 @@ def test_replacing_runs_shuffles_the_stops_once_per_load(spark, feed, writes):
 def test_the_report_page_is_built_without_shuffling_event_keys(spark, feed, writes):
     assert tuples(report_page_feed(spark, feed).where("panel = 'total'"), "events") == [(2,)]
     assert times_shuffled("event_nk", writes) == 0
+
+
+def test_dropping_copies_shuffles_each_batch_once_in_bounded_tasks(spark, feed, writes):
+    rows = stream_dedup_events(spark, feed)
+    assert tuples(rows, "trainNumber") == [(1,), (2,)]
+    assert times_shuffled("scheduledTime", writes) == 2
+    assert {write.split for write in writes} == {"8m"}
