@@ -44,7 +44,7 @@ def load_star(
                 lambda: missing_rows(fact, eligible, ["event_nk"], scratch, turn),
                 lambda: refresh_dimensions(silver, register, warehouse, load_no, anew=False),
             )
-            fact.append(fact_rows(new, warehouse))
+            fact.without_regrouping().append(_facts_by_week(new, warehouse))
         return
 
     new = in_calendar(loads, warehouse, strict=True)

@@ -179,3 +179,13 @@ def test_dropping_copies_shuffles_each_batch_once_in_bounded_tasks(spark, feed,
     assert tuples(rows, "trainNumber") == [(1,), (2,)]
     assert times_shuffled("scheduledTime", writes) == 2
     assert {write.split for write in writes} == {"8m"}
+
+
+def test_a_later_load_regroups_new_facts_without_their_keys(spark, warehouse, writes):
+    fact = warehouse.fact_trains
+    silver = refine(typed_rows(bronze(spark, row(1), row(2, trainNumber=2))))
+    maintain_calendar(warehouse, date(2025, 3, 2))
+    load_star(silver.where("row_id = 1"), register(spark), warehouse)
+    load_star(silver, register(spark), warehouse, load_no=2)
+    assert tuples(fact.read(), "event_nk") == tuples(silver, "event_nk")
+    assert writes[-1].path == fact.path and times_shuffled("event_nk", writes[-1:]) == 0
