@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from railhouse.plans.audits.keys import shared_keys
 from railhouse.plans.chain.report_run import run_to_report
 from railhouse.plans.chain.weekly import run_weekly
-from railhouse.plans.events import typed_rows
+from railhouse.plans.events import keyed_rows, typed_rows
 from railhouse.plans.gold.report_page import report_page_feed
 from railhouse.plans.landing.responses import land_archive
 from railhouse.plans.silver.loads import backfill
@@ -24,6 +24,7 @@ from railhouse.plans.star.corrections import fact_replace_runs
 from railhouse.plans.star.loads import build_complete_star, load_star
 from railhouse.session import bounded_tasks
 from railhouse.sources.warehouse import LandingZone
+from railhouse.streaming.facts import live_events, store_events
 from railhouse.streaming.ingest import stream_dedup_events
 from tests.compare import tuples
 from tests.faults import data_files, make_unreadable
@@ -189,3 +190,10 @@ def test_a_later_load_regroups_new_facts_without_their_keys(spark, warehouse, wr
     load_star(silver, register(spark), warehouse, load_no=2)
     assert tuples(fact.read(), "event_nk") == tuples(silver, "event_nk")
     assert writes[-1].path == fact.path and times_shuffled("event_nk", writes[-1:]) == 0
+
+
+def test_an_upsert_shuffles_each_batch_once(spark, warehouse, writes):
+    for batch_id in range(2):
+        store_events(keyed_rows(bronze(spark, row(batch_id))), batch_id, warehouse)
+    assert tuples(live_events(warehouse).read(), "row_id") == [(1,)]
+    assert times_shuffled("actual_time", writes) == 2
