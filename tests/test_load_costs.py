@@ -20,7 +20,7 @@ from railhouse.plans.silver.refine import refine
 from railhouse.plans.silver.versions import dedup_latest_events
 from railhouse.plans.star.calendar import maintain_calendar
 from railhouse.plans.star.catch_up import catch_up_star
-from railhouse.plans.star.corrections import fact_replace_runs
+from railhouse.plans.star.corrections import fact_replace_runs, fact_upsert_corrections
 from railhouse.plans.star.loads import build_complete_star, load_star
 from railhouse.session import bounded_tasks
 from railhouse.sources.warehouse import LandingZone
@@ -197,3 +197,9 @@ def test_an_upsert_shuffles_each_batch_once(spark, warehouse, writes):
         store_events(keyed_rows(bronze(spark, row(batch_id))), batch_id, warehouse)
     assert tuples(live_events(warehouse).read(), "row_id") == [(1,)]
     assert times_shuffled("actual_time", writes) == 2
+
+
+def test_merging_corrections_shuffles_the_events_once_per_load(spark, feed, writes):
+    fact = fact_upsert_corrections(spark, feed)
+    assert tuples(fact, "row_id", "action") == [(3, "updated"), (4, "stale")]
+    assert times_shuffled("scheduled_time", writes) == 2
