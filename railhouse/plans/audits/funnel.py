@@ -11,6 +11,7 @@ from railhouse.plans.events import EVENT_KEY, latest_events, typed_rows
 from railhouse.plans.star.facts import strict_match_failures
 from railhouse.settings import AS_OF, CALENDAR_START
 from railhouse.sources.feed import Feed
+from railhouse.sources.scratch import pin
 
 
 def row_funnel(bronze: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -30,7 +31,8 @@ def row_funnel(bronze: DataFrame, first_day: date, last_day: date) -> DataFrame:
     current = latest_events(bronze).groupBy("file_path").agg(
         F.count("*").alias("current_rows"), F.count_if(~unmatched).alias("matched_rows")
     )
-    return delivered.join(current, "file_path", "left").fillna(0)
+    # Finding the current rows sorts all rows, which needs the bounded tasks that pinning gives.
+    return delivered.join(pin(current).frame, "file_path", "left").fillna(0)
 
 
 def load_funnel(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from railhouse.plans.audits.funnel import load_funnel
 from railhouse.plans.audits.keys import shared_keys
 from railhouse.plans.chain.report_run import run_to_report
 from railhouse.plans.chain.weekly import run_weekly
@@ -203,3 +204,9 @@ def test_merging_corrections_shuffles_the_events_once_per_load(spark, feed, writ
     fact = fact_upsert_corrections(spark, feed)
     assert tuples(fact, "row_id", "action") == [(3, "updated"), (4, "stale")]
     assert times_shuffled("scheduled_time", writes) == 2
+
+
+def test_the_funnel_finds_current_rows_in_bounded_tasks(spark, feed, writes):
+    funnel = load_funnel(spark, feed)
+    assert_events_meet_in_bounded_tasks(funnel, writes)
+    assert tuples(funnel, "file_path", "keyed_rows", "current_rows") == [("a", 2, 1), ("b", 2, 1)]
