@@ -103,6 +103,8 @@ def watermark_losses(listing: DataFrame, bronze: DataFrame) -> DataFrame:
         .groupBy("file_path")
         .agg(F.count("*").alias("lost_events"))
     )
+    # Nearly every row is a group of its own, so this needs the bounded tasks that pinning gives.
+    lost = pin(lost).frame
     return (
         marks.join(skipped, "file_path", "left")
         .join(lost, "file_path", "left")

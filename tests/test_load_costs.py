@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from railhouse.plans.audits.deliveries import watermark_lost_events
 from railhouse.plans.audits.funnel import load_funnel
 from railhouse.plans.audits.keys import shared_keys
 from railhouse.plans.chain.report_run import run_to_report
@@ -210,3 +211,9 @@ def test_the_funnel_finds_current_rows_in_bounded_tasks(spark, feed, writes):
     funnel = load_funnel(spark, feed)
     assert_events_meet_in_bounded_tasks(funnel, writes)
     assert tuples(funnel, "file_path", "keyed_rows", "current_rows") == [("a", 2, 1), ("b", 2, 1)]
+
+
+def test_lost_events_are_found_by_bounded_tasks(spark, feed, writes):
+    losses = watermark_lost_events(spark, feed)
+    assert_events_meet_in_bounded_tasks(losses, writes)
+    assert tuples(losses, "file_path", "skipped_rows", "lost_events") == [("a", 0, 0), ("b", 2, 0)]
