@@ -207,6 +207,16 @@ def test_merging_corrections_shuffles_the_events_once_per_load(spark, feed, writ
     assert times_shuffled("scheduled_time", writes) == 2
 
 
+def test_a_merge_finds_shared_keys_without_shuffling_stored_events(spark, feed, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frames = type(spark.range(0))
+    with patch.object(frames, "collect", autospec=True, side_effect=frames.collect) as lookups:
+        fact = fact_upsert_corrections(spark, feed)
+    shuffles = [columns for call in lookups.call_args_list for columns in shuffles_of(*call.args)]
+    assert tuples(fact, "row_id", "action") == [(3, "updated"), (4, "stale")]
+    assert shuffles and "scheduled_time" not in "".join(shuffles)
+
+
 def test_the_funnel_finds_current_rows_in_bounded_tasks(spark, feed, writes):
     funnel = load_funnel(spark, feed)
     assert_events_meet_in_bounded_tasks(funnel, writes)

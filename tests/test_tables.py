@@ -72,6 +72,17 @@ def test_a_merge_leaves_other_partitions_and_no_staged_files(spark, table):
     assert data_files(table.root) == data_files(table.path)
 
 
+def test_a_merge_finds_one_stored_key_among_thousands_of_new_ones(spark, warehouse):
+    by_rest = Partitioning("rest", LONG, lambda: F.nullif(F.col("key") % 3, F.lit(0)))
+    table = warehouse.table("items", ITEM, by_rest)
+    table.append(items(spark, (0, 1, "old"), (1, 1, "old"), (9002, 1, "kept")))
+    gaining = data_files(f"{table.path}/rest=2")
+    batch = [(key, 2, "new") for key in range(9000)]
+    upsert(table, items(spark, *batch), ["key"], "version")
+    assert sorted(tuples(table.read())) == [*batch, (9002, 1, "kept")]
+    assert gaining and gaining < data_files(f"{table.path}/rest=2")
+
+
 def test_a_merge_that_fails_while_computing_changes_nothing(spark, table):
     before = tuples(table.read())
     with pytest.raises(Exception, match="broken"):
