@@ -36,10 +36,10 @@ def log_load(log: Table, paths: Sequence[str], load_no: int) -> None:
 
 
 def log_silver_files(
-    warehouse: Warehouse, paths: Sequence[str], batches: Sequence[str] = ()
+    warehouse: Warehouse, paths: Sequence[str], summary: DataFrame | None = None
 ) -> None:
-    """Log what silver holds of each of these files, in ``batches`` or else in its own batch."""
-    rows = warehouse.silver.read(batches or file_keys(paths))
+    """Log what silver holds of each of these files, by a ``summary`` or else from its own batch."""
+    rows = warehouse.silver.read(file_keys(paths)) if summary is None else summary
     stored = file_log_entries(rows).drop("processed_at")
     entries = stamped_files(warehouse.spark, paths).join(stored, "file_path", "left")
     warehouse.silver_log.append(entries.fillna(0, ["row_count"]))

@@ -15,7 +15,7 @@ from railhouse.plans.events import latest_events
 from railhouse.plans.gold.report_page import page_of, refresh_page
 from railhouse.plans.silver.refine import batch_fill, refine
 from railhouse.plans.star.calendar import cover_days
-from railhouse.plans.star.catch_up import catch_up_star, open_batches
+from railhouse.plans.star.catch_up import EventBatch, catch_up_star, open_batches, summarize_batch
 from railhouse.sources.catalog import register_database
 from railhouse.sources.feed import Feed
 from railhouse.sources.scratch import Scratch, pin
@@ -30,29 +30,43 @@ def run_to_report(
     The files that silver lacks are one batch, which holds the newest row of each of their events.
     """
     store_new_files(delivered, warehouse)
-    if paths := unfinished(warehouse.bronze_log.read(), warehouse.silver_log):
-        # Named after the length of the log, a batch that was not logged is replaced, not doubled.
-        batch = f"run-{warehouse.silver_log.read().count()}"
-        with Scratch(warehouse.spark, "events") as scratch:
-            rows = warehouse.bronze.read(file_keys(paths))
-            events = scratch.pin(latest_events(rows, warehouse.fact_trains), fill=batch_fill())
-            refined = refine(events.frame, events.figures["fill"])
-            warehouse.silver.replace_partitions(refined.withColumn("batch", F.lit(batch)))
-        log_silver_files(warehouse, paths, [batch])
-    advance_to_report(register, warehouse, database)
+    with Scratch(warehouse.spark, "summary") as scratch:
+        fresh = None
+        if paths := unfinished(warehouse.bronze_log.read(), warehouse.silver_log):
+            fresh = summarize_batch(warehouse, _store_events(warehouse, paths), scratch)
+            log_silver_files(warehouse, paths, fresh.summary)
+        advance_to_report(register, warehouse, database, fresh)
+
+
+def _store_events(warehouse: Warehouse, paths: list[str]) -> str:
+    """Store the events of these bronze files as one silver batch, and return its name."""
+    # Named after the length of the log, a batch that was not logged is replaced, not doubled.
+    batch = f"run-{warehouse.silver_log.read().count()}"
+    with Scratch(warehouse.spark, "events") as scratch:
+        rows = warehouse.bronze.read(file_keys(paths))
+        events = scratch.pin(latest_events(rows, warehouse.fact_trains), fill=batch_fill())
+        refined = refine(events.frame, events.figures["fill"])
+        warehouse.silver.replace_partitions(refined.withColumn("batch", F.lit(batch)))
+    return batch
 
 
 def advance_to_report(
-    register: DataFrame, warehouse: Warehouse, database: str | None = None
+    register: DataFrame,
+    warehouse: Warehouse,
+    database: str | None = None,
+    fresh: EventBatch | None = None,
 ) -> None:
     """Merge what is new in silver into the star, and refresh the report page's sums.
 
     With a ``database``, the catalog then lists all tables, with all their rows, under that name.
+    A ``fresh`` batch spares passes over silver if no other is open; the result is the same.
     """
-    new_days = warehouse.silver.read(open_batches(warehouse)).select("departure_date")
+    batches = open_batches(warehouse)
+    days = fresh.summary if fresh and fresh.is_all_of(batches) else warehouse.silver.read(batches)
+    new_days = days.select("departure_date")
     waiting = F.explode(F.array("first_waiting", "last_waiting"))
     cover_days(new_days.union(warehouse.star_offers.read().select(waiting)), warehouse)
-    catch_up_star(register, warehouse)
+    catch_up_star(register, warehouse, fresh=fresh)
     for table in warehouse.star():
         if not table.exists():
             table.clear()

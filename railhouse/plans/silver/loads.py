@@ -41,11 +41,15 @@ def log_batch(log: Table, last_day: date, row_count: int) -> None:
 
 
 def file_log_entries(stored: DataFrame) -> DataFrame:
-    """The log's entry for each file that some stored silver rows came from."""
+    """The log's entry for each file that some stored silver rows came from.
+
+    ``stored`` may be a summary, each of whose rows stands for ``row_count`` silver rows.
+    """
+    row_count = F.sum("row_count") if "row_count" in stored.columns else F.count("*")
     return stored.groupBy("file_path").agg(
         F.current_timestamp().alias("processed_at"),
         F.max("departure_date").alias("latest_data_date"),
-        F.count("*").alias("row_count"),
+        row_count.alias("row_count"),
     )
 
 

@@ -5,9 +5,11 @@ tables alone. The table ``star_offers`` only spares it reading silver batches th
 were that lost, all of silver would be offered again, with the same result.
 """
 
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions.delays import DELAY
@@ -20,16 +22,48 @@ from railhouse.plans.star.calendar import maintain_calendar
 from railhouse.plans.star.dimensions import DIMENSIONS, refresh_dimensions
 from railhouse.plans.star.facts import fact_rows, in_calendar
 from railhouse.plans.star.loads import recorded_batches
-from railhouse.schemas import LONG, STRING, struct
+from railhouse.schemas import BOOLEAN, LONG, STRING, struct
 from railhouse.settings import AS_OF
 from railhouse.sources.feed import Feed
 from railhouse.sources.local_rows import local_frame
 from railhouse.sources.scratch import Scratch
-from railhouse.sources.table import PARTITION
+from railhouse.sources.table import PARTITION, Partitioning, Table
 from railhouse.sources.warehouse import Warehouse
 
 _BATCH_VERSION = struct(batch=STRING, version=LONG)
 
+# Each step of a merge needs either the offered versions or the stored ones, and skips the others.
+_BY_ORIGIN = Partitioning("offered", BOOLEAN)
+
+
+@dataclass(frozen=True)
+class EventBatch:
+    """A silver batch just written from ``latest_events``: each event once, by scheduled week.
+
+    ``summary`` stands in for its rows where only their files, days and weeks matter.
+    """
+
+    name: str
+    summary: DataFrame
+
+    def is_all_of(self, batches: Collection[str]) -> bool:
+        return set(batches) == {self.name}
+
+
+def summarize_batch(warehouse: Warehouse, name: str, scratch: Scratch) -> EventBatch:
+    """Count a batch per file, service day and scheduled week; valid for as long as ``scratch`` is.
+
+    Rows without a train number, which the star leaves out, are counted apart as not ``keyed``.
+    """
+    week = warehouse.fact_trains.partitioning.value().alias("week")
+    keyed = F.col("train_number").isNotNull().alias("keyed")
+    summary = (
+        warehouse.silver.read([name])
+        .groupBy("batch", "file_path", "departure_date", week, keyed)
+        .agg(F.min("scheduled_time").alias("scheduled_time"), F.count("*").alias("row_count"))
+    )
+    return EventBatch(name, scratch.pin(summary).frame)
+
 
 def open_batches(warehouse: Warehouse) -> dict[str, int]:
     """The versions of the silver batches that are new, or wait for days now in the calendar."""
@@ -45,24 +79,37 @@ def open_batches(warehouse: Warehouse) -> dict[str, int]:
     return dict(warehouse.silver.versions().items() - settled)
 
 
-def catch_up_star(register: DataFrame, warehouse: Warehouse, load_no: int | None = None) -> None:
+def catch_up_star(
+    register: DataFrame,
+    warehouse: Warehouse,
+    load_no: int | None = None,
+    fresh: EventBatch | None = None,
+) -> None:
     """Give the fact the newest silver row of every event whose service day the calendar has.
 
     Null attributes are members like any other. A fact keeps the number of the load that first
     stored its event, ``first_load``, and of the one that stored this version, ``load_no``.
+    If only the ``fresh`` batch is open and all its weeks are new, no event has a rival to meet.
     """
     if not (batches := open_batches(warehouse)):
         return
     spark, fact, log = warehouse.spark, warehouse.fact_trains, warehouse.star_offers
     load_no = load_no or (log.greatest("load_no") or fact.greatest("load_no") or 0) + 1
     silver = having(_open_rows(warehouse, batches), *EVENT_KEY)
-    _merge(in_calendar(silver, warehouse, strict=False), register, warehouse, load_no)
+    only_fresh = fresh and fresh.is_all_of(batches)
+    days = fresh.summary.where("keyed") if only_fresh else silver
+    weeks = fact.partitions_of(in_calendar(days, warehouse, strict=False)) if fact.exists() else []
+    offered = in_calendar(silver, warehouse, strict=False)
+    if only_fresh and set(weeks).isdisjoint(fact.stored_partitions()):
+        _insert(offered, register, warehouse, load_no)
+    else:
+        _merge(offered, weeks, register, warehouse, load_no)
     # A first build after this load would throw its corrections away.
     if warehouse.parameters.exists():
         parameters.clear(warehouse.parameters, parameters.STAR_FIRST_RUN)
 
     calendar = warehouse.dim_date.read().select(F.col("date").alias("departure_date"))
-    waiting = silver.join(calendar, "departure_date", "left_anti").groupBy("batch").agg(
+    waiting = days.join(calendar, "departure_date", "left_anti").groupBy("batch").agg(
         F.min("departure_date").alias("first_waiting"),
         F.max("departure_date").alias("last_waiting"),
         F.collect_set("departure_date").alias("waiting_days"),
@@ -82,34 +129,49 @@ def _open_rows(warehouse: Warehouse, batches: dict[str, int]) -> DataFrame:
     return rows.where(F.coalesce(waited, F.lit(True))).drop("waiting_days")
 
 
-def _merge(offered: DataFrame, register: DataFrame, warehouse: Warehouse, load_no: int) -> None:
+def _insert(events: DataFrame, register: DataFrame, warehouse: Warehouse, load_no: int) -> None:
+    """Extend the dimensions, then append events that are all new and grouped by week already."""
+    refresh_dimensions(events, register, warehouse, load_no, anew=False)
+    new = fact_rows(events.withColumn("load_no", F.lit(load_no)), warehouse)
+    warehouse.fact_trains.without_regrouping().append(with_event_key(new))
+
+
+def _merge(
+    offered: DataFrame,
+    weeks: list[str | None],
+    register: DataFrame,
+    warehouse: Warehouse,
+    load_no: int,
+) -> None:
     """Extend the dimensions, then upsert the offered rows. One shuffle decides every event."""
-    fact = warehouse.fact_trains.without_regrouping()
+    spark, fact, seen = warehouse.spark, warehouse.fact_trains.without_regrouping(), Observation()
     taken = F.col("offered") & F.col("newest")
-    with Scratch(warehouse.spark, "catch-up") as scratch:
-        versions = scratch.pin(
-            _rival_versions(offered, warehouse),
-            changed=fact.partitions_figure(taken),
-            corrected=fact.partitions_figure(taken & F.col("held").isNotNull()),
-        )
-        rows, weeks = versions.frame, versions.figures
+    rivals = _rival_versions(offered, weeks, warehouse).observe(
+        seen,
+        fact.partitions_figure(taken).alias("changed"),
+        fact.partitions_figure(taken & F.col("held").isNotNull()).alias("corrected"),
+    )
+    with Scratch(spark, "catch-up") as scratch:
+        versions = Table(spark, scratch.folder, "versions", struct(rivals.schema), _BY_ORIGIN)
+        versions.append(rivals)
+        rows = versions.read()
         refresh_dimensions(rows.where("offered"), register, warehouse, load_no, anew=False)
         new = rows.where(taken).drop(*(dimension.id_column for dimension in DIMENSIONS))
         new = fact_rows(new.withColumn("load_no", F.lit(load_no)), warehouse)
         new = new.withColumn("first_load", F.coalesce("held.first_load", "first_load"))
         kept = with_event_key(rows.where(~F.col("offered") & F.col("newest")))
         kept = kept.withColumn("event_nk", F.coalesce("odd_nk", "event_nk"))
-        store_merged(fact, kept, with_event_key(new), **weeks)
+        store_merged(fact, kept, with_event_key(new), **seen.get)
 
 
-def _rival_versions(offered: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _rival_versions(offered: DataFrame, weeks: list[str | None], warehouse: Warehouse) -> DataFrame:
     """Per event of the offered weeks: its newest ``offered`` row, and its ``newest`` row of all.
 
     ``held`` describes the stored version, if there is one. That version wins a tie.
     """
     fact = warehouse.fact_trains
     rows = offered.drop("event_nk", "batch", "departure_date", "operator_uic_code")
-    stored = _stored_events(warehouse, fact.partitions_of(offered) if fact.exists() else [])
+    stored = _stored_events(warehouse, weeks)
     rows = rows.withColumn("offered", F.lit(True)).unionByName(
         stored.withColumn("offered", F.lit(False)), allowMissingColumns=True
     )

@@ -32,7 +32,16 @@ def in_calendar(silver: DataFrame, warehouse: Warehouse, strict: bool) -> DataFr
     calendar = warehouse.dim_date.read().select("date", "date_id")
     if strict:
         silver, calendar = having(silver, *MEMBER_COLUMNS), having(calendar, "date")
-    return silver.join(calendar, F.col("departure_date").eqNullSafe(F.col("date"))).drop("date")
+    return silver.join(calendar, _day_key("departure_date") == _day_key("date")).drop("date")
+
+
+def _day_key(day: str) -> Column:
+    """A number for every day, and one for null that no day has.
+
+    Spark's join table for one number is as small as the calendar. That of a null-safe comparison
+    takes a whole page of memory, beside those of the other dimensions in the same task.
+    """
+    return F.coalesce(F.unix_date(day).cast("long"), F.lit(2**31))
 
 
 def fact_rows(dated: DataFrame, warehouse: Warehouse) -> DataFrame:

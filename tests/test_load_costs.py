@@ -25,6 +25,7 @@ from railhouse.plans.star.catch_up import catch_up_star
 from railhouse.plans.star.corrections import fact_replace_runs, fact_upsert_corrections
 from railhouse.plans.star.loads import build_complete_star, load_star
 from railhouse.session import bounded_tasks
+from railhouse.sources.table import Table
 from railhouse.sources.warehouse import LandingZone
 from railhouse.streaming.facts import live_events, store_events
 from railhouse.streaming.ingest import stream_dedup_events
@@ -35,13 +36,25 @@ from tests.feeds import bronze, register, row, row_on, write_feed, write_respons
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
 # ``shuffles`` has the columns of each shuffle in the plan, and ``split`` the size of a scan task.
-Write = namedtuple("Write", "path shuffles split")
+# ``scans`` has the columns and filters of each scan.
+Write = namedtuple("Write", "path shuffles split scans")
 
 
-def shuffles_of(frame) -> list[str]:
+def plan_of(frame) -> str:
     utilities = frame.sparkSession._jvm.PythonSQLUtils
-    plan = utilities.explainString(frame._jdf.queryExecution(), "formatted")
-    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def shuffles_of(frame) -> list[str]:
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame))
+
+
+def scans_of(frame) -> list[str]:
+    return re.findall(r"\) Scan parquet *\n((?:.+\n)+)", plan_of(frame))
+
+
+def scans_with(column: str, writes: list[Write]) -> list[str]:
+    return [scan for write in writes for scan in write.scans if f"{column}#" in scan]
 
 
 def times_shuffled(column: str, writes: list[Write]) -> int:
@@ -53,7 +66,8 @@ def writes():
     seen, real = [], DataFrameWriter.parquet
 
     def recording(writer, path, **options):
-        seen.append(Write(path, shuffles_of(writer._df), writer._spark.conf.get(SPLIT)))
+        split = writer._spark.conf.get(SPLIT)
+        seen.append(Write(path, shuffles_of(writer._df), split, scans_of(writer._df)))
         real(writer, path, **options)
 
     with patch.object(DataFrameWriter, "parquet", recording):
@@ -72,6 +86,28 @@ def test_a_run_shuffles_events_twice_and_keeps_keys_it_cannot_derive(spark, ware
     assert (times_shuffled("actual_time", writes), times_shuffled("event_nk", writes)) == (2, 0)
 
 
+def test_events_of_new_weeks_are_shuffled_once(spark, warehouse, writes):
+    run_to_report(bronze(spark, row(1), row(2)), register(spark), warehouse)
+    run_to_report(bronze(spark, row_on("2025-03-03", 3, file_path="b")), register(spark), warehouse)
+    facts = tuples(warehouse.fact_trains.read(), "row_id", "first_load", "load_no")
+    assert facts == [(2, 1, 1), (3, 2, 2)]
+    assert times_shuffled("actual_time", writes) == 2
+
+
+def test_a_merge_rereads_neither_its_batch_nor_the_stored_versions(spark, warehouse, writes):
+    run_to_report(bronze(spark, row(1), row(2, trainNumber=2)), register(spark), warehouse)
+    writes.clear()
+    real = Table.partitions_of
+    with patch.object(Table, "partitions_of", autospec=True, side_effect=real) as lookup:
+        run_to_report(bronze(spark, row(3, file_path="b")), register(spark), warehouse)
+    assert warehouse.silver.path not in "".join(lookup.call_args.args[1].inputFiles())
+    # The events are read to store, summarize and merge them. The logs come from the summary.
+    of_days = scans_with("departure_date", writes)
+    assert sum(not re.search("row_count#|keyed#", scan) for scan in of_days) == 3
+    versions = scans_with("offered", writes)
+    assert versions and all(re.search("PartitionFilters: .*offered", scan) for scan in versions)
+
+
 @pytest.mark.parametrize(("given", "within"), [("1GB", "8m"), ("4096", "4096")])
 def test_tasks_are_bounded_within_the_block_only(spark, with_settings, given, within):
     with_settings({SPLIT: given})

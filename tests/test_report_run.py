@@ -79,6 +79,30 @@ def test_a_run_leaves_other_weeks_alone_and_the_page_reads_no_fact(spark, wareho
     assert tuples(operators, "label", "events", "late_events") == [(None, 1, 1), ("op", 2, 0)]
 
 
+def test_odd_rows_and_copies_are_logged_and_loaded_like_any_others(spark, warehouse):
+    rows = [
+        row(1),
+        row(1),
+        row(1, trainNumber=2, departureDate=None, operatorShortCode=None),
+        row_on("2025-02-05", 2, trainNumber=None, stationShortCode="BBB"),
+        row(3, file_path="b", scheduledTime=None),
+        row(4, file_path=None, trainNumber=3),
+    ]
+    run_to_report(bronze(spark, *rows), register(spark), warehouse)
+    entries = tuples(warehouse.silver_log.read(), "file_path", "row_count", "latest_data_date")
+    assert entries == [("a", 3, date(2025, 2, 5)), ("b", 0, None)]
+    assert tuples(warehouse.fact_trains.read(), "row_id", "date_id") == [(1, 0), (1, 1)]
+    assert tuples(warehouse.dim_stations.read(), "station_short_code") == [("AAA",)]
+    assert warehouse.dim_date.greatest("date") == date(2025, 2, 5)
+
+
+def test_a_batch_that_a_stopped_run_left_open_is_merged_with_the_next(spark, warehouse):
+    with crash_before("_save", "dim_date"):
+        run_to_report(bronze(spark, *FIRST), register(spark), warehouse)
+    run_to_report(bronze(spark, *SECOND), register(spark), warehouse)
+    assert tuples(star_view(warehouse), "row_id") == [(11,), (12,), (20,), (21,), (22,)]
+
+
 def test_the_page_forgets_weeks_that_a_rebuilt_star_lacks(spark, warehouse):
     for rows in (FIRST, FIRST[:1]):
         build_complete_star(bronze(spark, *rows), register(spark), warehouse)
