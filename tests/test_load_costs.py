@@ -5,8 +5,10 @@ from collections import namedtuple
 from datetime import date
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from railhouse.plans.audits.deliveries import watermark_lost_events
 from railhouse.plans.audits.funnel import load_funnel
@@ -160,6 +162,26 @@ def test_a_silver_row_takes_less_room_than_its_key_spelled_out(spark, warehouse)
     assert sum(path.stat().st_size for path in data_files(warehouse.silver.path)) < 5000 * 64
 
 
+def test_a_large_silver_file_is_shared_out_among_bounded_tasks(spark, warehouse):
+    # These rows are made up: ids come twice, and every tenth row has no station.
+    varied = {
+        "row_id": F.expr("id DIV 2"),
+        "trainNumber": F.col("id"),
+        "stationShortCode": F.expr("IF(id % 10 = 0, NULL, 'AAA')"),
+    }
+    rows = spark.range(400_000).crossJoin(bronze(spark, row(0))).withColumns(varied).drop("id")
+    backfill(rows.coalesce(1), warehouse.silver, warehouse.silver_log)
+
+    (path,) = data_files(warehouse.silver.path)
+    size = path.stat().st_size
+    assert size / pq.read_metadata(path).num_row_groups < 8 << 20 < size
+    with bounded_tasks(spark):
+        tasks = warehouse.silver.read().groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) < 300_000
+    counts = F.count("*"), F.count("station_short_code"), F.count_distinct("row_id")
+    assert tuple(warehouse.silver.read().agg(*counts).first()) == (400_000, 360_000, 200_000)
+
+
 @pytest.fixture
 def feed(tmp_path) -> str:
     """A logged file with two events, and a pending one with a correction and a stale row."""
