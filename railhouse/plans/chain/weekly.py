weekly_run_restart: do not reread or rewrite finished files

Symptom: The weekly run went over rows that it had already dealt with, most of all after a restart.
Evidence: Every start scanned all logged files for new names, silver was read back only for its log, and a restart derived and wrote silver batches that were already complete.
Fix: Use what is known about each file: skip logged files in the scan, log silver from the pass that takes the means, and keep stored batches whose row count matches it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4542 -> 2786 s, shuffle 3.57 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 4.22 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 21439 -> 16572 s, shuffle 21.68 -> 21.69 GB, spill 0.00 -> 0.00 GB, read 24.07 -> 25.17 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 4650 -> 4783 s, shuffle 3.69 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.69 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -20,16 +20,25 @@ from railhouse.plans.chain.progress import (
     unfinished,
 )
 from railhouse.plans.events import typed_rows
-from railhouse.plans.silver.loads import checked, file_batches
+from railhouse.plans.silver.loads import checked, file_batches, file_log_entries, file_summary
 from railhouse.plans.silver.quarantine import load_with_quarantine, quarantine_table
 from railhouse.plans.star.corrections import merge_corrections
+from railhouse.session import switched_on
 from railhouse.sources.feed import Feed
+from railhouse.sources.scratch import Scratch
+from railhouse.sources.table import Table
 from railhouse.sources.warehouse import Warehouse, file_keys
 
 logger = logging.getLogger(__name__)
 
 STEPS = ("bronze logged", "silver written", "silver logged", "fact written", "fact logged")
 
+# How many logged files a scan's filter names, so that it stays small however long the log is.
+_NAMED_FILES = 200
+
+# By default, Spark does not hand a longer NOT IN on to Parquet.
+_NAMES_PER_LIST = 10
+
 
 class RunStopped(Exception):
     """Raised by a progress callback to end a run at that step."""
@@ -60,12 +69,25 @@ def run_weekly(
 def store_new_files(delivered: DataFrame, warehouse: Warehouse) -> list[str]:
     """Store and log the files in ``delivered`` that bronze lacks, and return their names."""
     delivered = checked(delivered)
-    if paths := unfinished(delivered, warehouse.bronze_log):
+    if paths := unfinished(_skipping_logged(delivered, warehouse.bronze_log), warehouse.bronze_log):
         rows = delivered.where(F.col("file_path").isin(paths))
         store_files(rows, paths, warehouse.bronze, warehouse.bronze_log)
     return paths
 
 
+def _skipping_logged(delivered: DataFrame, log: Table) -> DataFrame:
+    """``delivered`` without the largest logged files, by a filter that skips their row groups.
+
+    Other logged files remain, so the result must still be compared with the whole log.
+    """
+    largest = log.read().dropna(subset="file_path").orderBy(F.desc("new_rows")).limit(_NAMED_FILES)
+    paths = [path for (path,) in largest.select("file_path").collect()]
+    for start in range(0, len(paths), _NAMES_PER_LIST):
+        named = F.col("file_path").isin(paths[start : start + _NAMES_PER_LIST])
+        delivered = delivered.where(~named)
+    return delivered
+
+
 def advance_from_bronze(
     warehouse: Warehouse, on_step: Callable[[str], None] = logger.info, quarantine: bool = False
 ) -> None:
@@ -74,13 +96,15 @@ def advance_from_bronze(
     Silver takes every row with a valid service day or, with ``quarantine``, only the flawless ones.
     """
     if paths := unfinished(warehouse.bronze_log.read(), warehouse.silver_log):
-        rows = warehouse.bronze.read(file_keys(paths))
-        if quarantine:
-            load_with_quarantine(rows, warehouse.silver, quarantine_table(warehouse))
-        else:
-            warehouse.silver.replace_partitions(file_batches(typed_rows(rows, "departure_date")))
-        on_step("silver written")
-        log_silver_files(warehouse, paths)
+        with Scratch(warehouse.spark, "summary") as scratch:
+            summary = None
+            if quarantine:
+                rows = warehouse.bronze.read(file_keys(paths))
+                load_with_quarantine(rows, warehouse.silver, quarantine_table(warehouse))
+            else:
+                summary = _store_dated_rows(warehouse, paths, scratch)
+            on_step("silver written")
+            log_silver_files(warehouse, paths, summary)
         on_step("silver logged")
 
     log = warehouse.fact_events_log
@@ -92,6 +116,30 @@ def advance_from_bronze(
         on_step("fact logged")
 
 
+def _store_dated_rows(warehouse: Warehouse, paths: list[str], scratch: Scratch) -> DataFrame:
+    """Leave silver with these files' rows that have a valid day; return their ``file_summary``."""
+
+    def dated(keys: set[str]) -> DataFrame:
+        return typed_rows(warehouse.bronze.read(keys), "departure_date")
+
+    batches = set(file_keys(paths))
+    summary = scratch.pin(file_summary(dated(batches))).frame
+    if missing := batches - _whole_batches(warehouse.silver, batches, summary):
+        warehouse.silver.replace_partitions(file_batches(dated(missing), summary))
+    return summary
+
+
+def _whole_batches(silver: Table, batches: set[str], summary: DataFrame) -> set[str]:
+    """Those ``batches`` that a stopped run has stored with all the rows that ``summary`` counts."""
+    if not (begun := batches.intersection(silver.stored_partitions())):
+        return set()
+    # A file that cannot be opened counts no rows, so its batch is written again.
+    with switched_on(silver.spark, "spark.sql.files.ignoreCorruptFiles"):
+        stored = file_log_entries(silver.read(begun))
+        whole = stored.join(summary, ["file_path", "row_count"], "left_semi")
+        return set(file_keys(path for (path,) in whole.select("file_path").collect()))
+
+
 def weekly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: load the logged files, stop the run for the rest, and start it again.
 

@@ -53,9 +53,19 @@ def file_log_entries(stored: DataFrame) -> DataFrame:
     )
 
 
-def file_batches(rows: DataFrame) -> DataFrame:
-    """Silver rows for typed ``rows``, with every file as a batch of its own."""
-    return refine_by_file(rows).withColumn("batch", file_key())
+def file_summary(rows: DataFrame) -> DataFrame:
+    """Per file of typed ``rows``: all that ``file_batches`` and ``file_log_entries`` measure."""
+    return rows.groupBy("file_path").agg(
+        batch_fill(), _last_day().alias("departure_date"), F.count("*").alias("row_count")
+    )
+
+
+def file_batches(rows: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """Silver rows for typed ``rows``, with every file as a batch of its own.
+
+    Their stored ``file_summary`` spares this a scan.
+    """
+    return refine_by_file(rows, fills=summary).withColumn("batch", file_key())
 
 
 def load_new_days(bronze: DataFrame, silver: Table, log: Table) -> DataFrame:

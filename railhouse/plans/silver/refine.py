@@ -33,10 +33,13 @@ def refine(
     return _with_silver_columns(rows, F.lit(fill), stop_flag)
 
 
-def refine_by_file(rows: DataFrame, stop_flag: str = "train_stopping") -> DataFrame:
-    """Like ``refine``, with every file as a batch of its own."""
-    fills = pin(rows.groupBy("file_path").agg(batch_fill())).frame
-    filled = rows.join(fills, "file_path", "left")
+def refine_by_file(
+    rows: DataFrame, stop_flag: str = "train_stopping", fills: DataFrame | None = None
+) -> DataFrame:
+    """Like ``refine``, with every file as a batch of its own; ``fills`` has a ``fill`` for each."""
+    if fills is None:
+        fills = pin(rows.groupBy("file_path").agg(batch_fill())).frame
+    filled = rows.join(fills.select("file_path", "fill"), "file_path", "left")
     return _with_silver_columns(filled, F.col("fill"), stop_flag).drop("fill")
 
 

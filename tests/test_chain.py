@@ -14,8 +14,9 @@ from railhouse.plans.landing.responses import land_archive
 from railhouse.plans.silver.loads import load_new_days
 from railhouse.plans.star.calendar import maintain_calendar
 from railhouse.sources.landing_folder import LandingFolder
+from railhouse.sources.warehouse import file_keys
 from tests.compare import tuples
-from tests.faults import crash_before, data_files
+from tests.faults import crash_before, data_files, make_unreadable
 from tests.feeds import bronze, deliver, register, row, row_on, write_responses
 
 ARRIVALS = {
@@ -103,3 +104,33 @@ def test_weekly_run_can_stop_after_any_step(spark, warehouse, step):
     assert tuples(warehouse.fact_events.read(), "row_id") == [(2,), (3,)]
     entries = tuples(warehouse.silver_log.read(), "file_path", "row_count")
     assert entries == [("a", 2), ("b", 1), ("c", 0)]
+
+
+def test_a_restart_writes_only_the_batches_that_are_not_whole(spark, warehouse):
+    silver = warehouse.silver
+    delivered = bronze(
+        spark,
+        *(row(1), row(1), row_on("2025-02-04", 2, stationShortCode=None)),
+        *(row(number, file_path="b", trainNumber=number) for number in (3, 4)),
+        row(5, file_path="c", trainNumber=5),
+        row(6, file_path="d", departureDate=None),
+        row(7, file_path=None),
+    )
+    with pytest.raises(RunStopped):
+        run_weekly(delivered, warehouse, stop_after("silver written"))
+    whole, damaged = (f"{silver.path}/batch={key}" for key in file_keys(["a", "c"]))
+    kept = data_files(whole)
+    # The lost row and the damaged file are made up for the test.
+    silver.rewrite(silver.read().where("row_id = 3"))
+    make_unreadable(damaged)
+    run_weekly(delivered, warehouse)
+
+    assert kept and data_files(whole) == kept
+    assert tuples(silver.read(), "row_id") == [(1,), (1,), (2,), (3,), (4,), (5,)]
+    assert tuples(warehouse.fact_events.read(), "row_id") == [(1,), (3,), (4,), (5,)]
+    assert tuples(warehouse.silver_log.read(), "file_path", "row_count", "latest_data_date") == [
+        ("a", 3, date(2025, 2, 4)),
+        ("b", 2, date(2025, 2, 3)),
+        ("c", 1, date(2025, 2, 3)),
+        ("d", 0, None),
+    ]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from railhouse.plans.audits.deliveries import watermark_lost_events
 from railhouse.plans.audits.funnel import load_funnel
 from railhouse.plans.audits.keys import shared_keys
+from railhouse.plans.chain import weekly
 from railhouse.plans.chain.report_run import run_to_report
 from railhouse.plans.chain.weekly import run_weekly
 from railhouse.plans.events import keyed_rows, typed_rows
@@ -27,6 +28,8 @@ from railhouse.plans.star.catch_up import catch_up_star
 from railhouse.plans.star.corrections import fact_replace_runs, fact_upsert_corrections
 from railhouse.plans.star.loads import build_complete_star, load_star
 from railhouse.session import bounded_tasks
+from railhouse.sources.feed import Feed
+from railhouse.sources.local_rows import local_frame
 from railhouse.sources.table import Table
 from railhouse.sources.warehouse import LandingZone
 from railhouse.streaming.facts import live_events, store_events
@@ -141,6 +144,24 @@ def test_the_weekly_run_shuffles_its_events_once(spark, warehouse, writes):
     assert times_shuffled("scheduled_time", writes) == 1
 
 
+def test_the_weekly_run_logs_silver_without_reading_it(spark, warehouse, writes):
+    run_weekly(bronze(spark, row(1), row(2)), warehouse)
+    (logging,) = (write for write in writes if write.path == warehouse.silver_log.path)
+    assert logging.scans and all("row_count#" in scan for scan in logging.scans)
+
+
+def test_the_search_for_new_files_skips_logged_ones_in_the_scan(spark, tmp_path, warehouse):
+    logged = [(f"f{number}", 1, number, number) for number in range(250)]
+    log = warehouse.bronze_log
+    log.append(local_frame(spark, [*logged, (None, 1, 999, 0)], log.schema))
+    rows = [row(number, file_path=f"f{number}") for number in range(251)]
+    delivered = Feed(spark, write_feed(tmp_path / "feed", train_events=rows)).rows()
+    with patch.object(weekly, "unfinished", side_effect=weekly.unfinished) as search:
+        assert weekly.store_new_files(delivered, warehouse) == ["f250"]
+    (scan,) = scans_of(search.call_args.args[0])
+    assert "Not(In(file_path" in scan
+
+
 def test_a_first_load_derives_its_keys_after_regrouping(spark, warehouse, writes):
     silver = refine(typed_rows(bronze(spark, row(1), row(2, type=None))))
     maintain_calendar(warehouse, date(2025, 3, 2))
